@@ -36,6 +36,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
 

@@ -65,7 +65,7 @@ def _unescaped(body: str) -> str:
     pieces = quote(rf"{_ESCAPE}|[^\\]+")
     return rf"""array_join(transform(regexp_extract_all({body}, {pieces}, 0), piece -> CASE
         WHEN NOT startswith(piece, '\\') THEN piece
-        WHEN substr(piece, 2, 1) IN ('x', 'u', 'U') THEN {character("substr(piece, 2)")}
+        WHEN substr(piece, 2, 1) IN ('x', 'u', 'U') THEN {character("substr(piece, 3)")}
         WHEN substr(piece, 2, 1) BETWEEN '0' AND '7'
             THEN {character("conv(substr(piece, 2), 8, 16)")}
         ELSE CASE substr(piece, 2) {short} ELSE piece END
