@@ -2,7 +2,8 @@
 
 ``from_json`` rejects ``None`` and ``\\xa0`` and reads the number 5 as the text ``'5'``, so records
 and lists of records are taken apart with regular expressions, which keeps the work in the JVM.
-They cover what ``repr`` writes. :func:`to_json` handles any other literal, in Python.
+They cover what ``repr`` writes, with field values nested up to eight deep. :func:`to_json` handles
+any other literal, in Python.
 """
 
 import ast
@@ -36,11 +37,17 @@ _ESCAPE = rf"\\(?:x{_HEX}{{2}}|u{_HEX}{{4}}|U00(?:0{_HEX}|10){_HEX}{{4}}|[0-7]{{
 _STRING = "|".join(rf"{mark}(?:[^{mark}\\\r\n]++|{_ESCAPE})*+{mark}" for mark in "'\"")
 _NUMBER = r"[+-]?(?:(?:\d++\.\d*+|\.\d++|\d++(?=[eE]))(?:[eE][+-]?\d++)?|[1-9]\d*+|0++)"
 _SCALAR = f"{_STRING}|{_NUMBER}|None|True|False"
+_PLAIN_VALUES = {
+    "string": "|".join(rf"{mark}[^{mark}\\\x00-\x1f]*+{mark}" for mark in "'\""),
+    "bigint": r"[1-9]\d{0,17}+|0",
+}
 
 
-def _value(depth: int) -> str:
-    """A scalar, or containers up to ``depth`` deep, which are only skipped over."""
-    return rf"{_SCALAR}|[\[({{](?:[\s,:]|{_value(depth - 1)})*+[\])}}]" if depth else _SCALAR
+def _container(depth: int) -> str:
+    """Balanced brackets up to ``depth`` deep. What they hold is only skipped over."""
+    flat = r"""[^'"\[\](){}]++|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
+    inside = f"{flat}|{_container(depth - 1)}" if depth > 1 else flat
+    return rf"[\[({{](?:{inside})*+[\])}}]"
 
 
 def _enclosed(opening: str, item: str, closing: str) -> str:
@@ -51,7 +58,7 @@ def _whole_cell(pattern: str) -> str:
     return quote(rf"\A\s*+{pattern}\s*+\z")
 
 
-_VALUE = _value(depth=3)
+_VALUE = f"{_SCALAR}|{_container(depth=8)}"
 _ENTRY = rf"(?:{_SCALAR})\s*+:\s*+(?:{_VALUE})"
 _RECORD = _enclosed("{", _ENTRY, "}")
 _RECORD_LIST = _enclosed("[", _RECORD, "]")
@@ -91,20 +98,41 @@ def _struct(record_text: str, fields: Mapping[str, str]) -> str:
     return f"named_struct({', '.join(members)})"
 
 
+def _plain_record(fields: Mapping[str, str]) -> str:
+    """A record of exactly these fields, without ``None`` or escapes, which ``from_json`` can read."""
+    entries = (f"'{name}': (?:{_PLAIN_VALUES[data_type]})" for name, data_type in fields.items())
+    return rf"\{{{', '.join(entries)}\}}"
+
+
+def _struct_type(fields: Mapping[str, str]) -> str:
+    return f"struct<{', '.join(map(':'.join, fields.items()))}>"
+
+
 def record(cell: str, fields: Mapping[str, str]) -> Column:
     """A struct of the named ``string`` and ``bigint`` fields; null unless the cell is one record.
 
     A field that is missing, ``None`` or of another type is null, and other fields are ignored.
     """
-    return F.expr(f"CASE WHEN {cell} RLIKE {_whole_cell(_RECORD)} THEN {_struct(cell, fields)} END")
+    return F.expr(
+        f"""CASE
+            WHEN {cell} RLIKE {_whole_cell(_plain_record(fields))}
+                THEN from_json({cell}, '{_struct_type(fields)}')
+            WHEN {cell} RLIKE {_whole_cell(_RECORD)} THEN {_struct(cell, fields)}
+        END"""
+    )
 
 
 def record_list(cell: str, fields: Mapping[str, str]) -> Column:
     """An array of structs as in :func:`record`; null unless the cell is a list of records."""
     records = f"regexp_extract_all({cell}, {quote(_RECORD)}, 0)"
+    plain = _plain_record(fields)
     return F.expr(
-        f"""CASE WHEN {cell} RLIKE {_whole_cell(_RECORD_LIST)}
-            THEN transform({records}, item -> {_struct("item", fields)}) END"""
+        f"""CASE
+            WHEN {cell} RLIKE {_whole_cell(rf"\[(?:{plain}(?:, {plain})*+)?\]")}
+                THEN from_json({cell}, 'array<{_struct_type(fields)}>')
+            WHEN {cell} RLIKE {_whole_cell(_RECORD_LIST)}
+                THEN transform({records}, item -> {_struct("item", fields)})
+        END"""
     )
 
 

@@ -18,6 +18,11 @@ def norm(vector: str) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
+def fingerprint(vector: str) -> dict[str, Column]:
+    """Two columns with a 128-bit hash of a vector, which group far faster than the vector does."""
+    return {f"_hash{seed}": F.expr(f"xxhash64({seed}, {vector})") for seed in (1, 2)}
+
+
 def sparse_dot(left: str, right: str) -> Column:
     """The dot product of two arrays of ``(term_id, weight)`` structs; null if either is null."""
     first, second = (f"map_from_arrays({side}.term_id, {side}.weight)" for side in (left, right))

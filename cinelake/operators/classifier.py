@@ -12,7 +12,7 @@ from cinelake.functions.scores import best_first
 from cinelake.functions.sql import double
 from cinelake.operators.ordering import top_per_group
 from cinelake.session import in_parallel, shuffle_width
-from cinelake.sources.storage import materialize
+from cinelake.sources.storage import lookup_side, materialize
 
 
 def predict_out_of_fold(documents: DataFrame, n_folds: int, label_share: float = 0.2) -> DataFrame:
@@ -38,7 +38,8 @@ def predict_out_of_fold(documents: DataFrame, n_folds: int, label_share: float =
     commonest = materialize(top_per_group(priors, ["fold"], [F.desc("n"), "label"], 1))
 
     columns = ("key", "fold", "label", "evidence")
-    by_terms = occurrences.drop("label").join(_evidence(counts, label_share), ["fold", "term"])
+    evidence = lookup_side(_evidence(counts, label_share))
+    by_terms = occurrences.drop("label").join(evidence, ["fold", "term"])
     by_default = documents.drop("label").join(commonest, "fold").withColumn("evidence", F.lit(0.0))
     scores = (
         by_terms.select(*columns)

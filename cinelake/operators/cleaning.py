@@ -63,11 +63,10 @@ def valid_records(raw: DataFrame) -> DataFrame:
 
 def decode_names(records: DataFrame) -> DataFrame:
     """Add ``genre_names`` and ``collection_name``, each null where its cell is unreadable."""
-    name = {"name": "string"}
     decoded = records.withColumns(
         {
-            "genre_names": literals.record_list("genres", name)["name"],
-            "collection_name": literals.record("belongs_to_collection", name)["name"],
+            "genre_names": literals.record_list("genres", _LIST_FIELDS["genres"])["name"],
+            "collection_name": literals.record("belongs_to_collection", {"name": "string"})["name"],
         }
     )
     # Underscores keep a name such as "Space Opera" together as one term.

@@ -1,9 +1,9 @@
-"""Movies that are rated by the same people: a blocked product of the user-movie matrix with itself.
+"""Movies rated by the same people: a blocked product of the user-movie matrix with itself.
 
-Movies are hashed into blocks and each user's history is cut along them. A tile receives the pieces
-for two blocks, counts common users and returns only each movie's best partners, so no user's
-movie pairs are ever shuffled. The few users with huge histories stay out of the tiles altogether:
-each is one bit on the movies they rated.
+Movies are hashed into as few blocks as the work allows, and each user's history is cut along them.
+A tile receives the pieces for two blocks, counts common users and returns only each movie's best
+partners. The few users with huge histories, whose movie pairs would outnumber everyone else's, stay
+out of the tiles altogether: each is one bit on the movies they rated.
 """
 
 import math

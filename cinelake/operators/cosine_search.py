@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.scores import TIE_DECIMALS, best_first
 from cinelake.functions.sql import double
+from cinelake.functions.vectors import fingerprint
 from cinelake.operators import tiles
 from cinelake.operators.ordering import top_per_group
 from cinelake.sources.storage import materialize
@@ -78,8 +79,9 @@ def pairs_above(
 
 def _without_surplus_copies(targets: DataFrame, k: int) -> DataFrame:
     """Of equal vectors, just enough to supply the first ``k`` whichever owner is excluded."""
-    per_owner = top_per_group(targets, ["entries", "owner"], ["key"], k)
-    return top_per_group(per_owner, ["entries"], ["key"], 2 * k).drop("place")
+    same = fingerprint("entries")
+    per_owner = top_per_group(targets.withColumns(same), [*same, "owner"], ["key"], k)
+    return top_per_group(per_owner, list(same), ["key"], 2 * k).select(targets.columns)
 
 
 def _postings(vectors: DataFrame, *keep: str) -> DataFrame:
@@ -162,7 +164,8 @@ def _keep_best(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _best_cosines(probes: pa.RecordBatch, members: pa.RecordBatch, k: int | None):
-    shared = np.intersect1d(*(side["term_ids"].flatten().to_numpy() for side in (probes, members)))
+    asked, held = (np.sort(side["term_ids"].flatten().to_numpy()) for side in (probes, members))
+    shared = held[(asked[np.searchsorted(asked[:-1], held)] == held) & (np.diff(held, prepend=-1) > 0)]
     cosines = np.zeros((len(probes), len(members)))
     for start in range(0, len(shared), _DENSE_TERMS):
         terms = shared[start : start + _DENSE_TERMS]

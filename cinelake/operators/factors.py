@@ -21,7 +21,7 @@ from cinelake.sources.storage import materialize
 _FACTOR_DAMPING = 2
 # The ridge penalty on factors that are fitted against a frozen other side.
 _FOLD_IN_PENALTY = 2.0
-_RATINGS_PER_BLOCK = (100_000, 5_000_000)
+_RATINGS_PER_BLOCK = (100_000, 20_000_000)
 
 
 @dataclass(frozen=True)
@@ -124,10 +124,9 @@ def fold_in(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
         model.explain(ratings.select("user_id", "movie_id", "rating"))
         .selectExpr(
             f"{side}_id AS id",
-            "rating - score AS error",
+            "coalesce(rating - score, 0) AS error",
             f"concat(array(1D), coalesce({other}_features, {zeros})) AS inputs",
         )
-        .where("error IS NOT NULL")
         .selectExpr("*", "posexplode(inputs) AS (position, input)")
         .groupBy("id", "position")
         .agg(F.expr("count(*) AS n_new"), F.expr(f"array({sums}, sum(input * error)) AS equation"))

@@ -71,7 +71,7 @@ def index_ratings(ratings: DataFrame) -> RatingMatrix:
         lambda: lookup("user_id", "user_index"),
         lambda: lookup("movie_id", "movie_index"),
     )
-    indexed = ratings.join(users, "user_id").join(movies, "movie_id")
+    indexed = ratings.join(movies, "movie_id").join(users, "user_id")
     return RatingMatrix(indexed.select("user_index", "movie_index", "rating"), users, movies)
 
 
@@ -119,5 +119,5 @@ def dense_core(ratings: DataFrame, minimum: int = 5) -> DataFrame:
         users = survivors(pairs.join(movies, "movie_id", "left_semi"), "user_id", "user_movies")
         movies = survivors(pairs.join(users, "user_id", "left_semi"), "movie_id", "movie_users")
         n_before, n_movies = n_movies, movies.count()
-    core = pairs.join(users, "user_id").join(movies, "movie_id")
+    core = pairs.join(movies, "movie_id").join(users, "user_id")
     return core.select("user_id", "movie_id", "user_movies", "movie_users")

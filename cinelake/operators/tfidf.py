@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions import text
-from cinelake.sources.storage import materialize
+from cinelake.sources.storage import lookup_side, materialize
 
 
 def movie_documents(movies: DataFrame, key: str = "record_no", owner: str = "id") -> DataFrame:
@@ -19,17 +19,17 @@ def movie_documents(movies: DataFrame, key: str = "record_no", owner: str = "id"
     )
 
 
+def _occurrences(documents: DataFrame) -> DataFrame:
+    return documents.select("key", "owner", F.explode(text.terms("text")).alias("term"))
+
+
+def _counted(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy(occurrences.columns).agg(F.count("*").alias("term_count"))
+
+
 def term_counts(documents: DataFrame) -> DataFrame:
-    """``(key, owner, term, term_count)``, counted within each row so that nothing is shuffled."""
-    # In the sorted terms, a run of equal terms ends at these positions, counted from 1.
-    run_ends = "array_compact(transform(terms, (t, i) -> if(t <=> get(terms, i + 1), NULL, i + 1)))"
-    runs = """transform(ends, (stop, i) -> named_struct(
-        'term', terms[stop - 1], 'term_count', bigint(stop - coalesce(get(ends, i - 1), 0))))"""
-    return (
-        documents.withColumn("terms", F.sort_array(text.terms("text")))
-        .withColumn("ends", F.expr(run_ends))
-        .selectExpr("key", "owner", f"inline({runs})")
-    )
+    """``(key, owner, term, term_count)``."""
+    return _counted(_occurrences(documents))
 
 
 def build_vocabulary(documents: DataFrame) -> DataFrame:
@@ -64,9 +64,10 @@ def term_weights(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     from_here = """OVER (PARTITION BY key ORDER BY doc_freq DESC, term_id DESC
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+    # One shuffle by document serves the counting, both windows and the assembly of vectors.
+    known = _occurrences(documents).join(lookup_side(vocabulary), "term").repartition("key")
     return (
-        term_counts(documents)
-        .join(vocabulary, "term")
+        _counted(known)
         .selectExpr("*", "term_count * (ln((1 + n_documents) / (1 + doc_freq)) + 1) AS raw")
         .selectExpr("*", f"sqrt(sum(raw * raw) {from_here}) AS tail")
         .selectExpr("*", "max(tail) OVER (PARTITION BY key) AS norm")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.session import shuffle_width
-from cinelake.sources.storage import materialize
+from cinelake.sources.storage import lookup_side, materialize
 
 # A tile holds about this many probes and this many members at most.
 TILE_SIZE = 1024
@@ -44,7 +44,7 @@ def assign_tiles(
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            side.join(grids, "cell")
+            side.join(lookup_side(grids), "cell")
             .selectExpr(
                 "*",
                 f"pmod(xxhash64(key), grid_{own}s) AS grid_{own}",

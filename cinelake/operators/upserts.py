@@ -70,22 +70,24 @@ class StoredCatalog:
     """One row per movie id at ``path``, with a quarantine of the updates that were refused."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.states = VersionedTable(spark, f"{path}/states", _CATALOG_SCHEMA, ("id",))
+        self.spark = spark
+        self.states = VersionedTable(
+            spark, f"{path}/states", _CATALOG_SCHEMA, keys=("id",), combine=latest_states
+        )
         self.quarantine = VersionedTable(
-            spark, f"{path}/quarantine", SCHEMAS["movie_updates"], ("update_no",)
+            spark, f"{path}/quarantine", SCHEMAS["movie_updates"], keys=("update_no",)
         )
 
     def start(self, movies: DataFrame) -> DataFrame:
         """Store clean movies as version 0, unless there is one; return that version."""
-        return self.states.commit(0, starting_states(movies))
+        return self.states.commit(starting_states(movies), version=0)
 
     def merge(self, updates: DataFrame, version: int | None = None) -> DataFrame:
-        """Apply raw updates as the next or the given version; return the touched ids' states."""
-        version = self.states.next_version() if version is None else version
+        """Merge raw updates as the next or the given version; return each id's latest valid one."""
         merged, _ = in_parallel(
-            self.states.spark,
-            lambda: self.states.merge(version, valid_updates(updates), latest_states),
-            lambda: self.quarantine.commit(self.quarantine.next_version(), invalid_updates(updates).distinct()),
+            self.spark,
+            lambda: self.states.commit(valid_updates(updates), version),
+            lambda: self.quarantine.commit(invalid_updates(updates).distinct(), version),
         )
         return merged
 
@@ -98,26 +100,35 @@ class StoredRatings:
     """Each user's current rating of each movie at ``path``, with a quarantine of unusable rows."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.current = VersionedTable(
-            spark, f"{path}/current", _RATINGS_SCHEMA, ("user_id", "movie_id")
+            spark,
+            f"{path}/current",
+            _RATINGS_SCHEMA,
+            keys=("user_id", "movie_id"),
+            combine=_current_with_first_export,
         )
         self.quarantine = VersionedTable(
             spark,
             f"{path}/quarantine",
             f"{SCHEMAS['ratings']}, count bigint",
-            ("export_date", "user_id", "movie_id", "rating", "rated_at"),
+            keys=("export_date", "user_id", "movie_id", "rating", "rated_at"),
         )
 
     def merge(self, exports: DataFrame) -> None:
         """Upsert one or more whole daily exports."""
         arrived = exports.where(USABLE).withColumnRenamed("export_date", "first_export_date")
         refused = exports.where(f"NOT ({USABLE})").groupBy(*self.quarantine.keys).count()
-
-        def resolve(rows: DataFrame) -> DataFrame:
-            return current_ratings(rows, F.min("first_export_date").alias("first_export_date"))
-
         in_parallel(
-            self.current.spark,
-            lambda: self.current.merge(self.current.next_version(), arrived, resolve),
-            lambda: self.quarantine.commit(self.quarantine.next_version(), refused),
+            self.spark,
+            lambda: self.current.commit(arrived),
+            lambda: self.quarantine.commit(refused),
         )
+
+    def read(self) -> DataFrame:
+        """The current ratings."""
+        return self.current.read()
+
+
+def _current_with_first_export(ratings: DataFrame) -> DataFrame:
+    return current_ratings(ratings, F.min("first_export_date").alias("first_export_date"))

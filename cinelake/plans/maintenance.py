@@ -29,8 +29,9 @@ def merge_rating_exports(
     """Store the current ratings of the older exports, then upsert the recent ones day by day."""
     stored = StoredRatings(spark, output_path(spark, output_dir, "ratings"))
     ratings, day = read_table(spark, data_dir, "ratings"), F.col("export_date")
-    recent = [row.export_date for row in ratings.select(day).distinct().orderBy(day.desc()).take(n_recent)]
+    newest_first = ratings.select(day).distinct().orderBy(day.desc())
+    recent = [row.export_date for row in newest_first.take(n_recent)]
     stored.merge(ratings.where(~day.isin(recent)))
     for export_date in sorted(recent):
         stored.merge(ratings.where(day == export_date))
-    return stored.current.read()
+    return stored.read()

@@ -69,10 +69,12 @@ def rating_model_run(
         lambda: mf_cross_validate(spark, data_dir, settings),
         lambda: fit_and_save(inputs.usable_ratings(spark, data_dir), output_dir, settings),
     )
-    request = model.movies.selectExpr(
-        f"{user_id:d}L AS user_id",
-        f"{movie_id:d}L AS movie_id",
-        "coalesce(sum(n_ratings), 0) AS n_ratings",
+    request = materialize(
+        model.movies.selectExpr(
+            f"{user_id:d}L AS user_id",
+            f"{movie_id:d}L AS movie_id",
+            "coalesce(sum(n_ratings), 0) AS n_ratings",
+        )
     )
     final = model.estimate(request).selectExpr("'final' AS label", "n_ratings", "estimate")
     return errors.withColumnRenamed("fold", "label").unionByName(final, allowMissingColumns=True)

@@ -11,18 +11,20 @@ from cinelake.sources import storage
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Each version is a folder of new or changed rows, and counts once its commit note exists.
+    """Each version is a folder of changes, and counts once its commit note exists.
 
-    A batch therefore writes only what it touches, a stopped write is never read, and committing a
-    version again does nothing. A row replaces the earlier row with the same ``keys``; without keys
-    the table is append-only. Every ``snapshot_every`` versions the whole table is written out, so
-    that a read never has more folders than that to combine. A table has one writer at a time.
+    A batch therefore costs only what it holds, a stopped write is never read, and committing a
+    version again does nothing. Readers see one row per value of ``keys``: the newest, or whatever
+    ``combine`` reduces the key's rows to, which must not depend on their order or grouping. Without
+    keys the table is append-only. Every ``snapshot_every`` versions the whole table is written out,
+    so that a read never has more folders than that to go through. There is one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 32
 
     def next_version(self) -> int:
@@ -41,26 +43,22 @@ class VersionedTable:
         folders += [self._folder("changes", version) for version in changes]
         rows = self._load(folders)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
-        if self.keys and len(folders) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("_version", "_age")
-
-    def commit(self, version: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as a version unless it is committed already; return the version's rows."""
-        self._write_once("changes", version, rows)
+            rows = rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
+        if not self.keys or len(folders) <= 1:
+            return rows.drop("_version")
+        if self.combine:
+            return self.combine(rows.drop("_version"))
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+
+    def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Store ``rows`` as the next or the given version, and return that version's rows."""
+        version = self.next_version() if version is None else version
+        self._write_once("changes", version, self.combine(rows) if self.combine else rows)
         if version and version % self.snapshot_every == 0:
             self._write_once("snapshots", version, self.read(before=version + 1))
         return self._load([self._folder("changes", version)]).drop("_version")
 
-    def merge(
-        self, version: int, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Upsert ``rows``. ``resolve`` reduces them and their stored matches to one row per key."""
-        stored = self.read(before=version, matching=rows.select(*self.keys))
-        return self.commit(version, resolve(stored.unionByName(rows)))
-
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/{version:09d}"
 

@@ -15,23 +15,24 @@ from cinelake.streaming.rating_files import DistinctRatings
 _MEAN = "total / n_ratings AS mean_rating"
 
 
-def _daily_table(spark: SparkSession, path: str, key: str, key_type: str) -> VersionedTable:
-    schema = f"rating_day date, {key} {key_type}, n_ratings bigint, total double"
-    return VersionedTable(spark, path, schema, ("rating_day", key))
-
-
 def _summed(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(
         F.expr("sum(n_ratings) AS n_ratings"), F.expr("sum(total) AS total")
     )
 
 
+def _daily_table(spark: SparkSession, path: str, key: str, key_type: str) -> VersionedTable:
+    schema = f"rating_day date, {key} {key_type}, n_ratings bigint, total double"
+    keys = ("rating_day", key)
+    return VersionedTable(spark, path, schema, keys, combine=lambda rows: _summed(rows, *keys))
+
+
 def _add_to_days(table: VersionedTable, ratings: DataFrame, version: int) -> DataFrame:
-    """Add ratings to the days they were made on, however long ago; return the changed rows."""
+    """Add ratings to the days they were made on, however long ago; return what was added."""
     arrived = ratings.withColumn("rating_day", utc_day("rated_at")).selectExpr(
         *table.keys, "1L AS n_ratings", "rating AS total"
     )
-    return table.merge(version, arrived, lambda totals: _summed(totals, *table.keys))
+    return table.commit(arrived, version)
 
 
 class DailyGenreRatings:
@@ -67,7 +68,7 @@ class TrendingMovies:
             spark,
             f"{folder}/charts",
             "window_start date, place int, movie_id bigint, n_ratings bigint, total double",
-            ("window_start", "place"),
+            keys=("window_start", "place"),
         )
 
     def catch_up(self, inbox: str) -> None:
@@ -95,7 +96,7 @@ class TrendingMovies:
             .groupBy(*entry)
             .agg(F.expr("max(n_ratings) AS n_ratings"), F.expr("max(total) AS total"))
         )
-        self.charts.commit(version, self._chart(contenders))
+        self.charts.commit(self._chart(contenders), version)
 
     def read(self) -> DataFrame:
         """The charts so far."""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.profiles import genre_counts
-from cinelake.operators.upserts import StoredCatalog
+from cinelake.operators.upserts import StoredCatalog, latest_states
 from cinelake.plans import inputs
-from cinelake.sources.storage import output_path
+from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.versioned import VersionedTable
 from cinelake.streaming import runner
 
@@ -18,12 +18,16 @@ class GenreCounts:
         self.spark, self.folder = spark, folder
         self.catalog = StoredCatalog(spark, f"{folder}/catalog")
         self.counts = VersionedTable(
-            spark, f"{folder}/counts", "genre string, count bigint", ("genre",)
+            spark,
+            f"{folder}/counts",
+            "genre string, count bigint",
+            keys=("genre",),
+            combine=lambda counts: counts.groupBy("genre").agg(F.sum("count").alias("count")),
         )
 
     def start(self, movies: DataFrame) -> DataFrame:
         """Store the starting catalog, unless there is one, and return its genre counts."""
-        return self.counts.commit(0, genre_counts(self.catalog.start(movies)))
+        return self.counts.commit(genre_counts(self.catalog.start(movies)), version=0)
 
     def catch_up(self, inbox: str) -> None:
         """Apply the catalog updates that are new in ``inbox``."""
@@ -32,14 +36,12 @@ class GenreCounts:
 
     def apply(self, updates: DataFrame, version: int) -> None:
         """Take back the touched movies' earlier genres and count their current ones."""
-        latest = self.catalog.merge(updates, version)
-        earlier = self.catalog.states.read(before=version, matching=latest.select("id"))
+        arrived = self.catalog.merge(updates, version)
+        earlier = self.catalog.states.read(before=version, matching=arrived.select("id"))
+        earlier = materialize(earlier)
+        latest = latest_states(earlier.unionByName(arrived))
         added, removed = (genre_counts(rows.where("NOT withdrawn")) for rows in (latest, earlier))
-        self.counts.merge(
-            version,
-            added.union(removed.selectExpr("genre", "-count")),
-            lambda counts: counts.groupBy("genre").agg(F.sum("count").alias("count")),
-        )
+        self.counts.commit(added.union(removed.selectExpr("genre", "-count")), version)
 
     def read(self) -> DataFrame:
         """``(genre, count)`` for the genres that occur now."""

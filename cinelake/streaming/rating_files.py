@@ -29,7 +29,7 @@ class DistinctRatings:
         earliest = ratings.agg(F.min("rated_at")).first()[0]
         stored = self.table.read(before=version).where(F.col("rated_at") >= earliest)
         fresh = ratings.distinct().join(stored, ratings.columns, "left_anti")
-        return self.table.commit(version, fresh.sortWithinPartitions("rated_at"))
+        return self.table.commit(fresh.sortWithinPartitions("rated_at"), version)
 
 
 class RatingFileIngest:
@@ -54,7 +54,7 @@ class RatingFileIngest:
         in_parallel(
             self.spark,
             lambda: self.accepted.add(typed.where(_ACCEPTED), version),
-            lambda: self.quarantine.commit(version, rejected),
+            lambda: self.quarantine.commit(rejected, version),
         )
 
     def read(self) -> DataFrame:

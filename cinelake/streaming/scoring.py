@@ -49,26 +49,25 @@ class ModelUpdates:
 
     def __init__(self, spark: SparkSession, folder: str, trained: RatingModel):
         self.spark, self.folder, self.trained = spark, folder, trained
-        self.users = VersionedTable(spark, f"{folder}/users", _FACTOR_SCHEMA, ("id",))
-        self.movies = VersionedTable(spark, f"{folder}/movies", _FACTOR_SCHEMA, ("id",))
+        self.users = VersionedTable(spark, f"{folder}/users", _FACTOR_SCHEMA, keys=("id",))
+        self.movies = VersionedTable(spark, f"{folder}/movies", _FACTOR_SCHEMA, keys=("id",))
 
     def catch_up(self, inbox: str) -> None:
         """Learn from the ratings that are new in ``inbox``."""
-        self.users.commit(0, self.trained.users)
-        self.movies.commit(0, self.trained.movies)
+        self.users.commit(self.trained.users, version=0)
+        self.movies.commit(self.trained.movies, version=0)
         ratings = usable(runner.stream_table(self.spark, inbox, "ratings"))
         runner.drain_into(ratings, self.apply, self.folder)
 
     def apply(self, ratings: DataFrame, version: int) -> None:
         """Fold one batch into both sides of the model."""
-        model = replace(
-            self.trained,
-            users=self.users.read(before=version, matching=ratings.selectExpr("user_id AS id")),
-            movies=self.movies.read(before=version, matching=ratings.selectExpr("movie_id AS id")),
+        users, movies = (
+            materialize(table.read(before=version, matching=ratings.selectExpr(f"{key} AS id")))
+            for table, key in ((self.users, "user_id"), (self.movies, "movie_id"))
         )
-        model = replace(model, users=materialize(model.users), movies=materialize(model.movies))
-        users = self.users.commit(version, fold_in(model, ratings, "user"))
-        self.movies.commit(version, fold_in(replace(model, users=users), ratings, "movie"))
+        touched = replace(self.trained, users=users, movies=movies)
+        users = self.users.commit(fold_in(touched, ratings, "user"), version)
+        self.movies.commit(fold_in(replace(touched, users=users), ratings, "movie"), version)
 
     def read(self) -> RatingModel:
         """The model as of the last complete batch."""

@@ -29,7 +29,7 @@ class RatingSessions:
             f"{folder}/sessions",
             "user_id bigint, started_at bigint, ended_at bigint, "
             "n_ratings bigint, n_movies bigint, mean_rating double",
-            ("user_id", "started_at"),
+            keys=("user_id", "started_at"),
         )
 
     def catch_up(self, inbox: str) -> None:
@@ -39,15 +39,7 @@ class RatingSessions:
 
     def apply(self, ratings: DataFrame, version: int) -> None:
         """Rebuild each touched user's sessions, from the first one that the batch could extend."""
-        arrived = self.activity.commit(
-            version,
-            ratings.groupBy("user_id", F.expr(f"rated_at DIV {self.gap} AS slot"), "movie_id").agg(
-                F.expr("min(rated_at) AS first_at"),
-                F.expr("max(rated_at) AS last_at"),
-                F.expr("count(*) AS n_ratings"),
-                F.expr("sum(rating) AS total"),
-            ),
-        )
+        arrived = self.activity.commit(self._per_slot(ratings), version)
         earliest = arrived.groupBy("user_id").agg(F.min("first_at").alias("earliest"))
         stored = self.sessions.read(before=version, matching=arrived.select("user_id"))
         reopened = materialize(
@@ -59,19 +51,29 @@ class RatingSessions:
         recent = self.activity.read(before=version + 1).join(materialize(starts), "user_id")
         rebuilt = self._sessions(recent.where("first_at >= since"))
         # A reopened session that no longer starts where it did is overwritten with an empty row.
-        self.sessions.commit(version, rebuilt.join(reopened, list(self.sessions.keys), "full"))
+        self.sessions.commit(rebuilt.join(reopened, list(self.sessions.keys), "full"), version)
 
     def read(self) -> DataFrame:
         """The sessions so far."""
         return self.sessions.read().where("n_ratings IS NOT NULL")
 
+    def _per_slot(self, ratings: DataFrame) -> DataFrame:
+        slot = F.expr(f"rated_at DIV {self.gap} AS slot")
+        return ratings.groupBy("user_id", slot, "movie_id").agg(
+            F.expr("min(rated_at) AS first_at"),
+            F.expr("max(rated_at) AS last_at"),
+            F.expr("count(*) AS n_ratings"),
+            F.expr("sum(rating) AS total"),
+        )
+
     def _sessions(self, activity: DataFrame) -> DataFrame:
         so_far = "OVER (PARTITION BY user_id ORDER BY slot)"
         slots = (
             activity.groupBy("user_id", "slot")
             .agg(F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at"))
             .selectExpr("*", f"first_at - lag(last_at) {so_far} <= {self.gap} AS continues")
-            .selectExpr("user_id", "slot", f"max(if(continues, NULL, first_at)) {so_far} AS started_at")
+            .withColumn("started_at", F.expr(f"max(if(continues, NULL, first_at)) {so_far}"))
+            .select("user_id", "slot", "started_at")
         )
         return (
             activity.join(slots, ["user_id", "slot"])

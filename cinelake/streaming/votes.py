@@ -18,13 +18,14 @@ class MovieVotes:
             spark,
             f"{folder}/current",
             "user_id bigint, movie_id bigint, rating double, rated_at bigint",
-            ("user_id", "movie_id"),
+            keys=("user_id", "movie_id"),
         )
         self.votes = VersionedTable(
             spark,
             f"{folder}/votes",
             "movie_id bigint, vote_count bigint, total double, last_rated_at bigint",
-            ("movie_id",),
+            keys=("movie_id",),
+            combine=_totals,
         )
 
     def catch_up(self, inbox: str) -> None:
@@ -36,8 +37,8 @@ class MovieVotes:
         """Take back the touched pairs' earlier ratings and add their current ones."""
         touched = ratings.select(*self.current.keys)
         earlier = materialize(self.current.read(before=version, matching=touched))
-        latest = self.current.commit(version, current_ratings(earlier.unionByName(ratings)))
-        self.votes.merge(version, _votes(latest, 1).union(_votes(earlier, -1)), _totals)
+        latest = self.current.commit(current_ratings(earlier.unionByName(ratings)), version)
+        self.votes.commit(_votes(latest, 1).union(_votes(earlier, -1)), version)
 
     def read(self) -> DataFrame:
         """Each movie's votes so far."""

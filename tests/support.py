@@ -65,7 +65,10 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
-    assert frame.columns == expected.column_names
-    assert_same_rows(rows_of(frame), expected.to_pylist())
+    assert_same_table(frame.toArrow(), run_sql(data_dir, sql))

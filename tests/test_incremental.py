@@ -60,7 +60,7 @@ def test_rating_merges_ignore_order_and_replays(spark, awkward_dir, tmp_path):
     first, second, third = runner.deliveries(spark, awkward_dir, "ratings")
     for exports in (third, first, second, third):
         stored.merge(exports)
-    assert_matches_sql(stored.current.read(), awkward_dir, statement("merge_rating_exports"))
+    assert_matches_sql(stored.read(), awkward_dir, statement("merge_rating_exports"))
     n_refused = stored.quarantine.read().groupBy().sum("count").first()[0]
     n_usable = inputs.usable_ratings(spark, awkward_dir).count()
     assert n_refused + n_usable == len(load_rows(awkward_dir, "ratings"))

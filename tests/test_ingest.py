@@ -70,6 +70,7 @@ def test_cleaning_reports_counts_and_overwrites(spark, awkward_dir, tmp_path, ca
     ]
     data_dir, output_dir = write_tables(tmp_path / "in", {"movies_raw": raw}), str(tmp_path / "out")
     ingest.clean_movies(spark, awkward_dir, output_dir)
+    caplog.clear()
     with caplog.at_level(logging.INFO, "cinelake"):
         ingest.clean_movies(spark, data_dir, output_dir)
     assert caplog.messages == [

@@ -39,7 +39,7 @@ def test_later_versions_replace_rows_across_snapshots(spark, tmp_path):
     assert contents(table.read()) == []
     for version, changes in enumerate([{"a": "0", "b": "0"}, {"b": "1"}, {"c": "2"}, {"a": "3"}]):
         assert table.next_version() == version
-        table.commit(version, table_of(spark, **changes))
+        table.commit(table_of(spark, **changes))
     assert contents(table.read()) == [("a", "3"), ("b", "1"), ("c", "2")]
     assert contents(table.read(before=2)) == [("a", "0"), ("b", "1")]
     assert contents(table.read(matching=table_of(spark, a="", z="").select("key"))) == [("a", "3")]
@@ -47,19 +47,19 @@ def test_later_versions_replace_rows_across_snapshots(spark, tmp_path):
 
 
 def test_a_replayed_merge_counts_once_and_a_stopped_one_not_at_all(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, ("key",))
-
     def add_up(rows):
         return rows.groupBy("key").agg(F.expr("string(sum(int(value))) AS value"))
 
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ("key",), add_up, snapshot_every=2)
     for version in (0, 1, 1):
-        table.merge(version, table_of(spark, a="1"), add_up)
+        table.commit(table_of(spark, a="1"), version)
     with pytest.raises(Exception, match="stop"):
-        table.commit(2, failing(spark))
+        table.commit(failing(spark))
     table_of(spark, a="half").write.parquet(f"{tmp_path}/changes/000000002", mode="append")
     assert contents(table.read()) == [("a", "2")]
-    table.merge(table.next_version(), table_of(spark, a="5"), add_up)
-    assert contents(table.read()) == [("a", "7")]
+    for total in ("7", "12"):
+        table.commit(table_of(spark, a="5"))
+        assert contents(table.read()) == [("a", total)]
 
 
 @pytest.fixture
