@@ -57,7 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for parameter, default in _defaults(job).items():
-            for option, value in (vars(default) if is_dataclass(default) else {parameter: default}).items():
+            options = vars(default) if is_dataclass(default) else {parameter: default}
+            for option, value in options.items():
                 command.add_argument(
                     "--" + option.replace("_", "-"),
                     type=str if value is None else type(value),

@@ -99,7 +99,7 @@ def _struct(record_text: str, fields: Mapping[str, str]) -> str:
 
 
 def _plain_record(fields: Mapping[str, str]) -> str:
-    """A record of exactly these fields, without ``None`` or escapes, which ``from_json`` can read."""
+    """A record of just these fields, without ``None`` or escapes: ``from_json`` reads it faster."""
     entries = (f"'{name}': (?:{_PLAIN_VALUES[data_type]})" for name, data_type in fields.items())
     return rf"\{{{', '.join(entries)}\}}"
 

@@ -61,7 +61,13 @@ def fit_joint_biases(ratings: DataFrame, tolerance: float = 1e-4) -> RatingModel
             f"{movie_damping} + count(*) AS scale",
             f"{movie_damping} + sum({user_damping} / ({user_damping} + n_user)) AS margin",
         ).selectExpr(
-            "movie_id", "n_ratings", "scale", "margin", "total AS residual", "0D AS bias", "0D AS step"
+            "movie_id",
+            "n_ratings",
+            "scale",
+            "margin",
+            "total AS residual",
+            "0D AS bias",
+            "0D AS step",
         )
     )
     last_energy = float("inf")
@@ -76,7 +82,8 @@ def fit_joint_biases(ratings: DataFrame, tolerance: float = 1e-4) -> RatingModel
         state = state.withColumn("step", direction)
         pushed = beyond_users(ratings.join(state.select("movie_id", "step"), "movie_id"), "step")
         effect = F.expr(f"total + {movie_damping} * step")
-        state = materialize(state.join(pushed, "movie_id").withColumn("effect", effect).drop("total"))
+        state = state.join(pushed, "movie_id").withColumn("effect", effect).drop("total")
+        state = materialize(state)
         stride = double(energy / state.selectExpr("sum(step * effect)").first()[0])
         state = state.withColumns(
             {

@@ -80,7 +80,7 @@ def decode_names(records: DataFrame) -> DataFrame:
 
 
 def movie_columns(decoded: DataFrame, keep: Sequence[str] = ("record_no",)) -> DataFrame:
-    """The clean table's columns from the result of :func:`decode_names`, after those in ``keep``."""
+    """The ``keep`` columns and the clean table's own, from the result of :func:`decode_names`."""
     return decoded.withColumn("tagline_tokens", text.tagline_tokens("tagline")).selectExpr(
         *keep,
         "id",

@@ -81,7 +81,7 @@ def _heavy_user_partners(movies: DataFrame, k: int) -> DataFrame:
     """The best partners if only heavy users counted, which is exact for the pairs no tile sees.
 
     Movies with the same heavy users rank their partners alike, and of partners with the same heavy
-    users the smallest audiences rank first. So a bounded table serves all movies.
+    users the smallest audiences rank first. So at most ``255 * (k + 1)`` offers serve all movies.
     """
     shared = movies.where(f"bit_count(heavy_users) >= {_MIN_COMMON}")
     offers = (
@@ -96,8 +96,9 @@ def _heavy_user_partners(movies: DataFrame, k: int) -> DataFrame:
         .where(f"n_common >= {_MIN_COMMON}")
     )
     order = [F.expr("n_common * n_common / other_audience").desc(), "other_movie_id"]
+    best_offers = top_per_group(offers, ["heavy_users"], order, k + 1)
     return (
-        shared.join(F.broadcast(top_per_group(offers, ["heavy_users"], order, k + 1)), "heavy_users")
+        shared.join(F.broadcast(best_offers), "heavy_users")
         .where("movie_id != other_movie_id")
         .selectExpr(
             "movie_id",

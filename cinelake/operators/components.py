@@ -14,7 +14,9 @@ def label_components(links: DataFrame) -> DataFrame:
     """
     paths = materialize(links.selectExpr("node", "target", "target AS ahead", "node AS lowest"))
     while True:
-        onward = paths.selectExpr("node AS ahead", "ahead AS beyond", "least(lowest, ahead) AS label")
+        onward = paths.selectExpr(
+            "node AS ahead", "ahead AS beyond", "least(lowest, ahead) AS label"
+        )
         paths = materialize(
             paths.join(onward, "ahead").selectExpr(
                 "node", "target", "beyond AS ahead", "least(lowest, label) AS lowest", "label"

@@ -92,7 +92,8 @@ def _postings(vectors: DataFrame, *keep: str) -> DataFrame:
 
 def _seed(queries: DataFrame, targets: DataFrame, k: int, tile_size: int) -> DataFrame:
     probes = _postings(queries).where(f"position < {_SEED_TERMS}")
-    members = top_per_group(_postings(targets), ["term_id"], [F.desc("reach"), "key"], _SEED_HOLDERS)
+    farthest_first = [F.desc("reach"), "key"]
+    members = top_per_group(_postings(targets), ["term_id"], farthest_first, _SEED_HOLDERS)
     return _score(
         probes.selectExpr("term_id AS cell", "key", "0 AS position", "0D AS floor"),
         members.selectExpr("term_id AS cell", "key", "0 AS position"),
@@ -143,7 +144,8 @@ def _score(
                 ),
                 "key",
             )
-            .withColumns({name: F.expr(f"slice({name}, {rest})") for name in ("term_ids", "weights")})
+            .withColumn("weights", F.expr(f"slice(weights, {rest})"))
+            .withColumn("term_ids", F.expr(f"slice(term_ids, {rest})"))
             .drop("position")
         )
 
@@ -165,7 +167,8 @@ def _keep_best(matches: DataFrame, k: int) -> DataFrame:
 
 def _best_cosines(probes: pa.RecordBatch, members: pa.RecordBatch, k: int | None):
     asked, held = (np.sort(side["term_ids"].flatten().to_numpy()) for side in (probes, members))
-    shared = held[(asked[np.searchsorted(asked[:-1], held)] == held) & (np.diff(held, prepend=-1) > 0)]
+    held = held[np.diff(held, prepend=-1) > 0]
+    shared = held[tiles.locate(held, asked)[1]]
     cosines = np.zeros((len(probes), len(members)))
     for start in range(0, len(shared), _DENSE_TERMS):
         terms = shared[start : start + _DENSE_TERMS]
@@ -174,14 +177,14 @@ def _best_cosines(probes: pa.RecordBatch, members: pa.RecordBatch, k: int | None
     allowed = cosines >= probes["floor"].to_numpy()[:, None] - _MARGIN
     allowed &= probes["owner"].to_numpy()[:, None] != members["owner"].to_numpy()
     rows, columns = tiles.best_cells(cosines.round(TIE_DECIMALS), allowed, k)
-    return probes["key"].to_numpy()[rows], members["key"].to_numpy()[columns], cosines[rows, columns]
+    keys, other_keys = probes["key"].to_numpy(), members["key"].to_numpy()
+    return keys[rows], other_keys[columns], cosines[rows, columns]
 
 
 def _dense(side: pa.RecordBatch, terms: np.ndarray) -> np.ndarray:
     """The side's weights as a matrix with one column for each of the sorted ``terms``."""
     term_ids, rows = tiles.flat_values(side["term_ids"])
-    columns = np.searchsorted(terms[:-1], term_ids)
-    wanted = terms[columns] == term_ids
+    columns, wanted = tiles.locate(term_ids, terms)
     matrix = np.zeros((len(side), len(terms)))
     matrix[rows[wanted], columns[wanted]] = side["weights"].flatten().to_numpy()[wanted]
     return matrix

@@ -82,11 +82,12 @@ def related_descriptions(movies: DataFrame, threshold: float) -> DataFrame:
     Movies with the same terms and counts are one description, named after its first record.
     """
     documents = tfidf.movie_documents(movies)
+    sorted_terms = F.array_join(F.sort_array(text.terms("text")), " ")
     vocabulary, groups = in_parallel(
         movies.sparkSession,
         lambda: tfidf.fit_vocabulary(documents),
         lambda: materialize(
-            documents.groupBy(F.array_join(F.sort_array(text.terms("text")), " ").alias("text")).agg(
+            documents.groupBy(sorted_terms.alias("text")).agg(
                 F.expr("min(key) AS key"),
                 F.expr("min_by(owner, key) AS id"),
                 F.expr("count(*) AS n_movies"),

@@ -48,7 +48,8 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, weight: st
             f"sum(weight) OVER (PARTITION BY {group}) AS group_total",
         )
     )
-    so_far = Window.partitionBy(*by, "_slab").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slab = Window.partitionBy(*by, "_slab").orderBy(*order)
+    so_far = in_slab.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         slabs.join(offsets, [*by, "_slab"])
         .withColumn("running_total", F.expr(f"sum({weight})").over(so_far) + F.col("_offset"))

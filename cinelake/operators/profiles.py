@@ -123,7 +123,8 @@ def genre_pairs(movies: DataFrame) -> DataFrame:
 
 def catalog_report(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Table sizes and the data of all four charts, as ``(section, label, n, share, place)``."""
-    movies = materialize(movies.select("genres", "tagline", "belongs_to_collection", "release_date"))
+    charted = ("genres", "tagline", "belongs_to_collection", "release_date")
+    movies = materialize(movies.select(*charted))
 
     def section(name: str, counts: DataFrame, sort_key: str) -> DataFrame:
         return counts.toDF("label", "n").selectExpr(

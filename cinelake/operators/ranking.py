@@ -88,10 +88,11 @@ def rank_within_genres(movies: DataFrame, quantile: float = VOTE_QUANTILE) -> Da
     )
     means = members.groupBy("genre").agg(F.avg("vote_average").alias("mean_vote"))
     thresholds = quantile_by(members, ["genre"], "vote_count", quantile, "min_votes")
+    score = weighted_rating("vote_average", "vote_count", "mean_vote", "min_votes")
     contenders = (
         members.join(materialize(means.join(thresholds, "genre")), "genre")
         .where("vote_count >= min_votes")
-        .withColumn("score", weighted_rating("vote_average", "vote_count", "mean_vote", "min_votes"))
+        .withColumn("score", score)
         .select("genre", "record_no", "id", "title", "score")
     )
     return number_rows_by(contenders, ["genre"], [best_first("score"), "id", "record_no"])
@@ -144,7 +145,9 @@ def compare_thresholds(movies: DataFrame, percents: Sequence[int]) -> DataFrame:
 def compare_rankings(old: DataFrame, new: DataFrame) -> DataFrame:
     """How each id moved between two rankings that hold every id at most once."""
     before, after = (
-        ranking.selectExpr("id", *(f"{name} AS {side}_{name}" for name in ("title", "place", "score")))
+        ranking.selectExpr(
+            "id", f"title AS {side}_title", f"place AS {side}_place", f"score AS {side}_score"
+        )
         for side, ranking in (("old", old), ("new", new))
     )
     return before.join(after, "id", "full").selectExpr(

@@ -15,6 +15,8 @@ from cinelake.session import in_parallel
 # Estimates are clipped to whole-star limits, although ratings go down to half a star.
 ESTIMATE_SCALE = (1, 5)
 
+FACTOR_COLUMNS = ("kind", "id", "n_ratings", "global_mean", "bias", "features")
+
 
 @dataclass(frozen=True)
 class RatingModel:

@@ -104,6 +104,12 @@ def best_cells(
     return np.nonzero(allowed)
 
 
+def locate(values: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of each value in a sorted, non-empty array, and whether it is really there."""
+    indexes = np.searchsorted(ascending[:-1], values)
+    return indexes, ascending[indexes] == values
+
+
 def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The items of a list column, and the row that each belongs to."""
     lengths = np.diff(lists.offsets.to_numpy())

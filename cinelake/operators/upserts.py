@@ -55,7 +55,7 @@ def invalid_updates(updates: DataFrame) -> DataFrame:
 
 
 def latest_states(states: DataFrame) -> DataFrame:
-    """The deciding state of each id. A withdrawal stays, to outrank older updates that come late."""
+    """Each id's deciding state. A withdrawal stays, to outrank older updates that come late."""
     newest_first = [F.desc("changed_at"), F.desc("update_no")]
     return top_per_group(states, ["id"], newest_first, 1).drop("place")
 

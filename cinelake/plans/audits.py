@@ -46,5 +46,6 @@ def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rated movies reach the clean catalog, and why the others do not."""
-    tables = (read_table(spark, data_dir, name) for name in ("ratings", "movie_links", "movies_raw"))
+    names = ("ratings", "movie_links", "movies_raw")
+    tables = (read_table(spark, data_dir, name) for name in names)
     return quality.link_coverage(*tables)

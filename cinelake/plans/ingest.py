@@ -27,7 +27,7 @@ def rating_records(spark: SparkSession, input_dir: str) -> DataFrame:
     return csv_files.read_delivery(spark, delivery, RATING_COLUMNS)
 
 
-def store_clean_movies(raw: DataFrame, path: str, keep: tuple[str, ...] = ("record_no",)) -> DataFrame:
+def store_clean_movies(raw: DataFrame, path: str) -> DataFrame:
     """Overwrite the clean movies table, logging what cleaning did without a second pass."""
     before, after = Observation(), Observation()
     valid = cleaning.valid_records(raw.observe(before, F.expr("count(*) AS n_rows")))
@@ -37,12 +37,12 @@ def store_clean_movies(raw: DataFrame, path: str, keep: tuple[str, ...] = ("reco
         F.expr("count(genres) - count(genre_names) AS bad_genres"),
         F.expr("count(belongs_to_collection) - count(collection_name) AS bad_collections"),
     )
-    movies = store(cleaning.movie_columns(decoded, keep), path)
+    movies = store(cleaning.movie_columns(decoded), path)
     log.info(
         "movies: %d rows x %d columns before cleaning, %d rows x %d columns after; "
         "%d malformed genre cells, %d malformed collection cells",
         before.get["n_rows"],
-        len(raw.columns) - len(keep),
+        len(set(raw.columns) & set(MOVIE_COLUMNS)),
         after.get["n_rows"],
         len(cleaning.MOVIE_FIELDS),
         after.get["bad_genres"],
@@ -68,13 +68,17 @@ def _land(records: DataFrame, path: str, n_columns: int) -> DataFrame:
     return landed
 
 
-def land_movie_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def land_movie_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the delivered movie files as one text table, without the ``adult`` column."""
     records = movie_records(spark, data_dir).drop("adult")
     return _land(records, output_path(spark, output_dir, "landed_movies"), len(MOVIE_COLUMNS) - 1)
 
 
-def land_rating_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def land_rating_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the delivered rating files with their types, and account for each file."""
     records = cleaning.typed_ratings(rating_records(spark, data_dir), keep=["file_name"])
     landed = _land(records, output_path(spark, output_dir, "landed_ratings"), len(RATING_COLUMNS))
@@ -86,8 +90,9 @@ def land_rating_export(spark: SparkSession, data_dir: str, output_dir: str | Non
         F.expr("min(rated_at) AS first_rated_at"),
         F.expr("max(rated_at) AS last_rated_at"),
     )
-    files = csv_files.delivered_files(spark, csv_files.find_delivery(spark, data_dir, "rating_files"))
-    return files.join(accounts, "file_name", "left").fillna(0, ["n_records", "n_incomplete", "n_users"])
+    delivery = csv_files.find_delivery(spark, data_dir, "rating_files")
+    files = csv_files.delivered_files(spark, delivery).join(accounts, "file_name", "left")
+    return files.fillna(0, ["n_records", "n_incomplete", "n_users"])
 
 
 def clean_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,7 +114,9 @@ def movie_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return quarantine.selectExpr("record_no", "id AS raw_id", "title", "missing", "malformed")
 
 
-def typed_movie_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def typed_movie_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the whole export with proper types, nested records and lists included."""
     typed = cleaning.typed_movies(read_table(spark, data_dir, "movies_raw"))
     return store(typed, output_path(spark, output_dir, "typed_movies"))

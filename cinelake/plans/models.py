@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import biases, evaluation, factors
 from cinelake.operators.factors import FactorSettings
-from cinelake.operators.rating_model import RatingModel
+from cinelake.operators.rating_model import FACTOR_COLUMNS, RatingModel
 from cinelake.plans import inputs
 from cinelake.session import in_parallel
 from cinelake.sources.storage import materialize, output_path, store
@@ -23,7 +23,9 @@ TUNING_GRID = tuple(
 )
 
 
-def fit_and_save(ratings: DataFrame, output_dir: str | None, settings: FactorSettings) -> RatingModel:
+def fit_and_save(
+    ratings: DataFrame, output_dir: str | None, settings: FactorSettings
+) -> RatingModel:
     """Fit the factor model, save it as ``rating_model`` and return the copy that was read back."""
     path = output_path(ratings.sparkSession, output_dir, "rating_model")
     return factors.fit_factors(ratings, settings).save(path)
@@ -63,7 +65,7 @@ def rating_model_run(
     movie_id: int = 32,
     settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
-    """Cross-validate the factor model, save a fit on all ratings and estimate one rating with it."""
+    """Cross-validate the factor model, save a fit on all ratings and estimate one rating."""
     errors, model = in_parallel(
         spark,
         lambda: mf_cross_validate(spark, data_dir, settings),
@@ -88,7 +90,7 @@ def mf_fit(
 ) -> DataFrame:
     """Learn the factor model from all ratings and save it as user and movie tables."""
     model = fit_and_save(inputs.usable_ratings(spark, data_dir), output_dir, settings)
-    return model.as_table().select("kind", "id", "n_ratings", "global_mean", "bias", "features")
+    return model.as_table().select(*FACTOR_COLUMNS)
 
 
 def mf_predict(
@@ -154,7 +156,8 @@ def mf_tune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
         best.model.save(output_path(spark, output_dir, "rating_model"))
         shared = (training.n_ratings, baseline.n_ratings, baseline.rmse)
         rows = [
-            (number, tried.n_factors, tried.regularization, *shared, trial.rmse, trial.mae, trial is best)
+            (number, tried.n_factors, tried.regularization, *shared)
+            + (trial.rmse, trial.mae, trial is best)
             for number, (tried, trial) in enumerate(zip(TUNING_GRID, trials), start=1)
         ]
     schema = (

@@ -40,7 +40,8 @@ def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_as_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the rating triples as header CSV, and read them back."""
-    return store_csv(rating_triples(spark, data_dir), output_path(spark, output_dir, "rating_triples"))
+    path = output_path(spark, output_dir, "rating_triples")
+    return store_csv(rating_triples(spark, data_dir), path)
 
 
 def parsed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,8 @@ def tagline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's year of release."""
-    return inputs.movies(spark, data_dir).selectExpr("record_no", "year(release_date) AS release_year")
+    movies = inputs.movies(spark, data_dir)
+    return movies.selectExpr("record_no", "year(release_date) AS release_year")
 
 
 def nested_cells_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,8 @@ def votes_beside_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_voted_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies at or above the vote threshold."""
     movies = inputs.movies(spark, data_dir)
-    return ranking.vote_prior(movies).contenders(movies).select("record_no", "id", "title", "vote_count")
+    contenders = ranking.vote_prior(movies).contenders(movies)
+    return contenders.select("record_no", "id", "title", "vote_count")
 
 
 def weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +169,9 @@ def explained_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(movies, "record_no")
         .join(neighbors.as_neighbors(movies, "text AS similar_text"), "similar_record_no")
         .withColumn("shared_terms", shared)
-        .select("record_no", "id", "title", "similar_movie_id", "similar_movie_name", "shared_terms")
+        .select(
+            "record_no", "id", "title", "similar_movie_id", "similar_movie_name", "shared_terms"
+        )
     )
 
 
@@ -175,6 +180,8 @@ def words_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.word_counts(inputs.movies(spark, data_dir)).orderBy(F.desc("count"), "word")
 
 
-def commonest_words(spark: SparkSession, data_dir: str, k: int = profiles.CHART_LENGTH) -> DataFrame:
+def commonest_words(
+    spark: SparkSession, data_dir: str, k: int = profiles.CHART_LENGTH
+) -> DataFrame:
     """The tagline words of the word chart."""
     return words_by_frequency(spark, data_dir).limit(k)

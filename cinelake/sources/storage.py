@@ -59,7 +59,7 @@ def lookup_side(table: DataFrame) -> DataFrame:
     """Mark a stored table for a join with exploded rows, whose size Spark badly underestimates.
 
     The table is broadcast if its files are within the session's broadcast threshold. Otherwise both
-    sides are shuffled, and adaptive execution splits hot keys. The exploded side is never broadcast.
+    sides are shuffled and adaptive execution splits hot keys. The exploded side is never broadcast.
     """
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -100,7 +100,8 @@ class TrendingMovies:
 
     def read(self) -> DataFrame:
         """The charts so far."""
-        return self.charts.read().selectExpr("window_start", "place", "movie_id", "n_ratings", _MEAN)
+        charts = self.charts.read()
+        return charts.selectExpr("window_start", "place", "movie_id", "n_ratings", _MEAN)
 
     def _in_windows(self, days: DataFrame) -> DataFrame:
         starts = ", ".join(f"date_sub(rating_day, {age})" for age in range(self.n_days))

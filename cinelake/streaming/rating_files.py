@@ -49,7 +49,8 @@ class RatingFileIngest:
 
     def apply(self, records: DataFrame, version: int) -> None:
         """Validate and store one batch of text records."""
-        typed = materialize(typed_ratings(records.selectExpr("*", "struct(*) AS raw"), keep=["raw"]))
+        with_raw = records.selectExpr("*", "struct(*) AS raw")
+        typed = materialize(typed_ratings(with_raw, keep=["raw"]))
         rejected = typed.where(f"NOT ({_ACCEPTED})").select("raw.*")
         in_parallel(
             self.spark,

@@ -34,7 +34,7 @@ def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
 
 
 def drain(writer: DataStreamWriter, folder: str) -> None:
-    """Resume from the progress saved in ``folder``, process all files that have arrived and stop."""
+    """Resume from the progress saved in ``folder``, process the files that have come and stop."""
     writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
     query = writer.start()
     try:

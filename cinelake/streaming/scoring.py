@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators.biases import fit_biases
 from cinelake.operators.factors import fit_factors, fold_in
-from cinelake.operators.rating_model import RatingModel
+from cinelake.operators.rating_model import FACTOR_COLUMNS, RatingModel
 from cinelake.operators.ratings import usable
 from cinelake.plans import inputs
 from cinelake.sources.storage import materialize, output_path
@@ -96,4 +96,4 @@ def stream_mf_updates(
     first, *later = runner.in_deliveries(inputs.usable_ratings(spark, data_dir), "ratings")
     job = ModelUpdates(spark, folder, fit_factors(first).save(f"{folder}/trained"))
     runner.replay(later, job.catch_up, folder)
-    return job.read().as_table().select("kind", "id", "n_ratings", "global_mean", "bias", "features")
+    return job.read().as_table().select(*FACTOR_COLUMNS)

@@ -49,7 +49,10 @@ class MovieVotes:
 
 def _votes(ratings: DataFrame, sign: int) -> DataFrame:
     return ratings.selectExpr(
-        "movie_id", f"{sign}L AS vote_count", f"{sign} * rating AS total", "rated_at AS last_rated_at"
+        "movie_id",
+        f"{sign}L AS vote_count",
+        f"{sign} * rating AS total",
+        "rated_at AS last_rated_at",
     )
 
 

@@ -1,4 +1,4 @@
-"""Odd rows for every input table. All of them, the corrupted cells too, are made up for the tests."""
+"""Odd rows for every input table. All of them, corrupted cells too, are made up for the tests."""
 
 import csv
 import io
@@ -144,7 +144,8 @@ AWKWARD_ROWS = {
         ]
     ],
     "prediction_requests": [
-        {"request_id": 9000 + n, "user_id": user, "movie_id": movie, "requested_at": datetime(2023, 1, 1)}
+        {"request_id": 9000 + n, "user_id": user, "movie_id": movie}
+        | {"requested_at": datetime(2023, 1, 1)}
         for n, (user, movie) in enumerate([(None, None), (-3, 1), (1, None), (BIG_ID, -BIG_ID)] * 2)
     ],
 }

@@ -50,7 +50,7 @@ def _fields(value: dict, fields: Mapping[str, str]) -> dict:
             return type(item) is str
         return type(item) is int and -(2**63) <= item < 2**63
 
-    return {name: value[name] if fits(value.get(name), kind) else None for name, kind in fields.items()}
+    return {key: value[key] if fits(value.get(key), kind) else None for key, kind in fields.items()}
 
 
 def record(cell: str | None, fields: Mapping[str, str]) -> dict | None:

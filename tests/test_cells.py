@@ -9,11 +9,13 @@ from tests import brute_force
 EDGES = [
     *("", " ", ".", "-", "e5", "1e", "NaN", "inf", "Infinity", "1f", "1d", "0x10", "6,4", "1 2"),
     *("5415.0", "12.9", "-12.9", ".5", "7.", "+7", "-.5", " 41 ", "\t41", "41\n", "٤١", "1e2"),
-    *("9007199254740993", "9007199254740993.5", "9.007199254740993e15", "12.99999999999999999999999"),
-    *("9223372036854775807.9", "9223372036854775808", "-9223372036854775808", "-9.3e18", "0" * 40 + "7"),
+    *("9007199254740993", "9007199254740993.5", "9.007199254740993e15", "12." + "9" * 23),
+    *("9223372036854775807.9", "9223372036854775808", "-9223372036854775808", "-9.3e18"),
+    "0" * 40 + "7",
     *("1e308", "1e309", "1e-400", "0e99999999999", "1e-99999999999", ".99999999999999999999999"),
-    *("1995-10-30", "1995", "1995-2", "1995-2-3", " 1995-10-30 ", "1995-10-30T25:\nx", "1995-10-30x"),
-    *("0000-01-01", "0001", "1582-10-10", "1900-02-29", "2000-02-29", "1995-13", "1995-0-1", "95-1-1"),
+    *("1995-10-30", "1995", "1995-2", "1995-2-3", " 1995-10-30 ", "1995-10-30T25:\nx"),
+    *("0000-01-01", "0001", "1582-10-10", "1900-02-29", "2000-02-29", "1995-13", "1995-0-1"),
+    *("95-1-1", "1995-10-30x"),
     *("1995-10 12:00", "1995T", "+1995", "19950-1-1", "1995-10-030", "1995-", "1995\n", None),
 ]
 
@@ -22,7 +24,7 @@ EDGES = [
 def test_cells_read_like_python(spark, ansi):
     rng = random.Random(0)
     noise = ["".join(rng.choices("0011299+-.eE ", k=rng.randint(1, 9))) for _ in range(4000)]
-    dates = [f"{rng.randrange(2100):04}-{rng.randrange(14)}-{rng.randrange(33)}" for _ in range(500)]
+    dates = ["{:04}-{}-{}".format(*map(rng.randrange, (2100, 14, 33))) for _ in range(500)]
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
     frame = session.createDataFrame([(cell,) for cell in EDGES + noise + dates], "cell string")

@@ -12,7 +12,8 @@ def test_help_lists_every_job(capsys):
 
 def test_options_reach_the_job(spark, awkward_dir, tmp_path):
     options = ["--n-factors", "4", "--regularization", "0.3", "--n-iterations", "2", "--seed", "5"]
-    main(["mf_fit", awkward_dir, "--output-dir", str(tmp_path), "--save", f"{tmp_path}/rows", *options])
+    places = ["--output-dir", str(tmp_path), "--save", f"{tmp_path}/rows"]
+    main(["mf_fit", awkward_dir, *places, *options])
     settings = RatingModel.load(spark, f"{tmp_path}/rating_model").settings
     assert settings.items() >= {"regularization": 0.3, "n_iterations": 2, "seed": 5}.items()
     assert len(spark.read.parquet(f"{tmp_path}/rows").first().features) == 4

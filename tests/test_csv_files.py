@@ -73,7 +73,8 @@ def test_a_folder_of_files_reads_like_its_bundle(spark, awkward_dir, tmp_path, t
     (tmp_path / table).mkdir()
     for file in load_rows(awkward_dir, table):
         (tmp_path / table / file["file_name"]).write_bytes(file["csv_text"].encode())
-    folder, bundle = (csv_files.find_delivery(spark, d, table) for d in (str(tmp_path), awkward_dir))
+    folder = csv_files.find_delivery(spark, str(tmp_path), table)
+    bundle = csv_files.find_delivery(spark, awkward_dir, table)
     assert_same_rows(
         rows_of(csv_files.read_numbered_delivery(spark, folder, columns)),
         rows_of(csv_files.read_numbered_delivery(spark, bundle, columns)),

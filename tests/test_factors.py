@@ -21,11 +21,13 @@ def planted(spark):
     """Training and held-out ratings of rank three, under ids that do not fit in 32 bits."""
     rng = np.random.default_rng(9)
     truth = 3 + rng.normal(0, 0.6, (200, 3)) @ rng.normal(0, 0.6, (3, 100))
-    truth += rng.normal(0, 0.2, (200, 1)) + rng.normal(0, 0.2, 100) + rng.normal(0, 0.1, truth.shape)
+    truth += rng.normal(0, 0.2, (200, 1)) + rng.normal(0, 0.2, 100)
+    truth += rng.normal(0, 0.1, truth.shape)
     seen = rng.random(truth.shape) < 0.3
     seen[0], seen[:, 0] = True, True
     triples = [(int(u) * WIDE, int(m) * WIDE, float(truth[u, m])) for u, m in np.argwhere(seen)]
-    return evaluation.split_fold(evaluation.stored_folds(spark.createDataFrame(triples, TRIPLES)), 0)
+    folds = evaluation.stored_folds(spark.createDataFrame(triples, TRIPLES))
+    return evaluation.split_fold(folds, 0)
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +62,8 @@ def test_splitting_busy_ids_over_slots_keeps_their_accuracy(planted, model):
 
 
 def test_unknown_ids_fall_back_on_what_is_known(spark):
-    users, movies = side(spark, [0.5], np.array([[2.0, 1]])), side(spark, [-3], np.array([[3.0, 1]]))
+    users = side(spark, [0.5], np.array([[2.0, 1]]))
+    movies = side(spark, [-3], np.array([[3.0, 1]]))
     expected = {(0, 0): 5, (0, 7): 3.5, (7, 0): 1, (None, None): 3}
     pairs = spark.createDataFrame(list(expected), "user_id long, movie_id long")
     estimates = RatingModel(3.0, users, movies).estimate(pairs).collect()
@@ -92,7 +95,8 @@ def test_a_newcomer_gets_the_ridge_solution(spark, model, tmp_path):
 
 
 def test_error_measures(spark):
-    rows = spark.createDataFrame([(4.0, 3.0), (3.0, 3.0), (5.0, 3.0)], "rating double, estimate double")
+    pairs = [(4.0, 3.0), (3.0, 3.0), (5.0, 3.0)]
+    rows = spark.createDataFrame(pairs, "rating double, estimate double")
     assert tuple(rows.agg(*evaluation.error_measures()).first()) == pytest.approx((3, 1.290994, 1))
 
 
@@ -115,7 +119,8 @@ def test_top_unrated_equals_brute_force(spark, shelf_size):
     ]
     model = RatingModel(3.0, side(spark, user_biases, tastes), side(spark, movie_biases, traits))
     ratings = spark.createDataFrame(np.argwhere(rated).tolist() * 2, "user_id long, movie_id long")
-    assert sorted(top_unrated(model, ratings, 10, shelf_size=shelf_size).collect()) == sorted(expected)
+    found = top_unrated(model, ratings, 10, shelf_size=shelf_size)
+    assert sorted(found.collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize("tolerance", [0, 0.02])

@@ -115,7 +115,8 @@ def test_streamed_updates_improve_a_stale_model(spark, small_dir, tmp_path, monk
     replay_with_a_crash(monkeypatch, later, job, job.movies)
 
     stale, updated = (
-        evaluation.score_model(model, ratings.where(test_pairs)) for model in (job.trained, job.read())
+        evaluation.score_model(model, ratings.where(test_pairs))
+        for model in (job.trained, job.read())
     )
     assert updated.rmse < 0.92 * stale.rmse
     n_learned = dict(job.read().as_table().groupBy("kind").sum("n_ratings").collect())

@@ -6,7 +6,14 @@ from cinelake.plans import ingest, steps
 from cinelake.statements import statement
 from tests import brute_force
 from tests.awkward_rows import raw_movie
-from tests.support import assert_matches_sql, assert_same_rows, load_rows, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    load_rows,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 def typed_in_python(raw):
@@ -32,13 +39,15 @@ def typed_in_python(raw):
 
 def test_typed_export_matches_python(spark, small_dir, awkward_dir):
     for data_dir in (small_dir, awkward_dir):
-        typed = {row["record_no"]: row for row in rows_of(ingest.typed_movie_export(spark, data_dir))}
+        rows = rows_of(ingest.typed_movie_export(spark, data_dir))
+        typed = {row["record_no"]: row for row in rows}
         raw = load_rows(data_dir, "movies_raw")
         assert typed == {row["record_no"]: typed_in_python(row) for row in raw}
 
 
 def test_nested_cells_as_json_match_python(spark, awkward_dir):
-    converted = {row["record_no"]: row for row in rows_of(steps.nested_cells_as_json(spark, awkward_dir))}
+    rows = rows_of(steps.nested_cells_as_json(spark, awkward_dir))
+    converted = {row["record_no"]: row for row in rows}
     for raw in load_rows(awkward_dir, "movies_raw"):
         for name in NESTED_COLUMNS:
             decoded = json.loads(converted[raw["record_no"]][name] or "null")
@@ -56,7 +65,8 @@ def test_handoff_loses_nothing(spark, awkward_dir):
 
 
 def test_rating_csv_loses_nothing(spark, awkward_dir):
-    assert_matches_sql(steps.ratings_as_csv(spark, awkward_dir), awkward_dir, statement("rating_triples"))
+    read_back = steps.ratings_as_csv(spark, awkward_dir)
+    assert_matches_sql(read_back, awkward_dir, statement("rating_triples"))
 
 
 def test_cleaning_reports_counts_and_overwrites(spark, awkward_dir, tmp_path, caplog):

@@ -34,8 +34,11 @@ def baseline(small_dir):
     return {row["fold"]: row for row in query(small_dir, "rating_errors")}
 
 
-def test_the_model_run_beats_the_baseline_and_saves_its_model(spark, small_dir, baseline, folds, tmp_path):
-    run = {row.label: row for row in models.rating_model_run(spark, small_dir, str(tmp_path)).collect()}
+def test_the_model_run_beats_the_baseline_and_saves_its_model(
+    spark, small_dir, baseline, folds, tmp_path
+):
+    report = models.rating_model_run(spark, small_dir, str(tmp_path))
+    run = {row.label: row for row in report.collect()}
     assert set(run) == {*baseline, "final"}
     assert all(run[label].n_ratings == row["n_ratings"] for label, row in baseline.items())
     errors = [run[fold].rmse for fold in "0123"]
@@ -59,7 +62,8 @@ def test_the_fitted_tables_explain_the_ratings(spark, small_dir, folds):
         rows = {(row["kind"], row["id"]): row for row in table}
         pairs = [(rows["user", r["user_id"]], rows["item", r["movie_id"]]) for r in folds]
         scores = [
-            u["global_mean"] + u["bias"] + m["bias"] + np.dot(u.get("features", 0), m.get("features", 0))
+            (u["global_mean"] + u["bias"] + m["bias"])
+            + np.dot(u.get("features", 0), m.get("features", 0))
             for u, m in pairs
         ]
         return np.sqrt(np.mean((np.clip(scores, 1, 5) - [row["rating"] for row in folds]) ** 2))
@@ -83,7 +87,8 @@ def test_the_model_beats_the_baseline_on_later_ratings(spark, small_dir):
     known = {row["user_id"] for row in dated if row["rated_at"] <= cut}
     found = rows_of(models.mf_time_holdout(spark, small_dir))
     assert len(found) == sum(row["rated_at"] > cut for row in dated)
-    assert all(row["rated_at"] > cut and row["known_user"] == (row["user_id"] in known) for row in found)
+    assert all(row["rated_at"] > cut for row in found)
+    assert all(row["known_user"] == (row["user_id"] in known) for row in found)
     assert rmse(found) < 0.97 * rmse(found, "baseline")
 
 
@@ -162,7 +167,8 @@ def test_taste_neighbors_agree_with_the_returned_features(spark, small_dir):
 
 def test_blended_lists_serve_everybody_with_unseen_and_varied_movies(spark, awkward_dir):
     film = {row["movie_id"]: row["id"] for row in query(awkward_dir, "linked_films")}
-    usable = [row | {"id": film.get(row["movie_id"])} for row in query(awkward_dir, "usable_ratings")]
+    ratings = query(awkward_dir, "usable_ratings")
+    usable = [row | {"id": film.get(row["movie_id"])} for row in ratings]
     found = rows_of(recommendations.hybrid_recommendations(spark, awkward_dir))
     seen, offered = movies_by_user(usable, "id"), movies_by_user(found, "id")
 

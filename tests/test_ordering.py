@@ -66,7 +66,8 @@ def test_group_quantiles(frame, rows, tenths):
     found = dict(quantile_by(frame, ["group"], "value", tenths / 10, "quantile").collect())
     for name in {group for _, group, _ in rows}:
         values = [value for _, group, value in rows if group == name]
-        expected = quantiles(values, n=10, method="inclusive")[tenths - 1] if values[1:] else values[0]
+        cuts = quantiles(values, n=10, method="inclusive") if values[1:] else values * 9
+        expected = cuts[tenths - 1]
         assert found[name] == pytest.approx(expected)
 
 
@@ -95,7 +96,8 @@ def test_components_of_long_chains_cycles_and_hubs(spark):
         *((node, star[0]) for node in star),
         *zip(lone, lone),
     ]
-    labels = dict(label_components(spark.createDataFrame(links, "node long, target long")).collect())
+    frame = spark.createDataFrame(links, "node long, target long")
+    labels = dict(label_components(frame).collect())
     for component in (chain, cycle, star, lone):
         (label,) = {labels[node] for node in component}
         assert label in component

@@ -60,8 +60,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, new_plans):
 
 @pytest.mark.parametrize(
     "job",
-    [models.rating_biases, ratings.user_genre_profile, ratings.approx_genre_audience, ratings.rating_matrix],
+    [
+        models.rating_biases,
+        ratings.user_genre_profile,
+        ratings.approx_genre_audience,
+        ratings.rating_matrix,
+    ],
 )
-def test_a_hot_movie_is_split_when_nothing_can_be_broadcast(like_large_data, hot_dir, new_plans, job):
+def test_a_hot_movie_is_split_when_nothing_is_broadcast(like_large_data, hot_dir, new_plans, job):
     job(like_large_data, hot_dir).write.format("noop").save(mode="append")
     assert "skew=true" in "".join(new_plans())

@@ -28,7 +28,8 @@ def test_hand_worked_ranking(spark, tmp_path, quantile, scores):
 
 def test_without_votes_everything_is_ranked_without_a_score(spark, tmp_path):
     chart = rankings.movie_ranking(spark, catalog_with_votes(tmp_path, [(0, 0)] * 3))
-    assert sorted(chart.select("place", "id", "score").collect()) == [(n, n, None) for n in (1, 2, 3)]
+    expected = [(n, n, None) for n in (1, 2, 3)]
+    assert sorted(chart.select("place", "id", "score").collect()) == expected
 
 
 def test_the_stored_chart_is_best_first(spark, small_dir, tmp_path):

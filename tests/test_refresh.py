@@ -44,9 +44,10 @@ def csv_dir(tmp_path):
     return str(tmp_path / "in")
 
 
-def test_a_stopped_run_resumes_while_readers_keep_the_last_one(spark, csv_dir, awkward_dir, tmp_path):
+def test_a_stopped_run_resumes_and_readers_keep_the_last_one(spark, csv_dir, awkward_dir, tmp_path):
     work, public = str(tmp_path / "work"), str(tmp_path / "public")
-    main(["daily_refresh", csv_dir, "--work-dir", work, "--publish-dir", public, "--run-id", "monday"])
+    places = ["--work-dir", work, "--publish-dir", public]
+    main(["daily_refresh", csv_dir, *places, "--run-id", "monday"])
     monday = [
         ("movies_processing2", 1, "Movie 1", None, 2, 'Two,\n"too"'),
         ("movies_processing2", 2, 'Two,\n"too"', None, 1, "Movie 1"),

@@ -93,7 +93,8 @@ def test_predicted_genres_beat_the_commonest_by_far(spark, small_dir, movies):
     genres = Counter(movie.main_genre for movie in known)
     assert len(found) == len(movies["id"])
     assert all(movie.predicted_genre in genres and movie.fold == movie.id % 4 for movie in found)
-    assert sum(movie.predicted_genre == movie.main_genre for movie in known) > 3 * max(genres.values())
+    n_right = sum(movie.predicted_genre == movie.main_genre for movie in known)
+    assert n_right > 3 * max(genres.values())
 
 
 def test_a_document_is_never_classified_by_its_own_fold(spark):
@@ -111,7 +112,8 @@ def test_frequent_words_survive_a_flood_of_rare_ones(spark, tmp_path):
     ]
     raw = [raw_movie(number, tagline=text) for number, text in enumerate([*taglines, None])]
     counts = Counter(word for text in taglines for word in text.split(" "))
-    found = rows_of(catalog.approx_frequent_words(spark, write_tables(tmp_path, {"movies_raw": raw})))
+    data_dir = write_tables(tmp_path, {"movies_raw": raw})
+    found = rows_of(catalog.approx_frequent_words(spark, data_dir))
     assert {row["word"] for row in found} == {"", *(f"often{n}" for n in range(11))}
     for row in found:
         assert row["total_words"] == counts.total()

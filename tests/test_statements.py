@@ -21,7 +21,7 @@ EXACT = [name for name in JOBS if has_statement(name)]
 
 
 def run_selected_jobs(request, spark, data_dir):
-    """The outcome of each job that a selected test needs. Tiny jobs mostly wait, so they overlap."""
+    """The outcome of each job that a selected test needs. Tiny jobs mostly wait, so overlap."""
     items = [item for item in request.session.items if request.fixturename in item.fixturenames]
     names = [item.callspec.params["name"] for item in items]
 

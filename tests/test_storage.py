@@ -83,7 +83,8 @@ def test_publishing_replaces_tables_in_full(spark, base):
 def test_a_failed_write_leaves_both_earlier_tables(spark, base):
     before = published(spark, base)
     with pytest.raises(Exception, match="stop"):
-        publishing.publish(spark, {"first": table_of(spark, c="new"), "second": failing(spark)}, base)
+        tables = {"first": table_of(spark, c="new"), "second": failing(spark)}
+        publishing.publish(spark, tables, base)
     assert published(spark, base) == before
 
 
@@ -97,5 +98,6 @@ def test_a_failed_rename_is_undone(spark, base, monkeypatch):
 
     monkeypatch.setattr(storage, "rename", refuse_last)
     with pytest.raises(OSError, match="stop"):
-        publishing.publish(spark, dict.fromkeys(["first", "second"], table_of(spark, c="new")), base)
+        new = table_of(spark, c="new")
+        publishing.publish(spark, {"first": new, "second": new}, base)
     assert published(spark, base) == before
