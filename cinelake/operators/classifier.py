@@ -35,7 +35,7 @@ def predict_out_of_fold(documents: DataFrame, n_folds: int, label_share: float =
         lambda: _training_counts(documents, ["label"], n_folds),
         lambda: _training_counts(occurrences, ["label", "term"], n_folds),
     )
-    commonest = materialize(top_per_group(priors, ["fold"], [F.desc("n"), "label"], 1))
+    commonest = F.broadcast(top_per_group(priors, ["fold"], [F.desc("n"), "label"], k=1))
 
     columns = ("key", "fold", "label", "evidence")
     evidence = lookup_side(_evidence(counts, label_share))

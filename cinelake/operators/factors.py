@@ -111,50 +111,57 @@ def fold_in(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
     sums the normal equations, so an id's ratings never have to meet in one task.
     """
     other = "movie" if side == "user" else "user"
-    n_factors = model.settings["n_factors"]
-    zeros = f"array_repeat(0F, {n_factors})"
+    size = 1 + model.settings["n_factors"]
+    zeros = f"array_repeat(0F, {size - 1})"
 
     @F.arrow_udf("array<double>")
-    def solve(equations: pa.Array, n_before: pa.Array) -> pa.Array:
-        systems = as_matrix(equations).reshape(-1, n_factors + 1, n_factors + 2)
-        return as_lists(_ridge_steps(systems, n_before.to_numpy(), DAMPING[side]))
+    def solve(equations: pa.Array, before: pa.Array, n_before: pa.Array) -> pa.Array:
+        systems = as_matrix(equations).reshape(-1, size, size + 1)
+        return as_lists(_ridge(systems, as_matrix(before), n_before.to_numpy(), DAMPING[side]))
 
-    sums = ", ".join(f"sum(input * inputs[{j}])" for j in range(n_factors + 1))
+    sums = ", ".join(f"sum(input * inputs[{j}])" for j in range(size))
     equations = (
-        model.explain(ratings.select("user_id", "movie_id", "rating"))
+        ratings.join(model.side(other), f"{other}_id", "left")
         .selectExpr(
             f"{side}_id AS id",
-            "coalesce(rating - score, 0) AS error",
+            f"rating - {double(model.global_mean or 0)} - coalesce({other}_bias, 0) AS target",
             f"concat(array(1D), coalesce({other}_features, {zeros})) AS inputs",
         )
         .selectExpr("*", "posexplode(inputs) AS (position, input)")
         .groupBy("id", "position")
-        .agg(F.expr("count(*) AS n_new"), F.expr(f"array({sums}, sum(input * error)) AS equation"))
+        .agg(F.expr("count(*) AS n_new"), F.expr(f"array({sums}, sum(input * target)) AS equation"))
         .groupBy("id", "n_new")
         .agg(F.expr("sort_array(collect_list(struct(position, equation))).equation AS equations"))
     )
     return (
-        equations.join(model.side(side).withColumnRenamed(f"{side}_id", "id"), "id", "left")
-        .withColumn("n_before", F.zeroifnull(f"{side}_n_ratings"))
-        .withColumn("step", solve(F.flatten("equations"), "n_before"))
+        equations.join(model.users if side == "user" else model.movies, "id", "left")
+        .selectExpr(
+            "*",
+            "coalesce(n_ratings, 0) AS n_before",
+            f"concat(array(coalesce(bias, 0)), coalesce(features, {zeros})) AS before",
+        )
+        .withColumn("after", solve(F.flatten("equations"), "before", "n_before"))
         .selectExpr(
             "id",
             "n_before + n_new AS n_ratings",
-            f"coalesce({side}_bias, 0) + step[0] AS bias",
-            f"""transform(coalesce({side}_features, {zeros}), (x, j) -> float(x + step[j + 1]))
-                AS features""",
+            "after[0] AS bias",
+            f"cast(slice(after, 2, {size}) AS array<float>) AS features",
         )
     )
 
 
-def _ridge_steps(systems: np.ndarray, n_before: np.ndarray, bias_penalty: float) -> np.ndarray:
-    gram, target = systems[:, :, :-1].copy(), systems[:, :, -1:]
-    factors = np.arange(1, gram.shape[1])
+def _ridge(
+    systems: np.ndarray, before: np.ndarray, n_before: np.ndarray, bias_penalty: float
+) -> np.ndarray:
+    """Solve normal equations for (bias, *factors), penalizing the distance from ``before``."""
+    gram, target = systems[:, :, :-1], systems[:, :, -1]
     # Each earlier rating is taken to have been as informative as the average new one.
-    information = gram[:, factors, factors].mean(axis=1) / gram[:, 0, 0]
-    gram[:, factors, factors] += (_FOLD_IN_PENALTY + n_before * information)[:, None]
-    gram[:, 0, 0] += bias_penalty + n_before
-    return np.linalg.solve(gram, target)[:, :, 0]
+    information = gram.diagonal(axis1=1, axis2=2)[:, 1:].mean(axis=1) / gram[:, 0, 0]
+    penalty = np.empty_like(before)
+    penalty[:, 0] = bias_penalty + n_before
+    penalty[:, 1:] = (_FOLD_IN_PENALTY + n_before * information)[:, None]
+    penalized = gram + penalty[:, :, None] * np.eye(before.shape[1])
+    return np.linalg.solve(penalized, (target + penalty * before)[:, :, None])[:, :, 0]
 
 
 def _slots(biases: DataFrame, shard_size: int) -> DataFrame:

@@ -14,7 +14,7 @@ from cinelake.operators.components import label_components
 from cinelake.operators.cosine_search import pairs_above, top_matches
 from cinelake.operators.ordering import cyclic_successors, top_per_group
 from cinelake.session import in_parallel
-from cinelake.sources.storage import materialize
+from cinelake.sources.storage import lookup_side, materialize
 
 
 def as_neighbors(movies: DataFrame, *more: str) -> DataFrame:
@@ -192,12 +192,10 @@ def genre_top_terms(movies: DataFrame, k: int) -> DataFrame:
     genre_terms = sizes.select(F.explode(text.terms("genre")).alias("term"))
     means = (
         tfidf.term_weights(documents, tfidf.fit_vocabulary(documents))
-        .join(members, "key")
+        .join(members.join(lookup_side(sizes), "genre"), "key")
         .groupBy("genre", "term")
-        .agg(F.expr("count(*) AS n_movies"), F.expr("sum(weight) AS total"))
+        .agg(F.expr("count(*) AS n_movies"), F.expr("sum(weight) / max(genre_size) AS mean_weight"))
         .join(genre_terms, "term", "left_anti")
-        .join(sizes, "genre")
-        .withColumn("mean_weight", F.expr("total / genre_size"))
     )
     best = top_per_group(means, ["genre"], [best_first("mean_weight"), "term"], k)
     return best.select("genre", "place", "term", "n_movies", "mean_weight")

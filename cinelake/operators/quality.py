@@ -10,6 +10,7 @@ from cinelake.functions.sql import quote
 from cinelake.functions.times import utc_midnight
 from cinelake.operators.cleaning import MOVIE_FIELDS, REQUIRED_CELLS, parse_required
 from cinelake.operators.ratings import COMPLETE, USABLE
+from cinelake.sources.storage import materialize
 
 _CELL_KINDS = ("boolean", "integer", "decimal", "text")
 
@@ -118,7 +119,7 @@ def link_coverage(ratings: DataFrame, links: DataFrame, raw_movies: DataFrame) -
         "movie_id", cells.integer("catalog_id").alias("catalog_id"), F.lit(True).alias("has_link")
     )
     valid = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_CELLS)
-    exported = (
+    exported = materialize(
         parse_required(raw_movies)
         .groupBy(F.col("id").alias("catalog_id"))
         .agg(F.expr(f"bool_or({valid}) AS is_clean"))

@@ -7,7 +7,7 @@ from cinelake.functions.times import utc_day
 from cinelake.operators.ordering import top_per_group
 from cinelake.operators.ratings import dated, usable
 from cinelake.plans import inputs
-from cinelake.sources.storage import output_path
+from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.versioned import VersionedTable
 from cinelake.streaming import runner
 from cinelake.streaming.rating_files import DistinctRatings
@@ -82,12 +82,13 @@ class TrendingMovies:
         Counts only grow, so a chart's new entries can only be movies that this batch has rated.
         """
         entry = ["window_start", "movie_id"]
-        changed = _add_to_days(self.days, ratings, version)
-        windows = self._in_windows(changed.select("rating_day").distinct()).select("window_start")
-        days = self.days.read(before=version + 1, matching=changed.select("movie_id")).where(
-            F.col("rating_day") >= windows.agg(F.min("window_start")).first()[0]
-        )
-        in_touched = self._in_windows(days).join(windows.distinct(), "window_start", "left_semi")
+        added = _add_to_days(self.days, ratings, version)
+        # At most one row for each day of the 130 years in which a rating can be dated.
+        windows = self._in_windows(added.select("rating_day")).select("window_start").distinct()
+        windows = F.broadcast(materialize(windows))
+        days = self.days.read(before=version + 1, matching=added.select("movie_id"))
+        recent = days.where(F.col("rating_day") >= windows.agg(F.min("window_start")).first()[0])
+        in_touched = self._in_windows(recent).join(windows, "window_start", "left_semi")
         holders = self.charts.read(before=version, matching=windows).drop("place")
         contenders = (
             self._chart(_summed(in_touched, *entry))

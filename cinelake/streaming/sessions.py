@@ -49,7 +49,7 @@ class RatingSessions:
         )
         starts = earliest.union(reopened).groupBy("user_id").agg(F.min("earliest").alias("since"))
         recent = self.activity.read(before=version + 1).join(materialize(starts), "user_id")
-        rebuilt = self._sessions(recent.where("first_at >= since"))
+        rebuilt = self._sessions(materialize(recent.where("first_at >= since").drop("since")))
         # A reopened session that no longer starts where it did is overwritten with an empty row.
         self.sessions.commit(rebuilt.join(reopened, list(self.sessions.keys), "full"), version)
 
