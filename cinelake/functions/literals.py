@@ -44,8 +44,8 @@ _PLAIN_VALUES = {
 
 
 def _container(depth: int) -> str:
-    """Balanced brackets up to ``depth`` deep. What they hold is only skipped over."""
-    flat = r"""[^'"\[\](){}]++|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
+    """Scalars in balanced brackets up to ``depth`` deep. Such values are only skipped over."""
+    flat = r"""[\s,:]|None|True|False|[-+.\d][-+.\deE]*+|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
     inside = f"{flat}|{_container(depth - 1)}" if depth > 1 else flat
     return rf"[\[({{](?:{inside})*+[\])}}]"
 

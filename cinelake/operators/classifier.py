@@ -11,7 +11,7 @@ from cinelake.functions import text
 from cinelake.functions.scores import best_first
 from cinelake.functions.sql import double
 from cinelake.operators.ordering import top_per_group
-from cinelake.session import in_parallel, shuffle_width
+from cinelake.session import in_parallel, on_all_cores
 from cinelake.sources.storage import lookup_side, materialize
 
 
@@ -25,7 +25,7 @@ def predict_out_of_fold(documents: DataFrame, n_folds: int, label_share: float =
     """
     spark = documents.sparkSession
     documents = materialize(
-        documents.repartition(shuffle_width(spark), "key").select(
+        on_all_cores(documents).select(
             "key", "fold", "label", F.array_distinct(text.terms("text")).alias("terms")
         )
     )

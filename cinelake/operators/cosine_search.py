@@ -1,13 +1,18 @@
 """Exact cosine search over sparse TF-IDF vectors, without joining on every shared term.
 
-If the rarest term that two vectors share is ``t``, their cosine is at most the product of their
-reaches at ``t`` (Anastasiu and Karypis, "L2AP", 2014). Common terms come last and have little
-reach, so once a query knows a floor for its matches, it can skip nearly all holders of those terms.
-A first, cheap pass finds that floor. A second pass visits everything that could still reach it.
+If the rarest term that two vectors share is ``t``, their cosine is the product of their tails at
+``t``. Two things follow, and both bite hardest on common terms, whose tails are short:
 
+* The cosine is at most the product of the two reaches (Anastasiu and Karypis, "L2AP", 2014). Once a
+  query knows a floor for its matches, it can skip the holders of ``t`` with too little reach.
+* Among holders whose tails have the same terms and counts, only the farthest-reaching can win. This
+  also disposes of floods of copies and near copies.
+
+A first, cheap pass finds the floors. A second pass visits everything that could still reach them.
 Vectors are those of :func:`cinelake.operators.tfidf.vectorize`, and should be stored tables.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,22 +22,22 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.scores import TIE_DECIMALS, best_first
 from cinelake.functions.sql import double
-from cinelake.functions.vectors import fingerprint
 from cinelake.operators import tiles
 from cinelake.operators.ordering import top_per_group
 from cinelake.sources.storage import materialize
 
 # The first pass pairs a query's rarest terms with their farthest-reaching holders.
-# These sizes affect only speed.
+# These sizes affect only speed, since the second pass covers whatever they leave out.
 _SEED_TERMS = 16
 _SEED_HOLDERS = 32
 
 # The second pass splits a term's holders into bands of reach: more bands for commoner terms.
 _MAX_BANDS = 64
-_N_BANDS = f"least({_MAX_BANDS}, 1 + doc_freq DIV 128)"
+_N_BANDS = f"least({_MAX_BANDS}, 1 + doc_freq DIV 256)"
 
 # Floors are lowered by this much, so that no match that ties after rounding is pruned.
 _MARGIN = 2 * 10.0**-TIE_DECIMALS
+# A tile's vectors are made dense over this many terms at a time.
 _DENSE_TERMS = 4096
 
 
@@ -49,19 +54,20 @@ def top_matches(
     lower ``other_key``. With ``quality`` 1 the lists are exact. A lower one prunes harder, and each
     query's cosines still sum to at least that fraction of what its exact list sums to.
     """
-    targets = materialize(_without_surplus_copies(targets, k))
-    found = materialize(_keep_best(_seed(queries, targets, k, tile_size), k))
+    search = _Search(queries, targets, k, tile_size)
+    holders = materialize(_undominated(_postings(targets, "owner"), k))
 
     # If all missed targets lie below this floor, they cannot add more than the allowed share.
-    allowance = f"sum(cosine) * {double((1 / quality - 1) / k)}"
-    floors = found.groupBy("key").agg(
-        F.expr(f"if(count(*) = {k}, min(cosine), 0) + {allowance} AS floor")
-    )
-    unsettled = _postings(queries.join(floors, "key", "left"), "coalesce(floor, 0) AS floor").where(
+    own = "OVER (PARTITION BY key)"
+    allowance = f"sum(cosine) {own} * {double((1 / quality - 1) / k)}"
+    floor = F.expr(f"if(count(*) {own} = {k}, min(cosine) {own}, 0) + {allowance}")
+    found = materialize(_keep_best(search.seed(holders), k).withColumn("floor", floor))
+
+    with_floors = queries.join(found.where("place = 1"), "key", "left")
+    unsettled = _postings(with_floors, "coalesce(floor, 0) AS floor").where(
         f"position >= {_SEED_TERMS} OR doc_freq > {_SEED_HOLDERS}"
     )
-    swept = _sweep(unsettled, queries, targets, k, tile_size)
-    return _keep_best(found.drop("place").union(swept), k)
+    return _keep_best(found.drop("place", "floor").union(search.sweep(unsettled, holders)), k)
 
 
 def pairs_above(
@@ -70,99 +76,88 @@ def pairs_above(
     """Every ``(key, other_key, cosine)`` at or above a positive threshold, lower key first."""
     postings = _postings(vectors, f"{double(threshold)} AS floor")
     return (
-        _sweep(postings, vectors, vectors, None, tile_size)
+        _Search(vectors, vectors, None, tile_size)
+        .sweep(postings, postings)
         .where(f"key < other_key AND round(cosine, {TIE_DECIMALS}) >= {double(threshold)}")
         .groupBy("key", "other_key")
         .agg(F.max("cosine").alias("cosine"))
     )
 
 
-def _without_surplus_copies(targets: DataFrame, k: int) -> DataFrame:
-    """Of equal vectors, just enough to supply the first ``k`` whichever owner is excluded."""
-    same = fingerprint("entries")
-    per_owner = top_per_group(targets.withColumns(same), [*same, "owner"], ["key"], k)
-    return top_per_group(per_owner, list(same), ["key"], 2 * k).select(targets.columns)
-
-
 def _postings(vectors: DataFrame, *keep: str) -> DataFrame:
-    return vectors.selectExpr("key", *keep, "posexplode(entries) AS (position, entry)").select(
-        "*", "entry.*"
-    )
+    entries = vectors.selectExpr("key", *keep, "posexplode(entries) AS (position, entry)")
+    return entries.select("*", "entry.*").drop("entry")
 
 
-def _seed(queries: DataFrame, targets: DataFrame, k: int, tile_size: int) -> DataFrame:
-    probes = _postings(queries).where(f"position < {_SEED_TERMS}")
-    farthest_first = [F.desc("reach"), "key"]
-    members = top_per_group(_postings(targets), ["term_id"], farthest_first, _SEED_HOLDERS)
-    return _score(
-        probes.selectExpr("term_id AS cell", "key", "0 AS position", "0D AS floor"),
-        members.selectExpr("term_id AS cell", "key", "0 AS position"),
-        queries,
-        targets,
-        k,
-        tile_size,
+def _undominated(postings: DataFrame, k: int) -> DataFrame:
+    """Of postings with like tails, just enough to supply the best ``k`` without any one owner."""
+    like_tails, order = ["term_id", "tail_hash"], [best_first("reach"), "key"]
+    per_owner = top_per_group(postings, [*like_tails, "owner"], order, k)
+    return top_per_group(per_owner, like_tails, order, 2 * k).select(
+        "key", "position", "term_id", "doc_freq", "reach"
     )
 
 
-def _sweep(
-    postings: DataFrame, queries: DataFrame, targets: DataFrame, k: int | None, tile_size: int
-) -> DataFrame:
-    def cell(reach: str) -> str:
-        band = f"least(greatest(floor({reach} * {_N_BANDS}), 0), {_N_BANDS} - 1)"
-        return f"term_id * {_MAX_BANDS} + {band}"
-
-    probes = (
-        postings.withColumn("needed", F.expr(f"(floor - {double(_MARGIN)}) / reach"))
-        .where("needed <= 1")
-        .selectExpr(
-            f"explode(sequence({cell('needed')}, {cell('1')})) AS cell", "key", "position", "floor"
-        )
-    )
-    members = _postings(targets).selectExpr(f"{cell('reach')} AS cell", "key", "position")
-    return _score(probes, members, queries, targets, k, tile_size)
+def _keep_best(matches: DataFrame, k: int) -> DataFrame:
+    # A query has at most k rows per tile it visited, and one shuffle serves both steps.
+    pairs = matches.repartition("key").groupBy("key", "other_key")
+    whole = pairs.agg(F.max("cosine").alias("cosine"))
+    return top_per_group(whole, ["key"], [best_first("cosine"), "other_key"], k)
 
 
-def _score(
-    probes: DataFrame,
-    members: DataFrame,
-    queries: DataFrame,
-    targets: DataFrame,
-    k: int | None,
-    tile_size: int,
-) -> DataFrame:
-    """Score the vectors from ``position`` on.
+@dataclass(frozen=True)
+class _Search:
+    """The two passes. Each routes light postings to tiles and only then attaches their vectors."""
 
-    That is a pair's whole cosine at its rarest shared term, and only a part of it at later ones.
-    """
+    queries: DataFrame
+    targets: DataFrame
+    k: int | None
+    tile_size: int
 
-    def with_vectors(side: DataFrame, vectors: DataFrame) -> DataFrame:
-        rest = "position + 1, size(term_ids)"
-        return (
-            side.join(
-                vectors.selectExpr(
-                    "key", "owner", "entries.term_id AS term_ids", "entries.weight AS weights"
-                ),
-                "key",
-            )
-            .withColumn("weights", F.expr(f"slice(weights, {rest})"))
-            .withColumn("term_ids", F.expr(f"slice(term_ids, {rest})"))
-            .drop("position")
+    def seed(self, holders: DataFrame) -> DataFrame:
+        """Whole cosines with a bounded number of likely matches."""
+        probes = _postings(self.queries).where(f"position < {_SEED_TERMS}")
+        members = top_per_group(holders, ["term_id"], [F.desc("reach"), "key"], _SEED_HOLDERS)
+        return self._score(
+            probes.selectExpr("term_id AS cell", "key", "0 AS position", "0D AS floor"),
+            members.selectExpr("term_id AS cell", "key", "0 AS position"),
         )
 
-    probes, members = tiles.assign_tiles(probes, members, tile_size)
-    return tiles.match_in_tiles(
-        with_vectors(probes, queries),
-        with_vectors(members, targets),
-        partial(_best_cosines, k=k),
-        "key bigint, other_key bigint, cosine double",
-    )
+    def sweep(self, postings: DataFrame, holders: DataFrame) -> DataFrame:
+        """Tail products that reach the floor. A pair's greatest one is its whole cosine."""
 
+        def cell(reach: str) -> str:
+            band = f"least(greatest(floor({reach} * {_N_BANDS}), 0), {_N_BANDS} - 1)"
+            return f"term_id * {_MAX_BANDS} + {band}"
 
-def _keep_best(matches: DataFrame, k: int) -> DataFrame:
-    # A query has at most k rows per tile it visited, and one shuffle serves both steps.
-    pairs = matches.repartition("key").groupBy("key", "other_key")
-    whole = pairs.agg(F.max("cosine").alias("cosine"))
-    return top_per_group(whole, ["key"], [best_first("cosine"), "other_key"], k)
+        bands = f"explode(sequence({cell('needed')}, {cell('1')})) AS cell"
+        probes = (
+            postings.withColumn("needed", F.expr(f"(floor - {double(_MARGIN)}) / reach"))
+            .where("needed <= 1")
+            .selectExpr(bands, "key", "position", "floor")
+        )
+        members = holders.selectExpr(f"{cell('reach')} AS cell", "key", "position")
+        return self._score(probes, members)
+
+    def _score(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+        probes, members = tiles.assign_tiles(probes, members, self.tile_size)
+        return tiles.match_in_tiles(
+            _with_tails(probes, self.queries),
+            _with_tails(members, self.targets),
+            partial(_best_cosines, k=self.k),
+            "key bigint, other_key bigint, cosine double",
+        )
+
+
+def _with_tails(postings: DataFrame, vectors: DataFrame) -> DataFrame:
+    arrays = vectors.selectExpr(
+        "key", "owner", "entries.term_id AS term_ids", "entries.weight AS weights"
+    )
+    tails = {
+        name: F.expr(f"slice({name}, position + 1, size({name}))")
+        for name in ("term_ids", "weights")
+    }
+    return postings.join(arrays, "key").withColumns(tails).drop("position")
 
 
 def _best_cosines(probes: pa.RecordBatch, members: pa.RecordBatch, k: int | None):

@@ -119,7 +119,7 @@ def nearest_ranked(movies: DataFrame, ranking: DataFrame) -> DataFrame:
     by_place = vectors.join(ranking.selectExpr("record_no AS key", "place"), "key").selectExpr(
         "place AS key", "owner", "entries"
     )
-    matches = top_matches(vectors, by_place, k=1).join(
+    matches = top_matches(vectors, materialize(by_place), k=1).join(
         as_neighbors(ranking, "place AS other_key", "score AS similar_score"), "other_key"
     )
     return movies.join(matches.withColumnRenamed("key", "record_no"), "record_no", "left").select(

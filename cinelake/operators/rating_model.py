@@ -11,6 +11,8 @@ from cinelake.functions.scores import clip
 from cinelake.functions.sql import double, quote
 from cinelake.functions.vectors import dot
 from cinelake.session import in_parallel
+from cinelake.sources.publishing import publish
+from cinelake.sources.storage import store
 
 # Estimates are clipped to whole-star limits, although ratings go down to half a star.
 ESTIMATE_SCALE = (1, 5)
@@ -75,18 +77,14 @@ class RatingModel:
         return users.unionByName(self.movies.selectExpr("'item' AS kind", "*", mean))
 
     def save(self, path: str) -> "RatingModel":
-        """Overwrite the model kept at ``path`` and return the saved copy."""
+        """Replace the model kept at ``path`` once this one is written, and return the saved copy."""
         spark = self.users.sparkSession
         summary = spark.range(1, numPartitions=1).selectExpr(
             f"{double(self.global_mean)} AS global_mean",
             f"{quote(json.dumps(self.settings))} AS settings",
         )
-        in_parallel(
-            spark,
-            lambda: self.users.write.parquet(f"{path}/users", mode="overwrite"),
-            lambda: self.movies.write.parquet(f"{path}/movies", mode="overwrite"),
-            lambda: summary.write.parquet(f"{path}/summary", mode="overwrite"),
-        )
+        tables = {"users": self.users, "movies": self.movies, "summary": summary}
+        publish(spark, tables, path, write=store)
         return RatingModel.load(spark, path)
 
     @staticmethod

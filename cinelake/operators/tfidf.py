@@ -57,10 +57,11 @@ def fit_vocabulary(documents: DataFrame) -> DataFrame:
 
 
 def term_weights(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per document and known term, with its unit-length ``weight`` and its ``reach``.
+    """One row per document and known term, with its ``weight`` in the unit-length vector.
 
-    With a document's terms ordered from rare to common, a term's reach is the length of the part
-    of the vector that starts at that term.
+    With a document's terms ordered from rare to common, a term's *tail* is the part of the vector
+    that starts at it. ``reach`` is the tail's length, and ``tail_hash`` stands for its terms and
+    their counts.
     """
     from_here = """OVER (PARTITION BY key ORDER BY doc_freq DESC, term_id DESC
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
@@ -69,7 +70,11 @@ def term_weights(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return (
         _counted(known)
         .selectExpr("*", "term_count * (ln((1 + n_documents) / (1 + doc_freq)) + 1) AS raw")
-        .selectExpr("*", f"sqrt(sum(raw * raw) {from_here}) AS tail")
+        .selectExpr(
+            "*",
+            f"sqrt(sum(raw * raw) {from_here}) AS tail",
+            f"bit_xor(xxhash64(term_id, term_count)) {from_here} AS tail_hash",
+        )
         .selectExpr("*", "max(tail) OVER (PARTITION BY key) AS norm")
         .selectExpr(
             "key",
@@ -80,6 +85,7 @@ def term_weights(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
             "doc_freq",
             "raw / norm AS weight",
             "tail / norm AS reach",
+            "tail_hash",
         )
     )
 
@@ -89,7 +95,8 @@ def vectorize(documents: DataFrame, vocabulary: DataFrame, min_doc_freq: int = 1
 
     Terms below ``min_doc_freq`` count toward the vector's length but get no entry.
     """
-    entry = f"if(doc_freq >= {min_doc_freq}, struct(doc_freq, term_id, weight, reach), NULL)"
+    fields = "doc_freq, term_id, weight, reach, tail_hash"
+    entry = f"if(doc_freq >= {min_doc_freq}, struct({fields}), NULL)"
     return (
         term_weights(documents, vocabulary)
         .groupBy("key", "owner")

@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.session import shuffle_width
 from cinelake.sources.storage import lookup_side, materialize
 
 # A tile holds about this many probes and this many members at most.
@@ -69,7 +68,7 @@ def map_tiles(rows: DataFrame, kernel: Kernel, schema: str, order: Sequence[str]
             yield pa.record_batch([np.concatenate(parts) for parts in zip(*several)], names)
 
     return (
-        rows.repartition(shuffle_width(rows.sparkSession), "cell", "piece")
+        rows.repartition("cell", "piece")
         .sortWithinPartitions("cell", "piece", *order)
         .mapInArrow(score_tiles, schema)
     )

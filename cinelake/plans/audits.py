@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.operators import quality
 from cinelake.operators.cleaning import MOVIE_FIELDS
 from cinelake.plans import inputs
-from cinelake.sources.csv_files import bundle_cells
+from cinelake.sources import csv_files
 from cinelake.sources.tables import MOVIE_COLUMNS, read_table
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types, and count the kinds of cells behind them."""
-    movies, ratings = (
-        quality.infer_column_types(bundle_cells(read_table(spark, data_dir, table))).selectExpr(
-            f"'{export}' AS export", "*"
-        )
-        for export, table in (("movies", "movie_files"), ("ratings", "rating_files"))
-    )
-    return movies.union(ratings)
+
+    def scan(export: str, name: str) -> DataFrame:
+        bundle = csv_files.read_bundle(spark, csv_files.find_delivery(spark, data_dir, name))
+        columns = quality.infer_column_types(csv_files.bundle_cells(bundle))
+        return columns.selectExpr(f"'{export}' AS export", "*")
+
+    return scan("movies", "movie_files").union(scan("ratings", "rating_files"))
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from cinelake.sources.tables import MOVIE_COLUMNS, RATING_COLUMNS, read_table
 
 log = logging.getLogger(__name__)
 
+RECORD_ORDER = ("file_name", "record_pos")
+
 
 def movie_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """The delivered movie records as text, with their file and position."""
@@ -64,7 +66,7 @@ def _land(records: DataFrame, path: str, n_columns: int) -> DataFrame:
     landed = csv_files.store_csv(records.observe(written, F.expr("count(*) AS n")), path)
     log.info("landed %d cells at %s", written.get["n"] * n_columns, path)
     if log.isEnabledFor(logging.INFO):
-        log.info("first records: %s", records.take(3))
+        log.info("first records: %s", landed.orderBy(*RECORD_ORDER).take(3))
     return landed
 
 
@@ -80,8 +82,10 @@ def land_rating_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the delivered rating files with their types, and account for each file."""
-    records = cleaning.typed_ratings(rating_records(spark, data_dir), keep=["file_name"])
-    landed = _land(records, output_path(spark, output_dir, "landed_ratings"), len(RATING_COLUMNS))
+    delivery = csv_files.find_delivery(spark, data_dir, "rating_files")
+    records = csv_files.read_numbered_delivery(spark, delivery, RATING_COLUMNS)
+    typed = cleaning.typed_ratings(records, keep=RECORD_ORDER)
+    landed = _land(typed, output_path(spark, output_dir, "landed_ratings"), len(RATING_COLUMNS))
     incomplete = "user_id IS NULL OR movie_id IS NULL OR rating IS NULL OR rated_at IS NULL"
     accounts = landed.groupBy("file_name").agg(
         F.expr("count(*) AS n_records"),
@@ -90,7 +94,6 @@ def land_rating_export(
         F.expr("min(rated_at) AS first_rated_at"),
         F.expr("max(rated_at) AS last_rated_at"),
     )
-    delivery = csv_files.find_delivery(spark, data_dir, "rating_files")
     files = csv_files.delivered_files(spark, delivery).join(accounts, "file_name", "left")
     return files.fillna(0, ["n_records", "n_incomplete", "n_users"])
 

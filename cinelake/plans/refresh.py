@@ -117,7 +117,7 @@ class DailyRefresh:
 
     def clean_movies(self) -> DataFrame:
         """The typed movies, in the order of their files and of their positions in them."""
-        order = ["file_name", "record_pos"]
+        order = ingest.RECORD_ORDER
         records = self._read("land_movies").select(*order, *MOVIE_FIELDS)
         numbered = number_rows(records, order, "record_no").drop(*order)
         return ingest.store_clean_movies(numbered, self.path("clean_movies"))

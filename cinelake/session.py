@@ -5,10 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# No result depends on these settings. They let adaptive execution split every skewed join, spare
-# scheduling short stages, and stop PySpark from recording a stack trace for each column expression.
+# No result depends on these settings. They let adaptive execution split every skewed join, keep the
+# generated code of long jobs cached, and stop PySpark from tracing each column expression's origin.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -22,9 +22,10 @@ def session_builder(app_name: str = "cinelake") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=TUNING)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The partition count for stages that compute much on few bytes and must not be coalesced."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan ahead of heavy per-row work, but only if it has fewer partitions than cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -58,18 +58,25 @@ def _is_bundle(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def read_bundle(spark: SparkSession, path: str) -> DataFrame:
+    """A bundle, or a CSV folder whose files each fit in memory, as ``(file_name, csv_text)``."""
+    if _is_bundle(path):
+        return spark.read.schema(FILE_BUNDLE_SCHEMA).parquet(path)
+    return spark.read.text(path, wholetext=True).selectExpr(_FILE_NAME, "value AS csv_text")
+
+
 def delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` of every file in a CSV folder or bundle, empty files included."""
     if _is_bundle(path):
-        return spark.read.schema("file_name string").parquet(path)
+        return read_bundle(spark, path).select("file_name")
     names = pa.array(storage.list_names(spark, path), pa.string())
     return spark.createDataFrame(pa.table({"file_name": names}))
 
 
 def _record_texts(bundle: DataFrame) -> DataFrame:
-    """One row per record of each file; the header has position 0."""
-    records = f"regexp_extract_all(csv_text, {_RECORD}, 0)"
-    return bundle.selectExpr("file_name", f"posexplode({records}) AS (record_pos, record)")
+    """One row per record, the header at position 0, with a large file spread over many tasks."""
+    records = f"posexplode(regexp_extract_all(csv_text, {_RECORD}, 0)) AS (record_pos, record)"
+    return bundle.selectExpr("file_name", records).repartition("file_name", "record_pos")
 
 
 def bundle_records(bundle: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,31 +1,38 @@
 """Publishing a set of tables under fixed names, without exposing half-written ones."""
 
 import uuid
-from collections.abc import Mapping
-from datetime import datetime, timezone
+from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake.session import in_parallel
 from cinelake.sources import storage
 from cinelake.sources.csv_files import write_csv
 
 
-def publish(spark: SparkSession, tables: Mapping[str, DataFrame], base: str) -> None:
-    """Replace ``base/<name>`` with a header CSV folder for each table.
+def publish(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    base: str,
+    write: Callable[[DataFrame, str], object] = write_csv,
+) -> None:
+    """Replace the folder ``base/<name>`` for each table, by default with header CSV.
 
     All tables are first written in full under ``base/_incoming`` and only then renamed into place,
     so a failed write leaves the earlier versions untouched; a failed rename is undone. The versions
     that were replaced are kept under ``base/_replaced``, where they can be restored from.
     """
-    release = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    moves = []
-    for name, frame in tables.items():
-        incoming, live = f"{base}/_incoming/{release}/{name}", f"{base}/{name}"
-        write_csv(frame, incoming)
-        if storage.exists(spark, live):
-            moves.append((live, f"{base}/_replaced/{release}/{name}"))
-        moves.append((incoming, live))
+    release = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    incoming, replaced = f"{base}/_incoming/{release}", f"{base}/_replaced/{release}"
+    in_parallel(spark, *(partial(write, tables[name], f"{incoming}/{name}") for name in tables))
 
+    moves = []
+    for name in tables:
+        if storage.exists(spark, f"{base}/{name}"):
+            moves.append((f"{base}/{name}", f"{replaced}/{name}"))
+        moves.append((f"{incoming}/{name}", f"{base}/{name}"))
     done = []
     try:
         for source, target in moves:

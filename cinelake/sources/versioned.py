@@ -44,10 +44,11 @@ class VersionedTable:
         rows = self._load(folders)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
+        stored = rows.drop("_version")
         if not self.keys or len(folders) <= 1:
-            return rows.drop("_version")
+            return stored
         if self.combine:
-            return self.combine(rows.drop("_version"))
+            return self.combine(stored).select(stored.columns)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_version", "_age")
 
@@ -67,8 +68,10 @@ class VersionedTable:
         return [version for version in versions if before is None or version < before]
 
     def _load(self, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, _version int").parquet(*folders)
-        return rows if folders else rows.limit(0)
+        schema = f"{self.schema}, _version int"
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write_once(self, kind: str, version: int, rows: DataFrame) -> None:
         notes, name = f"{self.path}/commits/{kind}", f"{version:09d}"

@@ -8,8 +8,6 @@ from cinelake.sources.tables import SCHEMAS
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import load_rows, sample_dir, write_tables
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 # Operators that pair all rows or run Python row by row, and a window over a whole table.
 UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
@@ -29,8 +27,6 @@ def spark(event_folder):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # Short jobs finish sooner without the optimizing compiler.
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any reliance on the session's time zone shows.

@@ -78,3 +78,20 @@ def test_best_cells_break_ties_to_the_left():
     scores = np.array([[1.0, 3, 1, 1, 9], [5, 4, 3, 2, 1]])
     allowed = np.array([[False, True, True, True, False], [False, False, False, False, True]])
     assert list(zip(*tiles.best_cells(scores, allowed, 2))) == [(0, 1), (0, 2), (1, 4)]
+
+
+def test_a_flood_of_near_copies_costs_each_query_only_a_few_comparisons(spark, monkeypatch):
+    assign_tiles, comparisons = tiles.assign_tiles, []
+
+    def counted(probes, members, tile_size):
+        comparisons.append(probes.join(members, "cell").count())
+        return assign_tiles(probes, members, tile_size)
+
+    monkeypatch.setattr(tiles, "assign_tiles", counted)
+    documents = spark.range(5000).selectExpr(
+        "id AS key", "id AS owner", "'night in the old town part' || (id DIV 2) AS text"
+    )
+    vectors = tfidf.corpus_vectors(documents)
+    last = top_matches(vectors, vectors, 3).where("key = 4999").orderBy("place")
+    assert [match.other_key for match in last.collect()] == [4998, 0, 1]
+    assert sum(comparisons) < 50 * 5000

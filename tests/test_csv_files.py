@@ -79,6 +79,10 @@ def test_a_folder_of_files_reads_like_its_bundle(spark, awkward_dir, tmp_path, t
         rows_of(csv_files.read_numbered_delivery(spark, folder, columns)),
         rows_of(csv_files.read_numbered_delivery(spark, bundle, columns)),
     )
+    assert_same_rows(
+        rows_of(csv_files.read_bundle(spark, folder)),
+        rows_of(csv_files.read_bundle(spark, bundle).where("csv_text != ''")),
+    )
     assert_same_rows(
         rows_of(csv_files.delivered_files(spark, folder)),
         rows_of(csv_files.delivered_files(spark, bundle)),

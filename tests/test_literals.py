@@ -1,6 +1,6 @@
 import json
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from cinelake.functions import lists, literals, text
@@ -58,7 +58,9 @@ def test_edge_cases_decode_like_python(spark):
     check_against_python(spark, EDGES)
 
 
-@settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=12, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 @given(texts=st.lists(whole | cut_off, min_size=40, max_size=40))
 def test_whatever_repr_writes_decodes_like_python(spark, texts):
     check_against_python(spark, texts)

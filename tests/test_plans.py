@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cinelake.plans import catalog, inputs, models, rankings, ratings, similarity
+from cinelake.streaming.daily_totals import stream_daily_genre_ratings
 
 
 @pytest.fixture
@@ -70,3 +71,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, new_plans):
 def test_a_hot_movie_is_split_when_nothing_is_broadcast(like_large_data, hot_dir, new_plans, job):
     job(like_large_data, hot_dir).write.format("noop").save(mode="append")
     assert "skew=true" in "".join(new_plans())
+
+
+def test_streaming_batches_split_hot_keys_too(like_large_data, hot_dir, new_plans):
+    stream_daily_genre_ratings(like_large_data, hot_dir)
+    assert "skew=true" in "".join(new_plans())

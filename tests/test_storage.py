@@ -19,7 +19,7 @@ def contents(frame):
 
 
 def failing(spark):
-    return spark.range(9).selectExpr("id AS key", "if(id < 8, 'x', raise_error('stop')) AS value")
+    return spark.range(9).selectExpr("id AS key", "if(id < 8, '1', raise_error('stop')) AS value")
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
