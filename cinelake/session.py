@@ -30,7 +30,7 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        # One wrapper per action: threads that share a wrapper also share their job properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -12,8 +12,9 @@ from cinelake.streaming.daily_totals import stream_daily_genre_ratings
 def like_large_data(spark):
     """A session in which no table is small enough to broadcast and a few kilobytes are skew."""
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
