@@ -1,6 +1,8 @@
 """How far each movie and each user rates above or below the overall mean."""
 
 import logging
+import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +13,28 @@ from cinelake.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# A bias is estimated as if there were this many more ratings without any bias
-# (Koren and Bell, "Advances in collaborative filtering", 2011).
-DAMPING = {"user": 10, "movie": 25}
 
+@dataclass(frozen=True)
+class Damping:
+    """A bias is estimated as if there were this many more ratings without any bias.
 
-def fit_biases(ratings: DataFrame) -> RatingModel:
-    """The baseline model: movie biases first, then user biases on what those leave over."""
-    mean = ratings.agg(F.avg("rating")).first()[0]
-    centered = f"rating - {double(mean)}"
-    movies = damped_means(ratings, "movie", centered)
-    rated = ratings.join(movies.selectExpr("id AS movie_id", "bias"), "movie_id")
-    return RatingModel(mean, damped_means(rated, "user", f"{centered} - bias"), movies)
+    The defaults are those of Koren and Bell, "Advances in collaborative filtering", 2011.
+    """
 
+    user: float = 10
+    movie: float = 25
 
-def damped_means(ratings: DataFrame, side: str, residual: str) -> DataFrame:
-    """A stored ``(id, n_ratings, bias)`` table of each user's or movie's damped mean residual."""
-    return materialize(
-        ratings.groupBy(F.expr(f"{side}_id AS id")).agg(
-            F.expr("count(*) AS n_ratings"),
-            F.expr(f"sum({residual}) / ({DAMPING[side]} + count(*)) AS bias"),
-        )
-    )
+
+def fit_biases(ratings: DataFrame, damping: Damping = Damping()) -> RatingModel:
+    """The baseline model: movie biases first, then user biases on what those leave over."""
+    mean = ratings.agg(F.avg("rating")).first()[0]
+    movies = _damped_means(ratings, "movie_id", f"rating - {double(mean)}", damping.movie)
+    return _with_user_biases(ratings, mean, movies, damping)
 
 
-def fit_joint_biases(ratings: DataFrame, tolerance: float = 1e-4) -> RatingModel:
+def fit_joint_biases(
+    ratings: DataFrame, damping: Damping = Damping(), tolerance: float = 1e-4
+) -> RatingModel:
     """The biases that together minimize the damped squared error, each to within ``tolerance``.
 
     Given the movie biases, the best user biases are damped means. Substituting them leaves a linear
@@ -43,56 +42,77 @@ def fit_joint_biases(ratings: DataFrame, tolerance: float = 1e-4) -> RatingModel
     the two sides in turn instead would crawl wherever one user and one movie share many rows.
     """
     mean = ratings.agg(F.avg("rating")).first()[0]
-    centered = f"rating - {double(mean)}"
-    user_damping, movie_damping = DAMPING["user"], DAMPING["movie"]
-
-    def beyond_users(rows: DataFrame, value: str, *more: str) -> DataFrame:
-        """Per movie, the ``total`` of a value once each user's damped mean of it is taken off."""
-        users = damped_means(rows, "user", value).toDF("user_id", "n_user", "user_part")
-        aggregates = map(F.expr, (f"sum({value} - user_part) AS total", *more))
-        return rows.join(users, "user_id").groupBy("movie_id").agg(*aggregates)
-
-    # The system is diagonally dominant by `margin`, so no bias errs by over max(residual / margin).
-    state = materialize(
-        beyond_users(
-            ratings,
-            centered,
-            "count(*) AS n_ratings",
-            f"{movie_damping} + count(*) AS scale",
-            f"{movie_damping} + sum({user_damping} / ({user_damping} + n_user)) AS margin",
-        ).selectExpr(
-            "movie_id",
-            "n_ratings",
-            "scale",
-            "margin",
-            "total AS residual",
-            "0D AS bias",
-            "0D AS step",
-        )
-    )
-    last_energy = float("inf")
+    state, last_energy = _unsolved_system(ratings, mean, damping), math.inf
     while True:
         energy, error = state.selectExpr(
-            "sum(residual * residual / scale)", "coalesce(max(abs(residual) / margin), 0)"
+            "sum(residual * residual / diagonal)", "coalesce(max(abs(residual) / margin), 0)"
         ).first()
         log.info("joint biases: error at most %.2g", error)
         if error <= tolerance:
-            break
-        direction = F.expr(f"residual / scale + {double(energy / last_energy)} * step")
-        state = state.withColumn("step", direction)
-        pushed = beyond_users(ratings.join(state.select("movie_id", "step"), "movie_id"), "step")
-        effect = F.expr(f"total + {movie_damping} * step")
-        state = state.join(pushed, "movie_id").withColumn("effect", effect).drop("total")
-        state = materialize(state)
-        stride = double(energy / state.selectExpr("sum(step * effect)").first()[0])
-        state = state.withColumns(
-            {
-                "bias": F.expr(f"bias + {stride} * step"),
-                "residual": F.expr(f"residual - {stride} * effect"),
-            }
-        )
+            movies = state.selectExpr("movie_id AS id", "n_ratings", "bias")
+            return _with_user_biases(ratings, mean, movies, damping)
+        step = F.expr(f"residual / diagonal + {double(energy / last_energy)} * step")
+        state = _take_step(ratings, state.withColumn("step", step), energy, damping)
         last_energy = energy
 
-    rated = ratings.join(state.select("movie_id", "bias"), "movie_id")
-    users = damped_means(rated, "user", f"{centered} - bias")
-    return RatingModel(mean, users, state.selectExpr("movie_id AS id", "n_ratings", "bias"))
+
+def _damped_means(rows: DataFrame, key: str, value: str, damping: float) -> DataFrame:
+    return materialize(
+        rows.groupBy(F.expr(f"{key} AS id")).agg(
+            F.expr("count(*) AS n_ratings"),
+            F.expr(f"sum({value}) / ({double(damping)} + count(*)) AS bias"),
+        )
+    )
+
+
+def _with_user_biases(
+    ratings: DataFrame, mean: float | None, movies: DataFrame, damping: Damping
+) -> RatingModel:
+    rated = ratings.join(movies.selectExpr("id AS movie_id", "bias"), "movie_id")
+    users = _damped_means(rated, "user_id", f"rating - {double(mean)} - bias", damping.user)
+    return RatingModel(mean, users, movies)
+
+
+def _left_by_users(rows: DataFrame, value: str, damping: Damping) -> DataFrame:
+    """The rows with ``rest``: what remains of a value after the user's damped mean of it."""
+    users = _damped_means(rows, "user_id", value, damping.user)
+    joined = rows.join(users.toDF("user_id", "user_ratings", "user_part"), "user_id")
+    return joined.withColumn("rest", F.expr(f"{value} - user_part"))
+
+
+def _unsolved_system(ratings: DataFrame, mean: float | None, damping: Damping) -> DataFrame:
+    """One row per movie, with a ``bias`` of 0 and the ``residual`` of its equation.
+
+    The system is diagonally dominant by ``margin``, so no bias is off by more than the greatest
+    ``abs(residual) / margin``.
+    """
+    user, movie = double(damping.user), double(damping.movie)
+    return materialize(
+        _left_by_users(ratings, f"rating - {double(mean)}", damping)
+        .groupBy("movie_id")
+        .agg(
+            F.expr("count(*) AS n_ratings"),
+            F.expr("sum(rest) AS residual"),
+            F.expr(f"{movie} + count(*) AS diagonal"),
+            F.expr(f"{movie} + sum({user} / ({user} + user_ratings)) AS margin"),
+        )
+        .selectExpr("*", "0D AS bias", "0D AS step")
+    )
+
+
+def _take_step(ratings: DataFrame, state: DataFrame, energy: float, damping: Damping) -> DataFrame:
+    """Move the biases along ``step`` as far as lowers the error most."""
+    stepped = ratings.join(state.select("movie_id", "step"), "movie_id")
+    rests = _left_by_users(stepped, "step", damping).groupBy("movie_id").sum("rest")
+    state = materialize(
+        state.join(rests.toDF("movie_id", "rest"), "movie_id")
+        .withColumn("effect", F.expr(f"rest + {double(damping.movie)} * step"))
+        .drop("rest")
+    )
+    stride = double(energy / state.selectExpr("sum(step * effect)").first()[0])
+    return state.withColumns(
+        {
+            "bias": F.expr(f"bias + {stride} * step"),
+            "residual": F.expr(f"residual - {stride} * effect"),
+        }
+    )

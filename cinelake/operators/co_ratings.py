@@ -150,10 +150,9 @@ def _count_common(left: _Side, right: _Side, n_users: np.ndarray):
 
     codes, counts = np.empty(0, np.int64), np.empty(0)
     for start, stop in pairwise([0, *steps, len(row)]):
-        spans = fan_out[start:stop]
-        entry = np.repeat(np.arange(start, stop), spans)
-        within = np.arange(len(entry)) - np.repeat(spans.cumsum() - spans, spans)
-        fresh = left.numbers[entry] * width + right.numbers[right_start[entry] + within]
+        mine, theirs = tiles.expand_ranges(right_start[start:stop], fan_out[start:stop])
+        entry = start + mine
+        fresh = left.numbers[entry] * width + right.numbers[theirs]
         codes, slots = np.unique(np.concatenate([codes, fresh]), return_inverse=True)
         counts = np.bincount(slots, np.concatenate([counts, n_users[row[entry]]]))
     return codes // width, codes % width, counts.astype(np.int64)

@@ -28,17 +28,20 @@ from cinelake.sources.storage import materialize
 
 # The first pass pairs a query's rarest terms with their farthest-reaching holders.
 # These sizes affect only speed, since the second pass covers whatever they leave out.
-_SEED_TERMS = 16
-_SEED_HOLDERS = 32
+_IS_SEED_TERM = "(position < 4 OR position < 16 AND reach > 0.6)"
+_SEED_HOLDERS = 48
 
 # The second pass splits a term's holders into bands of reach: more bands for commoner terms.
 _MAX_BANDS = 64
-_N_BANDS = f"least({_MAX_BANDS}, 1 + doc_freq DIV 256)"
+_N_BANDS = f"least({_MAX_BANDS}, 1 + doc_freq DIV 1024)"
 
 # Floors are lowered by this much, so that no match that ties after rounding is pruned.
 _MARGIN = 2 * 10.0**-TIE_DECIMALS
-# A tile's vectors are made dense over this many terms at a time.
-_DENSE_TERMS = 4096
+
+# In a tile, a term is common if it occurs in this share of the pairs.
+_DENSE_SHARE = 0.004
+# Tiles of long texts are scored a few queries at a time, to bound memory.
+_ENTRIES_PER_STEP = 50_000
 
 
 def top_matches(
@@ -65,7 +68,7 @@ def top_matches(
 
     with_floors = queries.join(found.where("place = 1"), "key", "left")
     unsettled = _postings(with_floors, "coalesce(floor, 0) AS floor").where(
-        f"position >= {_SEED_TERMS} OR doc_freq > {_SEED_HOLDERS}"
+        f"NOT {_IS_SEED_TERM} OR doc_freq > {_SEED_HOLDERS}"
     )
     return _keep_best(found.drop("place", "floor").union(search.sweep(unsettled, holders)), k)
 
@@ -116,7 +119,7 @@ class _Search:
 
     def seed(self, holders: DataFrame) -> DataFrame:
         """Whole cosines with a bounded number of likely matches."""
-        probes = _postings(self.queries).where(f"position < {_SEED_TERMS}")
+        probes = _postings(self.queries).where(_IS_SEED_TERM)
         members = top_per_group(holders, ["term_id"], [F.desc("reach"), "key"], _SEED_HOLDERS)
         return self._score(
             probes.selectExpr("term_id AS cell", "key", "0 AS position", "0D AS floor"),
@@ -161,25 +164,51 @@ def _with_tails(postings: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _best_cosines(probes: pa.RecordBatch, members: pa.RecordBatch, k: int | None):
-    asked, held = (np.sort(side["term_ids"].flatten().to_numpy()) for side in (probes, members))
-    held = held[np.diff(held, prepend=-1) > 0]
-    shared = held[tiles.locate(held, asked)[1]]
-    cosines = np.zeros((len(probes), len(members)))
-    for start in range(0, len(shared), _DENSE_TERMS):
-        terms = shared[start : start + _DENSE_TERMS]
-        cosines += _dense(probes, terms) @ _dense(members, terms).T
-
-    allowed = cosines >= probes["floor"].to_numpy()[:, None] - _MARGIN
-    allowed &= probes["owner"].to_numpy()[:, None] != members["owner"].to_numpy()
-    rows, columns = tiles.best_cells(cosines.round(TIE_DECIMALS), allowed, k)
-    keys, other_keys = probes["key"].to_numpy(), members["key"].to_numpy()
-    return keys[rows], other_keys[columns], cosines[rows, columns]
-
-
-def _dense(side: pa.RecordBatch, terms: np.ndarray) -> np.ndarray:
-    """The side's weights as a matrix with one column for each of the sorted ``terms``."""
-    term_ids, rows = tiles.flat_values(side["term_ids"])
-    columns, wanted = tiles.locate(term_ids, terms)
-    matrix = np.zeros((len(side), len(terms)))
-    matrix[rows[wanted], columns[wanted]] = side["weights"].flatten().to_numpy()[wanted]
-    return matrix
+    held = _Entries(members)
+
+    def best_of(asking: pa.RecordBatch):
+        cosines = _Entries(asking).dot_products(held)
+        floors = asking["floor"].to_numpy() - _MARGIN
+        hopeful = np.flatnonzero(cosines.max(axis=1) >= floors)
+        cosines, owners = cosines[hopeful], asking["owner"].to_numpy()[hopeful, None]
+        allowed = (cosines >= floors[hopeful, None]) & (owners != members["owner"].to_numpy())
+        rows, columns = tiles.best_cells(cosines.round(TIE_DECIMALS), allowed, k)
+        keys, other_keys = asking["key"].to_numpy()[hopeful], members["key"].to_numpy()
+        return keys[rows], other_keys[columns], cosines[rows, columns]
+
+    step = max(1, len(probes) * _ENTRIES_PER_STEP // len(probes["weights"].flatten()))
+    results = [best_of(probes.slice(start, step)) for start in range(0, len(probes), step)]
+    return [np.concatenate(parts) for parts in zip(*results)]
+
+
+class _Entries:
+    """The vectors on one side of a tile, as parallel arrays sorted by term."""
+
+    def __init__(self, side: pa.RecordBatch):
+        terms, rows = tiles.flat_values(side["term_ids"])
+        order = np.argsort(terms)
+        self.n_rows, self.terms, self.rows = len(side), terms[order], rows[order]
+        self.weights = side["weights"].flatten().to_numpy()[order]
+
+    def dot_products(self, other: "_Entries") -> np.ndarray:
+        """All dot products: by a matrix product for common terms, one by one for the rest."""
+        starts = np.searchsorted(other.terms, self.terms)
+        spans = np.searchsorted(other.terms, self.terms, side="right") - starts
+        work = np.bincount(starts, spans, minlength=len(other.terms) + 1)
+        common = work > _DENSE_SHARE * self.n_rows * other.n_rows + self.n_rows + other.n_rows
+        dense_terms = other.terms[common[:-1]]
+
+        if dense_terms.size:
+            products = self._dense(dense_terms) @ other._dense(dense_terms).T
+        else:
+            products = np.zeros((self.n_rows, other.n_rows))
+        mine, theirs = tiles.expand_ranges(starts, np.where(common[starts], 0, spans))
+        cells = self.rows[mine] * other.n_rows + other.rows[theirs]
+        np.add.at(products.ravel(), cells, self.weights[mine] * other.weights[theirs])
+        return products
+
+    def _dense(self, terms: np.ndarray) -> np.ndarray:
+        columns, wanted = tiles.locate(self.terms, terms)
+        matrix = np.zeros((self.n_rows, len(terms)))
+        matrix[self.rows[wanted], columns[wanted]] = self.weights[wanted]
+        return matrix

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.sql import double
-from cinelake.operators.biases import DAMPING, fit_biases
+from cinelake.operators.biases import Damping, fit_biases
 from cinelake.operators.ordering import number_rows
 from cinelake.operators.rating_model import RatingModel
 from cinelake.operators.tiles import as_lists, as_matrix
@@ -111,13 +111,13 @@ def fold_in(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
     sums the normal equations, so an id's ratings never have to meet in one task.
     """
     other = "movie" if side == "user" else "user"
-    size = 1 + model.settings["n_factors"]
+    size, damping = 1 + model.settings["n_factors"], getattr(Damping(), side)
     zeros = f"array_repeat(0F, {size - 1})"
 
     @F.arrow_udf("array<double>")
     def solve(equations: pa.Array, before: pa.Array, n_before: pa.Array) -> pa.Array:
         systems = as_matrix(equations).reshape(-1, size, size + 1)
-        return as_lists(_ridge(systems, as_matrix(before), n_before.to_numpy(), DAMPING[side]))
+        return as_lists(_ridge(systems, as_matrix(before), n_before.to_numpy(), damping))
 
     sums = ", ".join(f"sum(input * inputs[{j}])" for j in range(size))
     equations = (

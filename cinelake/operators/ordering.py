@@ -1,7 +1,7 @@
 """Positions in a sort order, without moving a whole table or a whole group into one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,10 +82,3 @@ def cyclic_successors(frame: DataFrame, key: str) -> DataFrame:
     return numbered.join(following, "place", "left").select(
         key, F.coalesce("successor", first).alias("successor")
     )
-
-
-def consecutive_batches(frame: DataFrame, position: str, n_batches: int) -> list[DataFrame]:
-    """All rows, cut into equally wide ranges of an integer expression that is never null."""
-    low, high = frame.selectExpr(f"min({position})", f"max({position})").fillna(0).first()
-    ends = [low + (high - low + 1) * batch // n_batches - 1 for batch in range(n_batches + 1)]
-    return [frame.where(f"{position} BETWEEN {last + 1} AND {end}") for last, end in pairwise(ends)]

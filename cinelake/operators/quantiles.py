@@ -51,6 +51,11 @@ class Distribution:
         below, above = self.value_at(math.floor(position)), self.value_at(math.ceil(position))
         return float(below + (above - below) * (position % 1))
 
+    def covering(self, share: float | Fraction) -> int | None:
+        """The least value with ``share`` of all values at or below it; ``None`` without values."""
+        n_covered = math.ceil(Fraction(str(share)) * self.size)
+        return self.value_at(n_covered - 1) if self.size else None
+
     def _refine(self, bucket: Row) -> list[Row]:
         if bucket not in self._refined:
             inside = self._values.where(f"value BETWEEN {bucket.low} AND {bucket.high}")
@@ -86,3 +91,13 @@ def quantile_by(
         )
         .selectExpr(*by, f"below + (above - below) * part AS {name}")
     )
+
+
+def consecutive_batches(frame: DataFrame, position: str, n_batches: int) -> list[DataFrame]:
+    """All rows in batches of about equal size, cut along an integer expression without nulls."""
+    spread = Distribution(frame, position)
+    shares = (Fraction(batch, n_batches) for batch in range(1, n_batches))
+    cuts = [spread.covering(share) or 0 for share in shares]
+    after = ["true", *(f"{position} > {cut}" for cut in cuts)]
+    up_to = [*(f"{position} <= {cut}" for cut in cuts), "true"]
+    return [frame.where(f"{low} AND {high}") for low, high in zip(after, up_to)]

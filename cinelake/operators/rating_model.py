@@ -43,8 +43,8 @@ class RatingModel:
         table = {"user": self.users, "movie": self.movies}[name]
         return table.toDF(*(f"{name}_{column}" for column in table.columns))
 
-    def explain(self, pairs: DataFrame) -> DataFrame:
-        """Add both sides' columns, the parts of the estimate and the unclipped ``score``.
+    def explain(self, pairs: DataFrame, scale: tuple[float, float] = ESTIMATE_SCALE) -> DataFrame:
+        """Add the parts of the ``score``, and the ``estimate``: the score clipped to ``scale``.
 
         An unknown or null id adds no bias and no ``affinity``, and no pair is dropped.
         """
@@ -63,12 +63,14 @@ class RatingModel:
                 }
             )
             .withColumn("score", F.expr("global_mean + user_bias + movie_bias + affinity"))
-            .withColumn("estimate", clip("score", *ESTIMATE_SCALE))
+            .withColumn("estimate", clip("score", *scale))
         )
 
-    def estimate(self, pairs: DataFrame, name: str = "estimate") -> DataFrame:
+    def estimate(
+        self, pairs: DataFrame, name: str = "estimate", scale: tuple[float, float] = ESTIMATE_SCALE
+    ) -> DataFrame:
         """Add the estimated rating to rows that have a ``user_id`` and a ``movie_id``."""
-        return self.explain(pairs).selectExpr(*pairs.columns, f"estimate AS {name}")
+        return self.explain(pairs, scale).selectExpr(*pairs.columns, f"estimate AS {name}")
 
     def as_table(self) -> DataFrame:
         """Both sides stacked, told apart by ``kind``: ``user`` or ``item``."""

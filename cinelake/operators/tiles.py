@@ -109,6 +109,12 @@ def locate(values: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.nd
     return indexes, ascending[indexes] == values
 
 
+def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of a range and one index in it, for every index of every range."""
+    numbers = np.repeat(np.arange(len(starts)), lengths)
+    return numbers, np.arange(len(numbers)) + (starts + lengths - lengths.cumsum())[numbers]
+
+
 def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The items of a list column, and the row that each belongs to."""
     lengths = np.diff(lists.offsets.to_numpy())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.cleaning import MOVIE_FIELDS
-from cinelake.operators.ordering import consecutive_batches
+from cinelake.operators.quantiles import consecutive_batches
 from cinelake.operators.upserts import StoredCatalog, StoredRatings
 from cinelake.plans import inputs
 from cinelake.sources.storage import output_path

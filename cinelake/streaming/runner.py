@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from cinelake.operators.ordering import consecutive_batches
+from cinelake.operators.quantiles import consecutive_batches
 from cinelake.sources import storage
 from cinelake.sources.tables import SCHEMAS, read_table
 

@@ -8,6 +8,11 @@ from cinelake.sources.tables import SCHEMAS
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import load_rows, sample_dir, write_tables
 
+UNUSED_EVENTS = [
+    f"SparkListener{event}"
+    for event in ("TaskStart", "TaskEnd", "StageSubmitted", "StageCompleted", "JobStart")
+]
+
 # Operators that pair all rows or run Python row by row, and a window over a whole table.
 UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
@@ -35,7 +40,7 @@ def spark(event_folder):
         .config("spark.eventLog.dir", str(event_folder))
         .config("spark.eventLog.compress", "false")
         .config("spark.eventLog.rolling.enabled", "false")
-        .config("spark.eventLog.excludedPatterns", "SparkListenerTaskStart,SparkListenerTaskEnd")
+        .config("spark.eventLog.excludedPatterns", ",".join(UNUSED_EVENTS))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

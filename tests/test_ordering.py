@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import ordering
 from cinelake.operators.components import label_components
-from cinelake.operators.quantiles import Distribution, quantile_by
+from cinelake.operators.quantiles import Distribution, consecutive_batches, quantile_by
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,7 @@ def test_successors_wrap_around(frame, rows):
 def test_batches_hold_every_row_once_and_in_order(spark):
     keys = [-(2**63), -1, 0, 5, 2**63 - 1]
     frame = spark.createDataFrame([(key,) for key in keys], "key bigint")
-    batches = ordering.consecutive_batches(frame, "key", 4)
+    batches = consecutive_batches(frame, "key", 4)
     assert [key for batch in batches for (key,) in sorted(batch.collect())] == keys
 
 
