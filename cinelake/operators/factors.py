@@ -126,7 +126,10 @@ def fold_in(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
             f"{side}_id AS id",
             f"rating - {double(model.global_mean or 0)} - coalesce({other}_bias, 0) AS target",
             f"concat(array(1D), coalesce({other}_features, {zeros})) AS inputs",
+            f"hash({side}_id) AS route",
         )
+        # Gathers an id's ratings before they fan out, but splits those of a hot id.
+        .hint("rebalance", "route")
         .selectExpr("*", "posexplode(inputs) AS (position, input)")
         .groupBy("id", "position")
         .agg(F.expr("count(*) AS n_new"), F.expr(f"array({sums}, sum(input * target)) AS equation"))

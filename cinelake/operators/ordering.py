@@ -32,7 +32,7 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, weight: st
     """Add ``running_total``, the group's ``weight`` up to and with each row, and ``group_total``.
 
     Range partitioning cuts a large group into slabs that are summed separately. The only window
-    over a whole group sees one row per slab.
+    over a whole group sees one row per slab. The ``by`` columns must not be null.
     """
     slabs = materialize(
         frame.repartitionByRange(*by, *order).withColumn("_slab", F.spark_partition_id())

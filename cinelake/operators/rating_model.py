@@ -12,7 +12,7 @@ from cinelake.functions.sql import double, quote
 from cinelake.functions.vectors import dot
 from cinelake.session import in_parallel
 from cinelake.sources.publishing import publish
-from cinelake.sources.storage import store
+from cinelake.sources.storage import exists, store
 
 # Estimates are clipped to whole-star limits, although ratings go down to half a star.
 ESTIMATE_SCALE = (1, 5)
@@ -79,7 +79,7 @@ class RatingModel:
         return users.unionByName(self.movies.selectExpr("'item' AS kind", "*", mean))
 
     def save(self, path: str) -> "RatingModel":
-        """Replace the model kept at ``path`` once this one is written, and return the saved copy."""
+        """Write the model in full, put it in place at ``path`` and return the saved copy."""
         spark = self.users.sparkSession
         summary = spark.range(1, numPartitions=1).selectExpr(
             f"{double(self.global_mean)} AS global_mean",
@@ -89,6 +89,11 @@ class RatingModel:
         publish(spark, tables, path, write=store)
         return RatingModel.load(spark, path)
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a whole model lies at ``path``; its summary is put in place last."""
+        return exists(spark, f"{path}/summary")
+
     @staticmethod
     def load(spark: SparkSession, path: str) -> "RatingModel":
         """Read a saved model."""

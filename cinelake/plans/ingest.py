@@ -44,7 +44,7 @@ def store_clean_movies(raw: DataFrame, path: str) -> DataFrame:
         "movies: %d rows x %d columns before cleaning, %d rows x %d columns after; "
         "%d malformed genre cells, %d malformed collection cells",
         before.get["n_rows"],
-        len(set(raw.columns) & set(MOVIE_COLUMNS)),
+        len(MOVIE_COLUMNS),
         after.get["n_rows"],
         len(cleaning.MOVIE_FIELDS),
         after.get["bad_genres"],

@@ -31,6 +31,13 @@ def fit_and_save(
     return factors.fit_factors(ratings, settings).save(path)
 
 
+def saved_or_fitted(ratings: DataFrame, model_path: str | None) -> RatingModel:
+    """The factor model saved at ``model_path``, or without a path a new one that is not kept."""
+    if model_path:
+        return RatingModel.load(ratings.sparkSession, model_path)
+    return factors.fit_factors(ratings)
+
+
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each movie and each user rates above or below the overall mean."""
     return biases.fit_biases(inputs.usable_ratings(spark, data_dir)).as_table()

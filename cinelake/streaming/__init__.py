@@ -5,6 +5,6 @@ operator state. The jobs therefore keep their history in versioned Parquet table
 ``foreachBatch`` to change only the rows that a batch touches. Batch ``n`` reads the tables as they
 were before version ``n + 1`` and commits that version, which makes a replayed batch harmless.
 
-Each module has a class whose ``catch_up(inbox)`` processes the files that are new in an inbox and
-then stops, and a job that replays a stored table through it.
+Given an ``inbox``, a job processes the files that are new in it and stops; call it again with the
+same ``output_dir`` for the next ones. Without an inbox it backfills from the stored input table.
 """

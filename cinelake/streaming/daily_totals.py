@@ -9,8 +9,8 @@ from cinelake.operators.ratings import dated, usable
 from cinelake.plans import inputs
 from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.versioned import VersionedTable
-from cinelake.streaming import runner
 from cinelake.streaming.rating_files import DistinctRatings
+from cinelake.streaming.runner import StreamingJob
 
 _MEAN = "total / n_ratings AS mean_rating"
 
@@ -35,22 +35,18 @@ def _add_to_days(table: VersionedTable, ratings: DataFrame, version: int) -> Dat
     return table.commit(arrived, version)
 
 
-class DailyGenreRatings:
+class DailyGenreRatings(StreamingJob):
     """Keeps the count and mean of distinct ratings per UTC day and genre in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, film_genres: DataFrame):
-        self.spark, self.folder, self.film_genres = spark, folder, film_genres
+        super().__init__(spark, folder)
+        self.film_genres = film_genres
         self.seen = DistinctRatings(spark, f"{folder}/seen")
         self.days = _daily_table(spark, f"{folder}/days", "genre", "string")
 
-    def catch_up(self, inbox: str) -> None:
-        """Count the ratings that are new in ``inbox``."""
-        ratings = dated(usable(runner.stream_table(self.spark, inbox, "ratings")))
-        runner.drain_into(ratings, self.apply, self.folder)
-
-    def apply(self, ratings: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: int) -> None:
         """Count the ratings of one batch that have not come before."""
-        fresh = self.seen.add(ratings, version).join(self.film_genres, "movie_id")
+        fresh = self.seen.add(dated(usable(batch)), version).join(self.film_genres, "movie_id")
         _add_to_days(self.days, fresh.withColumn("genre", F.explode("genres")), version)
 
     def read(self) -> DataFrame:
@@ -58,11 +54,12 @@ class DailyGenreRatings:
         return self.days.read().selectExpr("rating_day", "genre", "n_ratings", _MEAN)
 
 
-class TrendingMovies:
+class TrendingMovies(StreamingJob):
     """Keeps a chart of the ``k`` most-rated movies for the ``n_days`` from every day on."""
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10, n_days: int = 7):
-        self.spark, self.folder, self.k, self.n_days = spark, folder, k, n_days
+        super().__init__(spark, folder)
+        self.k, self.n_days = k, n_days
         self.days = _daily_table(spark, f"{folder}/days", "movie_id", "bigint")
         self.charts = VersionedTable(
             spark,
@@ -71,18 +68,13 @@ class TrendingMovies:
             keys=("window_start", "place"),
         )
 
-    def catch_up(self, inbox: str) -> None:
-        """Count the ratings that are new in ``inbox``."""
-        ratings = dated(usable(runner.stream_table(self.spark, inbox, "ratings")))
-        runner.drain_into(ratings, self.apply, self.folder)
-
-    def apply(self, ratings: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: int) -> None:
         """Redraw the touched charts.
 
         Counts only grow, so a chart's new entries can only be movies that this batch has rated.
         """
         entry = ["window_start", "movie_id"]
-        added = _add_to_days(self.days, ratings, version)
+        added = _add_to_days(self.days, dated(usable(batch)), version)
         # At most one row for each day of the 130 years in which a rating can be dated.
         windows = self._in_windows(added.select("rating_day")).select("window_start").distinct()
         windows = F.broadcast(materialize(windows))
@@ -113,19 +105,19 @@ class TrendingMovies:
 
 
 def stream_daily_genre_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Track rating volume and mean per genre and day while the ratings stream in."""
     folder = output_path(spark, output_dir, "daily_genre_ratings")
     job = DailyGenreRatings(spark, folder, inputs.film_genres(spark, data_dir))
-    runner.replay(runner.deliveries(spark, data_dir, "ratings"), job.catch_up, job.folder)
+    job.run(data_dir, inbox)
     return job.read()
 
 
 def stream_trending_movies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep a daily chart of the ten most-rated movies of seven days while the ratings stream in."""
     job = TrendingMovies(spark, output_path(spark, output_dir, "trending_movies"))
-    runner.replay(runner.deliveries(spark, data_dir, "ratings"), job.catch_up, job.folder)
+    job.run(data_dir, inbox)
     return job.read()

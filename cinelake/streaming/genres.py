@@ -8,14 +8,16 @@ from cinelake.operators.upserts import StoredCatalog, latest_states
 from cinelake.plans import inputs
 from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.versioned import VersionedTable
-from cinelake.streaming import runner
+from cinelake.streaming.runner import StreamingJob
 
 
-class GenreCounts:
+class GenreCounts(StreamingJob):
     """Keeps the catalog and its genre counts in ``folder``."""
 
+    table = "movie_updates"
+
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, folder)
         self.catalog = StoredCatalog(spark, f"{folder}/catalog")
         self.counts = VersionedTable(
             spark,
@@ -29,14 +31,9 @@ class GenreCounts:
         """Store the starting catalog, unless there is one, and return its genre counts."""
         return self.counts.commit(genre_counts(self.catalog.start(movies)), version=0)
 
-    def catch_up(self, inbox: str) -> None:
-        """Apply the catalog updates that are new in ``inbox``."""
-        updates = runner.stream_table(self.spark, inbox, "movie_updates")
-        runner.drain_into(updates, self.apply, self.folder)
-
-    def apply(self, updates: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: int) -> None:
         """Take back the touched movies' earlier genres and count their current ones."""
-        arrived = self.catalog.merge(updates, version)
+        arrived = self.catalog.merge(batch, version)
         earlier = self.catalog.states.read(before=version, matching=arrived.select("id"))
         earlier = materialize(earlier)
         latest = latest_states(earlier.unionByName(arrived))
@@ -49,10 +46,10 @@ class GenreCounts:
 
 
 def stream_genre_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep the genre counts live while catalog updates stream in, and compare start and end."""
     job = GenreCounts(spark, output_path(spark, output_dir, "genre_counts"))
     start = job.start(inputs.movies(spark, data_dir)).toDF("genre", "start_count")
-    runner.replay(runner.deliveries(spark, data_dir, "movie_updates"), job.catch_up, job.folder)
+    job.run(data_dir, inbox)
     return start.join(job.read().toDF("genre", "final_count"), "genre", "full").fillna(0)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cinelake.operators.cleaning import typed_ratings
 from cinelake.operators.ratings import USABLE
@@ -10,7 +11,7 @@ from cinelake.sources.csv_files import stream_delivery
 from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.tables import RATING_COLUMNS, text_schema
 from cinelake.sources.versioned import VersionedTable
-from cinelake.streaming import runner
+from cinelake.streaming.runner import StreamingJob
 
 _ACCEPTED = f"{USABLE} AND rated_at IS NOT NULL"
 
@@ -32,24 +33,25 @@ class DistinctRatings:
         return self.table.commit(fresh.sortWithinPartitions("rated_at"), version)
 
 
-class RatingFileIngest:
+class RatingFileIngest(StreamingJob):
     """Keeps the distinct accepted ratings, and a quarantine of rejected records, in ``folder``."""
 
+    table = "rating_files"
+
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, folder)
         self.accepted = DistinctRatings(spark, f"{folder}/ratings")
         self.quarantine = VersionedTable(
             spark, f"{folder}/quarantine", text_schema(["file_name", *RATING_COLUMNS])
         )
 
-    def catch_up(self, inbox: str) -> None:
-        """Ingest the CSV files or bundles that are new in ``inbox``."""
-        records = stream_delivery(runner.stream_reader(self.spark), inbox, RATING_COLUMNS)
-        runner.drain_into(records, self.apply, self.folder)
+    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """The text records of arriving CSV files or bundles."""
+        return stream_delivery(reader, inbox, RATING_COLUMNS)
 
-    def apply(self, records: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: int) -> None:
         """Validate and store one batch of text records."""
-        with_raw = records.selectExpr("*", "struct(*) AS raw")
+        with_raw = batch.selectExpr("*", "struct(*) AS raw")
         typed = materialize(typed_ratings(with_raw, keep=["raw"]))
         rejected = typed.where(f"NOT ({_ACCEPTED})").select("raw.*")
         in_parallel(
@@ -64,9 +66,9 @@ class RatingFileIngest:
 
 
 def stream_rating_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Ingest the rating files as a stream, storing every valid rating exactly once."""
     job = RatingFileIngest(spark, output_path(spark, output_dir, "rating_ingest"))
-    runner.replay(runner.deliveries(spark, data_dir, "rating_files"), job.catch_up, job.folder)
+    job.run(data_dir, inbox)
     return job.read()

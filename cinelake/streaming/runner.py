@@ -1,7 +1,6 @@
-"""Running a file stream until it has caught up, and replaying stored tables as deliveries."""
+"""What all streaming jobs share: following an inbox, saved progress, and backfills."""
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -12,9 +11,9 @@ from cinelake.sources.tables import SCHEMAS, read_table
 
 # A backlog is worked off in batches of at most this size.
 MAX_BATCH_BYTES = 256 * 2**30
-N_DELIVERIES = 3
 
-# The order in which each table's rows are replayed.
+# A backfill cuts a table into this many deliveries, along these expressions.
+N_DELIVERIES = 3
 ARRIVAL_ORDER = {
     "ratings": "unix_date(export_date)",
     "movie_updates": "update_no",
@@ -23,51 +22,54 @@ ARRIVAL_ORDER = {
 }
 
 
-def stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader for file streams whose batches are bounded in size."""
-    return spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-
-
-def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, as rows of the named input table."""
-    return stream_reader(spark).schema(SCHEMAS[name]).parquet(inbox)
-
-
-def drain(writer: DataStreamWriter, folder: str) -> None:
-    """Resume from the progress saved in ``folder``, process the files that have come and stop."""
-    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def drain_into(stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str) -> None:
-    """:func:`drain` through ``apply(batch, version)``; version 0 is left for starting contents."""
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(batch, batch_id + 1)
-
-    drain(stream.writeStream.foreachBatch(apply_batch), folder)
-
-
-def in_deliveries(rows: DataFrame, name: str) -> list[DataFrame]:
+def deliveries(rows: DataFrame, table: str) -> list[DataFrame]:
     """Rows of the named input table, cut into consecutive deliveries."""
-    return consecutive_batches(rows, ARRIVAL_ORDER[name], N_DELIVERIES)
-
-
-def deliveries(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
-    """A whole input table as consecutive deliveries."""
-    return in_deliveries(read_table(spark, data_dir, name), name)
-
-
-def replay(parts: list[DataFrame], catch_up: Callable[[str], None], folder: str) -> None:
-    """Backfill a streaming job: put each delivery in its inbox, and restart the job after each."""
-    inbox = f"{folder}/inbox"
-    for number, part in enumerate(parts):
-        delivery, upload = f"{inbox}/{number}.parquet", f"{inbox}/_{uuid.uuid4().hex}"
-        if not storage.exists(part.sparkSession, delivery):
-            part.write.parquet(upload)
-            storage.rename(part.sparkSession, upload, delivery)
-        catch_up(f"{inbox}/*.parquet")
+    return consecutive_batches(rows, ARRIVAL_ORDER[table], N_DELIVERIES)
+
+
+class StreamingJob:
+    """Processes arriving files of the input ``table``, and keeps all its state in ``folder``."""
+
+    table = "ratings"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def run(self, data_dir: str, inbox: str | None = None) -> None:
+        """Catch up with a live ``inbox``, or without one, backfill from the stored table."""
+        if inbox:
+            self.catch_up(inbox)
+        else:
+            self.backfill(deliveries(read_table(self.spark, data_dir, self.table), self.table))
+
+    def catch_up(self, inbox: str) -> None:
+        """Resume from the saved progress, process the files that are new in ``inbox``, and stop."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        writer = self.sink(self.source(reader, inbox)).trigger(availableNow=True)
+        query = writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def backfill(self, parts: list[DataFrame]) -> None:
+        """Put each delivery in the job's own inbox, unless it is there, and restart after each."""
+        inbox = f"{self.folder}/inbox"
+        for number, part in enumerate(parts):
+            delivery, upload = f"{inbox}/{number}.parquet", f"{inbox}/_{uuid.uuid4().hex}"
+            if not storage.exists(self.spark, delivery):
+                part.write.parquet(upload)
+                storage.rename(self.spark, upload, delivery)
+            self.catch_up(f"{inbox}/*.parquet")
+
+    def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """The arriving rows; by default Parquet files with the table's declared schema."""
+        return reader.schema(SCHEMAS[self.table]).parquet(inbox)
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        """Where the rows go; by default to :meth:`apply`. Version 0 is left for starting rows."""
+        return rows.writeStream.foreachBatch(lambda batch, number: self.apply(batch, number + 1))
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        """Commit one batch's effect as ``version`` of the job's tables."""
+        raise NotImplementedError

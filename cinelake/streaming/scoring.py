@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from cinelake.operators.biases import fit_biases
 from cinelake.operators.factors import fit_factors, fold_in
@@ -11,7 +12,7 @@ from cinelake.operators.ratings import usable
 from cinelake.plans import inputs
 from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.versioned import VersionedTable
-from cinelake.streaming import runner
+from cinelake.streaming.runner import StreamingJob, deliveries
 
 _ANSWER_SCHEMA = (
     "request_id bigint, user_id bigint, movie_id bigint, "
@@ -20,27 +21,28 @@ _ANSWER_SCHEMA = (
 _FACTOR_SCHEMA = "id bigint, n_ratings bigint, bias double, features array<float>"
 
 
-class RequestScorer:
+class RequestScorer(StreamingJob):
     """Answers each request once from a model; Spark's file sink keeps the answers in ``folder``."""
 
+    table = "prediction_requests"
+
     def __init__(self, spark: SparkSession, folder: str, model: RatingModel):
-        self.spark, self.folder, self.model = spark, folder, model
+        super().__init__(spark, folder)
+        self.model = model
 
-    def catch_up(self, inbox: str) -> None:
-        """Answer the requests that are new in ``inbox``."""
-        requests = runner.stream_table(self.spark, inbox, "prediction_requests")
-        answers = self.model.explain(requests).select(
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        """Join the requests with the model's tables and append the answers."""
+        answers = self.model.explain(rows).select(
             "request_id", "user_id", "movie_id", "known_user", "known_movie", "estimate"
         )
-        sink = answers.writeStream.format("parquet").option("path", f"{self.folder}/answers")
-        runner.drain(sink, self.folder)
+        return answers.writeStream.format("parquet").option("path", f"{self.folder}/answers")
 
     def read(self) -> DataFrame:
         """The answers so far."""
         return self.spark.read.schema(_ANSWER_SCHEMA).parquet(f"{self.folder}/answers")
 
 
-class ModelUpdates:
+class ModelUpdates(StreamingJob):
     """Keeps a factor model current in ``folder`` between two full trainings.
 
     Each batch first adjusts the users that it touches and then the movies, new ones included. The
@@ -48,19 +50,19 @@ class ModelUpdates:
     """
 
     def __init__(self, spark: SparkSession, folder: str, trained: RatingModel):
-        self.spark, self.folder, self.trained = spark, folder, trained
+        super().__init__(spark, folder)
+        self.trained = trained
         self.users = VersionedTable(spark, f"{folder}/users", _FACTOR_SCHEMA, keys=("id",))
         self.movies = VersionedTable(spark, f"{folder}/movies", _FACTOR_SCHEMA, keys=("id",))
 
-    def catch_up(self, inbox: str) -> None:
-        """Learn from the ratings that are new in ``inbox``."""
+    def start(self) -> None:
+        """Store the trained model as version 0, unless there is one."""
         self.users.commit(self.trained.users, version=0)
         self.movies.commit(self.trained.movies, version=0)
-        ratings = usable(runner.stream_table(self.spark, inbox, "ratings"))
-        runner.drain_into(ratings, self.apply, self.folder)
 
-    def apply(self, ratings: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: int) -> None:
         """Fold one batch into both sides of the model."""
+        ratings = usable(batch)
         users, movies = (
             materialize(table.read(before=version, matching=ratings.selectExpr(f"{key} AS id")))
             for table, key in ((self.users, "user_id"), (self.movies, "movie_id"))
@@ -78,22 +80,33 @@ class ModelUpdates:
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Save the baseline model, and answer the stream of estimate requests from the saved copy."""
     folder = output_path(spark, output_dir, "request_scoring")
     model = fit_biases(inputs.usable_ratings(spark, data_dir)).save(f"{folder}/model")
     job = RequestScorer(spark, folder, model)
-    runner.replay(runner.deliveries(spark, data_dir, "prediction_requests"), job.catch_up, folder)
+    job.run(data_dir, inbox)
     return job.read()
 
 
 def stream_mf_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Train the factor model on the first delivery of ratings and stream the others into it."""
+    """Keep a saved factor model current from the rating stream, training it first if need be.
+
+    With an ``inbox`` that training uses all stored ratings. A backfill trains on their first
+    delivery and streams the others.
+    """
     folder = output_path(spark, output_dir, "model_updates")
-    first, *later = runner.in_deliveries(inputs.usable_ratings(spark, data_dir), "ratings")
-    job = ModelUpdates(spark, folder, fit_factors(first).save(f"{folder}/trained"))
-    runner.replay(later, job.catch_up, folder)
+    ratings, path = inputs.usable_ratings(spark, data_dir), f"{folder}/trained"
+    first, *later = [ratings] if inbox else deliveries(ratings, "ratings")
+    saved = RatingModel.is_saved(spark, path)
+    trained = RatingModel.load(spark, path) if saved else fit_factors(first).save(path)
+    job = ModelUpdates(spark, folder, trained)
+    job.start()
+    if inbox:
+        job.catch_up(inbox)
+    else:
+        job.backfill(later)
     return job.read().as_table().select(*FACTOR_COLUMNS)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cinelake.operators.ratings import dated, usable
 from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.versioned import VersionedTable
-from cinelake.streaming import runner
+from cinelake.streaming.runner import StreamingJob
 
 
-class RatingSessions:
+class RatingSessions(StreamingJob):
     """Keeps every user's sessions in ``folder``; a pause of over ``gap`` seconds ends a session.
 
     Ratings are summed up per movie and *slot* of ``gap`` seconds, since a session never ends inside
@@ -17,7 +17,8 @@ class RatingSessions:
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = 1800):
-        self.spark, self.folder, self.gap = spark, folder, gap
+        super().__init__(spark, folder)
+        self.gap = gap
         self.activity = VersionedTable(
             spark,
             f"{folder}/activity",
@@ -32,14 +33,9 @@ class RatingSessions:
             keys=("user_id", "started_at"),
         )
 
-    def catch_up(self, inbox: str) -> None:
-        """Place the ratings that are new in ``inbox``."""
-        ratings = dated(usable(runner.stream_table(self.spark, inbox, "ratings")))
-        runner.drain_into(ratings, self.apply, self.folder)
-
-    def apply(self, ratings: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: int) -> None:
         """Rebuild each touched user's sessions, from the first one that the batch could extend."""
-        arrived = self.activity.commit(self._per_slot(ratings), version)
+        arrived = self.activity.commit(self._per_slot(dated(usable(batch))), version)
         earliest = arrived.groupBy("user_id").agg(F.min("first_at").alias("earliest"))
         stored = self.sessions.read(before=version, matching=arrived.select("user_id"))
         reopened = materialize(
@@ -48,8 +44,7 @@ class RatingSessions:
             .select(*self.sessions.keys)
         )
         starts = earliest.union(reopened).groupBy("user_id").agg(F.min("earliest").alias("since"))
-        recent = self.activity.read(before=version + 1).join(materialize(starts), "user_id")
-        rebuilt = self._sessions(materialize(recent.where("first_at >= since").drop("since")))
+        rebuilt = self._sessions(self._activity_since(materialize(starts), version))
         # A reopened session that no longer starts where it did is overwritten with an empty row.
         self.sessions.commit(rebuilt.join(reopened, list(self.sessions.keys), "full"), version)
 
@@ -66,6 +61,12 @@ class RatingSessions:
             F.expr("sum(rating) AS total"),
         )
 
+    def _activity_since(self, starts: DataFrame, version: int) -> DataFrame:
+        # The overall earliest start lets Parquet statistics rule out the older history.
+        earliest = starts.agg(F.min("since")).first()[0]
+        recent = self.activity.read(before=version + 1).where(F.col("first_at") >= earliest)
+        return materialize(recent.join(starts, "user_id").where("first_at >= since").drop("since"))
+
     def _sessions(self, activity: DataFrame) -> DataFrame:
         so_far = "OVER (PARTITION BY user_id ORDER BY slot)"
         slots = (
@@ -88,9 +89,9 @@ class RatingSessions:
 
 
 def stream_rating_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Group each user's ratings into sittings while they stream in; late rows may join two."""
     job = RatingSessions(spark, output_path(spark, output_dir, "rating_sessions"))
-    runner.replay(runner.deliveries(spark, data_dir, "ratings"), job.catch_up, job.folder)
+    job.run(data_dir, inbox)
     return job.read()

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from cinelake.operators.ratings import current_ratings, usable
 from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.versioned import VersionedTable
-from cinelake.streaming import runner
+from cinelake.streaming.runner import StreamingJob
 
 
-class MovieVotes:
+class MovieVotes(StreamingJob):
     """Keeps every user's current ratings and each movie's totals of them in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, folder)
         self.current = VersionedTable(
             spark,
             f"{folder}/current",
@@ -28,13 +28,9 @@ class MovieVotes:
             combine=_totals,
         )
 
-    def catch_up(self, inbox: str) -> None:
-        """Count the ratings that are new in ``inbox``."""
-        ratings = usable(runner.stream_table(self.spark, inbox, "ratings")).drop("export_date")
-        runner.drain_into(ratings, self.apply, self.folder)
-
-    def apply(self, ratings: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: int) -> None:
         """Take back the touched pairs' earlier ratings and add their current ones."""
+        ratings = usable(batch).drop("export_date")
         touched = ratings.select(*self.current.keys)
         earlier = materialize(self.current.read(before=version, matching=touched))
         latest = self.current.commit(current_ratings(earlier.unionByName(ratings)), version)
@@ -65,9 +61,9 @@ def _totals(votes: DataFrame) -> DataFrame:
 
 
 def stream_movie_votes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep each movie's vote count and vote average live while the ratings stream in."""
     job = MovieVotes(spark, output_path(spark, output_dir, "movie_votes"))
-    runner.replay(runner.deliveries(spark, data_dir, "ratings"), job.catch_up, job.folder)
+    job.run(data_dir, inbox)
     return job.read()

@@ -70,7 +70,7 @@ def scalable_plans(new_plans):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    """Enough data to judge a model by."""
+    """Enough data to measure a model on."""
     return sample_dir("sf0.01")
 
 

@@ -10,11 +10,11 @@ from cinelake.plans import inputs
 from cinelake.sources import storage
 from cinelake.sources.tables import read_table
 from cinelake.statements import statement
-from cinelake.streaming import runner
 from cinelake.streaming.daily_totals import DailyGenreRatings, TrendingMovies
 from cinelake.streaming.genres import GenreCounts
 from cinelake.streaming.rating_files import RatingFileIngest
-from cinelake.streaming.scoring import ModelUpdates, stream_mf_updates
+from cinelake.streaming.runner import deliveries
+from cinelake.streaming.scoring import ModelUpdates, stream_mf_updates, stream_score_requests
 from cinelake.streaming.sessions import RatingSessions
 from cinelake.streaming.votes import MovieVotes
 from tests.support import assert_matches_sql, load_rows
@@ -37,16 +37,17 @@ def replay_with_a_crash(monkeypatch, parts, job, table):
     with monkeypatch.context() as patch:
         patch.setattr(storage, "write_note", crash)
         with pytest.raises(Exception, match="crash"):
-            runner.replay(parts, job.catch_up, job.folder)
+            job.backfill(parts)
     assert table.next_version() == 2
-    runner.replay(parts, job.catch_up, job.folder)
+    job.backfill(parts)
     assert table.next_version() == 3
 
 
 def test_catalog_merges_ignore_order_and_replays(spark, awkward_dir, tmp_path):
     catalog = StoredCatalog(spark, str(tmp_path))
     catalog.start(inputs.movies(spark, awkward_dir))
-    first, second, third = runner.deliveries(spark, awkward_dir, "movie_updates")
+    updates = read_table(spark, awkward_dir, "movie_updates")
+    first, second, third = deliveries(updates, "movie_updates")
     for batch in (third, first, second, third):
         catalog.merge(batch)
     merged = catalog.read().select(*MOVIE_FIELDS, "update_no")
@@ -57,7 +58,7 @@ def test_catalog_merges_ignore_order_and_replays(spark, awkward_dir, tmp_path):
 
 def test_rating_merges_ignore_order_and_replays(spark, awkward_dir, tmp_path):
     stored = StoredRatings(spark, str(tmp_path))
-    first, second, third = runner.deliveries(spark, awkward_dir, "ratings")
+    first, second, third = deliveries(read_table(spark, awkward_dir, "ratings"), "ratings")
     for exports in (third, first, second, third):
         stored.merge(exports)
     assert_matches_sql(stored.read(), awkward_dir, statement("merge_rating_exports"))
@@ -107,11 +108,20 @@ def test_real_csv_files_are_ingested_as_they_arrive(spark, awkward_dir, tmp_path
     assert sorted(str(record.rating) for record in rejected) == ["3,5", "NaN", "None", "None"]
 
 
+def test_requests_in_a_live_inbox_are_answered_once(spark, awkward_dir, tmp_path):
+    inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
+    for requests in shuffled_halves(read_table(spark, awkward_dir, "prediction_requests")):
+        requests.write.parquet(inbox, mode="append")
+        answers = stream_score_requests(spark, awkward_dir, state, inbox)
+    assert_matches_sql(answers, awkward_dir, statement("stream_score_requests"))
+
+
 def test_streamed_updates_improve_a_stale_model(spark, small_dir, tmp_path, monkeypatch):
     ratings = inputs.usable_ratings(spark, small_dir)
     test_pairs = "pmod(xxhash64(user_id, movie_id), 5) = 0"
-    first, *later = runner.in_deliveries(ratings.where(f"NOT {test_pairs}"), "ratings")
+    first, *later = deliveries(ratings.where(f"NOT {test_pairs}"), "ratings")
     job = ModelUpdates(spark, str(tmp_path), fit_factors(first))
+    job.start()
     replay_with_a_crash(monkeypatch, later, job, job.movies)
 
     stale, updated = (

@@ -1,4 +1,4 @@
-"""The learned models, judged on ratings that they were not trained on."""
+"""The learned models, measured on ratings that they were not trained on."""
 
 from collections import Counter, defaultdict
 from statistics import correlation, fmean, pstdev
