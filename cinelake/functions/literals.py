@@ -1,9 +1,9 @@
 """Decoders for cells that hold Python literals, such as ``[{'id': 5, 'name': "Ka's Saga"}]``.
 
-``from_json`` rejects ``None`` and ``\\xa0`` and reads the number 5 as the text ``'5'``, so records
-and lists of records are taken apart with regular expressions, which keeps the work in the JVM.
-They cover what ``repr`` writes, with field values nested up to eight deep. :func:`to_json` handles
-any other literal, in Python.
+``from_json`` rejects ``None`` and ``\\xa0`` and reads the number 5 as the text ``'5'``, so it
+gets only the plainest cells. The others are taken apart with regular expressions, which keeps the
+work in the JVM. These cover what ``repr`` writes, with field values nested up to eight deep.
+:func:`to_json` handles any other literal, in Python.
 """
 
 import ast

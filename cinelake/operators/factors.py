@@ -21,6 +21,7 @@ from cinelake.sources.storage import materialize
 _FACTOR_DAMPING = 2
 # The ridge penalty on factors that are fitted against a frozen other side.
 _FOLD_IN_PENALTY = 2.0
+# The least and the most ratings that one ALS block should hold.
 _RATINGS_PER_BLOCK = (100_000, 20_000_000)
 
 

@@ -32,6 +32,7 @@ def spark(event_folder):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.stage.maxConsecutiveAttempts", "50")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any reliance on the session's time zone shows.
