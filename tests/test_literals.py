@@ -59,7 +59,11 @@ def test_edge_cases_decode_like_python(spark):
 
 
 @settings(
-    max_examples=12, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+    max_examples=12,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
 )
 @given(texts=st.lists(whole | cut_off, min_size=40, max_size=40))
 def test_whatever_repr_writes_decodes_like_python(spark, texts):
