@@ -1,7 +1,10 @@
+import inspect
 import json
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import Row
 
 from cinelake.session import session_builder
 from cinelake.sources.tables import SCHEMAS
@@ -31,6 +34,7 @@ def spark(event_folder):
         session_builder("cinelake tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "3")
         .config("spark.driver.memory", "6g")
         .config("spark.stage.maxConsecutiveAttempts", "50")
         .config("spark.ui.enabled", "false")
@@ -85,3 +89,39 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+class JobRun:
+    """A finished job: its result as ``table``, ``dicts`` and ``rows``, and its ``output_dir``."""
+
+    def __init__(self, spark, job, data_dir, output_dir):
+        stores = "output_dir" in inspect.signature(job).parameters
+        self.output_dir = output_dir
+        self.table = job(spark, data_dir, **{"output_dir": output_dir} if stores else {}).toArrow()
+
+    @property
+    def dicts(self) -> list[dict]:
+        return self.table.to_pylist()
+
+    @property
+    def rows(self) -> list[Row]:
+        return [Row(**row) for row in self.dicts]
+
+
+@pytest.fixture(scope="session")
+def job_runs(request, spark, tmp_path_factory):
+    """The jobs of all selected tests marked ``job``. Tiny jobs mostly wait, so they overlap."""
+    runs = {}
+    with ThreadPoolExecutor(8) as pool:
+        for item in request.session.items:
+            if mark := item.get_closest_marker("job"):
+                job, data_fixture = mark.args
+                folders = request.getfixturevalue(data_fixture), str(tmp_path_factory.mktemp("out"))
+                runs[item.nodeid] = pool.submit(JobRun, spark, job, *folders)
+    return runs
+
+
+@pytest.fixture
+def run(request, job_runs) -> JobRun:
+    """The outcome of the job that this test is marked with."""
+    return job_runs[request.node.nodeid].result()

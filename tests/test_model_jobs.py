@@ -10,7 +10,7 @@ from cinelake.operators.rating_model import RatingModel
 from cinelake.plans import models, recommendations
 from cinelake.statements import statement
 from tests.brute_force import rmse
-from tests.support import load_rows, rows_of, run_sql
+from tests.support import load_rows, run_sql
 
 
 def query(data_dir, name):
@@ -34,30 +34,32 @@ def baseline(small_dir):
     return {row["fold"]: row for row in query(small_dir, "rating_errors")}
 
 
+@pytest.mark.job(models.rating_model_run, "small_dir")
 def test_the_model_run_beats_the_baseline_and_saves_its_model(
-    spark, small_dir, baseline, folds, tmp_path
+    run, spark, small_dir, baseline, folds
 ):
-    report = models.rating_model_run(spark, small_dir, str(tmp_path))
-    run = {row.label: row for row in report.collect()}
-    assert set(run) == {*baseline, "final"}
-    assert all(run[label].n_ratings == row["n_ratings"] for label, row in baseline.items())
-    errors = [run[fold].rmse for fold in "0123"]
-    assert (run["mean"].rmse, run["std"].rmse) == pytest.approx((fmean(errors), pstdev(errors)))
-    assert run["mean"].mae < run["mean"].rmse < 0.9 * baseline["mean"]["rmse"]
-    assert run["final"].n_ratings == len(folds)
-
-    answers = models.mf_predict(spark, small_dir, model_path=f"{tmp_path}/rating_model")
+    report = {row.label: row for row in run.rows}
+    assert set(report) == {*baseline, "final"}
+    assert all(report[label].n_ratings == row["n_ratings"] for label, row in baseline.items())
+    errors = [report[fold].rmse for fold in "0123"]
+    assert report["mean"].rmse == pytest.approx(fmean(errors))
+    assert report["std"].rmse == pytest.approx(pstdev(errors))
+    assert report["mean"].mae < report["mean"].rmse < 0.9 * baseline["mean"]["rmse"]
+    assert report["final"].n_ratings == len(folds)
+
+    answers = models.mf_predict(spark, small_dir, model_path=f"{run.output_dir}/rating_model")
     answers = sorted(answers.collect())
     plain = sorted(query(small_dir, "stream_score_requests"), key=lambda row: row["request_id"])
     assert [answer[:5] for answer in answers] == [tuple(row.values())[:5] for row in plain]
     assert correlation([a.estimate for a in answers], [row["estimate"] for row in plain]) > 0.6
-    assert {a.estimate for a in answers if a[1:3] == (1, 32)} == {run["final"].estimate}
+    assert {a.estimate for a in answers if a[1:3] == (1, 32)} == {report["final"].estimate}
     for answer in answers:
         assert answer.estimate == pytest.approx(np.clip(sum(answer[5:9]), 1, 5))
         assert bool(answer.affinity) == (answer.known_user and answer.known_movie)
 
 
-def test_the_fitted_tables_explain_the_ratings(spark, small_dir, folds):
+@pytest.mark.job(models.mf_fit, "small_dir")
+def test_the_fitted_tables_explain_the_ratings(run, small_dir, folds):
     def training_error(table):
         rows = {(row["kind"], row["id"]): row for row in table}
         pairs = [(rows["user", r["user_id"]], rows["item", r["movie_id"]]) for r in folds]
@@ -68,64 +70,70 @@ def test_the_fitted_tables_explain_the_ratings(spark, small_dir, folds):
         ]
         return np.sqrt(np.mean((np.clip(scores, 1, 5) - [row["rating"] for row in folds]) ** 2))
 
-    fitted = rows_of(models.mf_fit(spark, small_dir))
+    fitted = run.dicts
     assert sum(row["n_ratings"] for row in fitted) == 2 * len(folds)
     assert training_error(fitted) < 0.8 * training_error(query(small_dir, "rating_biases"))
 
 
-def test_every_rating_gets_an_out_of_fold_estimate(spark, awkward_dir):
-    found = rows_of(models.mf_out_of_fold_estimates(spark, awkward_dir))
+@pytest.mark.job(models.mf_out_of_fold_estimates, "awkward_dir")
+def test_every_rating_gets_an_out_of_fold_estimate(run, awkward_dir):
+    found = run.dicts
     expected = Counter(tuple(row.values()) for row in query(awkward_dir, "kfold_split"))
     assert Counter(tuple(row.values())[:4] for row in found) == expected
     errors = {row["fold"]: row["rmse"] for row in query(awkward_dir, "rating_errors")}
     assert rmse(found) < 0.95 * errors["mean"]
 
 
-def test_the_model_beats_the_baseline_on_later_ratings(spark, small_dir):
+@pytest.mark.job(models.mf_time_holdout, "small_dir")
+def test_the_model_beats_the_baseline_on_later_ratings(run, small_dir):
     dated = [row for row in query(small_dir, "usable_ratings") if row["rated_at"] is not None]
     cut = np.quantile([row["rated_at"] for row in dated], 0.9, method="inverted_cdf")
     known = {row["user_id"] for row in dated if row["rated_at"] <= cut}
-    found = rows_of(models.mf_time_holdout(spark, small_dir))
+    found = run.dicts
     assert len(found) == sum(row["rated_at"] > cut for row in dated)
     assert all(row["rated_at"] > cut for row in found)
     assert all(row["known_user"] == (row["user_id"] in known) for row in found)
     assert rmse(found) < 0.97 * rmse(found, "baseline")
 
 
-def test_tuning_saves_the_setting_with_the_lowest_error(spark, awkward_dir, tmp_path):
-    trials = sorted(models.mf_tune(spark, awkward_dir, str(tmp_path)).collect())
+@pytest.mark.job(models.mf_tune, "awkward_dir")
+def test_tuning_saves_the_setting_with_the_lowest_error(run, spark, awkward_dir):
+    trials = sorted(run.rows)
     (fold,) = (row for row in query(awkward_dir, "rating_errors") if row["fold"] == "0")
     (chosen,) = (trial for trial in trials if trial.chosen)
     assert [trial[1:3] for trial in trials] == [(n, r) for n in (5, 20, 100) for r in (0.02, 0.2)]
     assert chosen.rmse == min(trial.rmse for trial in trials) < chosen.baseline_rmse
     assert (chosen.n_test, chosen.baseline_rmse) == pytest.approx((fold["n_ratings"], fold["rmse"]))
-    settings = RatingModel.load(spark, f"{tmp_path}/rating_model").settings
+    settings = RatingModel.load(spark, f"{run.output_dir}/rating_model").settings
     assert (settings["n_factors"], settings["regularization"]) == chosen[1:3]
 
 
-def test_folded_in_users_beat_the_movie_biases(spark, small_dir, folds):
+@pytest.mark.job(models.mf_fold_in_users, "small_dir")
+def test_folded_in_users_beat_the_movie_biases(run, small_dir, folds):
     ratings = query(small_dir, "usable_ratings")
     regulars = {row["user_id"] for row in ratings if str(row["export_date"]) < "2022-10-01"}
     theirs = [row for row in folds if row["user_id"] not in regulars]
     n_known = Counter(row["user_id"] for row in theirs if row["fold"])
-    found = rows_of(models.mf_fold_in_users(spark, small_dir))
+    found = run.dicts
     assert len(found) == len(theirs) - n_known.total()
     assert all(row["n_known"] == n_known[row["user_id"]] for row in found)
     assert rmse(found) < 0.9 * rmse(found, "baseline")
 
 
-def test_catalog_entries_improve_estimates_for_unrated_movies(spark, small_dir, folds):
+@pytest.mark.job(recommendations.cold_start_estimates, "small_dir")
+def test_catalog_entries_improve_estimates_for_unrated_movies(run, small_dir, folds):
     films = query(small_dir, "linked_films")
     recent = {film["movie_id"] for film in films if film["release_date"].year >= 2017}
-    found = rows_of(recommendations.cold_start_estimates(spark, small_dir))
+    found = run.dicts
     assert len(found) == sum(row["movie_id"] in recent for row in folds)
     assert rmse(found) < 0.95 * rmse(found, "baseline")
 
 
-def test_recommendations_are_the_saved_models_best(spark, small_dir, folds, tmp_path):
-    lists = recommendations.recommend_top_n(spark, small_dir, str(tmp_path)).toArrow()
+@pytest.mark.job(recommendations.recommend_top_n, "small_dir")
+def test_recommendations_are_the_saved_models_best(run, spark, folds):
+    lists = run.table
     lists = lists.sort_by([("user_id", "ascending"), ("place", "ascending")])
-    model = RatingModel.load(spark, f"{tmp_path}/rating_model")
+    model = RatingModel.load(spark, f"{run.output_dir}/rating_model")
     (user_ids, _, user_biases, tastes), (movie_ids, _, movie_biases, traits) = (
         map(np.array, zip(*sorted(table.collect()))) for table in (model.users, model.movies)
     )
@@ -139,11 +147,12 @@ def test_recommendations_are_the_saved_models_best(spark, small_dir, folds, tmp_
     np.testing.assert_allclose(lists["score"], -np.sort(-scores)[:, :10].ravel())
 
 
-def test_lists_hit_far_more_favorites_than_chance(spark, small_dir, folds):
+@pytest.mark.job(recommendations.recommendation_hit_rate, "small_dir")
+def test_lists_hit_far_more_favorites_than_chance(run, folds):
     trained = movies_by_user(row for row in folds if row["fold"])
     liked = movies_by_user(row for row in folds if not row["fold"] and row["rating"] >= 4)
     candidates = set().union(*trained.values())
-    found = recommendations.recommendation_hit_rate(spark, small_dir).collect()
+    found = run.rows
     assert sorted(row.user_id for row in found) == sorted(liked.keys() & trained.keys())
 
     by_chance = 0
@@ -156,8 +165,9 @@ def test_lists_hit_far_more_favorites_than_chance(spark, small_dir, folds):
     assert sum(row.n_hits for row in found) > 4 * by_chance
 
 
-def test_taste_neighbors_agree_with_the_returned_features(spark, small_dir):
-    movies = sorted(recommendations.mf_similar_movies(spark, small_dir).collect())
+@pytest.mark.job(recommendations.mf_similar_movies, "small_dir")
+def test_taste_neighbors_agree_with_the_returned_features(run):
+    movies = sorted(run.rows)
     ids, _, features, neighbors, found = map(np.array, zip(*movies))
     units = features / np.linalg.norm(features, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(len(ids))
@@ -165,11 +175,12 @@ def test_taste_neighbors_agree_with_the_returned_features(spark, small_dir):
     assert (found >= cosines.max(axis=1) - 0.02).all()
 
 
-def test_blended_lists_serve_everybody_with_unseen_and_varied_movies(spark, awkward_dir):
+@pytest.mark.job(recommendations.hybrid_recommendations, "awkward_dir")
+def test_blended_lists_serve_everybody_with_unseen_and_varied_movies(run, awkward_dir):
     film = {row["movie_id"]: row["id"] for row in query(awkward_dir, "linked_films")}
     ratings = query(awkward_dir, "usable_ratings")
     usable = [row | {"id": film.get(row["movie_id"])} for row in ratings]
-    found = rows_of(recommendations.hybrid_recommendations(spark, awkward_dir))
+    found = run.dicts
     seen, offered = movies_by_user(usable, "id"), movies_by_user(found, "id")
 
     assert set(offered) == {row["user_id"] for row in load_rows(awkward_dir, "ratings")} - {None}

@@ -8,7 +8,7 @@ from cinelake.plans import catalog, similarity, steps
 from cinelake.statements import statement
 from tests import brute_force
 from tests.awkward_rows import raw_movie
-from tests.support import assert_matches_sql, rows_of, run_sql, write_tables
+from tests.support import assert_same_table, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -42,14 +42,20 @@ def test_movies_without_terms_get_the_next_one(spark, tmp_path):
     assert matches_of(spark, tmp_path, [None, "a", ""]) == [(2, 0), (3, 0), (1, 0)]
 
 
-@pytest.mark.parametrize("job", [similarity.similar_movies, similarity.similar_movies_top_ten])
-def test_searches_stay_exact_on_a_larger_catalog(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, statement(job.__name__))
+@pytest.mark.job(similarity.similar_movies, "small_dir")
+def test_neighbors_stay_exact_on_a_larger_catalog(run, small_dir):
+    assert_same_table(run.table, run_sql(small_dir, statement("similar_movies")))
 
 
-def test_approximate_neighbors_are_nearly_the_best(spark, small_dir, movies):
+@pytest.mark.job(similarity.similar_movies_top_ten, "small_dir")
+def test_lists_stay_exact_on_a_larger_catalog(run, small_dir):
+    assert_same_table(run.table, run_sql(small_dir, statement("similar_movies_top_ten")))
+
+
+@pytest.mark.job(similarity.approx_similar_movies, "small_dir")
+def test_approximate_neighbors_are_nearly_the_best(run, movies):
     cosines = brute_force.cosines_between_owners(movies["text"], movies["record_no"])
-    found = similarity.approx_similar_movies(spark, small_dir).collect()
+    found = run.rows
     assert len(found) == len(cosines)
     for match in found:
         own = cosines[movies["row"][match.record_no]]
@@ -60,10 +66,11 @@ def test_approximate_neighbors_are_nearly_the_best(spark, small_dir, movies):
             assert match[2:] == (None, None, None)
 
 
-def test_overview_lists_are_nearly_the_best(spark, small_dir, movies):
+@pytest.mark.job(similarity.approx_similar_overviews, "small_dir")
+def test_overview_lists_are_nearly_the_best(run, movies):
     cosines = brute_force.cosines_between_owners(movies["overview"], movies["id"])
     lists = np.zeros((len(cosines), 5))
-    for match in similarity.approx_similar_overviews(spark, small_dir).collect():
+    for match in run.rows:
         row, other = movies["row"][match.record_no], movies["row"][match.similar_record_no]
         assert match.cosine == pytest.approx(cosines[row, other])
         lists[row, match.place - 1] = match.cosine
@@ -71,8 +78,9 @@ def test_overview_lists_are_nearly_the_best(spark, small_dir, movies):
     assert (lists.sum(axis=1) >= 0.8 * np.sort(cosines)[:, -5:].sum(axis=1)).all()
 
 
-def test_clusters_are_settled_and_tight(spark, small_dir, movies):
-    found = similarity.movie_text_clusters(spark, small_dir).collect()
+@pytest.mark.job(similarity.movie_text_clusters, "small_dir")
+def test_clusters_are_settled_and_tight(run, movies):
+    found = run.rows
     vectors = brute_force.tfidf_matrix(movies["text"])[[movies["row"][m.record_no] for m in found]]
     assert [movie.cluster is not None for movie in found] == list(vectors.any(axis=1))
 
@@ -87,8 +95,9 @@ def test_clusters_are_settled_and_tight(spark, small_dir, movies):
     assert distances.sum() <= 0.8 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
-def test_predicted_genres_beat_the_commonest_by_far(spark, small_dir, movies):
-    found = similarity.fill_missing_genres(spark, small_dir).collect()
+@pytest.mark.job(similarity.fill_missing_genres, "small_dir")
+def test_predicted_genres_beat_the_commonest_by_far(run, movies):
+    found = run.rows
     known = [movie for movie in found if movie.main_genre is not None]
     genres = Counter(movie.main_genre for movie in known)
     assert len(found) == len(movies["id"])

@@ -1,7 +1,5 @@
 """Every job with an exact result against its DuckDB statement, and every job on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from cinelake.cli import jobs
@@ -20,37 +18,18 @@ JOBS = jobs()
 EXACT = [name for name in JOBS if has_statement(name)]
 
 
-def run_selected_jobs(request, spark, data_dir):
-    """The outcome of each job that a selected test needs. Tiny jobs mostly wait, so overlap."""
-    items = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    names = [item.callspec.params["name"] for item in items]
-
-    def run(name):
-        return JOBS[name](spark, data_dir).toArrow()
-
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in names}
-
-
-@pytest.fixture(scope="module")
-def awkward_runs(request, spark, awkward_dir):
-    return run_selected_jobs(request, spark, awkward_dir)
-
-
-@pytest.fixture(scope="module")
-def empty_runs(request, spark, empty_dir):
-    return run_selected_jobs(request, spark, empty_dir)
+def cases(names, data_fixture):
+    return [pytest.param(name, marks=pytest.mark.job(JOBS[name], data_fixture)) for name in names]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_job_matches_its_statement(awkward_runs, awkward_dir, name):
-    assert_same_table(awkward_runs[name].result(), run_sql(awkward_dir, statement(name)))
+@pytest.mark.parametrize("name", cases(EXACT, "awkward_dir"))
+def test_job_matches_its_statement(run, awkward_dir, name):
+    assert_same_table(run.table, run_sql(awkward_dir, statement(name)))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(empty_runs, empty_dir, name):
-    result = empty_runs[name].result()
+@pytest.mark.parametrize("name", cases(JOBS, "empty_dir"))
+def test_job_accepts_empty_tables(run, empty_dir, name):
     if name in EXACT:
-        assert_same_table(result, run_sql(empty_dir, statement(name)))
+        assert_same_table(run.table, run_sql(empty_dir, statement(name)))
     else:
-        assert all(row["rmse"] is None for row in result.to_pylist())
+        assert all(row["rmse"] is None for row in run.dicts)
