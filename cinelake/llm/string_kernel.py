@@ -1,40 +1,44 @@
 """A support vector machine on the gap-weighted subsequence kernel (Lodhi et al., 2002).
 
-Two strings are alike if they share subsequences of three characters. An occurrence weighs ``decay`` to
+Two strings are alike if they share short subsequences of characters. An occurrence weighs ``decay`` to
 the number of characters that it skips, so inserted characters weaken a match without ending it. The
 kernel is approximated through Nyström landmarks (Williams and Seeger, 2001).
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cinelake.llm.arrays import code_points, portions, ranges
+from cinelake.llm.arrays import code_points, portions, ranges, scramble
 
 _CHARACTERS_AT_ONCE = 1 << 17
 _PRODUCTS_AT_ONCE = 1 << 20
-_CODE_POINT_BITS = 21
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
     """Occurrences that skip over ``max_skipped`` characters weigh nothing, so cost is linear."""
 
-    decay: float = 0.6
-    max_skipped: int = 3
+    lengths: tuple[int, ...] = (4, 5)
+    decay: float = 0.8
+    max_skipped: int = 2
 
     def occurrences(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """For each pattern of gaps: the row and subsequence of its occurrences, and their weight."""
+        """For each pattern of gaps: row and subsequence hash of its occurrences, and their weight."""
         characters, rows = code_points(texts)
-        for reach in range(2, self.max_skipped + 3):
-            first = np.flatnonzero(rows[:-reach] == rows[reach:])
-            outer = characters[first] << _CODE_POINT_BITS | characters[first + reach]
-            for middle in range(1, reach):
-                subsequences = outer << _CODE_POINT_BITS | characters[first + middle]
-                yield rows[first], subsequences, self.decay ** (reach - 2)
+        n_after = np.cumsum(np.bincount(rows))[rows] - np.arange(len(rows)) - 1
+        hashed = [scramble((characters + (n << 32)).view(np.uint64)) for n in range(max(self.lengths))]
+        for length, skipped in product(self.lengths, range(self.max_skipped + 1)):
+            reach = length + skipped - 1
+            first = np.flatnonzero(n_after >= reach)
+            owners, outer = rows[first], hashed[0][first] + hashed[length - 1][reach:][first]
+            for inner in combinations(range(1, reach), length - 2):
+                middle = sum(hashed[n][place:][first] for n, place in enumerate(inner, 1))
+                yield owners, outer + middle, self.decay**skipped
 
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, subsequence and summed weight of the strings' features, ordered by subsequence."""

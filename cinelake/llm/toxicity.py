@@ -1,14 +1,15 @@
 """Toxicity scores from a string-kernel support vector machine, trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a text as its worst sentence, so no amount of harmless text
-hides an insult. Words are compared in lower case and without punctuation, letters spelled out one by
-one are joined, and the kernel bridges any other characters that were slipped in.
+A sentence or text is as toxic as its three worst words, so no amount of harmless text hides an insult.
+Words are compared in lower case and without punctuation, letters spelled out one by one are joined,
+and the kernel bridges any other characters that were slipped in.
 
 Training is multiple-instance learning (Andrews et al., 2002): every word of a clean sentence must fall
 below the margin, and at least one *witness* of a toxic sentence above it.
 """
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,16 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.arrays import bounds_of, code_points, dense_codes, ranges, strings
+from cinelake.llm.arrays import bounds_of, ranges, strings
 from cinelake.llm.boosted_trees import logistic
 from cinelake.llm.corpus import ids_and_texts, sample_labels, with_text_results
+from cinelake.llm.minhash import shingles
 from cinelake.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
 from cinelake.llm.words import WordMemo, Words, once_per_worker
 
 _SENTENCE_END = r"[.!?]+\s+|\n"
 _WINDOW = 24
+_WORST_WORDS = 3
 _MIN_SPELLED_LETTERS = 4
-# A margin of 1 scores 0.99, and the decision boundary one half.
+# Evidence from which a word counts as toxic wherever it stands in a toxic text.
+_DECISIVE = 12
+_STEM_LENGTHS = (4, 5, 6, 7, 8)
+# A margin of 1 above the threshold scores 0.99.
 _LOG_ODDS_PER_MARGIN = 4.6
 
 
@@ -44,13 +50,20 @@ class ToxicitySettings:
     kernel: SubsequenceKernel = SubsequenceKernel()
     n_landmarks: int = 512
     n_passes: int = 3
-    cost: float = 2.0
-    seed: int = 0
+    cost: float = 1.0
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A text scores one half if its worst words' margins, each at most 1, add up to ``threshold``."""
+
+    machine: KernelMachine
+    threshold: float = 0.0
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
-) -> KernelMachine:
+) -> ToxicityModel:
     """Learn ``labels.toxic`` from a bounded sample of the labelled documents.
 
     A text that would fill over a tenth of the sample is not drawn.
@@ -61,38 +74,59 @@ def fit_toxicity(
     distinct = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     so_far = F.sum(size).over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
     drawn = distinct.withColumn("so_far", so_far).where(F.col("so_far") <= budget).toArrow()
-    examples = drawn.group_by("text").aggregate([("label", "max")]).sort_by("text")
-    sentences = label_sentences(strings(examples["text"]), examples["label_max"].to_numpy() == 1)
-    return fit_sentences(*sentences, settings)
+    examples = drawn.sort_by("doc_id")
+    return fit_texts(strings(examples["text"]), examples["label"].to_numpy() == 1, settings)
 
 
-def score_toxicity(docs: DataFrame, machine: KernelMachine) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, which depends on the text alone. Nothing is shuffled.
 
     A text without words, null included, scores 0. Rows are scored alone, so null ids and repeats
     change nothing. Other columns are passed on, except an earlier ``score``. No rows give no rows.
     """
-    memo = once_per_worker(docs.sparkSession, lambda: WordMemo(partial(_word_margins, machine)))
+    word_margins = partial(_word_margins, model.machine)
+    memo = once_per_worker(docs.sparkSession, partial(WordMemo, word_margins))
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        vocabulary, codes, rows = _words_and_spelled_words(texts)
-        margins = memo()(vocabulary).to_numpy()[codes]
-        return {"score": logistic(_LOG_ODDS_PER_MARGIN * _highest(margins, rows, len(texts)))}
+        excess = _text_margins(texts, memo()) - model.threshold
+        return {"score": logistic(_LOG_ODDS_PER_MARGIN * excess)}
 
     return with_text_results(docs, score, "score double", slice_bytes=4 << 20)
 
 
+def fit_texts(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
+    """Fit the machine to the texts' sentences, and then the threshold to the texts.
+
+    A third of the clean texts is kept from the machine, to show how toxic harmless words can look.
+    The threshold is the lowest that comes within half a percent of the best accuracy.
+    """
+    aside = ~is_toxic & (np.cumsum(~is_toxic) % 3 == 0)
+    machine = fit_sentences(*label_sentences(texts.filter(~aside), is_toxic[~aside]), settings)
+    judged = aside | is_toxic
+    margins = _text_margins(texts.filter(judged), partial(_word_margins, machine))
+    thresholds = np.arange(0, _WORST_WORDS - 1, 0.1)
+    errors = ((margins > thresholds[:, None]) != is_toxic[judged]).sum(axis=1)
+    good_enough = errors <= errors.min() + 0.005 * len(margins)
+    return ToxicityModel(machine, float(thresholds[good_enough][0]))
+
+
 def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Labelled sentences from labelled texts.
 
     All sentences of a clean text are clean. Of a toxic text, those with the strongest evidence are
-    toxic; the others could be either and are left out.
+    toxic; the others could be either and are left out. Copies and most near copies count once, or
+    every rare word of a much-copied text would pass for evidence.
     """
+    hashes, bounds = shingles(texts, n_words=5)
+    _, firsts = np.unique(np.minimum.reduceat(hashes, bounds[:-1]) + is_toxic, return_index=True)
+    texts, is_toxic = texts.take(firsts), is_toxic[firsts]
     split = pc.split_pattern_regex(texts, _SENTENCE_END)
     sentences, parents = split.flatten(), pc.list_parent_indices(split).to_numpy()
     spellings, codes, rows = _spelled(sentences)
     evidence = _evidence(spellings, codes, parents[rows], is_toxic)[codes]
-    is_positive = _stands_out(_highest(evidence, rows, len(sentences)), parents, is_toxic)
+    evidence = _highest(evidence, rows, len(sentences))
+    stands_out = _is_highest(evidence, parents, len(texts)) | (evidence >= _DECISIVE)
+    is_positive = is_toxic[parents] & stands_out
     labelled = is_positive | ~is_toxic[parents]
     return sentences.filter(labelled), is_positive[labelled]
 
@@ -102,31 +136,31 @@ def fit_sentences(
 ) -> KernelMachine:
     """Fit the machine to labelled sentences. Without both labels, it finds nothing toxic."""
     spellings, codes, rows = _spelled(strings(sentences))
-    suspicion = _evidence(spellings, codes, rows, is_toxic)
+    evidence = _evidence(spellings, codes, rows, is_toxic)
+    is_decisive = evidence[codes] >= _DECISIVE
     n_clean = np.bincount(codes[~is_toxic[rows]], minlength=len(spellings))
-    random, quota = np.random.default_rng(settings.seed), settings.n_landmarks
+    quota = settings.n_landmarks
     machine = KernelMachine(settings.kernel, spellings[:0], np.zeros(0), bias=-1.0)
     negatives = _top(n_clean, np.flatnonzero(n_clean), quota)
-    for _ in range(settings.n_passes):
-        accused = codes[_stands_out(suspicion[codes], rows, is_toxic)]
-        n_accused = np.bincount(accused, minlength=len(spellings))
-        witnesses = _top(n_accused, np.flatnonzero(n_accused > n_clean), 2 * quota)
+    for number in range(settings.n_passes):
+        suspicion = machine.margins(spellings) if number else evidence
+        stands_out = _is_highest(suspicion[codes], rows, len(is_toxic)) | is_decisive
+        n_accused = np.bincount(codes[is_toxic[rows] & stands_out], minlength=len(spellings))
+        witnesses = _top(n_accused, np.flatnonzero(n_accused > n_clean), quota)
         innocent = np.flatnonzero((n_clean > 0) & (n_accused <= n_clean))
         if not len(witnesses) or not len(innocent):
             break
         hardest = _top(suspicion, innocent, quota)
         negatives = np.union1d(np.intersect1d(negatives, innocent), hardest)
-        disguised = _disguised(spellings.take(witnesses), random)
-        examples = [spellings.take(witnesses), disguised, spellings.take(negatives)]
-        sizes = list(map(len, examples))
+        positives, origins, shares = _with_disguises(spellings.take(witnesses))
+        trust = np.minimum(evidence[witnesses] / _DECISIVE, 1) ** 4
         machine = fit_machine(
             settings.kernel,
-            pa.concat_arrays(examples),
-            signs=np.repeat([1, 1, -1], sizes),
-            costs=settings.cost * np.repeat([1, 0.25, 1], sizes),
+            pa.concat_arrays([positives, spellings.take(negatives)]),
+            signs=np.repeat([1, -1], [len(positives), len(negatives)]),
+            costs=settings.cost * np.append(trust[origins] * shares, np.ones(len(negatives))),
             landmarks=spellings.take(np.concatenate([witnesses[: quota // 2], hardest])[:quota]),
         )
-        suspicion = machine.margins(spellings)
     return machine
 
 
@@ -175,6 +209,18 @@ def _word_margins(machine: KernelMachine, words: pa.Array) -> pa.Array:
     return pa.array(_highest(margins, owners, len(words)))
 
 
+def _text_margins(texts: pa.Array, word_margins: Callable[[pa.Array], pa.Array]) -> np.ndarray:
+    """The sum of each text's highest positive word margins; without any, its highest margin."""
+    vocabulary, codes, rows = _words_and_spelled_words(texts)
+    margins = np.minimum(word_margins(vocabulary).to_numpy(), 1)[codes]
+    positive = np.flatnonzero(margins > 0)
+    ranked = positive[np.lexsort((-margins[positive], rows[positive]))]
+    n_worse = np.arange(len(ranked)) - np.searchsorted(rows[ranked], rows[ranked])
+    worst = ranked[n_worse < _WORST_WORDS]
+    sums = np.bincount(rows[worst], margins[worst], len(texts))
+    return np.minimum(_highest(margins, rows, len(texts)), 0) + sums
+
+
 def _spelled(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct spellings in some texts, and the code and row of each occurrence."""
     vocabulary, codes, rows = _words_and_spelled_words(texts)
@@ -189,19 +235,22 @@ def _spelled(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _evidence(
     spellings: pa.Array, codes: np.ndarray, rows: np.ndarray, is_toxic: np.ndarray
 ) -> np.ndarray:
-    """A first guess: how much likelier a spelling, or four characters of it, is in toxic rows."""
+    """A first guess: how much likelier a spelling, or its beginning, is in toxic rows."""
     held = pc.unique(rows << 32 | codes).to_numpy()
     toxic, clean = (
         np.bincount(held[is_toxic[held >> 32] == label] & 0xFFFFFFFF, minlength=len(spellings))
         for label in (True, False)
     )
-    clean = clean * (toxic.sum() + 1) / (clean.sum() + 1)
-    characters, owners = code_points(spellings)
-    starts = np.flatnonzero(owners[:-3] == owners[3:])
-    grams = dense_codes(sum(characters[starts + place] << 14 * place for place in range(4)))
-    owners = owners[starts]
-    ratios = np.bincount(grams, toxic[owners]) / (np.bincount(grams, clean[owners]) + 0.25)
-    return np.maximum(toxic / (clean + 0.25), _highest(ratios[grams], owners, len(spellings)))
+    odds = (toxic.sum() + 1) / (clean.sum() + 1)
+    evidence = np.zeros(len(spellings))
+    for length in (*_STEM_LENGTHS, _WINDOW):
+        stems = pc.utf8_slice_codeunits(spellings, 0, length).dictionary_encode().indices.to_numpy()
+        observed, expected = np.bincount(stems, toxic), odds * np.bincount(stems, clean)
+        # A stem is not blamed for its one worst word, and a longer stem can clear a shorter one.
+        shared = observed - (length < _WINDOW) * _highest(toxic, stems, len(observed))
+        evidence[(observed < _DECISIVE * expected)[stems]] = 0
+        evidence = np.maximum(evidence, (shared / (expected + odds + 0.5))[stems])
+    return evidence
 
 
 def _highest(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
@@ -210,24 +259,21 @@ def _highest(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarra
     return highest
 
 
-def _stands_out(values: np.ndarray, groups: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """In toxic groups, the highest values and those that would be highest in a typical one."""
-    highest = _highest(values, groups, len(is_toxic))
-    ranked = np.sort(highest[is_toxic & np.isfinite(highest)])
-    typical = ranked[len(ranked) // 3] if len(ranked) else np.inf
-    return is_toxic[groups] & (values >= np.minimum(highest, typical)[groups])
+def _is_highest(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    return values == _highest(values, groups, n_groups)[groups]
 
 
 def _top(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     return among[np.argsort(-values[among], kind="stable")[:count]]
 
 
-def _disguised(spellings: pa.Array, random: np.random.Generator) -> pa.Array:
-    """Each spelling with a stray letter inside it, and with a character doubled."""
-    variants = []
-    for spelling in spellings.to_pylist():
-        stray, doubled = random.integers(1, max(2, len(spelling) - 1), 2)
-        letter = random.choice(list(string.ascii_lowercase))
-        variants.append(spelling[:stray] + letter + spelling[stray:])
-        variants.append(spelling[: doubled + 1] + spelling[doubled:])
-    return pa.array(variants, pa.large_string())
+def _with_disguises(spellings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each spelling, also with a stray character at each inner place; their origins and weights."""
+    variants = [(spelling, origin, 1.0) for origin, spelling in enumerate(spellings.to_pylist())]
+    variants += [
+        (f"{spelling[:place]}*{spelling[place:]}", origin, 1 / len(spelling))
+        for spelling, origin, _ in variants
+        for place in range(2, len(spelling) - 1)
+    ]
+    texts, origins, shares = zip(*variants)
+    return pa.array(texts, pa.large_string()), np.array(origins), np.array(shares)
