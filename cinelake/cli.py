@@ -22,6 +22,7 @@ from cinelake.plans import (
     steps,
 )
 from cinelake.session import session_builder
+from cinelake.sources.storage import scratch
 from cinelake.streaming import daily_totals, genres, rating_files, scoring, sessions, votes
 
 _BATCH = (refresh, ingest, audits, catalog, rankings, similarity, ratings, models, recommendations)
@@ -80,8 +81,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cinelake").setLevel(logging.INFO)
     spark = session_builder(f"cinelake {given['job'].__name__}").getOrCreate()
-    result = given["job"](spark, given["data_dir"], **options)
-    if given["save"]:
-        result.write.parquet(given["save"])
-    else:
-        result.show(truncate=40)
+    with scratch():
+        result = given["job"](spark, given["data_dir"], **options)
+        if given["save"]:
+            result.write.parquet(given["save"])
+        else:
+            result.show(truncate=40)

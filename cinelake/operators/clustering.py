@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.scores import TIE_DECIMALS, best_first
 from cinelake.functions.sql import double
-from cinelake.sources.storage import materialize
+from cinelake.sources.storage import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -23,12 +23,13 @@ def cluster_documents(weights: DataFrame, k: int, max_unsettled: float = 0.03) -
     stop once at most ``max_unsettled`` of the documents have a nearer center than their own.
     """
     weights = materialize(weights.select("key", "term_id", "weight"))
-    assignment = _initial_assignment(weights, k)
+    assignment = measured = _initial_assignment(weights, k)
     sizes = dict(assignment.groupBy("cluster").count().collect())
     if not sizes:
         return assignment.withColumn("distance", F.lit(0.0))
     while True:
-        measured = materialize(_measure(weights.join(assignment, "key"), sizes))
+        previous, measured = measured, _measure(weights.join(assignment, "key"), sizes)
+        release(previous)
         moves = (
             measured.groupBy("nearest")
             .agg(F.expr("count(*) AS size"), F.expr("count_if(nearest != cluster) AS arrivals"))
@@ -38,6 +39,7 @@ def cluster_documents(weights: DataFrame, k: int, max_unsettled: float = 0.03) -
         unsettled = sum(move.arrivals for move in moves) / sum(sizes.values())
         log.info("k-means: %.1f%% of the documents have a nearer center", 100 * unsettled)
         if unsettled <= max_unsettled:
+            release(weights)
             return measured.select("key", "cluster", "distance")
         assignment = measured.selectExpr("key", "nearest AS cluster")
 
@@ -70,7 +72,7 @@ def _measure(assigned: DataFrame, sizes: dict[int, int]) -> DataFrame:
     )
     # A document leaves its cluster only for a strictly nearer one, so ties cannot cycle.
     ranked = f"struct(round(o.gap, {TIE_DECIMALS}), o.center != cluster, o.center AS center)"
-    return (
+    measured = materialize(
         assigned.join(centers, "term_id")
         .groupBy("key", "cluster")
         .agg(F.expr(f"array({options}) AS options"))
@@ -81,3 +83,5 @@ def _measure(assigned: DataFrame, sizes: dict[int, int]) -> DataFrame:
             f"array_min(transform(options, o -> {ranked})).center AS nearest",
         )
     )
+    release(centers)
+    return measured

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cinelake.sources.storage import materialize
+from cinelake.sources.storage import materialize, release
 
 
 def label_components(links: DataFrame) -> DataFrame:
@@ -17,13 +17,14 @@ def label_components(links: DataFrame) -> DataFrame:
         onward = paths.selectExpr(
             "node AS ahead", "ahead AS beyond", "least(lowest, ahead) AS label"
         )
+        shorter, doubled = paths, paths.drop("label").join(onward, "ahead")
         paths = materialize(
-            paths.join(onward, "ahead").selectExpr(
+            doubled.selectExpr(
                 "node", "target", "beyond AS ahead", "least(lowest, label) AS lowest", "label"
             )
         )
+        release(shorter)
         labels = paths.select("node", "label")
         linked = paths.join(labels.toDF("target", "target_label"), "target")
         if linked.where("label != target_label").isEmpty():
             return labels
-        paths = paths.drop("label")

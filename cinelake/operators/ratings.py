@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.operators.ordering import number_rows
 from cinelake.operators.quantiles import quantile_by
 from cinelake.session import in_parallel
-from cinelake.sources.storage import materialize
+from cinelake.sources.storage import materialize, release
 
 COMPLETE = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL"
 USABLE = f"{COMPLETE} AND rating BETWEEN 0.5 AND 5"
@@ -114,10 +114,11 @@ def dense_core(ratings: DataFrame, minimum: int = 5) -> DataFrame:
         return materialize(degrees.where(f"{degree} >= {minimum}"))
 
     movies = survivors(pairs, "movie_id", "movie_users")
-    n_before, n_movies = None, movies.count()
+    n_before, n_movies, last_pass = None, movies.count(), [movies]
     while n_movies != n_before:
         users = survivors(pairs.join(movies, "movie_id", "left_semi"), "user_id", "user_movies")
         movies = survivors(pairs.join(users, "user_id", "left_semi"), "movie_id", "movie_users")
-        n_before, n_movies = n_movies, movies.count()
+        release(*last_pass)
+        n_before, n_movies, last_pass = n_movies, movies.count(), [users, movies]
     core = pairs.join(movies, "movie_id").join(users, "user_id")
     return core.select("user_id", "movie_id", "user_movies", "movie_users")

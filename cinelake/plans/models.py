@@ -11,7 +11,7 @@ from cinelake.operators.factors import FactorSettings
 from cinelake.operators.rating_model import FACTOR_COLUMNS, RatingModel
 from cinelake.plans import inputs
 from cinelake.session import in_parallel
-from cinelake.sources.storage import materialize, output_path, store
+from cinelake.sources.storage import materialize, output_path, scratch, store
 from cinelake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -23,6 +23,7 @@ TUNING_GRID = tuple(
 )
 
 
+@scratch()
 def fit_and_save(
     ratings: DataFrame, output_dir: str | None, settings: FactorSettings
 ) -> RatingModel:
@@ -149,6 +150,7 @@ def mf_time_holdout(
     return explained.select(*latest.columns, "known_user", "known_movie", "baseline", "estimate")
 
 
+@scratch()
 def mf_tune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose the factor count and the regularization by held-out error, and save the winner."""
     folds = evaluation.stored_folds(inputs.usable_ratings(spark, data_dir))

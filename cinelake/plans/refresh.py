@@ -143,6 +143,7 @@ class DailyRefresh:
     def _read(self, stage: str) -> DataFrame:
         return self.spark.read.parquet(self.path(stage))
 
+    @storage.scratch()
     def _finish(self, stage: Callable[[], DataFrame], attempt: int) -> None:
         name, notes = stage.__name__, self.path("finished")
         if storage.exists(self.spark, f"{notes}/{name}.json"):
@@ -171,6 +172,7 @@ def daily_refresh(
     return read_published(spark, refresh.publish_dir)
 
 
+@storage.scratch()
 def publish_tables(spark: SparkSession, data_dir: str, publish_dir: str | None = None) -> DataFrame:
     """Publish the catalog export's ranking and similar movies, and confirm what readers get."""
     publish_dir = publish_dir or storage.fresh_folder(spark)

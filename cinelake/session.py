@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,5 +33,6 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
         # One wrapper per action: threads that share a wrapper also share their job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        wrapped = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in wrapped]
         return [future.result() for future in futures]

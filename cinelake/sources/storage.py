@@ -1,18 +1,39 @@
 """Shared storage: intermediate tables that outlive executors, and a few file operations.
 
-Paths may be on any Hadoop file system. Nothing here deletes anything.
+Paths may be on any Hadoop file system. Only folders that this process named itself can be removed.
 """
 
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class OwnFolder:
+    """A folder under ``parent`` with a new random name, so that nobody else's files are in it."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self._spark, self.name = spark, f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        """Delete the folder, if anything was written to it."""
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+
+_materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_scratch: ContextVar[list[DataFrame] | None] = ContextVar("scratch", default=None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -51,9 +72,33 @@ def materialize(frame: DataFrame) -> DataFrame:
     pruned and Spark picks join strategies from facts instead of estimates.
     """
     spark = frame.sparkSession
-    path = fresh_folder(spark)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = OwnFolder(spark, shared_folder(spark))
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder.path)
+    table = spark.read.schema(frame.schema).parquet(folder.path)
+    _materialized[table] = folder
+    if (tables := _scratch.get()) is not None:
+        tables.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that :func:`materialize` returned. Any other frame is left alone."""
+    for table in tables:
+        if folder := _materialized.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """At the end of this block, release every table that was materialized in it."""
+    tables = []
+    token = _scratch.set(tables)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        release(*tables)
 
 
 def lookup_side(table: DataFrame) -> DataFrame:
@@ -112,3 +157,13 @@ def write_note(spark: SparkSession, folder: str, name: str, content: dict[str, A
     finally:
         stream.close()
     rename(spark, draft, f"{folder}/{name}")
+
+
+def read_note(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
+    """The content of a file that :func:`write_note` wrote."""
+    system, location = _locate(spark, f"{folder}/{name}")
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()

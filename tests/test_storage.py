@@ -3,9 +3,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cinelake.plans.models import converged_rating_biases
+from cinelake.plans.similarity import similar_movies
+from cinelake.session import in_parallel
 from cinelake.sources import publishing, storage
 from cinelake.sources.csv_files import read_csv
 from cinelake.sources.versioned import VersionedTable
+from cinelake.streaming.votes import stream_movie_votes
 
 SCHEMA = "key bigint, value string"
 
@@ -101,3 +105,27 @@ def test_a_failed_rename_is_undone(spark, base, monkeypatch):
         new = table_of(spark, c="new")
         publishing.publish(spark, {"first": new, "second": new}, base)
     assert published(spark, base) == before
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark, tmp_path):
+    def make():
+        return storage.materialize(spark.range(3))
+
+    earlier = make()
+    with storage.scratch():
+        output = storage.store(spark.range(3), str(tmp_path))
+        inside = [make(), *in_parallel(spark, make, make)]
+        storage.release(output, earlier.select("id"))
+    assert not any(storage.exists(spark, table.inputFiles()[0]) for table in inside)
+    assert earlier.count() == output.count() == 3
+
+
+@pytest.mark.parametrize(
+    ("job", "n_left"), [(similar_movies, 1), (converged_rating_biases, 2), (stream_movie_votes, 1)]
+)
+def test_a_job_leaves_only_the_tables_of_its_result(spark, awkward_dir, tmp_path, job, n_left):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(storage.CHECKPOINT_SETTING, str(tmp_path))
+    assert job(session, awkward_dir).collect()
+    assert len(storage.list_names(session, storage.shared_folder(session))) == n_left
