@@ -15,8 +15,9 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types, and count the kinds of cells behind them."""
 
     def scan(export: str, name: str) -> DataFrame:
-        bundle = csv_files.read_bundle(spark, csv_files.find_delivery(spark, data_dir, name))
-        columns = quality.infer_column_types(csv_files.bundle_cells(bundle))
+        path = csv_files.find_delivery(spark, data_dir, name)
+        cells = csv_files.delivery_cells(csv_files.open_delivery(spark.read, path))
+        columns = quality.infer_column_types(cells)
         return columns.selectExpr(f"'{export}' AS export", "*")
 
     return scan("movies", "movie_files").union(scan("ratings", "rating_files"))

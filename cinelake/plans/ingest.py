@@ -20,13 +20,13 @@ RECORD_ORDER = ("file_name", "record_pos")
 def movie_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """The delivered movie records as text, with their file and position."""
     delivery = csv_files.find_delivery(spark, input_dir, "movie_files")
-    return csv_files.read_numbered_delivery(spark, delivery, MOVIE_COLUMNS)
+    return csv_files.read_delivery(spark, delivery, MOVIE_COLUMNS)
 
 
 def rating_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """The delivered rating records as text, with their file."""
     delivery = csv_files.find_delivery(spark, input_dir, "rating_files")
-    return csv_files.read_delivery(spark, delivery, RATING_COLUMNS)
+    return csv_files.read_delivery(spark, delivery, RATING_COLUMNS).drop("record_pos")
 
 
 def store_clean_movies(raw: DataFrame, path: str) -> DataFrame:
@@ -44,9 +44,9 @@ def store_clean_movies(raw: DataFrame, path: str) -> DataFrame:
         "movies: %d rows x %d columns before cleaning, %d rows x %d columns after; "
         "%d malformed genre cells, %d malformed collection cells",
         before.get["n_rows"],
-        len(MOVIE_COLUMNS),
+        len(set(raw.columns) & set(MOVIE_COLUMNS)),
         after.get["n_rows"],
-        len(cleaning.MOVIE_FIELDS),
+        len(set(movies.columns) & set(MOVIE_COLUMNS)),
         after.get["bad_genres"],
         after.get["bad_collections"],
     )
@@ -83,7 +83,7 @@ def land_rating_export(
 ) -> DataFrame:
     """Land the delivered rating files with their types, and account for each file."""
     delivery = csv_files.find_delivery(spark, data_dir, "rating_files")
-    records = csv_files.read_numbered_delivery(spark, delivery, RATING_COLUMNS)
+    records = csv_files.read_delivery(spark, delivery, RATING_COLUMNS)
     typed = cleaning.typed_ratings(records, keep=RECORD_ORDER)
     landed = _land(typed, output_path(spark, output_dir, "landed_ratings"), len(RATING_COLUMNS))
     incomplete = "user_id IS NULL OR movie_id IS NULL OR rating IS NULL OR rated_at IS NULL"

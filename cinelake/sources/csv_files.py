@@ -7,13 +7,13 @@ An export is delivered either as a folder of CSV files or as a *bundle*: a Parqu
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cinelake.functions.sql import quote
-from cinelake.sources import storage
+from cinelake.sources import csv_lines, storage
 from cinelake.sources.tables import FILE_BUNDLE_SCHEMA, table_path, text_schema
 
 _QUOTING = {"quote": '"', "escape": '"'}
@@ -27,9 +27,8 @@ _WRITE_OPTIONS = {
 }
 
 # A record runs to the next line end outside quotes. Blank lines match nothing.
-_RECORD = quote(r'(?:(?<![^,\n"])"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++')
+_RECORD = quote(r'(?:(?<![^,\n"])"[^"]*+"|[^"\r\n]++|\r(?!\n|\z)|"++)++')
 _FIELD = quote(r'((?:"[^"]*+")++|[^,]*+),')
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -58,47 +57,49 @@ def _is_bundle(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_bundle(spark: SparkSession, path: str) -> DataFrame:
-    """A bundle, or a CSV folder whose files each fit in memory, as ``(file_name, csv_text)``."""
-    if _is_bundle(path):
-        return spark.read.schema(FILE_BUNDLE_SCHEMA).parquet(path)
-    return spark.read.text(path, wholetext=True).selectExpr(_FILE_NAME, "value AS csv_text")
-
-
 def delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` of every file in a CSV folder or bundle, empty files included."""
     if _is_bundle(path):
-        return read_bundle(spark, path).select("file_name")
+        return open_delivery(spark.read, path).select("file_name")
     names = pa.array(storage.list_names(spark, path), pa.string())
     return spark.createDataFrame(pa.table({"file_name": names}))
 
 
-def _record_texts(bundle: DataFrame) -> DataFrame:
+def open_delivery(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The unparsed text of a delivery: the files of a bundle, or the lines of a folder's files."""
+    if _is_bundle(path):
+        return reader.schema(FILE_BUNDLE_SCHEMA).parquet(path)
+    return csv_lines.read_lines(reader, path)
+
+
+def _record_texts(delivery: DataFrame) -> DataFrame:
     """One row per record, the header at position 0, with a large file spread over many tasks."""
+    if "csv_text" not in delivery.columns:
+        return csv_lines.records_of_lines(delivery)
     records = f"posexplode(regexp_extract_all(csv_text, {_RECORD}, 0)) AS (record_pos, record)"
-    return bundle.selectExpr("file_name", records).repartition("file_name", "record_pos")
+    return delivery.selectExpr("file_name", records).repartition("file_name", "record_pos")
 
 
-def bundle_records(bundle: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of a bundle as ``file_name``, ``record_pos`` (from 1) and text ``columns``.
+def delivery_records(delivery: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of a delivery as ``file_name``, ``record_pos`` (from 1) and text ``columns``.
 
     Empty cells and those a short record lacks are null. Surplus fields are ignored.
     """
     cells = F.from_csv("record", text_schema(columns), _QUOTING)
     return (
-        _record_texts(bundle)
+        _record_texts(delivery)
         .where("record_pos > 0")
         .withColumn("cells", cells)
         .selectExpr("file_name", "bigint(record_pos) AS record_pos", "cells.*")
     )
 
 
-def bundle_cells(bundle: DataFrame) -> DataFrame:
+def delivery_cells(delivery: DataFrame) -> DataFrame:
     """Every field as ``(file_name, record_pos, column_no, cell)``, for files of unknown layout."""
     fields = f"regexp_extract_all(record || ',', {_FIELD}, 1)"
     unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
     return (
-        _record_texts(bundle)
+        _record_texts(delivery)
         .selectExpr("file_name", "record_pos", f"posexplode({fields}) AS (field_pos, field)")
         .selectExpr(
             "file_name",
@@ -109,30 +110,6 @@ def bundle_cells(bundle: DataFrame) -> DataFrame:
     )
 
 
-def _scan(reader, path: str, columns: Sequence[str]) -> DataFrame:
-    if _is_bundle(path):
-        return bundle_records(reader.schema(FILE_BUNDLE_SCHEMA).parquet(path), columns)
-    records = reader.options(**_READ_OPTIONS).schema(text_schema(columns)).csv(path)
-    return records.selectExpr(_FILE_NAME, "*")
-
-
 def read_delivery(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The records of a CSV folder or bundle as ``file_name`` and text ``columns``."""
-    return _scan(spark.read, path, columns).drop("record_pos")
-
-
-def stream_delivery(reader: DataStreamReader, path: str, columns: Sequence[str]) -> DataFrame:
-    """:func:`read_delivery` for files that keep arriving."""
-    return _scan(reader, path, columns).drop("record_pos")
-
-
-def read_numbered_delivery(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """:func:`read_delivery` with ``record_pos``, each record's position in its file from 1."""
-    records = _scan(spark.read, path, columns)
-    if _is_bundle(path):
-        return records
-    # One task reads a multi-line file from start to end, so its records get consecutive ids.
-    records = storage.materialize(records.withColumn("slot", F.monotonically_increasing_id()))
-    starts = storage.materialize(records.groupBy("file_name").agg(F.min("slot").alias("start")))
-    position = F.expr("slot - start + 1 AS record_pos")
-    return records.join(starts, "file_name").select("file_name", position, *columns)
+    """The :func:`delivery_records` of the CSV folder or bundle at ``path``."""
+    return delivery_records(open_delivery(spark.read, path), columns)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from cinelake.operators.cleaning import typed_ratings
 from cinelake.operators.ratings import USABLE
 from cinelake.session import in_parallel
-from cinelake.sources.csv_files import stream_delivery
+from cinelake.sources.csv_files import delivery_records, open_delivery
 from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.tables import RATING_COLUMNS, text_schema
 from cinelake.sources.versioned import VersionedTable
@@ -46,12 +46,13 @@ class RatingFileIngest(StreamingJob):
         )
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        """The text records of arriving CSV files or bundles."""
-        return stream_delivery(reader, inbox, RATING_COLUMNS)
+        """The text of arriving CSV files or bundles."""
+        return open_delivery(reader, inbox)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Validate and store one batch of text records."""
-        with_raw = batch.selectExpr("*", "struct(*) AS raw")
+        """Parse, validate and store one batch of files."""
+        records = delivery_records(batch, RATING_COLUMNS).drop("record_pos")
+        with_raw = records.selectExpr("*", "struct(*) AS raw")
         typed = materialize(typed_ratings(with_raw, keep=["raw"]))
         rejected = typed.where(f"NOT ({_ACCEPTED})").select("raw.*")
         in_parallel(

@@ -44,7 +44,7 @@ def test_bundle_records_match_the_csv_module(spark, files):
         for position, record in enumerate(python_records(text)[1:], start=1)
     ]
     bundle = spark.createDataFrame(files, FILE_BUNDLE_SCHEMA)
-    assert_same_rows(rows_of(csv_files.bundle_records(bundle, COLUMNS)), expected)
+    assert_same_rows(rows_of(csv_files.delivery_records(bundle, COLUMNS)), expected)
 
 
 def test_bundle_cells_match_the_csv_module(spark, files):
@@ -55,7 +55,7 @@ def test_bundle_cells_match_the_csv_module(spark, files):
         for number, cell in enumerate(record, start=1)
     ]
     bundle = spark.createDataFrame(files, FILE_BUNDLE_SCHEMA)
-    assert_same_rows(rows_of(csv_files.bundle_cells(bundle)), expected)
+    assert_same_rows(rows_of(csv_files.delivery_cells(bundle)), expected)
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
@@ -76,14 +76,40 @@ def test_a_folder_of_files_reads_like_its_bundle(spark, awkward_dir, tmp_path, t
     folder = csv_files.find_delivery(spark, str(tmp_path), table)
     bundle = csv_files.find_delivery(spark, awkward_dir, table)
     assert_same_rows(
-        rows_of(csv_files.read_numbered_delivery(spark, folder, columns)),
-        rows_of(csv_files.read_numbered_delivery(spark, bundle, columns)),
+        rows_of(csv_files.read_delivery(spark, folder, columns)),
+        rows_of(csv_files.read_delivery(spark, bundle, columns)),
     )
     assert_same_rows(
-        rows_of(csv_files.read_bundle(spark, folder)),
-        rows_of(csv_files.read_bundle(spark, bundle).where("csv_text != ''")),
+        rows_of(csv_files.delivery_cells(csv_files.open_delivery(spark.read, folder))),
+        rows_of(csv_files.delivery_cells(csv_files.open_delivery(spark.read, bundle))),
     )
     assert_same_rows(
         rows_of(csv_files.delivered_files(spark, folder)),
         rows_of(csv_files.delivered_files(spark, bundle)),
     )
+
+
+def test_files_cut_into_small_splits_match_the_csv_module(spark, files, tmp_path):
+    hand_made = {
+        "mixed ends.csv": "a,b\r\n1,p\n2,q\n3,r\r\n",
+        "lf+crlf.csv": "\n\r\na,b\n1,p\r\n\r\n2,q\r\n",
+        "quoted.csv": 'a,b\r\n1,"x\r\ny"\r\n2,"\n\n"',
+        "stray quotes.csv": 'a,b\n5" disk,x\n1,"two\nlines",7"\n3,r\n',
+        "long field.csv": 'a,b\n1,"' + 'line,""\n\n' * 500 + '"\n2,q\n',
+    }
+    texts = dict(files[:20]) | hand_made
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    lines = csv_files.open_delivery(session.read, str(tmp_path))
+    assert lines.where("file_name = 'long field.csv'").select("split").distinct().count() > 20
+    cells = csv_files.delivery_cells(lines)
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(cells.collect()) == sorted(
+        (name, position, number, cell)
+        for name, text in texts.items()
+        for position, record in enumerate(python_records(text))
+        for number, cell in enumerate(record, start=1)
+    )
