@@ -1,17 +1,17 @@
 """Decoders for cells that hold Python literals, such as ``[{'id': 5, 'name': "Ka's Saga"}]``.
 
 ``from_json`` rejects ``None`` and ``\\xa0`` and reads the number 5 as the text ``'5'``, so it
-gets only the plainest cells. The others are taken apart with regular expressions, which keeps the
-work in the JVM. These cover what ``repr`` writes, with field values nested up to eight deep.
-:func:`to_json` handles any other literal, in Python.
+gets only the plainest cells. Other *flat* cells, whose records hold scalars as ``repr`` writes them,
+are taken apart with regular expressions. Only the rest leave the JVM, for ``ast.literal_eval``.
 """
 
 import ast
 import json
 import warnings
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,8 +33,8 @@ _SHORT_ESCAPES = {
 }
 
 _HEX = "[0-9a-fA-F]"
-_ESCAPE = rf"\\(?:x{_HEX}{{2}}|u{_HEX}{{4}}|U00(?:0{_HEX}|10){_HEX}{{4}}|[0-7]{{1,3}}|[^xuUN])"
-_STRING = "|".join(rf"{mark}(?:[^{mark}\\\r\n]++|{_ESCAPE})*+{mark}" for mark in "'\"")
+_ESCAPE = rf"\\(?:x{_HEX}{{2}}|u{_HEX}{{4}}|U00(?:0{_HEX}|10){_HEX}{{4}}|[0-7]{{1,3}}|[^xuUN\r\x00])"
+_STRING = "|".join(rf"{mark}(?:[^{mark}\\\r\n\x00]++|{_ESCAPE})*+{mark}" for mark in "'\"")
 _NUMBER = r"[+-]?(?:(?:\d++\.\d*+|\.\d++|\d++(?=[eE]))(?:[eE][+-]?\d++)?|[1-9]\d*+|0++)"
 _SCALAR = f"{_STRING}|{_NUMBER}|None|True|False"
 _PLAIN_VALUES = {
@@ -43,26 +43,24 @@ _PLAIN_VALUES = {
 }
 
 
-def _container(depth: int) -> str:
-    """Scalars in balanced brackets up to ``depth`` deep. Such values are only skipped over."""
-    flat = r"""[\s,:]|None|True|False|[-+.\d][-+.\deE]*+|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
-    inside = f"{flat}|{_container(depth - 1)}" if depth > 1 else flat
-    return rf"[\[({{](?:{inside})*+[\])}}]"
-
-
 def _enclosed(opening: str, item: str, closing: str) -> str:
-    return rf"\{opening}\s*+(?:(?:{item})\s*+(?:,\s*+|(?=\{closing})))*+\{closing}"
+    return rf"\{opening} *+(?:(?:{item}) *+(?:, *+|(?=\{closing})))*+\{closing}"
 
 
 def _whole_cell(pattern: str) -> str:
-    return quote(rf"\A\s*+{pattern}\s*+\z")
+    return quote(rf"\A *+(?:{pattern}) *+\z")
 
 
-_VALUE = f"{_SCALAR}|{_container(depth=8)}"
-_ENTRY = rf"(?:{_SCALAR})\s*+:\s*+(?:{_VALUE})"
+_ENTRY = f"(?:{_SCALAR}) *+: *+(?:{_SCALAR})"
 _RECORD = _enclosed("{", _ENTRY, "}")
 _RECORD_LIST = _enclosed("[", _RECORD, "]")
 
+# Flat cells that become JSON by respelling single tokens.
+_JSON_STRING = r"""'[^'"\\\x00-\x1f]*+'|"[^"\\\x00-\x1f]*+\""""
+_JSON_ENTRY = rf"(?:{_JSON_STRING}): (?:{_JSON_STRING}|-?[1-9]\d{{0,17}}+|0|None|True|False)"
+_JSON_RECORD = rf"\{{(?:{_JSON_ENTRY}(?:, {_JSON_ENTRY})*+)?\}}"
+_JSON_CELL = rf"{_JSON_RECORD}|\[(?:{_JSON_RECORD}(?:, {_JSON_RECORD})*+)?\]"
+
 
 def _unescaped(body: str) -> str:
     def character(hex_digits: str) -> str:
@@ -90,7 +88,7 @@ _TOKEN_READERS = {
 def _struct(record_text: str, fields: Mapping[str, str]) -> str:
     members = []
     for name, data_type in fields.items():
-        entry = rf"""(?:'{name}'|"{name}")\s*+:\s*+({_VALUE})|{_ENTRY}"""
+        entry = f"""(?:'{name}'|"{name}") *+: *+({_SCALAR})|{_ENTRY}"""
         token = f"regexp_extract({record_text}, {quote(_enclosed('{', entry, '}'))}, 1)"
         # The one-element transform names the token, so that it is extracted only once.
         value = f"transform(array({token}), token -> {_TOKEN_READERS[data_type]})[0]"
@@ -113,43 +111,73 @@ def record(cell: str, fields: Mapping[str, str]) -> Column:
 
     A field that is missing, ``None`` or of another type is null, and other fields are ignored.
     """
-    return F.expr(
-        f"""CASE
-            WHEN {cell} RLIKE {_whole_cell(_plain_record(fields))}
-                THEN from_json({cell}, '{_struct_type(fields)}')
-            WHEN {cell} RLIKE {_whole_cell(_RECORD)} THEN {_struct(cell, fields)}
-        END"""
-    )
+    plain, shape = _plain_record(fields), partial(_as_record, fields=fields)
+    return _decode(cell, _struct_type(fields), plain, _RECORD, _struct(cell, fields), shape)
 
 
 def record_list(cell: str, fields: Mapping[str, str]) -> Column:
     """An array of structs as in :func:`record`; null unless the cell is a list of records."""
+    plain = rf"\[(?:{_plain_record(fields)}(?:, {_plain_record(fields)})*+)?\]"
     records = f"regexp_extract_all({cell}, {quote(_RECORD)}, 0)"
-    plain = _plain_record(fields)
-    return F.expr(
-        f"""CASE
-            WHEN {cell} RLIKE {_whole_cell(rf"\[(?:{plain}(?:, {plain})*+)?\]")}
-                THEN from_json({cell}, 'array<{_struct_type(fields)}>')
-            WHEN {cell} RLIKE {_whole_cell(_RECORD_LIST)}
-                THEN transform({records}, item -> {_struct("item", fields)})
-        END"""
+    structs = f"transform({records}, item -> {_struct('item', fields)})"
+    shape = partial(_as_record_list, fields=fields)
+    return _decode(cell, f"array<{_struct_type(fields)}>", plain, _RECORD_LIST, structs, shape)
+
+
+def to_json(cell: str) -> Column:
+    """JSON text for a literal of any shape; null if it is malformed or JSON cannot hold it."""
+    is_simple = F.expr(f"{cell} RLIKE {_whole_cell(_JSON_CELL)}")
+    tokens = quote(rf"""{_JSON_STRING}|[^'"]++""")
+    respelled = rf"""array_join(transform(regexp_extract_all(trim({cell}), {tokens}, 0), token ->
+        if(left(token, 1) IN ('\'', '"'), '"' || {_BODY} || '"', lower(replace(token, 'None', 'null')))
+    ), '')"""
+    others = _in_python(F.when(~is_simple, F.expr(cell)), lambda value: value)
+    return F.when(is_simple, F.expr(respelled)).otherwise(others)
+
+
+def _decode(cell: str, schema: str, plain: str, flat: str, decoded: str, shape: Callable) -> Column:
+    is_plain, is_flat = (F.expr(f"{cell} RLIKE {_whole_cell(form)}") for form in (plain, flat))
+    others = _in_python(F.when(~(is_plain | is_flat), F.expr(cell)), shape)
+    return (
+        F.when(is_plain, F.from_json(F.expr(cell), schema))
+        .when(is_flat, F.expr(decoded))
+        .otherwise(F.from_json(others, schema))
     )
 
 
-def _json_text(literal: str) -> str | None:
+def _as_record(value: object, fields: Mapping[str, str]) -> dict:
+    def fits(item: object, data_type: str) -> bool:
+        if data_type == "string":
+            return type(item) is str
+        return type(item) is int and -(2**63) <= item < 2**63
+
+    if not isinstance(value, dict):
+        raise TypeError("not a record")
+    return {name: value[name] for name in fields if fits(value.get(name), fields[name])}
+
+
+def _as_record_list(value: object, fields: Mapping[str, str]) -> list[dict]:
+    if not isinstance(value, list):
+        raise TypeError("not a list")
+    return [_as_record(item, fields) for item in value]
+
+
+def _json_text(literal: str, shape: Callable) -> str | None:
     try:
-        return json.dumps(ast.literal_eval(literal), allow_nan=False)
-    except (SyntaxError, ValueError, TypeError, MemoryError, RecursionError):
+        text = json.dumps(shape(ast.literal_eval(literal)), allow_nan=False, ensure_ascii=False)
+    except (SyntaxError, ValueError, TypeError, OverflowError, MemoryError, RecursionError):
         return None
+    return text.encode(errors="backslashreplace").decode()
 
 
-def to_json(cell: str) -> Column:
-    """JSON text for a literal of any shape; null if it is malformed or JSON cannot hold it."""
+def _in_python(cells: Column, shape: Callable) -> Column:
+    """JSON text of ``shape`` of each literal. Spark calls this for all rows, so pass few non-null."""
 
-    @F.pandas_udf("string")
-    def literal_to_json(cells: pd.Series) -> pd.Series:
-        with warnings.catch_warnings():
-            warnings.simplefilter("ignore", SyntaxWarning)
-            return cells.map({text: _json_text(text) for text in cells.dropna().unique()}.get)
+    @F.arrow_udf("string")
+    def evaluate_literals(literals: pa.Array) -> pa.Array:
+        distinct = literals.dictionary_encode()
+        with warnings.catch_warnings(action="ignore"):
+            texts = [_json_text(literal, shape) for literal in distinct.dictionary.to_pylist()]
+        return pa.array(texts, pa.string()).take(distinct.indices)
 
-    return literal_to_json(F.expr(cell))
+    return evaluate_literals(cells)

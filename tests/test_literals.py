@@ -33,6 +33,13 @@ EDGES = [
     "[{'id': 1} {'id': 2}]",
     "[{'id': 1}, 2]",
     "[{'id': 1}] x",
+    "{u'name': u'A', r'id': 0x10}",
+    r"[{'name': 'a' 'b\N{EM DASH}', 'id': 1_000}, {'name': b'x'}] # note",
+    "{'name': 'deep', 'x': " + "[" * 60 + "]" * 60 + "}",
+    "{'name': 'A', 'x': [1 2}}",
+    "{'name': 'A', 'x': [1, 2)}",
+    "{'name': 'A\0'}",
+    "\v{'name': 'A'}",
     repr([{"id": n, "name": "long " * 50} for n in range(3000)]),
     repr({"name": "\xa0'" * 50_000}),
 ]
@@ -79,6 +86,18 @@ def test_any_literal_converts_to_json(spark):
     assert {converted[cell] for cell in unconvertible} == {None}
 
 
+def test_flat_cells_never_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(literals, "_json_text", lambda *_: '{"name": "from Python"}')
+    flat = {"id": -5, "name": "Ka's None", "seen": True, "path": None, "é": "{True: 1}"}
+    cells = [repr(flat), repr([flat, {}]), "{u'name': 'A'}"]
+    frame = spark.createDataFrame([(cell,) for cell in cells], "cell string")
+    names, texts = zip(
+        *frame.select(literals.record("cell", FIELDS)["name"], literals.to_json("cell")).collect()
+    )
+    assert names == ("Ka's None", None, "from Python")
+    assert list(map(json.loads, texts)) == [flat, [flat, {}], {"name": "from Python"}]
+
+
 def test_old_list_text(spark):
     expected = {
         "[]": [],

@@ -34,9 +34,10 @@ def hot_dir(spark, small_dir, tmp_path_factory):
     return str(folder)
 
 
-def test_cleaning_needs_no_shuffle_and_no_python(spark, small_dir, new_plans):
+def test_cleaning_needs_no_shuffle_and_one_trip_to_python(spark, small_dir, new_plans):
     inputs.movies(spark, small_dir).write.format("noop").save(mode="append")
-    assert not re.search("Exchange|Python|Arrow", "".join(new_plans()))
+    (plan,) = new_plans()
+    assert re.findall(r"\(\d+\) (\w*(?:Exchange|Python))", plan) == ["ArrowEvalPython"]
 
 
 def test_the_ranking_reads_only_its_columns(spark, small_dir, new_plans):
