@@ -11,8 +11,8 @@ from cinelake.functions.scores import clip
 from cinelake.functions.sql import double, quote
 from cinelake.functions.vectors import dot
 from cinelake.session import in_parallel
-from cinelake.sources.publishing import publish
-from cinelake.sources.storage import exists, store
+from cinelake.sources.publishing import current_path, publish
+from cinelake.sources.storage import OwnFolder, exists, rename, store
 
 # Estimates are clipped to whole-star limits, although ratings go down to half a star.
 ESTIMATE_SCALE = (1, 5)
@@ -91,24 +91,26 @@ class RatingModel:
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a whole model lies at ``path``; its summary is put in place last."""
-        return exists(spark, f"{path}/summary")
+        """Whether a whole model lies at ``path``."""
+        return exists(spark, current_path(spark, path, "summary"))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "RatingModel":
         """Read a saved model."""
+
+        def table(name: str) -> DataFrame:
+            return spark.read.parquet(current_path(spark, path, name), recursiveFileLookup=True)
+
         summary, users, movies = in_parallel(
-            spark,
-            lambda: spark.read.parquet(f"{path}/summary").first(),
-            lambda: spark.read.parquet(f"{path}/users"),
-            lambda: spark.read.parquet(f"{path}/movies"),
+            spark, lambda: table("summary").first(), lambda: table("users"), lambda: table("movies")
         )
         return RatingModel(summary.global_mean, users, movies, json.loads(summary.settings))
 
     @staticmethod
     def add_users(path: str, users: DataFrame) -> "RatingModel":
-        """Append the users that a saved model lacks, without rewriting its other rows."""
-        spark, folder = users.sparkSession, f"{path}/users"
-        unknown = users.join(spark.read.schema("id bigint").parquet(folder), "id", "left_anti")
-        unknown.write.parquet(folder, mode="append")
+        """Add the users that a saved model lacks, all in one rename, and rewrite no other rows."""
+        spark = users.sparkSession
+        staged = OwnFolder(spark, f"{path}/_staged", prefix="added-")
+        users.join(RatingModel.load(spark, path).users, "id", "left_anti").write.parquet(staged.path)
+        rename(spark, staged.path, f"{current_path(spark, path, 'users')}/{staged.name}")
         return RatingModel.load(spark, path)

@@ -36,11 +36,17 @@ def publish_results(ranked: DataFrame, matched: DataFrame, publish_dir: str) ->
     publishing.publish(ranked.sparkSession, tables, publish_dir)
 
 
+def published_table(spark: SparkSession, publish_dir: str, name: str) -> DataFrame:
+    """One of the two published tables, with its types."""
+    path = publishing.current_path(spark, publish_dir, name)
+    return read_csv(spark, path, PUBLISHED_SCHEMAS[name])
+
+
 def read_published(spark: SparkSession, publish_dir: str) -> DataFrame:
     """Both published tables stacked, told apart by ``table_name``."""
     ranked, matched = (
-        read_csv(spark, f"{publish_dir}/{name}", schema).selectExpr(f"'{name}' AS table_name", "*")
-        for name, schema in PUBLISHED_SCHEMAS.items()
+        published_table(spark, publish_dir, name).selectExpr(f"'{name}' AS table_name", "*")
+        for name in PUBLISHED_SCHEMAS
     )
     return ranked.unionByName(matched, allowMissingColumns=True)
 
@@ -49,7 +55,7 @@ def describe_published(spark: SparkSession, publish_dir: str) -> DataFrame:
     """What a reader who knows only their names finds in the published tables."""
 
     def describe(name: str) -> DataFrame:
-        table = read_csv(spark, f"{publish_dir}/{name}")
+        table = read_csv(spark, publishing.current_path(spark, publish_dir, name))
         return table.selectExpr(
             f"'{name}' AS table_name",
             f"{quote(','.join(table.columns))} AS header",

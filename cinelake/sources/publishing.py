@@ -1,7 +1,11 @@
-"""Publishing a set of tables under fixed names, without exposing half-written ones."""
+"""Publishing a set of tables under fixed names, without exposing half-written ones.
 
-import uuid
-from collections.abc import Callable, Mapping
+A *release* is first written in full under ``base/_incoming``. A ``ready`` note then commits it, and its
+tables are renamed into place. If the process is killed between renames, :func:`current_path` already
+leads to the whole release, and the next publish finishes the renames.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -11,6 +15,11 @@ from cinelake.session import in_parallel
 from cinelake.sources import storage
 from cinelake.sources.csv_files import write_csv
 
+_READY = "ready"
+
+# The files that this process has published, by folder. It deletes no others.
+_own_files: dict[str, list[str]] = {}
+
 
 def publish(
     spark: SparkSession,
@@ -20,25 +29,62 @@ def publish(
 ) -> None:
     """Replace the folder ``base/<name>`` for each table, by default with header CSV.
 
-    All tables are first written in full under ``base/_incoming`` and only then renamed into place,
-    so a failed write leaves the earlier versions untouched; a failed rename is undone. The versions
-    that were replaced are kept under ``base/_replaced``, where they can be restored from.
+    A failed write leaves the earlier versions untouched, and a failed rename is undone. Replaced
+    versions are deleted if this process wrote them. Those of another run are moved to
+    ``base/_replaced``, for a retention rule to expire. There is one publisher at a time.
     """
-    release = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    incoming, replaced = f"{base}/_incoming/{release}", f"{base}/_replaced/{release}"
-    in_parallel(spark, *(partial(write, tables[name], f"{incoming}/{name}") for name in tables))
-
-    moves = []
-    for name in tables:
-        if storage.exists(spark, f"{base}/{name}"):
-            moves.append((f"{base}/{name}", f"{replaced}/{name}"))
-        moves.append((f"{incoming}/{name}", f"{base}/{name}"))
+    for stopped in _ready_releases(spark, base):
+        names = storage.read_note(spark, f"{base}/_incoming/{stopped}", _READY)["tables"]
+        for move in _moves(spark, base, names, stopped, f"{base}/_replaced/{stopped}"):
+            storage.rename(spark, *move)
+
+    moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-"
+    release = storage.OwnFolder(spark, f"{base}/_incoming", moment)
+    replaced = storage.OwnFolder(spark, f"{base}/_replaced", moment)
+    folders = [f"{base}/{name}" for name in tables]
+    replaces_own = all(_is_own_or_absent(spark, folder) for folder in folders)
     done = []
     try:
-        for source, target in moves:
-            storage.rename(spark, source, target)
-            done.append((source, target))
-    except BaseException:
+        writes = (partial(write, tables[name], f"{release.path}/{name}") for name in tables)
+        in_parallel(spark, *writes)
+        storage.write_note(spark, release.path, _READY, {"tables": list(tables)})
+        for move in _moves(spark, base, tables, release.name, replaced.path):
+            storage.rename(spark, *move)
+            done.append(move)
+    except Exception:
         for source, target in reversed(done):
             storage.rename(spark, target, source)
+        release.remove()
         raise
+    release.remove()
+    if replaces_own:
+        replaced.remove()
+    _own_files.update({folder: storage.list_names(spark, folder) for folder in folders})
+
+
+def current_path(spark: SparkSession, base: str, name: str) -> str:
+    """Where to read a published table, also if its publisher was killed while renaming."""
+    waiting = (f"{base}/_incoming/{release}/{name}" for release in _ready_releases(spark, base))
+    return next((path for path in waiting if storage.exists(spark, path)), f"{base}/{name}")
+
+
+def _ready_releases(spark: SparkSession, base: str) -> list[str]:
+    releases = storage.list_names(spark, f"{base}/_incoming")
+    return [name for name in releases if storage.exists(spark, f"{base}/_incoming/{name}/{_READY}")]
+
+
+def _moves(
+    spark: SparkSession, base: str, names: Iterable[str], release: str, replaced: str
+) -> Iterator[tuple[str, str]]:
+    """The renames that a release still needs."""
+    for name in names:
+        incoming = f"{base}/_incoming/{release}/{name}"
+        if storage.exists(spark, incoming):
+            if storage.exists(spark, f"{base}/{name}"):
+                yield f"{base}/{name}", f"{replaced}/{name}"
+            yield incoming, f"{base}/{name}"
+
+
+def _is_own_or_absent(spark: SparkSession, folder: str) -> bool:
+    is_own = storage.list_names(spark, folder) == _own_files.get(folder)
+    return is_own or not storage.exists(spark, folder)

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -107,6 +108,40 @@ def test_a_failed_rename_is_undone(spark, base, monkeypatch):
     assert published(spark, base) == before
 
 
+def csv_folders(base):
+    return {file.relative_to(base).parts[0] for file in Path(base).rglob("*.csv")}
+
+
+def test_replaced_versions_go_unless_another_run_wrote_them(spark, base, monkeypatch):
+    tables = dict.fromkeys(["first", "second"], table_of(spark, c="new"))
+    publishing.publish(spark, tables, base)
+    assert csv_folders(base) == {"first", "second"}
+    monkeypatch.setattr(publishing, "_own_files", {})
+    publishing.publish(spark, tables, base)
+    assert csv_folders(base) == {"first", "second", "_replaced"}
+
+
+@pytest.mark.parametrize("n_renames", range(5))
+def test_a_kill_between_renames_is_read_whole_and_finished_later(spark, base, monkeypatch, n_renames):
+    rename, allowed = storage.rename, iter(range(n_renames))
+
+    def die(*arguments):
+        if next(allowed, None) is None:
+            raise SystemExit
+        rename(*arguments)
+
+    before, new = published(spark, base), table_of(spark, c="new")
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(storage, "rename", die)
+        publishing.publish(spark, {"first": new, "second": new}, base)
+    # The first rename is that of the note which commits the release.
+    expected = [[("c", "new")]] * 2 if n_renames else before
+    paths = (publishing.current_path(spark, base, name) for name in ("first", "second"))
+    assert [contents(read_csv(spark, path)) for path in paths] == expected
+    publishing.publish(spark, {"third": new}, base)
+    assert published(spark, base) == expected
+
+
 def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark, tmp_path):
     def make():
         return storage.materialize(spark.range(3))
