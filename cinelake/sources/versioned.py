@@ -1,23 +1,36 @@
 """A Parquet table that takes its changes in numbered batches, for merges and streaming sinks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.sources import storage
 
+N_BUCKETS = 1024
+
+# Small Parquet pages let a read skip closely to the buckets that it wants.
+_PAGE_ROWS = 1024
+_MAX_RANGES = 64
+
+# For each bucket, the layers that hold its rows, oldest first. Version v writes its changes as
+# layer 2v, and the buckets that it compacts as layer 2v + 1.
+Layout = dict[int, list[int]]
+
 
 @dataclass(frozen=True)
 class VersionedTable:
     """Each version is a folder of changes, and counts once its commit note exists.
 
-    A batch therefore costs only what it holds, a stopped write is never read, and committing a
-    version again does nothing. Readers see one row per value of ``keys``: the newest, or whatever
-    ``combine`` reduces the key's rows to, which must not depend on their order or grouping. Without
-    keys the table is append-only. Every ``snapshot_every`` versions the whole table is written out,
-    so that a read never has more folders than that to go through. There is one writer at a time.
+    A stopped write is therefore never read, and committing a version again does nothing. Readers
+    see one row per value of ``keys``: the newest, or whatever ``combine`` reduces the key's rows to,
+    which must not depend on their order or grouping. Without keys the table is append-only.
+
+    Rows are clustered into buckets by the integer expression ``bucket_by``, by default a hash of the
+    keys. A batch reads only the buckets that it touches, and compacts only those that have come to
+    lie in more than ``snapshot_every`` folders. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -26,56 +39,116 @@ class VersionedTable:
     keys: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 32
+    bucket_by: str | None = None
 
     def next_version(self) -> int:
         """The number after the last committed version; 0 for a new table."""
-        return max(self._committed("changes"), default=-1) + 1
+        return max(self._committed(), default=-1) + 1
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        near: DataFrame | None = None,
+    ) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        ``matching`` holds values of some or all key columns. Only rows with those values are
-        returned, and the others are discarded before versions are compared.
+        With ``near``, only the buckets of its rows are read. ``matching`` holds values of key
+        columns, and narrows that to the rows with those values. Both need what ``bucket_by`` uses.
         """
-        snapshot = self._committed("snapshots", before)[-1:]
-        changes = [v for v in self._committed("changes", before) if v > max(snapshot, default=-1)]
-        folders = [self._folder("snapshots", version) for version in snapshot]
-        folders += [self._folder("changes", version) for version in changes]
-        rows = self._load(folders)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
-        stored = rows.drop("_version")
-        if not self.keys or len(folders) <= 1:
-            return stored
-        if self.combine:
-            return self.combine(stored).select(stored.columns)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+        layout, near = self._layout(before), matching if near is None else near
+        if layout and near is not None:
+            layout = {bucket: layout[bucket] for bucket in self._buckets(near) if bucket in layout}
+        return self._resolve(layout, matching)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows`` as the next or the given version, and return that version's rows."""
         version = self.next_version() if version is None else version
-        self._write_once("changes", version, self.combine(rows) if self.combine else rows)
-        if version and version % self.snapshot_every == 0:
-            self._write_once("snapshots", version, self.read(before=version + 1))
-        return self._load([self._folder("changes", version)]).drop("_version")
+        changes, snapshot = 2 * version, 2 * version + 1
+        if not storage.exists(self.spark, f"{self.path}/commits/{version:09d}"):
+            layout = self._layout(before=version)
+            for bucket in self._write(self.combine(rows) if self.combine else rows, changes):
+                layout.setdefault(bucket, []).append(changes)
+            if deep := {b: held for b, held in layout.items() if len(held) > self.snapshot_every}:
+                self._write(self._resolve(deep), snapshot)
+                layout |= {bucket: [snapshot] for bucket in deep}
+            note = {"version": version, "layout": layout}
+            storage.write_note(self.spark, f"{self.path}/commits", f"{version:09d}", note)
+        return self._load([changes]).drop("_layer", "_bucket")
+
+    def expired_folders(self) -> list[str]:
+        """The folders that neither readers nor a replay of the last batch need, for retention."""
+        last = self.next_version() - 1
+        needed = chain([0, 2 * last], *self._layout().values(), *self._layout(last).values())
+        kept = set(map(self._folder, needed))
+        stored = (
+            f"{self.path}/{kind}/{name}"
+            for kind in ("changes", "snapshots")
+            for name in storage.list_names(self.spark, f"{self.path}/{kind}")
+        )
+        return [folder for folder in stored if folder not in kept]
+
+    def _bucket(self, layer: int = 0) -> str:
+        # With nothing to cluster by, a bucket is a run of versions that gets compacted just once.
+        run = layer // 2 // (self.snapshot_every + 1)
+        default = f"xxhash64({', '.join(self.keys)})" if self.keys else run
+        return f"int(pmod(coalesce({self.bucket_by or default}, 0), {N_BUCKETS})) AS _bucket"
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/{version:09d}"
+    def _buckets(self, rows: DataFrame, layer: int = 0) -> list[int]:
+        return [bucket for (bucket,) in rows.selectExpr(self._bucket(layer)).distinct().collect()]
 
-    def _committed(self, kind: str, before: int | None = None) -> list[int]:
-        versions = map(int, storage.list_names(self.spark, f"{self.path}/commits/{kind}"))
-        return [version for version in versions if before is None or version < before]
+    def _folder(self, layer: int) -> str:
+        return f"{self.path}/{'snapshots' if layer % 2 else 'changes'}/{layer // 2:09d}"
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        schema = f"{self.schema}, _version int"
+    def _committed(self) -> list[int]:
+        return list(map(int, storage.list_names(self.spark, f"{self.path}/commits")))
+
+    def _layout(self, before: int | None = None) -> Layout:
+        versions = [version for version in self._committed() if before is None or version < before]
+        if not versions:
+            return {}
+        note = storage.read_note(self.spark, f"{self.path}/commits", f"{versions[-1]:09d}")
+        return {int(bucket): layers for bucket, layers in note["layout"].items()}
+
+    def _load(self, layers: Iterable[int]) -> DataFrame:
+        schema, folders = f"{self.schema}, _layer int, _bucket int", set(map(self._folder, layers))
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _write_once(self, kind: str, version: int, rows: DataFrame) -> None:
-        notes, name = f"{self.path}/commits/{kind}", f"{version:09d}"
-        if not storage.exists(self.spark, f"{notes}/{name}"):
-            stamped = rows.withColumn("_version", F.lit(version))
-            stamped.write.parquet(self._folder(kind, version), mode="overwrite")
-            storage.write_note(self.spark, notes, name, {"version": version})
+        return self.spark.read.schema(schema).parquet(*sorted(folders))
+
+    def _resolve(self, layout: Layout, matching: DataFrame | None = None) -> DataFrame:
+        layers = set(chain(*layout.values()))
+        rows = self._load(layers).where(_among(sorted(layout)))
+        compacted = [f"{bucket}, {held[0]}" for bucket, held in layout.items() if held[0] % 2]
+        if compacted:
+            rows = rows.where(f"_layer >= coalesce(map({', '.join(compacted)})[_bucket], 0)")
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
+        stored = rows.drop("_layer", "_bucket")
+        if not self.keys or len(layers) <= 1:
+            return stored
+        if self.combine:
+            return self.combine(stored).select(stored.columns)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
+        return rows.withColumn("_age", age).where("_age = 1").select(stored.columns)
+
+    def _write(self, rows: DataFrame, layer: int) -> list[int]:
+        """Write a layer in the order of its buckets, and return those that it has."""
+        stamped = rows.selectExpr("*", f"{layer} AS _layer", self._bucket(layer))
+        clustered = stamped.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        writer = clustered.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(self._folder(layer), mode="overwrite")
+        return self._buckets(self._load([layer]), layer)
+
+
+def _among(buckets: Sequence[int]) -> str:
+    """A test for ascending buckets. Parquet skips pages by ranges, but not by a list of values."""
+    if not buckets:
+        return "false"
+    gaps = sorted((buckets[at] - buckets[at - 1], at) for at in range(1, len(buckets)))
+    cuts = sorted(at for gap, at in gaps[1 - _MAX_RANGES :] if gap > 1)
+    ranges = (
+        f"_bucket >= {buckets[start]} AND _bucket <= {buckets[end - 1]}"
+        for start, end in zip([0, *cuts], [*cuts, len(buckets)])
+    )
+    return f"({' OR '.join(ranges)}) AND _bucket IN ({', '.join(map(str, buckets))})"

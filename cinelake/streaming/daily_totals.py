@@ -24,7 +24,11 @@ def _summed(totals: DataFrame, *keys: str) -> DataFrame:
 def _daily_table(spark: SparkSession, path: str, key: str, key_type: str) -> VersionedTable:
     schema = f"rating_day date, {key} {key_type}, n_ratings bigint, total double"
     keys = ("rating_day", key)
-    return VersionedTable(spark, path, schema, keys, combine=lambda rows: _summed(rows, *keys))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return _summed(rows, *keys)
+
+    return VersionedTable(spark, path, schema, keys, combine, bucket_by="unix_date(rating_day)")
 
 
 def _add_to_days(table: VersionedTable, ratings: DataFrame, version: int) -> DataFrame:
@@ -66,6 +70,7 @@ class TrendingMovies(StreamingJob):
             f"{folder}/charts",
             "window_start date, place int, movie_id bigint, n_ratings bigint, total double",
             keys=("window_start", "place"),
+            bucket_by="unix_date(window_start)",
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -78,9 +83,9 @@ class TrendingMovies(StreamingJob):
         # At most one row for each day of the 130 years in which a rating can be dated.
         windows = self._in_windows(added.select("rating_day")).select("window_start").distinct()
         windows = F.broadcast(materialize(windows))
-        days = self.days.read(before=version + 1, matching=added.select("movie_id"))
-        recent = days.where(F.col("rating_day") >= windows.agg(F.min("window_start")).first()[0])
-        in_touched = self._in_windows(recent).join(windows, "window_start", "left_semi")
+        week = f"explode(sequence(window_start, window_start + {self.n_days - 1})) AS rating_day"
+        days = self.days.read(version + 1, added.select("movie_id"), near=windows.selectExpr(week))
+        in_touched = self._in_windows(days).join(windows, "window_start", "left_semi")
         holders = self.charts.read(before=version, matching=windows).drop("place")
         contenders = (
             self._chart(_summed(in_touched, *entry))

@@ -1,9 +1,9 @@
 """Ingesting rating CSV files into a validated table without repeats."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cinelake.functions.times import SECONDS_PER_DAY
 from cinelake.operators.cleaning import typed_ratings
 from cinelake.operators.ratings import USABLE
 from cinelake.session import in_parallel
@@ -21,16 +21,14 @@ class DistinctRatings:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
-        self.table = VersionedTable(spark, path, schema)
+        self.table = VersionedTable(spark, path, schema, bucket_by=f"rated_at DIV {SECONDS_PER_DAY}")
 
     def add(self, ratings: DataFrame, version: int) -> DataFrame:
         """Commit the ratings that are not stored yet, and return them."""
         ratings = ratings.select("user_id", "movie_id", "rating", "rated_at")
-        # A repeat has its original's time, so Parquet statistics rule out the older history.
-        earliest = ratings.agg(F.min("rated_at")).first()[0]
-        stored = self.table.read(before=version).where(F.col("rated_at") >= earliest)
-        fresh = ratings.distinct().join(stored, ratings.columns, "left_anti")
-        return self.table.commit(fresh.sortWithinPartitions("rated_at"), version)
+        # A repeat has its original's time, so only the days of this batch are read.
+        stored = self.table.read(before=version, near=ratings)
+        return self.table.commit(ratings.distinct().join(stored, ratings.columns, "anti"), version)
 
 
 class RatingFileIngest(StreamingJob):

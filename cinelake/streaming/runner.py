@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from cinelake.operators.quantiles import consecutive_batches
@@ -11,6 +11,8 @@ from cinelake.sources.tables import SCHEMAS, read_table
 
 # A backlog is worked off in batches of at most this size.
 MAX_BATCH_BYTES = 256 * 2**30
+# By default Spark ignores a file that is a week older than the newest, as a moved one can be.
+_ANY_FILE_AGE = "1000000d"
 
 # A backfill cuts a table into this many deliveries, along these expressions.
 N_DELIVERIES = 3
@@ -27,6 +29,10 @@ def deliveries(rows: DataFrame, table: str) -> list[DataFrame]:
     return consecutive_batches(rows, ARRIVAL_ORDER[table], N_DELIVERIES)
 
 
+def _checksum(rows: DataFrame) -> Row:
+    return rows.selectExpr("count(*)", "sum(cast(xxhash64(*) AS decimal(38)))").first()
+
+
 class StreamingJob:
     """Processes arriving files of the input ``table``, and keeps all its state in ``folder``."""
 
@@ -45,6 +51,7 @@ class StreamingJob:
     def catch_up(self, inbox: str) -> None:
         """Resume from the saved progress, process the files that are new in ``inbox``, and stop."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        reader = reader.option("maxFileAge", _ANY_FILE_AGE)
         writer = self.sink(self.source(reader, inbox)).trigger(availableNow=True)
         query = writer.option("checkpointLocation", f"{self.folder}/progress").start()
         try:
@@ -53,13 +60,21 @@ class StreamingJob:
             query.stop()
 
     def backfill(self, parts: list[DataFrame]) -> None:
-        """Put each delivery in the job's own inbox, unless it is there, and restart after each."""
+        """Put each delivery in the job's own inbox, unless it is there, and restart after each.
+
+        A stopped backfill can be resumed, but not on other rows: new ones belong in a live inbox.
+        """
         inbox = f"{self.folder}/inbox"
         for number, part in enumerate(parts):
             delivery, upload = f"{inbox}/{number}.parquet", f"{inbox}/_{uuid.uuid4().hex}"
             if not storage.exists(self.spark, delivery):
                 part.write.parquet(upload)
                 storage.rename(self.spark, upload, delivery)
+            elif _checksum(part) != _checksum(self.spark.read.parquet(delivery)):
+                raise ValueError(
+                    f"{self.table} has changed since it was backfilled into {self.folder}; "
+                    "send new rows through an inbox, or backfill into a new folder"
+                )
             self.catch_up(f"{inbox}/*.parquet")
 
     def source(self, reader: DataStreamReader, inbox: str) -> DataFrame:
@@ -68,7 +83,12 @@ class StreamingJob:
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """Where the rows go; by default to :meth:`apply`. Version 0 is left for starting rows."""
-        return rows.writeStream.foreachBatch(lambda batch, number: self.apply(batch, number + 1))
+
+        def process(batch: DataFrame, number: int) -> None:
+            with storage.scratch():
+                self.apply(batch, number + 1)
+
+        return rows.writeStream.foreachBatch(process)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Commit one batch's effect as ``version`` of the job's tables."""

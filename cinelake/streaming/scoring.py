@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cinelake.operators.biases import fit_biases
+from cinelake.operators.evaluation import Trainer
 from cinelake.operators.factors import fit_factors, fold_in
 from cinelake.operators.rating_model import FACTOR_COLUMNS, RatingModel
 from cinelake.operators.ratings import usable
 from cinelake.plans import inputs
-from cinelake.sources.storage import materialize, output_path
+from cinelake.sources.storage import materialize, output_path, scratch
 from cinelake.sources.versioned import VersionedTable
 from cinelake.streaming.runner import StreamingJob, deliveries
 
@@ -79,12 +80,19 @@ class ModelUpdates(StreamingJob):
         )
 
 
+@scratch()
+def _trained_once(path: str, fit: Trainer, ratings: DataFrame) -> RatingModel:
+    if RatingModel.is_saved(ratings.sparkSession, path):
+        return RatingModel.load(ratings.sparkSession, path)
+    return fit(ratings).save(path)
+
+
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Save the baseline model, and answer the stream of estimate requests from the saved copy."""
+    """Answer the stream of estimate requests from the baseline model that the first run saved."""
     folder = output_path(spark, output_dir, "request_scoring")
-    model = fit_biases(inputs.usable_ratings(spark, data_dir)).save(f"{folder}/model")
+    model = _trained_once(f"{folder}/model", fit_biases, inputs.usable_ratings(spark, data_dir))
     job = RequestScorer(spark, folder, model)
     job.run(data_dir, inbox)
     return job.read()
@@ -99,11 +107,9 @@ def stream_mf_updates(
     delivery and streams the others.
     """
     folder = output_path(spark, output_dir, "model_updates")
-    ratings, path = inputs.usable_ratings(spark, data_dir), f"{folder}/trained"
+    ratings = inputs.usable_ratings(spark, data_dir)
     first, *later = [ratings] if inbox else deliveries(ratings, "ratings")
-    saved = RatingModel.is_saved(spark, path)
-    trained = RatingModel.load(spark, path) if saved else fit_factors(first).save(path)
-    job = ModelUpdates(spark, folder, trained)
+    job = ModelUpdates(spark, folder, _trained_once(f"{folder}/trained", fit_factors, first))
     job.start()
     if inbox:
         job.catch_up(inbox)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.functions.times import SECONDS_PER_DAY
 from cinelake.operators.ratings import dated, usable
 from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.versioned import VersionedTable
@@ -24,6 +25,7 @@ class RatingSessions(StreamingJob):
             f"{folder}/activity",
             "user_id bigint, slot bigint, movie_id bigint, "
             "first_at bigint, last_at bigint, n_ratings bigint, total double",
+            bucket_by=f"first_at DIV {SECONDS_PER_DAY}",
         )
         self.sessions = VersionedTable(
             spark,
@@ -31,22 +33,17 @@ class RatingSessions(StreamingJob):
             "user_id bigint, started_at bigint, ended_at bigint, "
             "n_ratings bigint, n_movies bigint, mean_rating double",
             keys=("user_id", "started_at"),
+            bucket_by="xxhash64(user_id)",
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        """Rebuild each touched user's sessions, from the first one that the batch could extend."""
+        """Rebuild the sessions that the batch touches, from their activity and the new one."""
         arrived = self.activity.commit(self._per_slot(dated(usable(batch))), version)
-        earliest = arrived.groupBy("user_id").agg(F.min("first_at").alias("earliest"))
-        stored = self.sessions.read(before=version, matching=arrived.select("user_id"))
-        reopened = materialize(
-            stored.join(earliest, "user_id")
-            .where(f"ended_at >= earliest - {self.gap}")
-            .select(*self.sessions.keys)
-        )
-        starts = earliest.union(reopened).groupBy("user_id").agg(F.min("earliest").alias("since"))
-        rebuilt = self._sessions(self._activity_since(materialize(starts), version))
+        reopened = materialize(self._touched_sessions(arrived, version))
+        activity = self._activity_in(reopened, version).unionByName(arrived)
+        rebuilt, keys = self._sessions(materialize(activity)), list(self.sessions.keys)
         # A reopened session that no longer starts where it did is overwritten with an empty row.
-        self.sessions.commit(rebuilt.join(reopened, list(self.sessions.keys), "full"), version)
+        self.sessions.commit(rebuilt.join(reopened.select(keys), keys, "full"), version)
 
     def read(self) -> DataFrame:
         """The sessions so far."""
@@ -61,11 +58,30 @@ class RatingSessions(StreamingJob):
             F.expr("sum(rating) AS total"),
         )
 
-    def _activity_since(self, starts: DataFrame, version: int) -> DataFrame:
-        # The overall earliest start lets Parquet statistics rule out the older history.
-        earliest = starts.agg(F.min("since")).first()[0]
-        recent = self.activity.read(before=version + 1).where(F.col("first_at") >= earliest)
-        return materialize(recent.join(starts, "user_id").where("first_at >= since").drop("since"))
+    def _touched_sessions(self, arrived: DataFrame, version: int) -> DataFrame:
+        day = F.expr(f"first_at DIV {SECONDS_PER_DAY} AS day")
+        visits = arrived.groupBy("user_id", day).agg(
+            F.min("first_at").alias("earliest"), F.max("last_at").alias("latest")
+        )
+        stored = self.sessions.read(before=version, matching=arrived.select("user_id"))
+        return (
+            _per_day(stored, margin=self.gap)
+            .join(visits, ["user_id", "day"])
+            .where(f"ended_at >= earliest - {self.gap} AND started_at <= latest + {self.gap}")
+            .select("user_id", "started_at", "ended_at")
+            .distinct()
+        )
+
+    def _activity_in(self, sessions: DataFrame, version: int) -> DataFrame:
+        days = _per_day(sessions, margin=0)
+        midnights = days.selectExpr(f"day * {SECONDS_PER_DAY} AS first_at")
+        stored = self.activity.read(before=version, near=midnights)
+        return (
+            stored.withColumn("day", F.expr(f"first_at DIV {SECONDS_PER_DAY}"))
+            .join(days, ["user_id", "day"])
+            .where("first_at BETWEEN started_at AND ended_at")
+            .select(stored.columns)
+        )
 
     def _sessions(self, activity: DataFrame) -> DataFrame:
         so_far = "OVER (PARTITION BY user_id ORDER BY slot)"
@@ -88,6 +104,13 @@ class RatingSessions(StreamingJob):
         )
 
 
+def _per_day(sessions: DataFrame, margin: int) -> DataFrame:
+    """Each session once for every ``day`` that comes within ``margin`` seconds of it."""
+    first, last = f"started_at - {margin}", f"ended_at + {margin}"
+    days = f"sequence(({first}) DIV {SECONDS_PER_DAY}, ({last}) DIV {SECONDS_PER_DAY})"
+    return sessions.withColumn("day", F.explode(F.expr(days)))
+
+
 def stream_rating_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:

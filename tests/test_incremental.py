@@ -1,5 +1,7 @@
 """Merges and streams under replays, reordering and stops. Their plain results are tested by SQL."""
 
+import os
+
 import pytest
 
 from cinelake.operators import evaluation
@@ -16,8 +18,8 @@ from cinelake.streaming.rating_files import RatingFileIngest
 from cinelake.streaming.runner import deliveries
 from cinelake.streaming.scoring import ModelUpdates, stream_mf_updates, stream_score_requests
 from cinelake.streaming.sessions import RatingSessions
-from cinelake.streaming.votes import MovieVotes
-from tests.support import assert_matches_sql, load_rows
+from cinelake.streaming.votes import MovieVotes, stream_movie_votes
+from tests.support import assert_matches_sql, load_rows, write_tables
 
 
 def shuffled_halves(rows):
@@ -108,6 +110,36 @@ def test_real_csv_files_are_ingested_as_they_arrive(spark, awkward_dir, tmp_path
     assert sorted(str(record.rating) for record in rejected) == ["3,5", "NaN", "None", "None"]
 
 
+def test_a_file_with_an_old_modification_time_is_ingested(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", RatingFileIngest(spark, str(tmp_path / "state"))
+    inbox.mkdir()
+    for user, modified in enumerate([1_700_000_000, 1_600_000_000]):
+        (inbox / f"{user}.csv").write_text(f"userId,movieId,rating,timestamp\n{user},2,3,4\r\n")
+        os.utime(inbox / f"{user}.csv", (modified, modified))
+        job.catch_up(str(inbox))
+    assert sorted(job.read().collect()) == [(0, 2, 3, 4), (1, 2, 3, 4)]
+
+
+def test_a_backfill_refuses_a_table_that_has_grown(spark, awkward_dir, tmp_path):
+    half = write_tables(tmp_path / "half", {"ratings": load_rows(awkward_dir, "ratings")[::2]})
+    stream_movie_votes(spark, half, str(tmp_path))
+    with pytest.raises(ValueError, match="has changed"):
+        stream_movie_votes(spark, awkward_dir, str(tmp_path))
+
+
+def test_a_restart_on_other_ratings_keeps_answering_alike(spark, tmp_path):
+    inbox, pair = str(tmp_path / "inbox"), {"user_id": 1, "movie_id": 32}
+    for request_id, rating in enumerate([2.0, 5.0]):
+        tables = {
+            "ratings": [pair | {"rating": rating}],
+            "prediction_requests": [pair | {"request_id": request_id}],
+        }
+        data_dir = write_tables(tmp_path / str(request_id), tables)
+        read_table(spark, data_dir, "prediction_requests").write.parquet(inbox, mode="append")
+        answers = stream_score_requests(spark, data_dir, str(tmp_path), inbox)
+    assert [answer.estimate for answer in answers.collect()] == [2.0, 2.0]
+
+
 def test_requests_in_a_live_inbox_are_answered_once(spark, awkward_dir, tmp_path):
     inbox, state = str(tmp_path / "inbox"), str(tmp_path / "state")
     for requests in shuffled_halves(read_table(spark, awkward_dir, "prediction_requests")):

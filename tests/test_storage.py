@@ -67,6 +67,17 @@ def test_a_replayed_merge_counts_once_and_a_stopped_one_not_at_all(spark, tmp_pa
         assert contents(table.read()) == [("a", total)]
 
 
+def test_only_buckets_that_keep_changing_are_compacted(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, snapshot_every=2, bucket_by="key")
+    for changes in [{"a": "0", "b": "0"}, {"a": "1"}, {"a": "2"}, {"a": "3"}, {"c": "4"}]:
+        table.commit(table_of(spark, **changes))
+    assert contents(table.read()) == [*zip("aaaabc", "012304")]
+    assert contents(table.read(near=table_of(spark, b="", z=""))) == [("b", "0")]
+    snapshots = spark.read.parquet(f"{tmp_path}/snapshots/*").select("key", "value")
+    assert contents(snapshots) == [*zip("aaa", "012")]
+    assert table.expired_folders() == [f"{tmp_path}/changes/00000000{n}" for n in (1, 2)]
+
+
 @pytest.fixture
 def base(spark, tmp_path):
     old = table_of(spark, a="old", b="old")
