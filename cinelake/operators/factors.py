@@ -1,6 +1,7 @@
 """Biased matrix factorization (Koren, Bell and Volinsky, 2009), trained with MLlib's ALS."""
 
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,93 +11,122 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.sql import double
 from cinelake.operators.biases import Damping, fit_biases
+from cinelake.operators.least_squares import solve_factors
 from cinelake.operators.ordering import number_rows
 from cinelake.operators.rating_model import RatingModel
 from cinelake.operators.tiles import as_lists, as_matrix
 from cinelake.session import in_parallel
-from cinelake.sources.storage import materialize
+from cinelake.sources.storage import materialize, release
 
 # Factors learned from n ratings keep n / (n + this) of their length. ALS scales its penalty by n,
 # which would otherwise let movies with one or two ratings top everyone's recommendations.
 _FACTOR_DAMPING = 2
 # The ridge penalty on factors that are fitted against a frozen other side.
 _FOLD_IN_PENALTY = 2.0
-# The least and the most ratings that one ALS block should hold.
-_RATINGS_PER_BLOCK = (100_000, 20_000_000)
+_SIDES = ("user", "movie")
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """How factors are trained. A user or movie with over ``shard_size`` ratings is split up."""
+    """How factors are trained. Equal settings give the same model on any cluster.
+
+    ``n_blocks`` is the number of ALS tasks; allow one for every twenty million ratings. A user or
+    movie with over ``shard_size`` ratings is split up.
+    """
 
     n_factors: int = 10
     regularization: float = 0.1
     n_iterations: int = 8
     seed: int = 0
     shard_size: int = 1_000_000
+    n_blocks: int = 4
+
+
+@dataclass(frozen=True)
+class SlottedPairs:
+    """Each pair's mean rating under compact *slots*, of which a busy id has ``n_shards``.
+
+    ALS takes 32-bit ids and solves all ratings of one in a single task, so it is given the slots.
+    """
+
+    rows: DataFrame
+    sharded: bool
+
+    @staticmethod
+    def of(ratings: DataFrame, shard_size: int, *keep: str) -> "SlottedPairs":
+        """Group and number the ratings. The ``keep`` columns must depend only on the pair."""
+        pairs = ratings.groupBy("user_id", "movie_id", *keep).agg(F.avg("rating").alias("rating"))
+        numberings = (partial(_first_slots, ratings, side, shard_size) for side in _SIDES)
+        users, movies = in_parallel(ratings.sparkSession, *numberings)
+        slots = {
+            f"{side}_slot": F.expr(f"{side}_slot + pmod(xxhash64({other}_id), {side}_n_shards)")
+            for side, other in (_SIDES, _SIDES[::-1])
+        }
+        rows = materialize(pairs.join(movies, "movie_id").join(users, "user_id").withColumns(slots))
+        return SlottedPairs(rows, not rows.where("user_n_shards > 1 OR movie_n_shards > 1").isEmpty())
 
 
 class TrainingSet:
-    """Ratings made ready for ALS once, so that several settings can be tried on them.
+    """Ratings made ready once, so that several settings can be tried on them.
 
-    ALS has no biases, takes 32-bit ids and solves all ratings of an id in one task. So it is given
-    what the biases leave over, under compact *slots*. An id with very many ratings is spread over
-    several slots, each large enough to learn the same factors, and their factors are averaged.
+    ALS has no biases, so it learns what the biases leave over. MLlib runs all rounds but the last
+    on slots. The last one gives every id, split or not, its exact least-squares factors.
     """
 
-    def __init__(self, ratings: DataFrame, shard_size: int = FactorSettings.shard_size):
+    def __init__(
+        self,
+        ratings: DataFrame,
+        shard_size: int = FactorSettings.shard_size,
+        pairs: SlottedPairs | None = None,
+    ):
         self.spark = ratings.sparkSession
-        self.baseline = fit_biases(ratings)
-        self._users, self._movies, self.n_ratings = in_parallel(
+        self.baseline, pairs = in_parallel(
             self.spark,
-            lambda: _slots(self.baseline.users, shard_size),
-            lambda: _slots(self.baseline.movies, shard_size),
-            lambda: self.baseline.movies.selectExpr("coalesce(sum(n_ratings), 0)").first()[0],
+            lambda: fit_biases(ratings),
+            lambda: pairs or SlottedPairs.of(ratings, shard_size),
         )
-
-        def first_slots(slots: DataFrame, side: str) -> DataFrame:
-            names = ("id", "bias", "slot", "n_shards")
-            return slots.where("shard = 0").selectExpr(*(f"{n} AS {side}_{n}" for n in names))
-
+        residual = f"rating - {double(self.baseline.global_mean)} - user_bias - movie_bias"
+        self._sharded = pairs.sharded
         self._residuals = materialize(
-            ratings.groupBy("user_id", "movie_id")
-            .agg(F.avg("rating").alias("rating"))
-            .join(first_slots(self._movies, "movie"), "movie_id")
-            .join(first_slots(self._users, "user"), "user_id")
-            .selectExpr(
-                "user_slot + pmod(xxhash64(movie_id), user_n_shards) AS user",
-                "movie_slot + pmod(xxhash64(user_id), movie_n_shards) AS item",
-                f"rating - {double(self.baseline.global_mean)} - user_bias - movie_bias AS rating",
-            )
+            pairs.rows.join(self.baseline.side("movie"), "movie_id")
+            .join(self.baseline.side("user"), "user_id")
+            .withColumn("rating", F.expr(residual))
         )
 
+    @property
+    def n_ratings(self) -> int:
+        """How many ratings there are, repeats included."""
+        return self.baseline.movies.selectExpr("coalesce(sum(n_ratings), 0)").first()[0]
+
     def fit(self, settings: FactorSettings) -> RatingModel:
         """The baseline model with factors learned under ``settings``."""
-        if self.n_ratings:
-            n_blocks = self._n_blocks(settings.n_factors)
-            learned = ALS(
-                rank=settings.n_factors,
-                regParam=settings.regularization,
-                maxIter=settings.n_iterations,
-                seed=settings.seed,
-                numUserBlocks=n_blocks,
-                numItemBlocks=n_blocks,
-            ).fit(self._residuals)
-            users, movies = in_parallel(
-                self.spark,
-                lambda: _with_factors(self._users, learned.userFactors, settings.n_factors),
-                lambda: _with_factors(self._movies, learned.itemFactors, settings.n_factors),
-            )
-        else:
-            users = movies = self.baseline.users.selectExpr("*", "array(0F) AS features")
-        return RatingModel(self.baseline.global_mean, users, movies, asdict(settings))
-
-    def _n_blocks(self, n_factors: int) -> int:
-        """One block per core, unless that would make blocks too slight or too large."""
-        smallest, largest = _RATINGS_PER_BLOCK
-        worthwhile = 1 + self.n_ratings * max(1, (n_factors // 10) ** 2) // smallest
-        cores = self.spark.sparkContext.defaultParallelism
-        return max(min(cores, worthwhile), 1 + self.n_ratings // largest)
+        if self.baseline.global_mean is None:
+            empty = self.baseline.users.selectExpr("*", "array(0F) AS features")
+            return RatingModel(None, empty, empty, asdict(settings))
+        learned = ALS(
+            rank=settings.n_factors,
+            regParam=settings.regularization,
+            maxIter=settings.n_iterations - 1,
+            seed=settings.seed,
+            numUserBlocks=settings.n_blocks,
+            numItemBlocks=settings.n_blocks,
+            userCol="user_slot",
+            itemCol="movie_slot",
+        ).fit(self._residuals)
+        slots = materialize(learned.userFactors)
+        movies = self._solve("movie", slots, "user_slot", settings)
+        users = self._solve("user", movies, "movie_id", settings)
+        release(slots)
+        mean = self.baseline.global_mean
+        return RatingModel(mean, _damped(users), _damped(movies), asdict(settings))
+
+    def _solve(self, side: str, fixed: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
+        own = (f"{side}_{name} AS {name}" for name in ("id", "slot", "n_shards", "n_ratings", "bias"))
+        rows = self._residuals.join(fixed.selectExpr(f"id AS {key}", "features"), key)
+        rows = rows.selectExpr(*own, "rating", "features")
+        return materialize(
+            solve_factors(rows, settings.n_factors, settings.regularization, self._sharded)
+        )
 
 
 def fit_factors(ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> RatingModel:
@@ -168,18 +198,13 @@ def _ridge(
     return np.linalg.solve(penalized, (target + penalty * before)[:, :, None])[:, :, 0]
 
 
-def _slots(biases: DataFrame, shard_size: int) -> DataFrame:
-    shards = biases.selectExpr("*", f"ceil(n_ratings / {shard_size}) AS n_shards").selectExpr(
-        "*", "explode(sequence(0, n_shards - 1)) AS shard"
-    )
-    return number_rows(shards, ["id", "shard"], "slot")
+def _first_slots(ratings: DataFrame, side: str, shard_size: int) -> DataFrame:
+    sized = ratings.groupBy(f"{side}_id").agg(F.expr(f"ceil(count(*) / {shard_size}) AS n_shards"))
+    shards = sized.selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
+    firsts = number_rows(shards, [f"{side}_id", "shard"], f"{side}_slot").where("shard = 0")
+    return firsts.drop("shard").withColumnRenamed("n_shards", f"{side}_n_shards")
 
 
-def _with_factors(slots: DataFrame, factors: DataFrame, n_factors: int) -> DataFrame:
+def _damped(table: DataFrame) -> DataFrame:
     trust = f"n_ratings / (n_ratings + {_FACTOR_DAMPING})"
-    features = ", ".join(f"float(avg(features[{j}]) * {trust})" for j in range(n_factors))
-    return materialize(
-        slots.join(factors.withColumnRenamed("id", "slot"), "slot")
-        .groupBy("id", "n_ratings", "bias")
-        .agg(F.expr(f"array({features}) AS features"))
-    )
+    return table.withColumn("features", F.expr(f"transform(features, x -> float(x * {trust}))"))

@@ -6,8 +6,7 @@ tile and returns only the winners, so candidate pairs never become rows and are
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice, pairwise
-from operator import itemgetter
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -132,14 +131,26 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def run_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The bounds of the runs of rows that agree in some integer columns."""
+    changes = np.any([np.diff(batch[key].to_numpy()) != 0 for key in keys], axis=0)
+    return np.concatenate(([0], np.flatnonzero(changes) + 1, [len(batch)]))
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Recut sorted batches so that no run of equal keys is divided between two of them."""
+    held = []
+    for batch in filter(len, batches):
+        last_run = run_bounds(batch, keys)[-2]
+        if last_run or (held and any(held[0][key][0] != batch[key][0] for key in keys)):
+            yield pa.concat_batches([*held, batch[:last_run]])
+            held = []
+        held.append(batch[last_run:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def fragments() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-        for batch in filter(len, batches):
-            cell, piece = batch["cell"].to_numpy(), batch["piece"].to_numpy()
-            cuts = np.flatnonzero((cell[1:] != cell[:-1]) | (piece[1:] != piece[:-1])) + 1
-            for start, stop in pairwise([0, *cuts, len(batch)]):
-                yield (cell[start], piece[start]), batch.slice(start, stop - start)
-
-    for _, group in groupby(fragments(), key=itemgetter(0)):
-        parts = [part for _, part in group]
-        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+    for batch in whole_runs(batches, ["cell", "piece"]):
+        for start, stop in pairwise(run_bounds(batch, ["cell", "piece"])):
+            yield batch.slice(start, stop - start)

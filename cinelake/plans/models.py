@@ -1,7 +1,7 @@
 """Fitting, validating and applying the rating models."""
 
 import logging
-from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,8 @@ from cinelake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-TUNING_GRID = tuple(
-    FactorSettings(n_factors, regularization, n_iterations=5)
-    for n_factors in (5, 20, 100)
-    for regularization in (0.02, 0.2)
-)
+# The factor counts and regularizations that tuning tries.
+TUNING_GRID = tuple(product((5, 20, 100), (0.02, 0.2)))
 
 
 @scratch()
@@ -39,6 +36,31 @@ def saved_or_fitted(ratings: DataFrame, model_path: str | None) -> RatingModel:
     return factors.fit_factors(ratings)
 
 
+def cross_validate(ratings: DataFrame, settings: FactorSettings | None = None) -> DataFrame:
+    """The errors per fold of the factor model, or without ``settings`` of the biases alone."""
+    return evaluation.fold_errors(evaluation.out_of_fold_estimates(ratings, settings))
+
+
+def validate_and_save(
+    ratings: DataFrame, output_dir: str | None, user_id: int, movie_id: int, settings: FactorSettings
+) -> DataFrame:
+    """The errors per fold, and a ``final`` row with one estimate of the model that was saved."""
+    errors, model = in_parallel(
+        ratings.sparkSession,
+        lambda: cross_validate(ratings, settings),
+        lambda: fit_and_save(ratings, output_dir, settings),
+    )
+    request = materialize(
+        model.movies.selectExpr(
+            f"{user_id:d}L AS user_id",
+            f"{movie_id:d}L AS movie_id",
+            "coalesce(sum(n_ratings), 0) AS n_ratings",
+        )
+    )
+    final = model.estimate(request).selectExpr("'final' AS label", "n_ratings", "estimate")
+    return errors.withColumnRenamed("fold", "label").unionByName(final, allowMissingColumns=True)
+
+
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each movie and each user rates above or below the overall mean."""
     return biases.fit_biases(inputs.usable_ratings(spark, data_dir)).as_table()
@@ -52,17 +74,14 @@ def converged_rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated errors of the bias-only model: the bar that a factor model has to beat."""
-    ratings = inputs.usable_ratings(spark, data_dir)
-    return evaluation.fold_errors(evaluation.out_of_fold_estimates(ratings, biases.fit_biases))
+    return cross_validate(inputs.usable_ratings(spark, data_dir))
 
 
 def mf_cross_validate(
     spark: SparkSession, data_dir: str, settings: FactorSettings = FactorSettings()
 ) -> DataFrame:
     """Cross-validated errors of the factor model."""
-    fit = partial(factors.fit_factors, settings=settings)
-    ratings = inputs.usable_ratings(spark, data_dir)
-    return evaluation.fold_errors(evaluation.out_of_fold_estimates(ratings, fit))
+    return cross_validate(inputs.usable_ratings(spark, data_dir), settings)
 
 
 def rating_model_run(
@@ -74,20 +93,8 @@ def rating_model_run(
     settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Cross-validate the factor model, save a fit on all ratings and estimate one rating."""
-    errors, model = in_parallel(
-        spark,
-        lambda: mf_cross_validate(spark, data_dir, settings),
-        lambda: fit_and_save(inputs.usable_ratings(spark, data_dir), output_dir, settings),
-    )
-    request = materialize(
-        model.movies.selectExpr(
-            f"{user_id:d}L AS user_id",
-            f"{movie_id:d}L AS movie_id",
-            "coalesce(sum(n_ratings), 0) AS n_ratings",
-        )
-    )
-    final = model.estimate(request).selectExpr("'final' AS label", "n_ratings", "estimate")
-    return errors.withColumnRenamed("fold", "label").unionByName(final, allowMissingColumns=True)
+    ratings = inputs.usable_ratings(spark, data_dir)
+    return validate_and_save(ratings, output_dir, user_id, movie_id, settings)
 
 
 def mf_fit(
@@ -128,9 +135,8 @@ def mf_out_of_fold_estimates(
     spark: SparkSession, data_dir: str, settings: FactorSettings = FactorSettings()
 ) -> DataFrame:
     """Every rating beside the estimate of a factor model that never saw it."""
-    fit = partial(factors.fit_factors, settings=settings)
     ratings = inputs.usable_ratings(spark, data_dir)
-    estimates = materialize(evaluation.out_of_fold_estimates(ratings, fit))
+    estimates = materialize(evaluation.out_of_fold_estimates(ratings, settings))
     for errors in sorted(estimates.groupBy("fold").agg(*evaluation.error_measures()).collect()):
         log.info("fold %d: RMSE %s, MAE %s", errors.fold, errors.rmse, errors.mae)
     return estimates
@@ -151,7 +157,13 @@ def mf_time_holdout(
 
 
 @scratch()
-def mf_tune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mf_tune(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_iterations: int = FactorSettings.n_iterations,
+    n_blocks: int = FactorSettings.n_blocks,
+) -> DataFrame:
     """Choose the factor count and the regularization by held-out error, and save the winner."""
     folds = evaluation.stored_folds(inputs.usable_ratings(spark, data_dir))
     known, held_out = evaluation.split_fold(folds, 0)
@@ -160,14 +172,15 @@ def mf_tune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
 
     rows = []
     if baseline.rmse is not None:
-        trials = evaluation.try_settings(training, held_out, TUNING_GRID)
+        grid = [FactorSettings(*tried, n_iterations, n_blocks=n_blocks) for tried in TUNING_GRID]
+        trials = evaluation.try_settings(training, held_out, grid)
         best = min(trials, key=lambda trial: trial.rmse)
         best.model.save(output_path(spark, output_dir, "rating_model"))
         shared = (training.n_ratings, baseline.n_ratings, baseline.rmse)
         rows = [
             (number, tried.n_factors, tried.regularization, *shared)
             + (trial.rmse, trial.mae, trial is best)
-            for number, (tried, trial) in enumerate(zip(TUNING_GRID, trials), start=1)
+            for number, (tried, trial) in enumerate(zip(grid, trials), start=1)
         ]
     schema = (
         "setting int, n_factors int, regularization double, n_train bigint, n_test bigint, "

@@ -1,12 +1,12 @@
 """Rating models on streams: answering requests, and learning from new ratings."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cinelake.operators.biases import fit_biases
-from cinelake.operators.evaluation import Trainer
 from cinelake.operators.factors import fit_factors, fold_in
 from cinelake.operators.rating_model import FACTOR_COLUMNS, RatingModel
 from cinelake.operators.ratings import usable
@@ -81,7 +81,7 @@ class ModelUpdates(StreamingJob):
 
 
 @scratch()
-def _trained_once(path: str, fit: Trainer, ratings: DataFrame) -> RatingModel:
+def _trained_once(path: str, fit: Callable, ratings: DataFrame) -> RatingModel:
     if RatingModel.is_saved(ratings.sparkSession, path):
         return RatingModel.load(ratings.sparkSession, path)
     return fit(ratings).save(path)

@@ -61,6 +61,22 @@ def test_splitting_busy_ids_over_slots_keeps_their_accuracy(planted, model):
     assert rmse(split, busy) < 1.15 * rmse(model, busy)
 
 
+@pytest.mark.parametrize("shard_size", [20, 1000])
+def test_every_user_gets_their_least_squares_factors(planted, shard_size):
+    fitted = factors.fit_factors(planted[0], replace(SETTINGS, shard_size=shard_size, n_iterations=2))
+    explained = fitted.explain(planted[0]).collect()
+
+    def undamped(features, n_ratings):
+        return np.array(features) * (n_ratings + 2) / n_ratings
+
+    for user in fitted.users.collect():
+        own = [row for row in explained if row.user_id == user.id]
+        inputs = np.array([undamped(row.movie_features, row.movie_n_ratings) for row in own])
+        rests = [row.rating - row.score + row.affinity for row in own]
+        best = np.linalg.solve(inputs.T @ inputs + 0.05 * len(own) * np.eye(3), inputs.T @ rests)
+        np.testing.assert_allclose(undamped(user.features, user.n_ratings), best, atol=1e-5)
+
+
 def test_unknown_ids_fall_back_on_what_is_known(spark):
     users = side(spark, [0.5], np.array([[2.0, 1]]))
     movies = side(spark, [-3], np.array([[3.0, 1]]))

@@ -6,6 +6,7 @@ from statistics import correlation, fmean, pstdev
 import numpy as np
 import pytest
 
+from cinelake.operators.factors import FactorSettings
 from cinelake.operators.rating_model import RatingModel
 from cinelake.plans import models, recommendations
 from cinelake.statements import statement
@@ -106,6 +107,7 @@ def test_tuning_saves_the_setting_with_the_lowest_error(run, spark, awkward_dir)
     assert (chosen.n_test, chosen.baseline_rmse) == pytest.approx((fold["n_ratings"], fold["rmse"]))
     settings = RatingModel.load(spark, f"{run.output_dir}/rating_model").settings
     assert (settings["n_factors"], settings["regularization"]) == chosen[1:3]
+    assert settings["n_iterations"] == FactorSettings.n_iterations
 
 
 @pytest.mark.job(models.mf_fold_in_users, "small_dir")
