@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.sql import double
+from cinelake.operators.hot_keys import HotKeys
 from cinelake.operators.rating_model import RatingModel
-from cinelake.sources.storage import materialize
+from cinelake.sources.storage import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -25,11 +26,19 @@ class Damping:
     movie: float = 25
 
 
-def fit_biases(ratings: DataFrame, damping: Damping = Damping()) -> RatingModel:
-    """The baseline model: movie biases first, then user biases on what those leave over."""
+def fit_biases(
+    ratings: DataFrame, damping: Damping = Damping(), hot_movies: HotKeys | None = None
+) -> RatingModel:
+    """The baseline model: movie biases first, then user biases on what those leave over.
+
+    Without ``hot_movies``, splitting them is left to adaptive execution.
+    """
     mean = ratings.agg(F.avg("rating")).first()[0]
     movies = _damped_means(ratings, "movie_id", f"rating - {double(mean)}", damping.movie)
-    return _with_user_biases(ratings, mean, movies, damping)
+    biases = movies.selectExpr("id AS movie_id", "bias")
+    rated = hot_movies.join(ratings, biases) if hot_movies else ratings.join(biases, "movie_id")
+    users = _damped_means(rated, "user_id", f"rating - {double(mean)} - bias", damping.user)
+    return RatingModel(mean, users, movies)
 
 
 def fit_joint_biases(
@@ -41,78 +50,90 @@ def fit_joint_biases(
     system over the movies, which preconditioned conjugate gradients solve in a few passes. Fitting
     the two sides in turn instead would crawl wherever one user and one movie share many rows.
     """
-    mean = ratings.agg(F.avg("rating")).first()[0]
-    state, last_energy = _unsolved_system(ratings, mean, damping), math.inf
+    system = _MovieSystem(ratings, damping)
+    last_energy = math.inf
     while True:
-        energy, error = state.selectExpr(
+        energy, error = system.state.selectExpr(
             "sum(residual * residual / diagonal)", "coalesce(max(abs(residual) / margin), 0)"
         ).first()
         log.info("joint biases: error at most %.2g", error)
         if error <= tolerance:
-            movies = state.selectExpr("movie_id AS id", "n_ratings", "bias")
-            return _with_user_biases(ratings, mean, movies, damping)
-        step = F.expr(f"residual / diagonal + {double(energy / last_energy)} * step")
-        state = _take_step(ratings, state.withColumn("step", step), energy, damping)
+            return system.finish()
+        system.take_step(energy, momentum=energy / last_energy)
         last_energy = energy
 
 
-def _damped_means(rows: DataFrame, key: str, value: str, damping: float) -> DataFrame:
+def _damped_means(
+    rows: DataFrame, key: str, value: str, damping: float, weight: str = "1L"
+) -> DataFrame:
     return materialize(
         rows.groupBy(F.expr(f"{key} AS id")).agg(
-            F.expr("count(*) AS n_ratings"),
-            F.expr(f"sum({value}) / ({double(damping)} + count(*)) AS bias"),
+            F.expr(f"sum({weight}) AS n_ratings"),
+            F.expr(f"sum({weight} * ({value})) / ({double(damping)} + sum({weight})) AS bias"),
         )
     )
 
 
-def _with_user_biases(
-    ratings: DataFrame, mean: float | None, movies: DataFrame, damping: Damping
-) -> RatingModel:
-    rated = ratings.join(movies.selectExpr("id AS movie_id", "bias"), "movie_id")
-    users = _damped_means(rated, "user_id", f"rating - {double(mean)} - bias", damping.user)
-    return RatingModel(mean, users, movies)
-
-
-def _left_by_users(rows: DataFrame, value: str, damping: Damping) -> DataFrame:
-    """The rows with ``rest``: what remains of a value after the user's damped mean of it."""
-    users = _damped_means(rows, "user_id", value, damping.user)
-    joined = rows.join(users.toDF("user_id", "user_ratings", "user_part"), "user_id")
-    return joined.withColumn("rest", F.expr(f"{value} - user_part"))
-
-
-def _unsolved_system(ratings: DataFrame, mean: float | None, damping: Damping) -> DataFrame:
-    """One row per movie, with a ``bias`` of 0 and the ``residual`` of its equation.
+class _MovieSystem:
+    """``state`` has one row per movie, with its ``bias`` so far and its equation's ``residual``.
 
     The system is diagonally dominant by ``margin``, so no bias is off by more than the greatest
-    ``abs(residual) / margin``.
+    ``abs(residual) / margin``. A pair's ``n`` ratings are one row, and hot ids are salted.
     """
-    user, movie = double(damping.user), double(damping.movie)
-    return materialize(
-        _left_by_users(ratings, f"rating - {double(mean)}", damping)
-        .groupBy("movie_id")
-        .agg(
-            F.expr("count(*) AS n_ratings"),
-            F.expr("sum(rest) AS residual"),
-            F.expr(f"{movie} + count(*) AS diagonal"),
-            F.expr(f"{movie} + sum({user} / ({user} + user_ratings)) AS margin"),
+
+    def __init__(self, ratings: DataFrame, damping: Damping):
+        self._damping, self._mean = damping, ratings.agg(F.avg("rating")).first()[0]
+        self._pairs = materialize(
+            ratings.groupBy("user_id", "movie_id").agg(
+                F.expr("count(*) AS n"), F.expr(f"avg(rating) - {double(self._mean)} AS value")
+            )
+        )
+        self._users, self._movies = HotKeys(self._pairs, "user_id"), HotKeys(self._pairs, "movie_id")
+        user, movie = double(damping.user), double(damping.movie)
+        users = self._user_means(self._pairs, "value")
+        self.state = self._stored = materialize(
+            self._with_users(self._pairs, users)
+            .groupBy("movie_id")
+            .agg(
+                F.expr("sum(n) AS n_ratings"),
+                F.expr("sum(n * (value - user_part)) AS residual"),
+                F.expr(f"{movie} + sum(n) AS diagonal"),
+                F.expr(f"{movie} + sum(n * {user} / ({user} + user_ratings)) AS margin"),
+            )
+            .selectExpr("*", "0D AS bias", "0D AS step")
+        )
+        release(users)
+
+    def take_step(self, energy: float, momentum: float) -> None:
+        """Move the biases along the next conjugate direction, as far as lowers the error most."""
+        step = F.expr(f"residual / diagonal + {double(momentum)} * step")
+        state = self.state.withColumn("step", step)
+        stepped = self._movies.join(self._pairs, state.select("movie_id", "step"))
+        users = self._user_means(stepped, "step")
+        rest = F.expr("sum(n * (step - user_part)) AS rest")
+        rests = self._with_users(stepped, users).groupBy("movie_id").agg(rest)
+        effect = F.expr(f"rest + {double(self._damping.movie)} * step")
+        state = materialize(state.join(rests, "movie_id").withColumn("effect", effect).drop("rest"))
+        release(users, self._stored)
+        stride = double(energy / state.selectExpr("sum(step * effect)").first()[0])
+        self._stored = state
+        self.state = state.withColumns(
+            {
+                "bias": F.expr(f"bias + {stride} * step"),
+                "residual": F.expr(f"residual - {stride} * effect"),
+            }
         )
-        .selectExpr("*", "0D AS bias", "0D AS step")
-    )
 
+    def finish(self) -> RatingModel:
+        """The model of the movie biases so far."""
+        rated = self._movies.join(self._pairs, self.state.select("movie_id", "bias"))
+        users = self._user_means(rated, "value - bias")
+        release(self._pairs)
+        movies = self.state.selectExpr("movie_id AS id", "n_ratings", "bias")
+        return RatingModel(self._mean, users, movies)
 
-def _take_step(ratings: DataFrame, state: DataFrame, energy: float, damping: Damping) -> DataFrame:
-    """Move the biases along ``step`` as far as lowers the error most."""
-    stepped = ratings.join(state.select("movie_id", "step"), "movie_id")
-    rests = _left_by_users(stepped, "step", damping).groupBy("movie_id").sum("rest")
-    state = materialize(
-        state.join(rests.toDF("movie_id", "rest"), "movie_id")
-        .withColumn("effect", F.expr(f"rest + {double(damping.movie)} * step"))
-        .drop("rest")
-    )
-    stride = double(energy / state.selectExpr("sum(step * effect)").first()[0])
-    return state.withColumns(
-        {
-            "bias": F.expr(f"bias + {stride} * step"),
-            "residual": F.expr(f"residual - {stride} * effect"),
-        }
-    )
+    def _user_means(self, pairs: DataFrame, value: str) -> DataFrame:
+        return _damped_means(pairs, "user_id", value, self._damping.user, weight="n")
+
+    def _with_users(self, pairs: DataFrame, users: DataFrame) -> DataFrame:
+        return self._users.join(pairs, users.toDF("user_id", "user_ratings", "user_part"))

@@ -2,8 +2,8 @@
 
 Movies are hashed into as few blocks as the work allows, and each user's history is cut along them.
 A tile receives the pieces for two blocks, counts common users and returns only each movie's best
-partners. The few users with huge histories, whose movie pairs would outnumber everyone else's, stay
-out of the tiles altogether: each is one bit on the movies they rated.
+partners. Heavy users, who rated a good part of all movies, would fill the tiles with pairs. However
+many there are, each is instead one bit on the movies they rated, and bits are compared 64 at a time.
 """
 
 import math
@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.scores import TIE_DECIMALS, best_first
 from cinelake.operators import tiles
-from cinelake.operators.ordering import top_per_group
+from cinelake.operators.ordering import number_rows, top_per_group
 from cinelake.sources.storage import materialize
 
 _MIN_COMMON = 2
-_HEAVY_USER_BITS = 8
+# A heavy user has rated at least this share of the movies, so a movie's bits number at most 32
+# times the mean audience.
+_HEAVY_SHARE = 1 / 32
+# A long history is paired with itself in stripes of about this many blocks.
+_STRIPE_BLOCKS = 64
 _MAX_BLOCK_MOVIES = 50_000
 _PRODUCTS_PER_STEP = 2_000_000
 
@@ -36,23 +40,19 @@ def co_rated_movies(
     """
     pairs = materialize(ratings.select("user_id", "movie_id").distinct())
     histories = materialize(pairs.groupBy("user_id").count())
-    heaviest = histories.where(f"count > {heavy_history}").orderBy(F.desc("count"), "user_id")
-    heavy_ids = ", ".join(str(user.user_id) for user in heaviest.take(_HEAVY_USER_BITS))
-    bit = f"int(array_position(cast(array({heavy_ids}) AS array<bigint>), user_id))"
-
-    movies = materialize(
-        pairs.groupBy("movie_id").agg(
-            F.expr("count(*) AS audience"),
-            F.expr(f"bit_or(shiftright(shiftleft(1, {bit}), 1)) AS heavy_users"),
-        )
-    )
-    products = histories.where(f"{bit} = 0").selectExpr("sum(pow(count, 2))").first()[0] or 0
-    n_blocks = 1 + int(max(math.sqrt(products / tile_products), movies.count() / _MAX_BLOCK_MOVIES))
-
+    n_movies = pairs.select("movie_id").distinct().count()
+    is_heavy = F.col("count") > max(heavy_history, _HEAVY_SHARE * n_movies)
+    n_heavy, products = histories.agg(
+        F.count_if(is_heavy), F.zeroifnull(F.sum(F.when(~is_heavy, F.pow("count", 2))))
+    ).first()
+    n_blocks = 1 + int(max(math.sqrt(products / tile_products), n_movies / _MAX_BLOCK_MOVIES))
+
+    movies = _movies(pairs, histories.where(is_heavy), n_heavy)
+    offers = _tile_partners(pairs.join(movies, "movie_id"), histories.where(~is_heavy), n_blocks, k)
+    if n_heavy >= _MIN_COMMON:
+        offers = offers.unionByName(_heavy_user_partners(movies, k))
     candidates = (
-        _tile_partners(pairs.where(f"{bit} = 0").join(movies, "movie_id"), n_blocks, k)
-        .unionByName(_heavy_user_partners(movies, k))
-        .repartition("movie_id")
+        offers.repartition("movie_id")
         .groupBy("movie_id", "other_movie_id")
         .agg(F.expr("max(n_common) AS n_common"), F.expr("max(cosine) AS cosine"))
     )
@@ -60,15 +60,47 @@ def co_rated_movies(
     return best.select("movie_id", "place", "other_movie_id", "n_common", "cosine")
 
 
-def _tile_partners(pairs: DataFrame, n_blocks: int, k: int) -> DataFrame:
+def _movies(pairs: DataFrame, heavy: DataFrame, n_heavy: int) -> DataFrame:
+    """``(movie_id, audience, heavy_users)``, the last as a list of 64-bit words."""
+    movies = pairs.groupBy("movie_id").agg(F.count("*").alias("audience"))
+    if not n_heavy:
+        return materialize(movies.selectExpr("*", "array(0L) AS heavy_users"))
+    words = (
+        pairs.join(number_rows(heavy, ["user_id"]), "user_id")
+        .groupBy("movie_id", F.expr("int(place DIV 64) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(place % 64))) AS bits"))
+        .groupBy("movie_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
+    )
+    listed = f"transform(sequence(0, {n_heavy // 64}), word -> coalesce(words[word], 0L))"
+    marked = movies.join(words, "movie_id", "left").withColumn("heavy_users", F.expr(listed))
+    return materialize(marked.drop("words"))
+
+
+def _tile_partners(pairs: DataFrame, histories: DataFrame, n_blocks: int, k: int) -> DataFrame:
     """The best partners per tile, among movies that share at least one ordinary user."""
-    segments = pairs.groupBy(
-        "user_id", F.expr(f"pmod(xxhash64(movie_id), {n_blocks}) AS block")
-    ).agg(F.expr("sort_array(collect_list(struct(movie_id, audience, heavy_users)))"))
+    n_stripes = f"ceil(least(count, {n_blocks}) / {_STRIPE_BLOCKS}) AS n_stripes"
+    segments = materialize(
+        pairs.join(histories.where("count > 1").selectExpr("user_id", n_stripes), "user_id")
+        .groupBy("user_id", "n_stripes", F.expr(f"pmod(xxhash64(movie_id), {n_blocks}) AS block"))
+        .agg(F.expr("sort_array(collect_list(struct(movie_id, audience, heavy_users))) AS movies"))
+    )
+    # A stated width, because adaptive execution would merge this small input into a few tasks.
+    width = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meeting = ["user_id", "left_stripe", "right_stripe"]
+    left, right = (
+        segments.selectExpr(
+            "user_id",
+            f"block AS {axis}",
+            f"movies AS {side}",
+            f"block % n_stripes AS {side}_stripe",
+            f"explode(sequence(0, n_stripes - 1)) AS {other}_stripe",
+        ).repartition(width, *meeting)
+        for side, other, axis in (("left", "right", "cell"), ("right", "left", "piece"))
+    )
     # Counting equal rows once keeps the audience of a blockbuster from flooding its tiles.
     rows = (
-        segments.toDF("user_id", "cell", "left")
-        .join(segments.toDF("user_id", "piece", "right"), "user_id")
+        left.join(right.hint("merge"), meeting)
         .where("cell < piece OR (cell = piece AND size(left) > 1)")
         .groupBy("cell", "piece", "left", "right")
         .count()
@@ -80,25 +112,22 @@ def _tile_partners(pairs: DataFrame, n_blocks: int, k: int) -> DataFrame:
 def _heavy_user_partners(movies: DataFrame, k: int) -> DataFrame:
     """The best partners if only heavy users counted, which is exact for the pairs no tile sees.
 
-    Movies with the same heavy users rank their partners alike, and of partners with the same heavy
-    users the smallest audiences rank first. So at most ``255 * (k + 1)`` offers serve all movies.
+    Movies with the same heavy users rank their partners alike, so one of them searches for all. Of
+    partners with the same heavy users, only those with the smallest audiences can win.
     """
-    shared = movies.where(f"bit_count(heavy_users) >= {_MIN_COMMON}")
-    offers = (
-        top_per_group(shared, ["heavy_users"], ["audience", "movie_id"], k + 1)
-        .selectExpr(
-            "movie_id AS other_movie_id",
-            "audience AS other_audience",
-            "heavy_users AS theirs",
-            f"explode(sequence(1, {2**_HEAVY_USER_BITS - 1})) AS heavy_users",
-        )
-        .withColumn("n_common", F.expr("bigint(bit_count(heavy_users & theirs))"))
-        .where(f"n_common >= {_MIN_COMMON}")
+    n_heavy = "aggregate(heavy_users, 0, (total, bits) -> total + bit_count(bits))"
+    shared = movies.where(f"{n_heavy} >= {_MIN_COMMON}")
+    smallest = top_per_group(shared, ["heavy_users"], ["audience", "movie_id"], k + 1)
+    members = materialize(smallest.withColumnRenamed("movie_id", "key").selectExpr("*", "0L AS cell"))
+    searchers = members.where("place = 1")
+    schema = "key bigint, other_movie_id bigint, other_audience bigint, n_common bigint"
+    offers = tiles.match_in_tiles(
+        *tiles.assign_tiles(searchers, members), partial(_best_offers, k=k + 1), schema
     )
     order = [F.expr("n_common * n_common / other_audience").desc(), "other_movie_id"]
-    best_offers = top_per_group(offers, ["heavy_users"], order, k + 1)
     return (
-        shared.join(F.broadcast(best_offers), "heavy_users")
+        shared.join(searchers.select("heavy_users", "key"), "heavy_users")
+        .join(materialize(top_per_group(offers, ["key"], order, k + 1)), "key")
         .where("movie_id != other_movie_id")
         .selectExpr(
             "movie_id",
@@ -109,11 +138,26 @@ def _heavy_user_partners(movies: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _bit_words(heavy_users: pa.ListArray) -> np.ndarray:
+    """One row per word and one column per movie."""
+    return heavy_users.flatten().to_numpy().view(np.uint64).reshape(len(heavy_users), -1).T
+
+
+def _best_offers(searchers: pa.RecordBatch, members: pa.RecordBatch, k: int):
+    n_common = np.zeros((len(searchers), len(members)), np.int64)
+    for ours, theirs in zip(_bit_words(searchers["heavy_users"]), _bit_words(members["heavy_users"])):
+        n_common += np.bitwise_count(ours[:, None] & theirs)
+    audience = members["audience"].to_numpy()
+    rows, columns = tiles.best_cells(n_common**2 / audience, n_common >= _MIN_COMMON, k)
+    keys, others = searchers["key"].to_numpy(), members["key"].to_numpy()
+    return keys[rows], others[columns], audience[columns], n_common[rows, columns]
+
+
 def _best_partners(tile: pa.RecordBatch, k: int):
     left, right = _Side(tile["left"]), _Side(tile["right"])
     a, b, n_common = _count_common(left, right, tile["count"].to_numpy())
-    heavy = left.heavy_users[a] & right.heavy_users[b]
-    n_common += np.array([mask.bit_count() for mask in range(2**_HEAVY_USER_BITS)])[heavy]
+    for ours, theirs in zip(left.heavy_users, right.heavy_users):
+        n_common += np.bitwise_count(ours[a] & theirs[b])
 
     wanted = (n_common >= _MIN_COMMON) & (left.movie_id[a] != right.movie_id[b])
     a, b, n_common = a[wanted], b[wanted], n_common[wanted]
@@ -138,7 +182,7 @@ class _Side:
             entries.field("movie_id").to_numpy(), return_index=True, return_inverse=True
         )
         self.audience = entries.field("audience").to_numpy()[first]
-        self.heavy_users = entries.field("heavy_users").to_numpy()[first]
+        self.heavy_users = _bit_words(entries.field("heavy_users"))[:, first]
 
 
 def _count_common(left: _Side, right: _Side, n_users: np.ndarray):
