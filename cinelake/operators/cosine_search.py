@@ -9,6 +9,7 @@ If the rarest term that two vectors share is ``t``, their cosine is the product
   also disposes of floods of copies and near copies.
 
 A first, cheap pass finds the floors. A second pass visits everything that could still reach them.
+The approximate search is a wider first pass alone, so its work per query does not grow with the corpus.
 Vectors are those of :func:`cinelake.operators.tfidf.vectorize`, and should be stored tables.
 """
 
@@ -31,6 +32,8 @@ from cinelake.sources.storage import materialize
 _IS_SEED_TERM = "(position < 4 OR position < 16 AND reach > 0.6)"
 _SEED_HOLDERS = 48
 
+_COMBINED_TERMS = 4
+
 # The second pass splits a term's holders into bands of reach: more bands for commoner terms.
 _MAX_BANDS = 64
 _N_BANDS = f"least({_MAX_BANDS}, 1 + doc_freq DIV 1024)"
@@ -73,6 +76,42 @@ def top_matches(
     return _keep_best(found.drop("place", "floor").union(search.sweep(unsettled, holders)), k)
 
 
+def likely_matches(vectors: DataFrame, k: int, n_terms: int = 12, n_holders: int = 32) -> DataFrame:
+    """Nearly the :func:`top_matches` among ``vectors``, from a bounded number of comparisons each.
+
+    A *cell* stands for one term, or for a combination of a vector's four heaviest. A query visits
+    those combinations and its ``n_terms`` heaviest terms, and in each meets the ``n_holders`` that
+    have most of their weight there. Rare terms find unusual matches, and combinations those made of
+    common terms only. Cosines are those of the whole vectors.
+    """
+    heaviest = "sort_array(transform(entries, e -> struct(e.weight, e.term_id)), false) AS terms"
+    combinations = f"filter(sequence(3, {2**_COMBINED_TERMS - 1}), mask -> bit_count(mask) > 1)"
+    chosen = f"filter(slice(terms, 1, {_COMBINED_TERMS}), (term, n) -> getbit(mask, n) = 1)"
+    ordered = vectors.selectExpr("key", "owner", heaviest)
+    singles = ordered.selectExpr("key", "owner", "posexplode(terms) AS (rank, term)").selectExpr(
+        "key", "owner", f"rank < {n_terms} AS visited", "array(term) AS terms"
+    )
+    combined = (
+        ordered.selectExpr("*", f"explode({combinations}) AS mask")
+        .where(f"mask < shiftleft(1, least(size(terms), {_COMBINED_TERMS}))")
+        .selectExpr("key", "owner", "true AS visited", f"{chosen} AS terms")
+    )
+    cells = materialize(
+        singles.union(combined).selectExpr(
+            "key",
+            "owner",
+            "visited",
+            "xxhash64(sort_array(terms.term_id)) AS cell",
+            "aggregate(terms.weight, 0D, (total, weight) -> total + weight * weight) AS share",
+        )
+    )
+    order = [best_first("share"), "key"]
+    per_owner = top_per_group(cells, ["cell", "owner"], order, k)
+    members = materialize(top_per_group(per_owner, ["cell"], order, n_holders))
+    search = _Search(vectors, vectors, k, tiles.TILE_SIZE)
+    return _keep_best(search.whole_cosines(cells.where("visited"), members), k)
+
+
 def pairs_above(
     vectors: DataFrame, threshold: float, tile_size: int = tiles.TILE_SIZE
 ) -> DataFrame:
@@ -121,9 +160,14 @@ class _Search:
         """Whole cosines with a bounded number of likely matches."""
         probes = _postings(self.queries).where(_IS_SEED_TERM)
         members = top_per_group(holders, ["term_id"], [F.desc("reach"), "key"], _SEED_HOLDERS)
+        sides = (side.withColumnRenamed("term_id", "cell") for side in (probes, members))
+        return self.whole_cosines(*sides)
+
+    def whole_cosines(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+        """The best cosines between the queries and targets that share a ``cell``."""
         return self._score(
-            probes.selectExpr("term_id AS cell", "key", "0 AS position", "0D AS floor"),
-            members.selectExpr("term_id AS cell", "key", "0 AS position"),
+            probes.selectExpr("cell", "key", "0 AS position", "0D AS floor"),
+            members.selectExpr("cell", "key", "0 AS position"),
         )
 
     def sweep(self, postings: DataFrame, holders: DataFrame) -> DataFrame:

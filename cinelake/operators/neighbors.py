@@ -11,7 +11,7 @@ from cinelake.functions.scores import TIE_DECIMALS, best_first
 from cinelake.functions.vectors import sparse_dot
 from cinelake.operators import tfidf
 from cinelake.operators.components import label_components
-from cinelake.operators.cosine_search import pairs_above, top_matches
+from cinelake.operators.cosine_search import likely_matches, pairs_above, top_matches
 from cinelake.operators.ordering import cyclic_successors, top_per_group
 from cinelake.session import in_parallel
 from cinelake.sources.storage import lookup_side, materialize
@@ -27,10 +27,10 @@ def as_neighbors(movies: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def similar_records(documents: DataFrame, k: int, quality: float = 1.0) -> DataFrame:
+def similar_records(documents: DataFrame, k: int, exact: bool = True) -> DataFrame:
     """``(record_no, similar_record_no, cosine, place)`` for documents keyed by ``record_no``."""
     vectors = tfidf.corpus_vectors(documents)
-    matches = top_matches(vectors, vectors, k, quality)
+    matches = top_matches(vectors, vectors, k) if exact else likely_matches(vectors, k)
     return matches.toDF("record_no", "similar_record_no", "cosine", "place")
 
 

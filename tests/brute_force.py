@@ -81,5 +81,22 @@ def cosines_between_owners(texts: Sequence[str | None], owners: Sequence[int]) -
     return matrix @ matrix.T * (owners[:, None] != owners)
 
 
+def cosine_rows(texts: Sequence[str | None], owners: Sequence[int], every: int) -> list[np.ndarray]:
+    """Some rows of :func:`cosines_between_owners`, for texts too many for a dense matrix."""
+    bags = [Counter(re.findall(r"\w\w+", (text or "").lower())) for text in texts]
+    rows = np.repeat(np.arange(len(bags)), list(map(len, bags)))
+    _, terms = np.unique([term for bag in bags for term in bag], return_inverse=True)
+    rarity = np.log((1 + len(bags)) / (1 + np.bincount(terms))) + 1
+    weights = [count for bag in bags for count in bag.values()] * rarity[terms]
+    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+
+    def cosines(row: int) -> np.ndarray:
+        vector = np.bincount(terms[rows == row], weights[rows == row], len(rarity))
+        products = np.bincount(rows, weights * vector[terms], len(bags))
+        return products * np.not_equal(owners, owners[row])
+
+    return [cosines(row) for row in range(0, len(bags), every)]
+
+
 def rmse(rows: Sequence[dict], column: str = "estimate") -> float:
     return math.sqrt(sum((row["rating"] - row[column]) ** 2 for row in rows) / len(rows))

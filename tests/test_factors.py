@@ -139,15 +139,15 @@ def test_top_unrated_equals_brute_force(spark, shelf_size):
     assert sorted(found.collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("tolerance", [0, 0.02])
-def test_nearest_directions_are_within_the_tolerance(spark, tolerance):
+@pytest.mark.parametrize(("n_probes", "tolerance"), [(900, 0), (24, 0.02)])
+def test_nearest_directions_are_within_the_tolerance(spark, n_probes, tolerance):
     features = np.random.default_rng(11).normal(size=(900, 6)).astype(np.float32)
     features[600:], features[0] = features[1], 0
     points = side(spark, np.zeros(900), features)
     units = features / np.linalg.norm(features.astype(float), axis=1, keepdims=True).clip(1e-300)
     cosines = units @ units.T - 3 * np.eye(900)
 
-    found = sorted(nearest_directions(points, tolerance, cell_size=10).collect())
+    found = sorted(nearest_directions(points, n_probes, n_roots=40).collect())
     assert [row.id for row in found] == list(range(1, 900))
     for key, other, cosine in found:
         assert cosine == pytest.approx(cosines[key, other])
