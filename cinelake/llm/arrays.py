@@ -73,21 +73,3 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for rows in portions(sizes, max_bytes):
             yield batch[rows]
-
-
-def run_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """The bounds of the runs of rows that agree in some integer columns."""
-    changes = np.any([np.diff(batch[key].to_numpy()) != 0 for key in keys], axis=0)
-    return np.concatenate(([0], np.flatnonzero(changes) + 1, [len(batch)]))
-
-
-def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Recut sorted batches so that no run of equal keys is divided between two of them."""
-    held = []
-    for batch in filter(len, batches):
-        batch = pa.concat_batches([*held, batch]) if held else batch
-        last_run = run_bounds(batch, keys)[-2]
-        held = [batch[last_run:]]
-        if last_run:
-            yield batch[:last_run]
-    yield from held

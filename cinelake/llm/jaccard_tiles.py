@@ -11,8 +11,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from cinelake.llm.arrays import dense_codes, portions, ranges, run_bounds, whole_runs
+from cinelake.llm.arrays import dense_codes, portions, ranges
 from cinelake.llm.minhash import JoinSettings, disagreement_limits, disagreements, shingles
+from cinelake.operators.tiles import run_bounds, whole_runs
 
 TILE = ["band", "key", "low_block", "high_block"]
 LINK_SCHEMA = "node bigint, n_links bigint, other bigint"
