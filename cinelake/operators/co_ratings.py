@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.scores import TIE_DECIMALS, best_first
 from cinelake.operators import tiles
 from cinelake.operators.ordering import number_rows, top_per_group
+from cinelake.operators.tiles import best_cells, expand_ranges
 from cinelake.sources.storage import materialize
 
 _MIN_COMMON = 2
@@ -148,7 +149,7 @@ def _best_offers(searchers: pa.RecordBatch, members: pa.RecordBatch, k: int):
     for ours, theirs in zip(_bit_words(searchers["heavy_users"]), _bit_words(members["heavy_users"])):
         n_common += np.bitwise_count(ours[:, None] & theirs)
     audience = members["audience"].to_numpy()
-    rows, columns = tiles.best_cells(n_common**2 / audience, n_common >= _MIN_COMMON, k)
+    rows, columns = best_cells(n_common**2 / audience, n_common >= _MIN_COMMON, k)
     keys, others = searchers["key"].to_numpy(), members["key"].to_numpy()
     return keys[rows], others[columns], audience[columns], n_common[rows, columns]
 
@@ -194,7 +195,7 @@ def _count_common(left: _Side, right: _Side, n_users: np.ndarray):
 
     codes, counts = np.empty(0, np.int64), np.empty(0)
     for start, stop in pairwise([0, *steps, len(row)]):
-        mine, theirs = tiles.expand_ranges(right_start[start:stop], fan_out[start:stop])
+        mine, theirs = expand_ranges(right_start[start:stop], fan_out[start:stop])
         entry = start + mine
         fresh = left.numbers[entry] * width + right.numbers[theirs]
         codes, slots = np.unique(np.concatenate([codes, fresh]), return_inverse=True)

@@ -25,6 +25,7 @@ from cinelake.functions.scores import TIE_DECIMALS, best_first
 from cinelake.functions.sql import double
 from cinelake.operators import tiles
 from cinelake.operators.ordering import top_per_group
+from cinelake.operators.tiles import best_cells, expand_ranges, flat_values, locate
 from cinelake.sources.storage import materialize
 
 # The first pass pairs a query's rarest terms with their farthest-reaching holders.
@@ -216,7 +217,7 @@ def _best_cosines(probes: pa.RecordBatch, members: pa.RecordBatch, k: int | None
         hopeful = np.flatnonzero(cosines.max(axis=1) >= floors)
         cosines, owners = cosines[hopeful], asking["owner"].to_numpy()[hopeful, None]
         allowed = (cosines >= floors[hopeful, None]) & (owners != members["owner"].to_numpy())
-        rows, columns = tiles.best_cells(cosines.round(TIE_DECIMALS), allowed, k)
+        rows, columns = best_cells(cosines.round(TIE_DECIMALS), allowed, k)
         keys, other_keys = asking["key"].to_numpy()[hopeful], members["key"].to_numpy()
         return keys[rows], other_keys[columns], cosines[rows, columns]
 
@@ -229,7 +230,7 @@ class _Entries:
     """The vectors on one side of a tile, as parallel arrays sorted by term."""
 
     def __init__(self, side: pa.RecordBatch):
-        terms, rows = tiles.flat_values(side["term_ids"])
+        terms, rows = flat_values(side["term_ids"])
         order = np.argsort(terms)
         self.n_rows, self.terms, self.rows = len(side), terms[order], rows[order]
         self.weights = side["weights"].flatten().to_numpy()[order]
@@ -246,13 +247,13 @@ class _Entries:
             products = self._dense(dense_terms) @ other._dense(dense_terms).T
         else:
             products = np.zeros((self.n_rows, other.n_rows))
-        mine, theirs = tiles.expand_ranges(starts, np.where(common[starts], 0, spans))
+        mine, theirs = expand_ranges(starts, np.where(common[starts], 0, spans))
         cells = self.rows[mine] * other.n_rows + other.rows[theirs]
         np.add.at(products.ravel(), cells, self.weights[mine] * other.weights[theirs])
         return products
 
     def _dense(self, terms: np.ndarray) -> np.ndarray:
-        columns, wanted = tiles.locate(self.terms, terms)
+        columns, wanted = locate(self.terms, terms)
         matrix = np.zeros((self.n_rows, len(terms)))
         matrix[self.rows[wanted], columns[wanted]] = self.weights[wanted]
         return matrix
