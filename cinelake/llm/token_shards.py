@@ -14,9 +14,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import task_files
 from cinelake.llm.arrays import binary_column, bounds_of, portions, text_slices
 from cinelake.llm.corpus import ids_and_texts
+from cinelake.llm.task_files import empty_folder, open_file, write_file
 from cinelake.llm.tokenizing import Encoder, shared_encoder
 from cinelake.llm.wavelet import WaveletMatrix
 from cinelake.operators.ordering import running_totals
@@ -54,7 +54,7 @@ class Shard:
     @classmethod
     def load(cls, path: str) -> "Shard":
         """Read a shard's file."""
-        with task_files.open_file(path) as stream:
+        with open_file(path) as stream:
             options = pa.ipc.IpcReadOptions(use_threads=False)
             row = pa.ipc.open_file(stream, options=options).get_batch(0)
         bounds = bounds_of(row["doc_tokens"].values.to_numpy())
@@ -146,7 +146,7 @@ def write_token_shards(
     text. Other columns are ignored. No rows give a manifest without shards.
     """
     spark = docs.sparkSession
-    folder = task_files.empty_folder(spark, folder)
+    folder = empty_folder(spark, folder)
     encoder = shared_encoder(spark, tokenizer_path, end_id)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +158,7 @@ def write_token_shards(
                     "file": [name],
                     "n_docs": [len(shard.doc_ids)],
                     "n_tokens": [shard.matrix.size],
-                    "n_bytes": [task_files.write_file(f"{folder}/{name}", [shard.to_bytes()])],
+                    "n_bytes": [write_file(f"{folder}/{name}", [shard.to_bytes()])],
                 }
             )
 

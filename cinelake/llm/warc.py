@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cinelake.llm import task_files
 from cinelake.llm.corpus import whole_text
+from cinelake.llm.task_files import empty_folder, open_file, write_file
 from cinelake.llm.warc_records import DamagedRecord, encode_record, read_records
 from cinelake.sources.storage import lookup_side, materialize
 
@@ -51,7 +51,7 @@ def write_archives(
     tie for the smallest id are responses. Other columns are ignored, and no rows give no archives.
     """
     spark = pages.sparkSession
-    folder = task_files.empty_folder(spark, folder)
+    folder = empty_folder(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"),
@@ -71,7 +71,7 @@ def write_archives(
         members = (encode_record(*_record(date, **row), level) for row in rows)
         if first := next(members, None):
             name = f"pages-{TaskContext.get().partitionId():08d}.warc.gz"
-            size = task_files.write_file(f"{folder}/{name}", chain([first], members))
+            size = write_file(f"{folder}/{name}", chain([first], members))
             yield pa.record_batch({"file": [name], "n_bytes": [size]})
 
     planned = captures.join(lookup_side(materialize(originals)), "digest", "left")
@@ -89,7 +89,7 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             rows, size = [], 0
-            with task_files.open_file(path) as stream:
+            with open_file(path) as stream:
                 for record in read_records(stream):
                     if record.problem and strict:
                         raise DamagedRecord(f"{path} at byte {record.offset}: {record.problem}")
