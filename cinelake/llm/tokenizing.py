@@ -6,6 +6,7 @@ at such places here, so the ids are those of encoding each text in one call, at
 
 import os
 import string
+import unicodedata
 from collections.abc import Callable
 from functools import partial
 from itertools import chain
@@ -94,8 +95,10 @@ def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
     opens[list(b",.")] = _BEFORE_STOP
     closes[:, list(string.punctuation.encode())] = _BEFORE_SPACE
     closes[:, list((string.ascii_letters + string.digits).encode())] = _BEFORE_SPACE | _BEFORE_STOP
-    for letter in filter(str.isalpha, map(chr, range(0x80, 0x800))):
-        closes[tuple(letter.encode())] = _BEFORE_SPACE | _BEFORE_STOP
+    for letter in map(chr, range(0x80, 0x800)):
+        # A few letters, such as the dotted capital I, end in a mark once they are normalized.
+        if (letter + unicodedata.normalize("NFKC", letter).lower()).isalpha():
+            closes[tuple(letter.encode())] = _BEFORE_SPACE | _BEFORE_STOP
     return opens, closes
 
 
