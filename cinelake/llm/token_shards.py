@@ -143,7 +143,7 @@ def write_token_shards(
 
     A null or empty text is the end id alone. A document is never divided, so a very long one makes a
     larger shard. Every row is stored: null ids come last, and rows that share an id are ordered by
-    text. Other columns are ignored. No rows give a manifest without shards.
+    the CRC-32 of their text. Other columns are ignored. No rows give a manifest without shards.
     """
     spark = docs.sparkSession
     folder = empty_folder(spark, folder)
@@ -162,7 +162,9 @@ def write_token_shards(
                 }
             )
 
-    ordered = ids_and_texts(docs).orderBy(F.asc_nulls_last("doc_id"), "text")
+    # Spark collects a sample of the keys to find the ranges, so whole texts must not be among them.
+    keys = F.asc_nulls_last("doc_id"), F.crc32("text")
+    ordered = ids_and_texts(docs).repartitionByRange(*keys).sortWithinPartitions(*keys, "text")
     written = storage.materialize(
         ordered.mapInArrow(write, "file string, n_docs bigint, n_tokens bigint, n_bytes bigint")
     )
