@@ -7,7 +7,9 @@ the waiting lengths adds the pieces that leave the least room. Texts are shuffle
 
 import math
 from bisect import bisect_left, bisect_right, insort
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from cinelake.llm.corpus import corpus_bytes, into_blocks
 from cinelake.llm.tokenizing import TOKEN, shared_encoder
 
 PIECE_SCHEMA = (
-    "doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, "
+    "doc_id bigint, row_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
 
@@ -43,8 +45,8 @@ def pack_documents(
     ids of padding; only the last window of a pool can have more. The result does not depend on the
     partitioning or the cluster.
 
-    A null or empty text is the end id alone. Every row is packed, also one with a null id; ``copy``
-    numbers the rows of one id from 0. Other columns are ignored, and no rows give no pieces.
+    A null or empty text is the end id alone. Every row is packed, also one with a null id; ``row_id``
+    tells rows with the same id apart. Other columns are ignored, and no rows give no pieces.
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("capacity must be positive and max_slack must not be negative")
@@ -53,18 +55,18 @@ def pack_documents(
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids, bounds = encoder().encode(pool["text"])
-        position, length, window, offset = _layout(fill_windows(bounds, capacity, max_slack))
+        windows = fill_windows(_turns(pool["text"], bounds), capacity, max_slack)
+        position, length, window, offset = _layout(windows)
         row = np.searchsorted(bounds, position, "right") - 1
-        doc_ids = pool["doc_id"].combine_chunks()
-        same_id = doc_ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        first_id = pool["block"][0].as_py() << 32
         return pa.table(
             {
-                "doc_id": doc_ids.take(row),
-                "copy": row - np.searchsorted(same_id, same_id[row]),
+                "doc_id": pool["doc_id"].take(row),
+                "row_id": first_id + row,
                 "start": position - bounds[row],
                 "length": length,
                 "doc_tokens": np.diff(bounds)[row],
-                "sequence_id": (pool["block"][0].as_py() << 32) + window,
+                "sequence_id": first_id + window,
                 "offset": offset,
                 "ids": binary_column(ids, np.append(position, len(ids))).cast(pa.binary()),
             }
@@ -123,6 +125,7 @@ class _Waiting:
     """The pieces that have no window yet, by length."""
 
     def __init__(self):
+        self.total = 0
         self.lengths: list[int] = []
         self._positions: dict[int, list[int]] = {}
 
@@ -130,10 +133,12 @@ class _Waiting:
         if not self._positions.setdefault(length, []):
             insort(self.lengths, length)
         self._positions[length].append(position)
+        self.total += length
 
     def take(self, length: int) -> Piece:
         if len(self._positions[length]) == 1:
             del self.lengths[bisect_left(self.lengths, length)]
+        self.total -= length
         return self._positions[length].pop(), length
 
     def fitting(self, room: int) -> Iterator[tuple[int, int]]:
@@ -141,13 +146,16 @@ class _Waiting:
             yield length, len(self._positions[length])
 
 
-def fill_windows(bounds: np.ndarray, capacity: int, max_slack: int) -> Iterator[list[Piece]]:
-    """The pieces of one window after the other, for documents with the given bounds."""
+def fill_windows(
+    turns: Iterable[Iterable[Piece]], capacity: int, max_slack: int
+) -> Iterator[list[Piece]]:
+    """The pieces of one window after the other, for documents that come in ``turns``.
+
+    Less than a window's worth of one turn is left to be packed with the next.
+    """
     waiting = _Waiting()
-    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        for position in range(start, end, capacity):
-            waiting.add(position, min(capacity, end - position))
-    while waiting.lengths:
+
+    def next_window() -> list[Piece]:
         room = capacity - waiting.lengths[-1]
         window = [waiting.take(waiting.lengths[-1])]
         for length, count in fullest_multiset(waiting.fitting(room), room).items():
@@ -157,7 +165,26 @@ def fill_windows(bounds: np.ndarray, capacity: int, max_slack: int) -> Iterator[
             position, length = waiting.take(waiting.lengths[-1])
             window.append((position, room))
             waiting.add(position + room, length - room)
-        yield window
+        return window
+
+    for documents in turns:
+        for start, length in documents:
+            for done in range(0, length, capacity):
+                waiting.add(start + done, min(capacity, length - done))
+        while waiting.total >= capacity:
+            yield next_window()
+    if waiting.total:
+        yield next_window()
+
+
+def _turns(texts: pa.ChunkedArray, bounds: np.ndarray) -> Iterable[list[Piece]]:
+    """The first copy of each text, then the second and so on, so that copies seldom share a window."""
+    seen, turns = Counter(), defaultdict(list)
+    codes = texts.combine_chunks().dictionary_encode().indices.to_pylist()
+    for code, (start, end) in zip(codes, pairwise(bounds.tolist())):
+        turns[seen[code]].append((start, end - start))
+        seen[code] += 1
+    return turns.values()
 
 
 def _layout(windows: Iterable[list[Piece]]) -> np.ndarray:
