@@ -9,6 +9,7 @@ from dataclasses import fields, is_dataclass, replace
 from pyspark.sql import DataFrame
 
 from cinelake.plans import (
+    analysis,
     audits,
     catalog,
     ingest,
@@ -18,6 +19,7 @@ from cinelake.plans import (
     ratings,
     recommendations,
     refresh,
+    republish,
     similarity,
     steps,
 )
@@ -25,7 +27,8 @@ from cinelake.session import session_builder
 from cinelake.sources.storage import scratch
 from cinelake.streaming import daily_totals, genres, rating_files, scoring, sessions, votes
 
-_BATCH = (refresh, ingest, audits, catalog, rankings, similarity, ratings, models, recommendations)
+_RUNS = (refresh, republish, analysis)
+_BATCH = (ingest, audits, catalog, rankings, similarity, ratings, models, recommendations)
 _INCREMENTAL = (maintenance, rating_files, votes, daily_totals, sessions, genres, scoring)
 
 
@@ -33,7 +36,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the functions whose first parameters are ``spark`` and ``data_dir``."""
     return {
         name: member
-        for module in (*_BATCH, *_INCREMENTAL, steps)
+        for module in (*_RUNS, *_BATCH, *_INCREMENTAL, steps)
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

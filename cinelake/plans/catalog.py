@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.operators import profiles
 from cinelake.plans import inputs
 from cinelake.sources.storage import output_path, scratch, store
-from cinelake.sources.tables import read_table
 
 
 @scratch()
 def catalog_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table sizes and the data of the genre, word, collection and year charts."""
-    ratings = read_table(spark, data_dir, "ratings")
+    ratings = inputs.all_ratings(spark, data_dir)
     report = profiles.catalog_report(inputs.movies(spark, data_dir), ratings)
     return store(report, output_path(spark, output_dir, "catalog_report"))
 

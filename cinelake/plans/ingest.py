@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import lists
 from cinelake.operators import cleaning
+from cinelake.operators.ordering import number_rows
 from cinelake.plans import inputs
 from cinelake.sources import csv_files
+from cinelake.sources.publishing import publish
 from cinelake.sources.storage import output_path, store
 from cinelake.sources.tables import MOVIE_COLUMNS, RATING_COLUMNS, read_table
 
@@ -29,6 +31,18 @@ def rating_records(spark: SparkSession, input_dir: str) -> DataFrame:
     return csv_files.read_delivery(spark, delivery, RATING_COLUMNS).drop("record_pos")
 
 
+def numbered_records(records: DataFrame) -> DataFrame:
+    """The cells that cleaning uses, under a ``record_no`` that follows file name and position."""
+    kept = records.select(*RECORD_ORDER, *cleaning.MOVIE_FIELDS)
+    return number_rows(kept, RECORD_ORDER, "record_no").drop(*RECORD_ORDER)
+
+
+def publish_clean_tables(movies: DataFrame, ratings: DataFrame, clean_dir: str) -> None:
+    """Replace both clean tables under their fixed names; ``clean_dir`` is then a data folder."""
+    tables = {inputs.CLEAN_MOVIES: movies, inputs.CLEAN_RATINGS: ratings}
+    publish(movies.sparkSession, tables, clean_dir, write=store)
+
+
 def store_clean_movies(raw: DataFrame, path: str) -> DataFrame:
     """Overwrite the clean movies table, logging what cleaning did without a second pass."""
     before, after = Observation(), Observation()

@@ -1,14 +1,31 @@
-"""The views of the input tables that most jobs start from."""
+"""The views of the input tables that most jobs start from.
+
+In a folder without the raw tables, the clean tables of a daily run take their place.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import cleaning, films, ratings
-from cinelake.sources.storage import materialize
-from cinelake.sources.tables import read_table
+from cinelake.sources.publishing import current_path
+from cinelake.sources.storage import exists, materialize
+from cinelake.sources.tables import read_table, table_path
+
+# The names under which later jobs expect the two clean tables.
+CLEAN_MOVIES = "movies_processing1"
+CLEAN_RATINGS = "ratings_processing1"
+
+
+def _clean_stand_in(spark: SparkSession, data_dir: str, raw: str, clean: str) -> DataFrame | None:
+    if exists(spark, table_path(data_dir, raw)):
+        return None
+    path = current_path(spark, data_dir, clean)
+    return spark.read.parquet(path) if exists(spark, path) else None
 
 
 def movies(spark: SparkSession, data_dir: str, *raw_columns: str) -> DataFrame:
     """The clean catalog, plus any raw columns. Only the cells that a job uses get decoded."""
+    if (clean := _clean_stand_in(spark, data_dir, "movies_raw", CLEAN_MOVIES)) and not raw_columns:
+        return clean
     raw = read_table(spark, data_dir, "movies_raw")
     return cleaning.clean_movies(raw, keep=("record_no", *raw_columns))
 
@@ -18,9 +35,15 @@ def stored_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(movies(spark, data_dir).drop("tagline"))
 
 
+def all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating, usable or not. The clean table has no times."""
+    clean = _clean_stand_in(spark, data_dir, "ratings", CLEAN_RATINGS)
+    return clean or read_table(spark, data_dir, "ratings")
+
+
 def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings with both ids and a value on the scale."""
-    return ratings.usable(read_table(spark, data_dir, "ratings"))
+    return ratings.usable(all_ratings(spark, data_dir))
 
 
 def film_genres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.functions.sql import quote
 from cinelake.operators import neighbors, ranking
-from cinelake.operators.cleaning import MOVIE_FIELDS
-from cinelake.operators.ordering import number_rows
 from cinelake.plans import ingest, inputs
 from cinelake.session import in_parallel
 from cinelake.sources import publishing, storage
@@ -87,7 +85,8 @@ class DailyRefresh:
         self.spark = spark
         self.input_dir = input_dir
         self.publish_dir = publish_dir or storage.fresh_folder(spark)
-        self.run_dir = f"{work_dir or storage.fresh_folder(spark)}/{run_id or uuid.uuid4().hex}"
+        self.work_dir = work_dir or storage.fresh_folder(spark)
+        self.run_dir = f"{self.work_dir}/{run_id or uuid.uuid4().hex}"
 
     def run(self) -> None:
         """Run the stages that are not finished yet, retrying a failed one once."""
@@ -123,9 +122,7 @@ class DailyRefresh:
 
     def clean_movies(self) -> DataFrame:
         """The typed movies, in the order of their files and of their positions in them."""
-        order = ingest.RECORD_ORDER
-        records = self._read("land_movies").select(*order, *MOVIE_FIELDS)
-        numbered = number_rows(records, order, "record_no").drop(*order)
+        numbered = ingest.numbered_records(self._read("land_movies"))
         return ingest.store_clean_movies(numbered, self.path("clean_movies"))
 
     def clean_ratings(self) -> DataFrame:
@@ -142,7 +139,9 @@ class DailyRefresh:
         return storage.store(matched, self.path("similarity"))
 
     def publish(self) -> DataFrame:
-        """Both results, in place of the previous run's."""
+        """Both clean tables in ``work_dir`` and both results, in place of the previous run's."""
+        clean = self._read("clean_movies"), self._read("clean_ratings")
+        ingest.publish_clean_tables(*clean, self.work_dir)
         publish_results(self._read("ranking"), self._read("similarity"), self.publish_dir)
         return read_published(self.spark, self.publish_dir)
 

@@ -1,10 +1,15 @@
+from datetime import datetime
+
 import pytest
 
 from cinelake.cli import main
+from cinelake.operators.rating_model import RatingModel
+from cinelake.plans.analysis import analyze_clean_tables, delivery_to_analysis
 from cinelake.plans.refresh import DailyRefresh, read_published
+from cinelake.plans.republish import refresh_from_updates
 from cinelake.statements import statement
 from tests.awkward_rows import movie_csv, raw_movie
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql, write_tables
 
 
 class Killed(BaseException):
@@ -75,3 +80,42 @@ def test_a_failed_stage_is_retried_once(spark, csv_dir, failures, outcome):
         refresh.run()
     finished = {row.stage for row in refresh.progress().collect()}
     assert ("land_ratings" in finished) == (failures == 1)
+
+
+def test_a_daily_run_feeds_the_report_and_the_model(spark, csv_dir, tmp_path):
+    DailyRefresh(spark, csv_dir, work_dir=str(tmp_path)).run()
+    report = analyze_clean_tables(spark, str(tmp_path), model_dir=str(tmp_path)).collect()
+    rows = {(row.section, row.label): row for row in report}
+    assert (rows["size", "movies"].n, rows["size", "ratings"].n, rows["genre", "Farce"].n) == (2, 1, 2)
+    assert (rows["model", "final"].n, rows["model", "final"].estimate) == (1, 3.5)
+    assert RatingModel.load(spark, f"{tmp_path}/rating_model").global_mean == 3.5
+
+
+@pytest.mark.job(delivery_to_analysis, "small_dir")
+def test_a_delivery_yields_a_model_that_beats_the_baseline(run, small_dir):
+    rows = {(row.section, row.label): row for row in run.rows}
+    assert rows["size", "movies"].n == len(run_sql(small_dir, statement("delivered_catalog")))
+    assert rows["size", "ratings"].n == len(run_sql(small_dir, statement("clean_ratings")))
+    assert rows["model", "mean"].rmse < rows["model", "mean"].baseline_rmse
+
+
+def test_updates_reach_the_published_neighbors_once(spark, tmp_path):
+    def update(number, movie, withdrawn=False):
+        return movie | {"update_no": number, "changed_at": datetime(2023, 1, 1), "withdrawn": withdrawn}
+
+    taglines = {1: "red fox", 2: "red hen", 3: "blue sea", 4: "blue sky"}
+    tables = {
+        "movies_raw": [raw_movie(number, tagline=text) for number, text in taglines.items()],
+        "movie_updates": [update(1, {"id": "2"}, True), update(2, raw_movie(0, tagline="sly fox"))],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    places = {"catalog_dir": f"{tmp_path}/catalog", "publish_dir": f"{tmp_path}/public"}
+    for _ in range(2):
+        changes = refresh_from_updates(spark, data_dir, **places).orderBy("id")
+        assert changes.drop("title", "score", "similar_movie_name").collect() == [
+            (0, 1, None, "added"),
+            (1, 0, 2, "rematched"),
+            (2, None, 1, "removed"),
+            (3, 4, 4, "kept"),
+            (4, 3, 3, "kept"),
+        ]
