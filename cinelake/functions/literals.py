@@ -136,8 +136,9 @@ def to_json(cell: str) -> Column:
 
 
 def _decode(cell: str, schema: str, plain: str, flat: str, decoded: str, shape: Callable) -> Column:
-    is_plain, is_flat = (F.expr(f"{cell} RLIKE {_whole_cell(form)}") for form in (plain, flat))
-    others = _in_python(F.when(~(is_plain | is_flat), F.expr(cell)), shape)
+    forms = (plain, flat, f"{_RECORD}|{_RECORD_LIST}|{_SCALAR}")
+    is_plain, is_flat, is_any_flat = (F.expr(f"{cell} RLIKE {_whole_cell(form)}") for form in forms)
+    others = _in_python(F.when(~(is_plain | is_any_flat), F.expr(cell)), shape)
     return (
         F.when(is_plain, F.from_json(F.expr(cell), schema))
         .when(is_flat, F.expr(decoded))

@@ -5,7 +5,7 @@ import math
 import re
 import warnings
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -98,5 +98,18 @@ def cosine_rows(texts: Sequence[str | None], owners: Sequence[int], every: int)
     return [cosines(row) for row in range(0, len(bags), every)]
 
 
+def bias_model(training: Sequence[dict]) -> Callable[[dict], float]:
+    """The clipped estimate of mean and damped biases for a row with a user and a movie."""
+    mean = sum(row["rating"] for row in training) / len(training)
+    n_by_movie, n_by_user = (Counter(row[key] for row in training) for key in ("movie_id", "user_id"))
+    movies, users = Counter(), Counter()
+    for row in training:
+        movies[row["movie_id"]] += (row["rating"] - mean) / (25 + n_by_movie[row["movie_id"]])
+    for row in training:
+        rest = row["rating"] - mean - movies[row["movie_id"]]
+        users[row["user_id"]] += rest / (10 + n_by_user[row["user_id"]])
+    return lambda row: min(max(mean + users[row["user_id"]] + movies[row["movie_id"]], 1), 5)
+
+
 def rmse(rows: Sequence[dict], column: str = "estimate") -> float:
     return math.sqrt(sum((row["rating"] - row[column]) ** 2 for row in rows) / len(rows))

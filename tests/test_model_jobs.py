@@ -10,7 +10,7 @@ from cinelake.operators.factors import FactorSettings
 from cinelake.operators.rating_model import RatingModel
 from cinelake.plans import models, recommendations
 from cinelake.statements import statement
-from tests.brute_force import rmse
+from tests.brute_force import bias_model, rmse
 from tests.support import load_rows, run_sql
 
 
@@ -25,6 +25,11 @@ def movies_by_user(rows, column="movie_id"):
     return movies
 
 
+def assert_baseline(found, training):
+    expected = map(bias_model(training), found)
+    np.testing.assert_allclose([row["baseline"] for row in found], list(expected))
+
+
 @pytest.fixture(scope="module")
 def folds(small_dir):
     return query(small_dir, "kfold_split")
@@ -94,6 +99,7 @@ def test_the_model_beats_the_baseline_on_later_ratings(run, small_dir):
     assert len(found) == sum(row["rated_at"] > cut for row in dated)
     assert all(row["rated_at"] > cut for row in found)
     assert all(row["known_user"] == (row["user_id"] in known) for row in found)
+    assert_baseline(found, [row for row in dated if row["rated_at"] <= cut])
     assert rmse(found) < 0.97 * rmse(found, "baseline")
 
 
@@ -119,6 +125,7 @@ def test_folded_in_users_beat_the_movie_biases(run, small_dir, folds):
     found = run.dicts
     assert len(found) == len(theirs) - n_known.total()
     assert all(row["n_known"] == n_known[row["user_id"]] for row in found)
+    assert_baseline(found, [row for row in ratings if row["user_id"] in regulars])
     assert rmse(found) < 0.9 * rmse(found, "baseline")
 
 
@@ -128,6 +135,7 @@ def test_catalog_entries_improve_estimates_for_unrated_movies(run, small_dir, fo
     recent = {film["movie_id"] for film in films if film["release_date"].year >= 2017}
     found = run.dicts
     assert len(found) == sum(row["movie_id"] in recent for row in folds)
+    assert_baseline(found, [row for row in folds if row["movie_id"] not in recent])
     assert rmse(found) < 0.95 * rmse(found, "baseline")
 
 
@@ -148,6 +156,23 @@ def test_recommendations_are_the_saved_models_best(run, spark, folds):
     np.testing.assert_allclose(lists["score"], scores[chosen])
     np.testing.assert_allclose(lists["score"], -np.sort(-scores)[:, :10].ravel())
 
+    first_two = {tuple(movies) for movies in lists["movie_id"].to_numpy().reshape(-1, 10)[:, :2]}
+    assert any(pair[::-1] in first_two for pair in first_two)
+    rated = movie_ids.searchsorted([row["movie_id"] for row in folds])
+    counts, totals = np.bincount(rated), np.bincount(rated, [row["rating"] for row in folds])
+    well_known = chosen[1][counts[chosen[1]] >= 20]
+    assert (totals / counts)[well_known].mean() >= model.global_mean + 0.1
+
+
+@pytest.mark.job(models.mf_predict, "awkward_dir")
+def test_requests_are_answered_from_a_model_fitted_for_them(run, awkward_dir):
+    answers = sorted(run.rows)
+    plain = sorted(tuple(row.values()) for row in query(awkward_dir, "stream_score_requests"))
+    assert [answer[:5] for answer in answers] == [row[:5] for row in plain]
+    assert [np.clip(sum(a[5:8]), 1, 5) for a in answers] == pytest.approx([row[5] for row in plain])
+    assert [np.clip(sum(a[5:9]), 1, 5) for a in answers] == pytest.approx([a[9] for a in answers])
+    assert any(answer.affinity for answer in answers)
+
 
 @pytest.mark.job(recommendations.recommendation_hit_rate, "small_dir")
 def test_lists_hit_far_more_favorites_than_chance(run, folds):

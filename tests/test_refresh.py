@@ -1,5 +1,3 @@
-from datetime import datetime
-
 import pytest
 
 from cinelake.cli import main
@@ -8,7 +6,7 @@ from cinelake.plans.analysis import analyze_clean_tables, delivery_to_analysis
 from cinelake.plans.refresh import DailyRefresh, read_published
 from cinelake.plans.republish import refresh_from_updates
 from cinelake.statements import statement
-from tests.awkward_rows import movie_csv, raw_movie
+from tests.awkward_rows import movie_csv, raw_movie, update
 from tests.support import assert_matches_sql, run_sql, write_tables
 
 
@@ -94,19 +92,17 @@ def test_a_daily_run_feeds_the_report_and_the_model(spark, csv_dir, tmp_path):
 @pytest.mark.job(delivery_to_analysis, "small_dir")
 def test_a_delivery_yields_a_model_that_beats_the_baseline(run, small_dir):
     rows = {(row.section, row.label): row for row in run.rows}
-    assert rows["size", "movies"].n == len(run_sql(small_dir, statement("delivered_catalog")))
-    assert rows["size", "ratings"].n == len(run_sql(small_dir, statement("clean_ratings")))
+    sizes = {row["stage"]: row for row in run_sql(small_dir, statement("refresh_report")).to_pylist()}
+    for table in ("movies", "ratings"):
+        assert rows["size", table].n == sizes[f"clean_{table}"]["n_rows"]
     assert rows["model", "mean"].rmse < rows["model", "mean"].baseline_rmse
 
 
 def test_updates_reach_the_published_neighbors_once(spark, tmp_path):
-    def update(number, movie, withdrawn=False):
-        return movie | {"update_no": number, "changed_at": datetime(2023, 1, 1), "withdrawn": withdrawn}
-
     taglines = {1: "red fox", 2: "red hen", 3: "blue sea", 4: "blue sky"}
     tables = {
         "movies_raw": [raw_movie(number, tagline=text) for number, text in taglines.items()],
-        "movie_updates": [update(1, {"id": "2"}, True), update(2, raw_movie(0, tagline="sly fox"))],
+        "movie_updates": [update(1, 1, "2", withdrawn=True), update(2, 1, "0", tagline="sly fox")],
     }
     data_dir = write_tables(tmp_path, tables)
     places = {"catalog_dir": f"{tmp_path}/catalog", "publish_dir": f"{tmp_path}/public"}

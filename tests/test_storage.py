@@ -10,6 +10,7 @@ from cinelake.session import in_parallel
 from cinelake.sources import publishing, storage
 from cinelake.sources.csv_files import read_csv
 from cinelake.sources.versioned import VersionedTable
+from cinelake.streaming.rating_files import DistinctRatings
 from cinelake.streaming.votes import stream_movie_votes
 
 SCHEMA = "key bigint, value string"
@@ -40,7 +41,7 @@ def test_a_cluster_gets_no_machine_local_folder():
 
 
 def test_later_versions_replace_rows_across_snapshots(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, ("key",), snapshot_every=2)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ("key",), snapshot_every=2, bucket_by="0")
     assert contents(table.read()) == []
     for version, changes in enumerate([{"a": "0", "b": "0"}, {"b": "1"}, {"c": "2"}, {"a": "3"}]):
         assert table.next_version() == version
@@ -78,6 +79,19 @@ def test_only_buckets_that_keep_changing_are_compacted(spark, tmp_path):
     assert table.expired_folders() == [f"{tmp_path}/changes/00000000{n}" for n in (1, 2)]
 
 
+def test_a_small_batch_with_a_very_late_row_reads_little_of_the_state(spark, tmp_path):
+    history = spark.range(300_000).selectExpr(
+        "id AS user_id", "id AS movie_id", "3D AS rating", "pmod(xxhash64(id), 60000000) AS rated_at"
+    )
+    seen = DistinctRatings(spark, str(tmp_path))
+    seen.add(history, version=0)
+    batch = spark.createDataFrame([(5,), (30_000_000,), (59_999_000,)], "rated_at bigint")
+    stored = seen.table.read(near=batch)
+    n_wanted = len(stored.collect())
+    scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < n_wanted <= scan.metrics().apply("numOutputRows").value() < 10_000
+
+
 @pytest.fixture
 def base(spark, tmp_path):
     old = table_of(spark, a="old", b="old")
