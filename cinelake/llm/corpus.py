@@ -13,6 +13,7 @@ from cinelake.sources.tables import table_path
 
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
+_MAX_FILTER_WORDS = 1 << 21
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,6 +71,20 @@ def repeat_number(key: str) -> Column:
     return F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
 
 
+def join_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """An inner join of bulky rows with a stored table, which shuffles few rows that have no match.
+
+    A Bloom filter of the wanted keys is broadcast first. Its size is bounded, so with over some tens
+    of millions of keys it fills up, and this becomes a plain shuffle join.
+    """
+    n_words = min(1 + wanted.count() // 4, _MAX_FILTER_WORDS)
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 18), {n_words})").alias("_word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {n}) & 63))" for n in (0, 6, 12))
+    bloom = wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    likely = rows.select("*", word).join(F.broadcast(bloom), "_word").where(f"({bits}) & ~_bits = 0")
+    return likely.select(rows.columns).join(wanted.hint("merge"), key)
+
+
 def corpus_bytes(docs: DataFrame) -> int:
     """The size of all rows, from which operators derive how many blocks they need."""
     return docs.agg(F.sum(F.octet_length(whole_text()).cast("bigint") + _ROW_BYTES)).first()[0] or 1

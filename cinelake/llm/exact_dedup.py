@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.corpus import columns_except, repeat_number, whole_text
+from cinelake.llm.corpus import columns_except, join_few, repeat_number, whole_text
 from cinelake.sources.storage import lookup_side, materialize
 
 BASE = 1_000_003
@@ -37,7 +37,7 @@ def mark_duplicates(
         raise ValueError(f"chunk_bytes must lie between 1 and {_MAX_CHUNK_BYTES}")
     bodies = docs.select(_row_key(), whole_text().cast("binary").alias("body"))
     suspects = _groups(materialize(fingerprints(bodies, chunk_bytes, primes)), ["fingerprint"])
-    nominated = bodies.join(lookup_side(suspects.select("row", "fingerprint")), "row")
+    nominated = join_few(bodies, suspects.select("row", "fingerprint"), "row")
     copies = _confirmed(suspects, _chunks(nominated, chunk_bytes))
 
     rows = docs.select(_row_key(), F.struct(*columns_except(docs, RESULT_COLUMNS)).alias("doc"))
