@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import text_slices
 from cinelake.llm.connected import lowest_connected
-from cinelake.llm.corpus import ids_and_texts, repeat_number, whole_text
+from cinelake.llm.corpus import ids_and_texts, join_few, repeat_number, whole_text
 from cinelake.llm.crowded_buckets import BUCKET, split_crowds
 from cinelake.llm.jaccard_tiles import LINK_SCHEMA, TILE, keep_promising, verify
 from cinelake.llm.minhash import JoinSettings, signatures
@@ -114,7 +114,7 @@ def _links(nodes: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFr
     shared = materialize(buckets.where("n > 1").drop("n"))
     members = materialize(bands.join(lookup_side(shared), BUCKET))
     involved = materialize(nodes.join(members.select("node").distinct(), "node"))
-    bodies = texts.join(lookup_side(involved.select("digest", "node")), "digest")
+    bodies = join_few(texts, involved.select("digest", "node"), "digest")
     bodies = materialize(bodies.select("node", "text").distinct())
 
     is_crowded = F.col("load") > settings.block_bytes
