@@ -80,23 +80,26 @@ def top_matches(
 def likely_matches(vectors: DataFrame, k: int, n_terms: int = 12, n_holders: int = 32) -> DataFrame:
     """Nearly the :func:`top_matches` among ``vectors``, from a bounded number of comparisons each.
 
-    A *cell* stands for one term, or for a combination of a vector's four heaviest. A query visits
-    those combinations and its ``n_terms`` heaviest terms, and in each meets the ``n_holders`` that
-    have most of their weight there. Rare terms find unusual matches, and combinations those made of
-    common terms only. Cosines are those of the whole vectors.
+    A *cell* stands for one term, or for a combination of a vector's four heaviest or four commonest.
+    A query visits those combinations and its ``n_terms`` heaviest terms. It meets the vectors that
+    have most of their weight there: ``n_holders`` for a term, and a quarter of that for a combination.
+    Rare terms find unusual matches, and combinations those made of common terms only. Cosines are
+    those of the whole vectors.
     """
-    heaviest = "sort_array(transform(entries, e -> struct(e.weight, e.term_id)), false) AS terms"
-    combinations = f"filter(sequence(3, {2**_COMBINED_TERMS - 1}), mask -> bit_count(mask) > 1)"
-    chosen = f"filter(slice(terms, 1, {_COMBINED_TERMS}), (term, n) -> getbit(mask, n) = 1)"
-    ordered = vectors.selectExpr("key", "owner", heaviest)
-    singles = ordered.selectExpr("key", "owner", "posexplode(terms) AS (rank, term)").selectExpr(
+    terms = "transform(entries, e -> struct(e.weight, e.term_id))"
+    ordered = vectors.selectExpr(
+        "key", "owner", f"sort_array({terms}, false) AS heaviest", f"reverse({terms}) AS commonest"
+    )
+    singles = ordered.selectExpr("key", "owner", "posexplode(heaviest) AS (rank, term)").selectExpr(
         "key", "owner", f"rank < {n_terms} AS visited", "array(term) AS terms"
     )
-    combined = (
-        ordered.selectExpr("*", f"explode({combinations}) AS mask")
-        .where(f"mask < shiftleft(1, least(size(terms), {_COMBINED_TERMS}))")
-        .selectExpr("key", "owner", "true AS visited", f"{chosen} AS terms")
+    masks = f"sequence(0, shiftleft(1, least(size(heaviest), {_COMBINED_TERMS})) - 1)"
+    subsets = (
+        f"transform(filter({masks}, mask -> bit_count(mask) > 1), mask -> sort_array("
+        f"filter(slice({pool}, 1, {_COMBINED_TERMS}), (term, n) -> getbit(mask, n) = 1)))"
+        for pool in ("heaviest", "commonest")
     )
+    combined = ordered.selectExpr("key", "owner", "true", f"explode(array_union({', '.join(subsets)}))")
     cells = materialize(
         singles.union(combined).selectExpr(
             "key",
@@ -104,11 +107,12 @@ def likely_matches(vectors: DataFrame, k: int, n_terms: int = 12, n_holders: int
             "visited",
             "xxhash64(sort_array(terms.term_id)) AS cell",
             "aggregate(terms.weight, 0D, (total, weight) -> total + weight * weight) AS share",
+            f"if(size(terms) = 1, {n_holders}, {n_holders // 4}) AS room",
         )
     )
     order = [best_first("share"), "key"]
     per_owner = top_per_group(cells, ["cell", "owner"], order, k)
-    members = materialize(top_per_group(per_owner, ["cell"], order, n_holders))
+    members = materialize(top_per_group(per_owner, ["cell"], order, n_holders).where("place <= room"))
     search = _Search(vectors, vectors, k, tiles.TILE_SIZE)
     return _keep_best(search.whole_cosines(cells.where("visited"), members), k)
 
