@@ -25,8 +25,8 @@ from cinelake.llm.arrays import bounds_of, dense_codes
 from cinelake.llm.corpus import corpus_bytes, into_blocks
 from cinelake.llm.words import Words
 
-_CELL_SCHEMA = "part bigint, block bigint, n bigint, keys binary, counts binary"
-_ANSWER_SCHEMA = "part bigint, block bigint, n bigint, counts binary"
+_CELL_SCHEMA = "part int, block int, n bigint, keys binary, counts binary"
+_ANSWER_SCHEMA = "part int, block int, n bigint, counts binary"
 _SCORE_SCHEMA = "doc_id bigint, n_words bigint, log_score double, n_backoffs bigint, n_unseen bigint"
 # Keys have this many bits more than the corpus has bytes, so that at any size at most about one
 # n-gram in a million shares its key with another.
@@ -67,12 +67,14 @@ def score_documents(
         cells = blocks.groupBy("block").applyInArrow(lambda rows: model.explode(rows), _CELL_SCHEMA)
         return cells.withColumns({"counted": F.lit(counted), "asking": F.lit(asking)})
 
-    blocks = into_blocks(docs, math.ceil(own_bytes / block_bytes))
+    n_blocks = math.ceil(own_bytes / block_bytes)
+    blocks = into_blocks(docs, n_blocks)
     cells = cells_of(blocks, counted=corpus is None, asking=True)
     if corpus is not None:
         others = into_blocks(corpus, math.ceil(other_bytes / block_bytes))
         cells = cells.unionByName(cells_of(others, counted=True, asking=False))
-    answers = cells.groupBy("part").applyInArrow(_count_and_join, _ANSWER_SCHEMA)
+    parts = deal_out(cells, "part", model.n_parts).groupBy("part")
+    answers = deal_out(parts.applyInArrow(_count_and_join, _ANSWER_SCHEMA), "block", n_blocks)
     scores = (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
@@ -104,13 +106,13 @@ class _Model:
         words = Words(block["text"])
         keys, counts = np.unique(np.concatenate(self.keys(words)), return_counts=True)
         keys, counts = np.insert(keys, 0, 0), np.insert(counts, 0, len(words.codes))
-        parts = ((keys >> (self.key_bits - 32)) * self.n_parts >> 32).astype(np.int64)
+        parts = ((keys >> (self.key_bits - 32)) * self.n_parts >> 32).astype(np.int32)
         bounds = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(keys))
         cells = [slice(*ends) for ends in pairwise(bounds)]
         return pa.table(
             {
                 "part": parts[bounds[:-1]],
-                "block": np.full(len(cells), block["block"][0].as_py()),
+                "block": np.full(len(cells), block["block"][0].as_py(), np.int32),
                 "n": np.diff(bounds),
                 "keys": [_pack(np.diff(keys[cell], prepend=np.uint64(0))) for cell in cells],
                 "counts": [_pack(counts[cell]) for cell in cells],

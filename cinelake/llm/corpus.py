@@ -95,7 +95,14 @@ def into_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
 
     Id and text are hashed together, so neither a common text nor a common id crowds a block.
     """
-    return ids_and_texts(docs).withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks))
+    block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks).cast("int")
+    return deal_out(ids_and_texts(docs).withColumn("block", block), "block", n_blocks)
+
+
+def deal_out(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
+    """Give each task equally many of the numbered groups; hashing would give a few far more."""
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(width, n_groups), group)
 
 
 def sample_labels(labels: DataFrame, column: str, max_rows_per_label: int) -> DataFrame:
