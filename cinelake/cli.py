@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,13 +31,14 @@ from cinelake.streaming import daily_totals, genres, rating_files, scoring, sess
 _RUNS = (refresh, republish, analysis)
 _BATCH = (ingest, audits, catalog, rankings, similarity, ratings, models, recommendations)
 _INCREMENTAL = (maintenance, rating_files, votes, daily_totals, sessions, genres, scoring)
+_MODULES = (*_RUNS, *_BATCH, *_INCREMENTAL, steps)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the functions whose first parameters are ``spark`` and ``data_dir``."""
     return {
         name: member
-        for module in (*_RUNS, *_BATCH, *_INCREMENTAL, steps)
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -50,11 +52,11 @@ def _defaults(job: Callable[..., DataFrame]) -> dict[str, object]:
     return {parameter.name: parameter.default for parameter in parameters}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's further parameters."""
     parser = argparse.ArgumentParser(prog="cinelake", description="Run one job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -72,9 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job that the arguments name, and save its result or show the first rows."""
-    given = vars(build_parser().parse_args(argv))
+    given = vars(build_parser(modules).parse_args(argv))
     options = {
         name: replace(default, **{field.name: given[field.name] for field in fields(default)})
         if is_dataclass(default)
