@@ -38,3 +38,9 @@ def odd_documents(odd_corpus):
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("empty_corpus"))
+
+
+@pytest.fixture(scope="session")
+def large_corpus():
+    """Enough labelled documents to measure a classifier on."""
+    return sample_dir("sf0.1")

@@ -79,10 +79,11 @@ def test_repeats_of_a_document_seldom_share_a_sequence(spark):
     assert len({(piece.doc_id, piece.sequence_id) for piece in pieces}) > 0.99 * len(pieces)
 
 
-def test_the_job_digests_its_pieces_and_wastes_under_a_window(spark, small_dir):
+@pytest.mark.job(queries.packed_pieces, "small_dir")
+def test_the_job_digests_its_pieces_and_wastes_under_a_window(run, small_dir):
     docs = load_rows(small_dir, "documents")
     ids = dict(zip((doc["doc_id"] for doc in docs), plain_ids(TOKENIZER, [d["text"] for d in docs])))
-    pieces = queries.packed_pieces(spark, small_dir).collect()
+    pieces = run.rows
     for piece in pieces:
         held = ids[piece.doc_id][piece.start : piece.start + piece.length]
         assert piece.ids_crc32 == zlib.crc32(np.array(held, "<u4").tobytes())

@@ -8,7 +8,7 @@ from cinelake.llm.boosted_trees import fit_forest, logistic
 from cinelake.llm.corpus import read_table
 from cinelake.llm.quality import fit_quality, judge_quality
 from tests.llm.corpora import frame, prose, words_of
-from tests.support import assert_same_rows, load_rows, rows_of
+from tests.support import assert_same_rows, load_rows
 
 
 def base_statistics(doc):
@@ -36,8 +36,9 @@ def wavy():
     return features, (trend > 0).astype(int)
 
 
-def test_statistics_match_a_plain_count(spark, odd_corpus, odd_documents):
-    rows = rows_of(queries.quality_verdicts(spark, odd_corpus))
+@pytest.mark.job(queries.quality_verdicts, "odd_corpus")
+def test_statistics_match_a_plain_count(run, odd_documents):
+    rows = run.dicts
     for row in rows:
         assert row.pop("kept") == (row.pop("score") >= 0.5 and not row["base_failed"])
     assert_same_rows(rows, map(base_statistics, odd_documents))

@@ -1,41 +1,39 @@
 """The jobs against their DuckDB statements, and all of them on empty tables."""
 
 import re
-from functools import partial
 
 import pytest
 
+from cinelake.cli import jobs
 from cinelake.llm import queries
-from cinelake.session import in_parallel
 from tests.llm.corpora import run_sql
 from tests.support import assert_same_table
+from tests.test_lost_outputs import losing_shuffle_outputs
 
-STATED = [
-    queries.exact_duplicates,
-    queries.warc_round_trip,
-    queries.backoff_scores,
-    queries.near_duplicate_classes,
-]
+JOBS = jobs([queries])
+STATED = ["exact_duplicates", "warc_round_trip", "backoff_scores", "near_duplicate_classes"]
 NATIVE = [queries.secret_findings, queries.source_mix]
-OTHERS = [
-    queries.packed_pieces,
-    queries.quality_verdicts,
-    queries.stored_token_ids,
-    queries.toxicity_scores,
-]
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_job_matches_its_statement(spark, odd_corpus, job):
-    expected = run_sql(odd_corpus, queries.statement(job.__name__))
-    assert_same_table(job(spark, odd_corpus).toArrow(), expected)
+def cases(names, data_fixture):
+    return [pytest.param(name, marks=pytest.mark.job(JOBS[name], data_fixture)) for name in names]
 
 
-def test_empty_tables_give_no_rows(spark, empty_corpus):
-    def rows(job):
-        return job(spark, empty_corpus).collect()
+@pytest.mark.parametrize("name", cases(STATED, "odd_corpus"))
+def test_job_matches_its_statement(run, odd_corpus, name):
+    assert_same_table(run.table, run_sql(odd_corpus, queries.statement(name)))
 
-    assert not any(in_parallel(spark, *(partial(rows, job) for job in STATED + NATIVE + OTHERS)))
+
+@pytest.mark.parametrize("name", cases(JOBS, "empty_corpus"))
+def test_empty_tables_give_no_rows(run, name):
+    assert not run.table
+
+
+@pytest.mark.parametrize("name", ["backoff_scores", "warc_round_trip"])
+def test_results_survive_lost_shuffle_outputs(spark, odd_corpus, name):
+    with losing_shuffle_outputs(spark, every_seconds=0.5):
+        result = JOBS[name](spark, odd_corpus).toArrow()
+    assert_same_table(result, run_sql(odd_corpus, queries.statement(name)))
 
 
 @pytest.mark.parametrize("job", NATIVE)

@@ -40,12 +40,13 @@ def test_the_matrix_answers_like_its_sequence(size, n_ids):
         assert matrix.count(token, size // 3, size // 2) == (ids[size // 3 : size // 2] == token).sum()
 
 
-def test_the_job_reads_back_what_the_library_encodes(spark, odd_corpus, in_order):
+@pytest.mark.job(queries.stored_token_ids, "odd_corpus")
+def test_the_job_reads_back_what_the_library_encodes(run, in_order):
     expected = [
         (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         for doc_id, start, ids in in_order
     ]
-    assert queries.stored_token_ids(spark, odd_corpus).orderBy("start").collect() == expected
+    assert sorted(run.rows, key=lambda row: row.start) == expected
 
 
 def test_lookups_span_many_compressed_shards(spark, odd_corpus, in_order, tmp_path):

@@ -10,7 +10,7 @@ from cinelake.llm import queries
 from cinelake.llm.string_kernel import KernelMachine, SubsequenceKernel
 from cinelake.llm.toxicity import ToxicityModel, fit_sentences, fit_toxicity, score_toxicity
 from tests.llm.corpora import frame, prose, words_of, write_corpus
-from tests.support import assert_same_rows, load_rows, rows_of, sample_dir
+from tests.support import assert_same_rows, load_rows, rows_of
 
 # Insults made up for this test.
 INSULTS = ["blockhead", "nincompoop", "dunderpate", "clodhopper"]
@@ -48,18 +48,20 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     assert [row.score >= 0.7 for row in scored] == [False, False] + [True] * len(disguises)
 
 
-def test_held_out_labels_are_predicted(spark):
-    data_dir = sample_dir("sf0.1")
-    scores = queries.toxicity_scores(spark, data_dir).where("held_out")
-    predicted = dict(scores.select("doc_id", "predicted").collect())
-    held_out = [label for label in load_rows(data_dir, "labels") if label["doc_id"] in predicted]
+@pytest.mark.job(queries.toxicity_scores, "large_corpus")
+def test_held_out_labels_are_predicted(run, large_corpus):
+    predicted = {row.doc_id: row.predicted for row in run.rows if row.held_out}
+    held_out = [label for label in load_rows(large_corpus, "labels") if label["doc_id"] in predicted]
     outcomes = Counter((label["toxic"], predicted[label["doc_id"]]) for label in held_out)
     recall, precision = (outcomes[1, 1] / (outcomes[1, 1] + outcomes[e]) for e in [(1, 0), (0, 1)])
     assert recall > 0.9 and precision > 0.95
 
 
-def test_held_out_labels_and_other_columns_change_no_score(spark, odd_corpus, odd_documents, tmp_path):
-    rows = rows_of(queries.toxicity_scores(spark, odd_corpus))
+@pytest.mark.job(queries.toxicity_scores, "odd_corpus")
+def test_held_out_labels_and_other_columns_change_no_score(
+    run, spark, odd_corpus, odd_documents, tmp_path
+):
+    rows = run.dicts
     assert Counter(row["doc_id"] for row in rows) == Counter(d["doc_id"] for d in odd_documents)
     wordless = {doc["doc_id"] for doc in odd_documents if not words_of(doc["text"])} - {None}
     assert all(0 <= row["score"] <= (row["doc_id"] not in wordless) for row in rows)
