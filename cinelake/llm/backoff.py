@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import bounds_of, dense_codes
-from cinelake.llm.corpus import corpus_bytes, into_blocks
+from cinelake.llm.corpus import corpus_bytes, deal_out, into_blocks
 from cinelake.llm.words import Words
 
 _CELL_SCHEMA = "part int, block int, n bigint, keys binary, counts binary"
