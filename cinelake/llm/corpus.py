@@ -31,11 +31,15 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
 
 
-def columns_except(frame: DataFrame, replaced: Iterable[str]) -> list[Column]:
-    """The columns that an operator passes on: all but those named like one of its results."""
+def carried(docs: DataFrame, replaced: Iterable[str]) -> tuple[list[Column], list[Column]]:
+    """The columns that an operator passes on: under names that cannot clash, and under their own.
+
+    Columns named like one of its ``replaced`` results are left out.
+    """
     taken = {name.lower() for name in replaced}
-    names = (name.replace("`", "``") for name in frame.columns if name.lower() not in taken)
-    return [F.col(f"`{name}`") for name in names]
+    names = {f"_carried_{n}": name for n, name in enumerate(docs.columns) if name.lower() not in taken}
+    stowed = [F.col(f"`{name.replace('`', '``')}`").alias(alias) for alias, name in names.items()]
+    return stowed, [F.col(alias).alias(name) for alias, name in names.items()]
 
 
 def wrapped(docs: DataFrame, *needed: str) -> DataFrame:
@@ -62,8 +66,17 @@ def with_text_results(
 
     # Marked so that the optimizer does not run it a second time inside a later filter.
     results = F.arrow_udf(results_of, fields).asNondeterministic()(whole_text())
-    passed = F.struct(*columns_except(docs, fields.names))
-    return docs.select(passed.alias("doc"), results.alias("found")).select("doc.*", "found.*")
+    stowed, restored = carried(docs, fields.names)
+    return docs.select(*stowed, results.alias("found")).select(*restored, "found.*")
+
+
+def row_key(fields: str, *parts: Column | str) -> Column:
+    """A struct named ``row`` that finds a row again in a later scan.
+
+    It has the very type that it has once stored; otherwise a join on it would cast one side, and a
+    window on it could not reuse the join's shuffle.
+    """
+    return F.struct(*parts).cast(f"struct<{fields}>").alias("row")
 
 
 def repeat_number(key: str) -> Column:

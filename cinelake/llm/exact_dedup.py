@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.corpus import columns_except, join_few, repeat_number, whole_text
+from cinelake.llm.corpus import carried, join_few, repeat_number, row_key, whole_text
 from cinelake.sources.storage import lookup_side, materialize
 
 BASE = 1_000_003
@@ -40,11 +40,12 @@ def mark_duplicates(
     nominated = join_few(bodies, suspects.select("row", "fingerprint"), "row")
     copies = _confirmed(suspects, _chunks(nominated, chunk_bytes))
 
-    rows = docs.select(_row_key(), F.struct(*columns_except(docs, RESULT_COLUMNS)).alias("doc"))
+    stowed, restored = carried(docs, RESULT_COLUMNS)
+    rows = docs.select(_row_key(), *stowed)
     keep_id = F.coalesce("keep_id", "row.doc_id")
     verdicts = lookup_side(copies.select("row", "keep_id", "group_size"))
     return rows.join(verdicts, "row", "left").select(
-        "doc.*",
+        *restored,
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (keep_id.eqNullSafe(F.col("row.doc_id")) & (repeat_number("row") == 0)).alias("kept"),
@@ -87,8 +88,8 @@ def fingerprints(bodies: DataFrame, chunk_bytes: int, primes: Sequence[int] = PR
 
 
 def _row_key() -> Column:
-    """Finds a row again in a later scan, also if its id is null or shared with other texts."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("variant")).alias("row")
+    """An id may be null or shared by several texts, so a hash of the text goes with it."""
+    return row_key("doc_id: bigint, variant: bigint", "doc_id", F.xxhash64(whole_text()))
 
 
 def _powers(prime: int, count: int) -> np.ndarray:

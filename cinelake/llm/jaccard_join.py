@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import text_slices
 from cinelake.llm.connected import lowest_connected
-from cinelake.llm.corpus import ids_and_texts, join_few, repeat_number, whole_text
+from cinelake.llm.corpus import ids_and_texts, join_few, repeat_number, row_key, whole_text
 from cinelake.llm.crowded_buckets import BUCKET, split_crowds
 from cinelake.llm.jaccard_tiles import LINK_SCHEMA, TILE, keep_promising, verify
 from cinelake.llm.minhash import JoinSettings, signatures
@@ -46,8 +46,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """Of each of the ``jaccard_classes``, exactly one row with the smallest id, unchanged."""
     leaders = _classify_texts(docs, settings).where("leads")
     wanted = lookup_side(leaders.selectExpr("struct(digest, class_id AS doc_id) AS row"))
-    row = F.struct(_digest(), F.col("doc_id").cast("bigint").alias("doc_id"))
-    found = docs.select(row.alias("row"), F.struct("*").alias("doc")).join(wanted, "row")
+    row = row_key("digest: binary, doc_id: bigint", _digest(), "doc_id")
+    found = docs.select(row, F.struct("*").alias("doc")).join(wanted, "row")
     return found.withColumn("repeat", repeat_number("row")).where("repeat = 0").select("doc.*")
 
 

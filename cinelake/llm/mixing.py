@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.sql import double
-from cinelake.llm.corpus import columns_except, repeat_number, whole_text, wrapped
+from cinelake.llm.corpus import carried, repeat_number, row_key, whole_text, wrapped
 from cinelake.operators.ordering import number_rows, running_totals
 from cinelake.sources.storage import materialize
 
@@ -41,11 +41,9 @@ def plan_mix(
     has size 0. Repeated rows and rows with a null id are sampled like any others. Other columns are
     passed on unless a result column replaces them, and no rows give no rows.
     """
-    row = F.struct(
-        F.xxhash64("doc_id", whole_text(), F.lit(seed)).alias("lot"),
-        "doc_id",
-        F.struct("source").alias("origin"),
-    ).alias("row")
+    lot = F.xxhash64("doc_id", whole_text(), F.lit(seed))
+    fields = "lot: bigint, doc_id: bigint, origin: struct<source: string>"
+    row = row_key(fields, lot, "doc_id", F.struct("source"))
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint").alias("size")
     sized = materialize(docs.groupBy(row, size).agg(F.count("*").alias("repeats")))
     sized = sized.withColumn("origin", F.col("row.origin"))
@@ -59,13 +57,14 @@ def plan_mix(
     expecting = sized.join(materialize(sources), "origin")
     lined_up = running_totals(expecting, ["origin"], ["size", "row"], "expected * repeats")
 
-    rows = docs.select(row, F.struct(*columns_except(docs, RESULT_COLUMNS)).alias("doc"))
+    stowed, restored = carried(docs, RESULT_COLUMNS)
     end = F.col("shift") + F.col("running_total") - repeat_number("row") * F.col("expected")
     crossings = f"reached div {_PARTS} - (reached - expected) div {_PARTS}"
     return (
-        rows.join(lined_up, "row")
+        docs.select(row, *stowed)
+        .join(lined_up, "row")
         .withColumn("reached", end)
-        .selectExpr("doc.*", "size", "source_size", "target", f"int({crossings}) AS copies")
+        .select(*restored, "size", "source_size", "target", F.expr(f"int({crossings}) AS copies"))
     )
 
 
