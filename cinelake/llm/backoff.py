@@ -2,14 +2,15 @@
 
 The plan is a partitioned hash join:
 
-1. Each block of documents is exploded into n-grams, which are counted within the block and sent to the
-   partition of their hash. However common an n-gram is, a block sends it once.
+1. Each block of documents is exploded into n-grams, which are counted within the block and sent to
+   the partition of their hash. However common an n-gram is, a block sends it once.
 2. Each partition sums what it gets into its share of the count table, and joins the blocks' n-grams
    to that table.
 3. The counts return to their blocks, where the words' log scores are summed per document.
 
-A corpus has several n-grams per word, and a shuffled row for each would be many times its size. So the
-n-grams that go from one block to one partition travel together as a *cell* of compressed columns.
+A corpus has several n-grams per word, and a shuffled row for each would be many times its size. So
+the n-grams that go from one block to one partition travel together as a *cell* of compressed
+columns.
 """
 
 import math
@@ -27,7 +28,9 @@ from cinelake.llm.words import Words
 
 _CELL_SCHEMA = "part int, block int, n bigint, keys binary, counts binary"
 _ANSWER_SCHEMA = "part int, block int, n bigint, counts binary"
-_SCORE_SCHEMA = "doc_id bigint, n_words bigint, log_score double, n_backoffs bigint, n_unseen bigint"
+_SCORE_SCHEMA = (
+    "doc_id bigint, n_words bigint, log_score double, n_backoffs bigint, n_unseen bigint"
+)
 # Keys have this many bits more than the corpus has bytes, so that at any size at most about one
 # n-gram in a million shares its key with another.
 _SPARE_KEY_BITS = 20
@@ -43,8 +46,8 @@ def score_documents(
     """``(doc_id, n_words, log_score, n_backoffs, n_unseen, perplexity)`` for every row.
 
     A word scores the count of the longest known n-gram that ends with it over the count of that
-    n-gram's context, times ``backoff`` for each word of context that had to go. An unseen word scores
-    ``backoff`` times what one seen once would. ``log_score`` sums the natural logarithms.
+    n-gram's context, times ``backoff`` for each word of context that had to go. An unseen word
+    scores ``backoff`` times what one seen once would. ``log_score`` sums the natural logarithms.
 
     Counts come from all of ``corpus``. Without one they come from all *other* rows of ``docs``, for
     a text that was counted itself would always look predictable.
@@ -154,7 +157,9 @@ def _count_and_join(cells: pa.Table) -> pa.Table:
     """Sum one partition of the count table, and look up the n-grams of the cells that ask."""
     sizes = cells["n"].to_numpy()
     slots = _ranks(np.concatenate([np.cumsum(steps) for steps in _unpack(cells, "keys")]))
-    counts = np.concatenate(_unpack(cells, "counts")) * np.repeat(cells["counted"].to_numpy(), sizes)
+    counts = np.concatenate(_unpack(cells, "counts")) * np.repeat(
+        cells["counted"].to_numpy(), sizes
+    )
     table = np.bincount(slots, counts.astype(np.float64))
     joined = [_pack(table[slots[start:end]]) for start, end in pairwise(bounds_of(sizes))]
     answers = cells.select(["part", "block", "n"]).append_column("counts", pa.array(joined))

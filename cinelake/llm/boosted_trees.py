@@ -8,7 +8,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``l2`` pulls leaf values toward 0, and ``min_leaf_rows`` keeps leaves from fitting one row."""
+    """``l2`` pulls leaf values toward 0; ``min_leaf_rows`` keeps leaves from fitting one row."""
 
     n_trees: int = 40
     depth: int = 3
@@ -56,8 +56,8 @@ def fit_forest(
 ) -> Forest:
     """Fit trees by Newton steps on the logistic loss.
 
-    The result never falls as a feature with direction 1 grows, and never rises with one of direction
-    -1; direction 0 leaves a feature free. Without rows, every probability is one half.
+    The result never falls as a feature with direction 1 grows, and never rises with one of
+    direction -1; direction 0 leaves a feature free. Without rows, every probability is one half.
     """
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     grower = _Grower(features, np.array(directions), settings, np.full(len(labels), prior))

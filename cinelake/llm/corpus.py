@@ -37,7 +37,9 @@ def carried(docs: DataFrame, replaced: Iterable[str]) -> tuple[list[Column], lis
     Columns named like one of its ``replaced`` results are left out.
     """
     taken = {name.lower() for name in replaced}
-    names = {f"_carried_{n}": name for n, name in enumerate(docs.columns) if name.lower() not in taken}
+    names = {
+        f"_carried_{n}": name for n, name in enumerate(docs.columns) if name.lower() not in taken
+    }
     stowed = [F.col(f"`{name.replace('`', '``')}`").alias(alias) for alias, name in names.items()]
     return stowed, [F.col(alias).alias(name) for alias, name in names.items()]
 
@@ -53,7 +55,7 @@ def with_text_results(
     schema: str,
     slice_bytes: int = 1 << 20,
 ) -> DataFrame:
-    """Add or replace the columns of ``schema``, computed from about ``slice_bytes`` of text at a time.
+    """Add or replace the columns of ``schema``, computed from ``slice_bytes`` of text at a time.
 
     Only the text leaves the JVM.
     """
@@ -87,14 +89,18 @@ def repeat_number(key: str) -> Column:
 def join_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """An inner join of bulky rows with a stored table, which shuffles few rows that have no match.
 
-    A Bloom filter of the wanted keys is broadcast first. Its size is bounded, so with over some tens
-    of millions of keys it fills up, and this becomes a plain shuffle join.
+    A Bloom filter of the wanted keys is broadcast first. Its size is bounded, so with over some
+    tens of millions of keys it fills up, and this becomes a plain shuffle join.
     """
     n_words = min(1 + wanted.count() // 4, _MAX_FILTER_WORDS)
     word = F.expr(f"pmod(shiftright(xxhash64({key}), 18), {n_words})").alias("_word")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {n}) & 63))" for n in (0, 6, 12))
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright(xxhash64({key}), {n}) & 63))" for n in (0, 6, 12)
+    )
     bloom = wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    likely = rows.select("*", word).join(F.broadcast(bloom), "_word").where(f"({bits}) & ~_bits = 0")
+    likely = rows.select("*", word).join(F.broadcast(bloom), "_word").where(
+        f"({bits}) & ~_bits = 0"
+    )
     return likely.select(rows.columns).join(wanted.hint("merge"), key)
 
 

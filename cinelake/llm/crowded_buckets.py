@@ -1,9 +1,9 @@
 """MinHash buckets that are too large for one task, reduced without losing a link.
 
 Crowds have two usual causes, and each has an exact remedy in linear time. Texts that merely share a
-passage have too many shingles of their own to be linked, and leave. Near copies lie close to a central
-text, so by the triangle inequality they are all linked, and form a clique whose pairs need no look.
-What remains is cut into blocks.
+passage have too many shingles of their own to be linked, and leave. Near copies lie close to a
+central text, so by the triangle inequality they are all linked, and form a clique whose pairs need
+no look. What remains is cut into blocks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -58,7 +58,9 @@ def _sociable(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         .groupBy("node")
         .agg(F.count("*").alias("n_private"))
     )
-    sized = sets.selectExpr("node", "centrality", "size(shingles) AS n").join(private, "node", "left")
+    sized = sets.selectExpr("node", "centrality", "size(shingles) AS n").join(
+        private, "node", "left"
+    )
     enough = settings.reached(F.expr("n - coalesce(n_private, 0)"), F.col("n"))
     return sized.where(enough).select("node", "centrality")
 
@@ -95,5 +97,7 @@ def _seats(members: DataFrame, settings: JoinSettings) -> DataFrame:
         members.join(materialize(layouts.where("n_outer > 0")), BUCKET)
         .withColumn("block", F.expr(f"if(clique = largest, {inner}, {outer})"))
         .withColumn("met", F.expr(f"explode(sequence(0, {n_met} - 1))"))
-        .withColumns({"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")})
+        .withColumns(
+            {"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")}
+        )
     )

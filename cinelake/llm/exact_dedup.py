@@ -1,8 +1,8 @@
 """Exact duplicates by composable polynomial fingerprints, confirmed chunk by chunk.
 
 The fingerprint of the bytes ``b`` is ``sum(b[i] * BASE**i)`` modulo each of two primes. Hence
-``H(x + y) = H(x) + BASE**len(x) * H(y)``: any task can hash any chunk of a huge text, shift the hash
-by the length before it, and leave the sum to Spark. Fingerprints only nominate; bytes decide.
+``H(x + y) = H(x) + BASE**len(x) * H(y)``: any task can hash any chunk of a huge text, shift the
+hash by the length before it, and leave the sum to Spark. Fingerprints only nominate; bytes decide.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -30,8 +30,8 @@ def mark_duplicates(
     """Add ``keep_id``, the largest id with the very same text, its ``group_size``, and ``kept``.
 
     Exactly one row of every text is kept, even if that row is repeated. Null and empty texts are
-    equal. A row with a null id is kept only if no copy has an id. Other columns are passed on unless
-    a result column replaces them, and no rows give no rows.
+    equal. A row with a null id is kept only if no copy has an id. Other columns are passed on
+    unless a result column replaces them, and no rows give no rows.
     """
     if not 0 < chunk_bytes <= _MAX_CHUNK_BYTES:
         raise ValueError(f"chunk_bytes must lie between 1 and {_MAX_CHUNK_BYTES}")

@@ -2,9 +2,10 @@
 
 1. Identical texts become one *node* with a MinHash signature.
 2. Nodes that agree in a band share a bucket, and buckets are cut into tiles of bounded size.
-3. Within a tile, signatures are compared a band at a time. A pair is dropped as soon as the posterior
-   probability that it reaches the threshold falls below the tolerance.
-4. Only the nodes of surviving pairs bring their texts to the tile, where each pair is verified exactly.
+3. Within a tile, signatures are compared a band at a time. A pair is dropped as soon as the
+   posterior probability that it reaches the threshold falls below the tolerance.
+4. Only the nodes of surviving pairs bring their texts to the tile, where each pair is verified
+   exactly.
 5. Tiles report link counts and a spanning forest, never the pairs, and the forests are merged.
 """
 
@@ -33,9 +34,9 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     ``n_links`` counts the other rows that reach the threshold with this one, copies included. Rows
     connected by links form a class, named after its smallest id. Words are compared as they are.
 
-    A text shorter than a shingle is one shingle, so it is linked to texts with the same words; null,
-    empty and blank texts are linked to each other. Repeated rows are copies. A class that has only
-    null ids has a null ``class_id``. Other columns are ignored, and no rows give no rows.
+    A text shorter than a shingle is one shingle, so it is linked to texts with the same words;
+    null, empty and blank texts are linked to each other. Repeated rows are copies. A class that has
+    only null ids has a null ``class_id``. Other columns are ignored, and no rows give no rows.
     """
     classes = lookup_side(_classify_texts(docs, settings))
     rows = docs.select("doc_id", _digest()).join(classes, "digest")
@@ -108,7 +109,7 @@ def _nodes(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _links(nodes: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(node, n_links, other)``: counts to add up per node, and enough links to connect classes."""
+    """``(node, n_links, other)``: counts to sum per node, and enough links to connect classes."""
     bands = nodes.selectExpr("node", "weight", "posexplode(signature) AS (band, key)")
     buckets = bands.groupBy(*BUCKET).agg(F.sum("weight").alias("load"), F.count("*").alias("n"))
     shared = materialize(buckets.where("n > 1").drop("n"))

@@ -1,8 +1,8 @@
 """What tasks do with tiles: prune their candidate pairs, and verify those that remain.
 
-A tile is one block of a MinHash bucket against itself or against another block. Its pairs exist only as
-bounded index arrays inside a task, which returns at most one row per text. A pair that meets in several
-buckets belongs to the first, so that it is verified and counted once.
+A tile is one block of a MinHash bucket against itself or against another block. Its pairs exist
+only as bounded index arrays inside a task, which returns at most one row per text. A pair that
+meets in several buckets belongs to the first, so that it is verified and counted once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -99,7 +99,9 @@ def _similar(
     common = is_common[codes]
     columns = np.cumsum(is_common)[codes[common]]
     bits = np.zeros((len(texts), is_common.sum() // 64 + 1), np.uint64)
-    np.add.at(bits, (owners[common], columns >> 6), np.uint64(1) << (columns & 63).astype(np.uint64))
+    np.add.at(
+        bits, (owners[common], columns >> 6), np.uint64(1) << (columns & 63).astype(np.uint64)
+    )
     shared, sizes = np.zeros(len(left), np.int64), np.bincount(owners)
     for pairs in portions(np.full(len(left), bits.shape[1]), _WORDS_AT_ONCE):
         shared[pairs] = np.bitwise_count(bits[left[pairs]] & bits[right[pairs]]).sum(axis=1)

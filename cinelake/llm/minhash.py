@@ -1,8 +1,8 @@
 """MinHash signatures of word shingles, and the Bayesian test that compares them.
 
-A signature has one 64-bit integer per band, holding five MinHash values of twelve bits each. Texts are
-candidates if a whole band agrees. Two values agree by chance once in 4,096 times, which can only let
-more candidates through.
+A signature has one 64-bit integer per band, holding five MinHash values of twelve bits each. Texts
+are candidates if a whole band agrees. Two values agree by chance once in 4,096 times, which can
+only let more candidates through.
 """
 
 import math
@@ -26,9 +26,9 @@ _FIELD_TOPS = _FIELD_ONES << (_VALUE_BITS - 1)
 class JoinSettings:
     """Texts are linked if their sets of ``shingle_words`` words reach a Jaccard ``threshold``.
 
-    A pair right at the default threshold shares none of ``n_bands`` bands three times in a million. A
-    candidate is dropped once its chance of reaching the threshold is below ``tolerance``. Tasks hold
-    two blocks of about ``block_bytes`` of text, and at most about ``block_rows`` texts each.
+    A pair right at the default threshold shares none of ``n_bands`` bands three times in a million.
+    A candidate is dropped once its chance of reaching the threshold is below ``tolerance``. Tasks
+    hold two blocks of about ``block_bytes`` of text, and at most about ``block_rows`` texts each.
     """
 
     threshold: float = 0.8
@@ -45,7 +45,7 @@ class JoinSettings:
             raise ValueError("this threshold needs more bands; over 1% of links could be missed")
 
     def reached(self, shared, either):
-        """Whether ``shared`` of ``either`` shingles is enough; rounding cannot spoil an exact tie."""
+        """Whether ``shared`` of ``either`` shingles is enough; rounding cannot spoil a tie."""
         return shared >= either * (self.threshold * (1 - 1e-12))
 
 
@@ -87,7 +87,8 @@ def posterior(n_values: int, threshold: float) -> list[float]:
     """For each number of agreements among ``n_values``, the chance of reaching ``threshold``.
 
     From a uniform prior, ``m`` agreements of ``n`` make the similarity Beta(m + 1, n - m + 1)
-    (Satuluri and Parthasarathy, 2012). Its tail is the chance of at most ``m`` in Binomial(n + 1, t).
+    (Satuluri and Parthasarathy, 2012). Its tail is the chance of at most ``m`` in Binomial(n + 1,
+    t).
     """
     n = n_values + 1
     masses = (math.comb(n, m) * threshold**m * (1 - threshold) ** (n - m) for m in range(n))

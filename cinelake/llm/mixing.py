@@ -1,9 +1,9 @@
 """Mixing sources to target weights by systematic sampling, in DataFrame operations alone.
 
-Every document of a source expects ``target / source_size`` copies. These expectations are laid end to
-end, shifted by the source's one random offset, and a document is emitted once for every integer that
-its stretch crosses. Documents are lined up by size, so the words taken from a source miss its target
-by less than its longest document.
+Every document of a source expects ``target / source_size`` copies. These expectations are laid end
+to end, shifted by the source's one random offset, and a document is emitted once for every integer
+that its stretch crosses. Documents are lined up by size, so the words taken from a source miss its
+target by less than its longest document.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ _PARTS = 1 << 40
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
-    """``(source, weight)``: the sources by code point, null last, take the cycle's weights in turn."""
+    """``(source, weight)``: the sources by code point, null last, take the weights in turn."""
     sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")])
     weight = f"array({', '.join(map(double, cycle))})[int((place - 1) % {len(cycle)})]"
     return sources.selectExpr("source", f"{weight} AS weight")
@@ -78,7 +78,8 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int
     """``(origin, source_size, target)``, for any number of sources.
 
     Sources fill up in the order of their size per weight. Supposing that all before a source are
-    full gives a number of words per weight for the rest, and the highest such level is the true one.
+    full gives a number of words per weight for the rest, and the highest such level is the true
+    one.
     """
     positive = weights.where("weight > 0").groupBy(F.struct("source").alias("origin"))
     sources = materialize(

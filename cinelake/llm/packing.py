@@ -1,8 +1,9 @@
 """Packing documents into training sequences by minimum bin slack.
 
-Documents are dealt by hash into pools of bounded size, which also mixes them. A task tokenizes a pool
-and fills one window at a time: the longest waiting piece goes in first, and a subset-sum search over
-the waiting lengths adds the pieces that leave the least room. Texts are shuffled once; ids never are.
+Documents are dealt by hash into pools of bounded size, which also mixes them. A task tokenizes a
+pool and fills one window at a time: the longest waiting piece goes in first, and a subset-sum
+search over the waiting lengths adds the pieces that leave the least room. Texts are shuffled once;
+ids never are.
 """
 
 import math
@@ -40,13 +41,14 @@ def pack_documents(
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` ids.
 
     A piece holds ``length`` of the ``doc_tokens`` ids of its document from ``start`` on, as
-    little-endian 32-bit ``ids``, and lies at ``offset`` in ``sequence_id``. A document is cut only if
-    it exceeds the capacity, or to fill a window that whole pieces would leave with over ``max_slack``
-    ids of padding; only the last window of a pool can have more. The result does not depend on the
-    partitioning or the cluster.
-
-    A null or empty text is the end id alone. Every row is packed, also one with a null id; ``row_id``
-    tells rows with the same id apart. Other columns are ignored, and no rows give no pieces.
+    little-endian 32-bit ``ids``, and lies at ``offset`` in ``sequence_id``. A document is cut only
+    if it exceeds the capacity, or to fill a window that whole pieces would leave with over
+    ``max_slack`` ids of padding; only the last window of a pool can have more. The result does not
+    depend on the partitioning or the cluster.
+
+    A null or empty text is the end id alone. Every row is packed, also one with a null id;
+    ``row_id`` tells rows with the same id apart. Other columns are ignored, and no rows give no
+    pieces.
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("capacity must be positive and max_slack must not be negative")
@@ -178,7 +180,7 @@ def fill_windows(
 
 
 def _turns(texts: pa.ChunkedArray, bounds: np.ndarray) -> Iterable[list[Piece]]:
-    """The first copy of each text, then the second and so on, so that copies seldom share a window."""
+    """The first copy of each text, then the second and so on, to keep copies apart."""
     seen, turns = Counter(), defaultdict(list)
     codes = texts.combine_chunks().dictionary_encode().indices.to_pylist()
     for code, (start, end) in zip(codes, pairwise(bounds.tolist())):

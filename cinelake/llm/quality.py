@@ -1,6 +1,7 @@
 """Quality filtering: two fixed rules, then gradient-boosted trees over document statistics.
 
-The trees are fitted on a bounded sample of labelled documents. Judging is one pass without a shuffle.
+The trees are fitted on a bounded sample of labelled documents. Judging is one pass without a
+shuffle.
 """
 
 import string
@@ -98,7 +99,9 @@ def fit_quality(
     sample = F.broadcast(sample_labels(labels, "quality", max_rows_per_label))
     labelled = ids_and_texts(docs).join(sample, "doc_id")
     measured = with_text_results(labelled, text_statistics, _STATISTICS_SCHEMA)
-    examples = measured.groupBy("doc_id").agg(F.max(F.struct("label", *STATISTICS)).alias("example"))
+    examples = measured.groupBy("doc_id").agg(
+        F.max(F.struct("label", *STATISTICS)).alias("example")
+    )
     table = examples.select("doc_id", "example.*").toArrow().sort_by("doc_id")
     if len(table["label"].unique()) < 2:
         table = table[:0]
@@ -119,8 +122,9 @@ def judge_quality(
     A document fails the base rules with under ``min_words`` words, or with over
     ``max_repeat_percent`` of them in repeated windows. Any other is kept from ``min_score`` on.
 
-    A null or empty text has statistics of 0 and fails. Rows are judged alone, so null ids and repeats
-    change nothing. Other columns are passed on unless a result replaces them. No rows give no rows.
+    A null or empty text has statistics of 0 and fails. Rows are judged alone, so null ids and
+    repeats change nothing. Other columns are passed on unless a result replaces them. No rows give
+    no rows.
     """
 
     def judge(texts: pa.Array) -> dict[str, np.ndarray]:

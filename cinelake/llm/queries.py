@@ -39,8 +39,8 @@ def packed_pieces(
     """Where each piece of each document lies in the packed training sequences."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer, capacity)
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -49,7 +49,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = ids_and_texts(read_table(spark, data_dir, "documents"))
     forest = quality.fit_quality(docs, read_table(spark, data_dir, "labels"))
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return quality.judge_quality(docs, forest).select("doc_id", *base, "base_failed", "kept", "score")
+    return quality.judge_quality(docs, forest).select(
+        "doc_id", *base, "base_failed", "kept", "score"
+    )
 
 
 def stored_token_ids(

@@ -1,8 +1,8 @@
 """A support vector machine on the gap-weighted subsequence kernel (Lodhi et al., 2002).
 
-Two strings are alike if they share short subsequences of characters. An occurrence weighs ``decay`` to
-the number of characters that it skips, so inserted characters weaken a match without ending it. The
-kernel is approximated through Nyström landmarks (Williams and Seeger, 2001).
+Two strings are alike if they share short subsequences of characters. An occurrence weighs ``decay``
+to the number of characters that it skips, so inserted characters weaken a match without ending it.
+The kernel is approximated through Nyström landmarks (Williams and Seeger, 2001).
 """
 
 from collections.abc import Iterator
@@ -28,10 +28,12 @@ class SubsequenceKernel:
     max_skipped: int = 2
 
     def occurrences(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """For each pattern of gaps: row and subsequence hash of its occurrences, and their weight."""
+        """Per pattern of gaps: row and subsequence hash of each occurrence, and the weight."""
         characters, rows = code_points(texts)
         n_after = np.cumsum(np.bincount(rows))[rows] - np.arange(len(rows)) - 1
-        hashed = [scramble((characters + (n << 32)).view(np.uint64)) for n in range(max(self.lengths))]
+        hashed = [
+            scramble((characters + (n << 32)).view(np.uint64)) for n in range(max(self.lengths))
+        ]
         for length, skipped in product(self.lengths, range(self.max_skipped + 1)):
             reach = length + skipped - 1
             first = np.flatnonzero(n_after >= reach)
@@ -60,7 +62,9 @@ class SubsequenceKernel:
         for part in portions(n_matches, _PRODUCTS_AT_ONCE):
             theirs = ranges(starts[part], n_matches[part])
             cells = np.repeat(rows[part] * len(others), n_matches[part]) + other_rows[theirs]
-            np.add.at(gram, cells, np.repeat(weights[part], n_matches[part]) * other_weights[theirs])
+            np.add.at(
+                gram, cells, np.repeat(weights[part], n_matches[part]) * other_weights[theirs]
+            )
         return gram.reshape(len(texts), len(others))
 
 

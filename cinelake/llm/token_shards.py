@@ -42,9 +42,8 @@ class Shard:
             "alphabet": pa.array(self.matrix.alphabet),
             "planes": pa.array([plane.packed for plane in self.matrix.planes], pa.large_binary()),
         }
-        row = pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(data)], data) for name, data in sections.items()}
-        )
+        cells = [pa.ListArray.from_arrays([0, len(data)], data) for data in sections.values()]
+        row = pa.record_batch(cells, names=list(sections))
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         sink = pa.BufferOutputStream()
         with pa.ipc.new_file(sink, row.schema, options=options) as writer:
@@ -141,9 +140,9 @@ def write_token_shards(
 ) -> TokenShards:
     """Tokenize all documents into shards of about ``shard_tokens`` ids in a new folder.
 
-    A null or empty text is the end id alone. A document is never divided, so a very long one makes a
-    larger shard. Every row is stored: null ids come last, and rows that share an id are ordered by
-    the CRC-32 of their text. Other columns are ignored. No rows give a manifest without shards.
+    A null or empty text is the end id alone. A document is never divided, so a very long one makes
+    a larger shard. Every row is stored: null ids come last, and rows that share an id are ordered
+    by the CRC-32 of their text. Other columns are ignored. No rows give a manifest without shards.
     """
     spark = docs.sparkSession
     folder = empty_folder(spark, folder)

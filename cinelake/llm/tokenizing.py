@@ -1,7 +1,8 @@
 """Token ids of whole texts from the ``tokenizers`` library, which sees each distinct word once.
 
 Most tokenizers first split a text between words and then encode the parts separately. Texts are cut
-at such places here, so the ids are those of encoding each text in one call, at a fraction of the cost.
+at such places here, so the ids are those of encoding each text in one call, at a fraction of the
+cost.
 """
 
 import os
@@ -46,7 +47,7 @@ class Encoder:
         self._memo = WordMemo(self._encode_segments)
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and the bounds of the texts in them."""
+        """The ids of all texts, each followed by the end id, and the texts' bounds in them."""
         segments, first_segments = self._cut(strings(texts))
         distinct = segments.dictionary_encode()
         data, byte_bounds = byte_view(self._memo(distinct.dictionary).take(distinct.indices))

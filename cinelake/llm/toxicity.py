@@ -1,11 +1,11 @@
 """Toxicity scores from a string-kernel support vector machine, trained on labelled sentences.
 
-A sentence or text is as toxic as its three worst words, so no amount of harmless text hides an insult.
-Words are compared in lower case and without punctuation, letters spelled out one by one are joined,
-and the kernel bridges any other characters that were slipped in.
+A sentence or text is as toxic as its three worst words, so no amount of harmless text hides an
+insult. Words are compared in lower case and without punctuation, letters spelled out one by one are
+joined, and the kernel bridges any other characters that were slipped in.
 
-Training is multiple-instance learning (Andrews et al., 2002): every word of a clean sentence must fall
-below the margin, and at least one *witness* of a toxic sentence above it.
+Training is multiple-instance learning (Andrews et al., 2002): every word of a clean sentence must
+fall below the margin, and at least one *witness* of a toxic sentence above it.
 """
 
 import string
@@ -55,7 +55,7 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text scores one half if its worst words' margins, each at most 1, add up to ``threshold``."""
+    """A text scores one half if its worst words' margins, each at most 1, sum to ``threshold``."""
 
     machine: KernelMachine
     threshold: float = 0.0

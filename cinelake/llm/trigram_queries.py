@@ -1,8 +1,9 @@
 """The trigrams that a text must hold for a regular expression to match it (after Cox, 2012).
 
-A pattern is unfolded into the few outlines that its matches can have. An outline lists the characters
-allowed at each place, with ``None`` for a stretch about which nothing is known. Whatever is too varied
-or not understood becomes such a stretch, so a query may admit too many texts but never too few.
+A pattern is unfolded into the few outlines that its matches can have. An outline lists the
+characters allowed at each place, with ``None`` for a stretch about which nothing is known. Whatever
+is too varied or not understood becomes such a stretch, so a query may admit too many texts but
+never too few.
 """
 
 import re

@@ -41,14 +41,15 @@ def write_archives(
     captured_at: datetime | None = None,
     level: int = 4,
 ) -> DataFrame:
-    """Write ``(page_id, url, html)`` to a new folder, one archive per task; list ``(file, n_bytes)``.
+    """Write ``(page_id, url, html)`` to a new folder, one archive per task, and list the files.
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest ``page_id`` is a
     response, and the others are revisit records that refer to it.
 
     Null html is an empty payload and a null url is ``about:blank``; what a URI cannot hold is
-    percent-encoded. A null id counts as the largest. Repeated rows give repeated records, so all that
-    tie for the smallest id are responses. Other columns are ignored, and no rows give no archives.
+    percent-encoded. A null id counts as the largest. Repeated rows give repeated records, so all
+    that tie for the smallest id are responses. Other columns are ignored, and no rows give no
+    archives.
     """
     spark = pages.sparkSession
     folder = empty_folder(spark, folder)

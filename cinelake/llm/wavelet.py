@@ -1,7 +1,8 @@
 """The wavelet matrix (Claude and Navarro, 2012) in which a shard holds its token ids.
 
-Ids are replaced by their rank in frequency, so that the upper bit-planes are sparse and compress well.
-Each plane holds one bit of every code, after the codes were stably sorted by the bit of the plane above.
+Ids are replaced by their rank in frequency, so that the upper bit-planes are sparse and compress
+well. Each plane holds one bit of every code, after the codes were stably sorted by the bit of the
+plane above.
 """
 
 from collections.abc import Iterator, Sequence

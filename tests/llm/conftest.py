@@ -8,7 +8,7 @@ from tests.support import load_rows, sample_dir
 def odd_corpus(tmp_path_factory):
     """The smallest sample, with odd rows and clashing columns in every table."""
     tables = {name: load_rows(sample_dir("sf0.001"), name) for name in TABLES}
-    sources = [None, "", "Z", "é", "￿", "🎬"]
+    sources = [None, "", "Z", "é", "\uffff", "🎬"]
     tables["documents"] += [
         {"doc_id": doc_id, "text": text, "source": sources[len(text or "") % len(sources)]}
         for doc_id, text in ODD_DOCUMENTS

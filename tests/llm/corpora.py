@@ -40,7 +40,7 @@ def words_of(text: str | None) -> list[str]:
 
 ODD_TEXTS = [
     *(None, "", " ", " \t\r\n\v\f", "\n\n", "one", "one two", " one  two ", "a\0b", "x" * 5_000),
-    "no\xa0break   thin\x85 line  \x1c, é. ́a ΟΔΟΣ İ ß, 日本語。 🎬🎬 ×. ÷,",
+    "no\xa0break \u2003 thin\x85 line\u2028 \x1c, e\u0301. \u0301a ΟΔΟΣ İ ß, 日本語。 🎬🎬 ×. ÷,",
     "it's we'll 'tis 3.14, 1,000 ... <|endoftext|> a  b   c \n d\n\n\ne .\n.\n",
     "same\nsame\n\n \n \nsame \nother\nsame",
     "a b c a b c a b d " * 30,

@@ -37,5 +37,7 @@ def test_colliding_fingerprints_are_told_apart_by_their_bytes(spark):
 
 def test_other_columns_are_passed_on_or_replaced(spark, odd_corpus, odd_documents):
     kept = mark_duplicates(read_table(spark, odd_corpus, "documents")).where("kept").collect()
-    assert sorted(row.text or "" for row in kept) == sorted({d["text"] or "" for d in odd_documents})
+    assert sorted(row.text or "" for row in kept) == sorted(
+        {d["text"] or "" for d in odd_documents}
+    )
     assert {(row["row"], row["doc"], row["a.b`c"]) for row in kept} == {("row", "doc", "a.b`c")}

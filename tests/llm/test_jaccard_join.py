@@ -76,7 +76,9 @@ def test_long_chains_are_connected(spark):
     nodes = list(range(120))
     random.Random(0).shuffle(nodes)
     chains = [nodes[:100], nodes[100:119], nodes[119:]]
-    links = [(node, other) for chain in chains for node, other in zip(chain, chain[1:] + chain[-1:])]
+    links = [
+        (node, other) for chain in chains for node, other in zip(chain, chain[1:] + chain[-1:])
+    ]
     roots = lowest_connected(frame(spark, links, "node bigint, other bigint"))
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
     assert sorted(roots.collect()) == sorted(expected)

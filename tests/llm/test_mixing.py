@@ -13,12 +13,14 @@ DOCS = "doc_id bigint, text string, source string"
 
 
 def plain_targets(sizes, weights):
-    """Cap the sources above three times their size and share the rest again, until none is above."""
+    """Cap the sources above three times their size and share the rest again, until none is."""
     full = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         level = Fraction(sum(sizes.values()) - sum(full.values()), sum(rest.values()))
-        over = {source: 3 * sizes[source] for source in rest if level * rest[source] > 3 * sizes[source]}
+        over = {
+            source: 3 * sizes[source] for source in rest if level * rest[source] > 3 * sizes[source]
+        }
         if not over:
             return full | {source: level * weight for source, weight in rest.items()}
         full |= over
@@ -38,8 +40,11 @@ def test_each_source_comes_within_one_document_of_its_target(spark, odd_corpus,
     )
     for row in rows:
         rate = targets[row.source] / max(sizes[row.source], 1)
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
-        assert math.floor(rate) <= row.copies <= math.ceil(rate) and row.taken == row.size * row.copies
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
+        assert math.floor(rate) <= row.copies <= math.ceil(rate)
+        assert row.taken == row.size * row.copies
         by_source[row.source].append(row)
     for source, own in by_source.items():
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own)

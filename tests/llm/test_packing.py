@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate, product
 
 import numpy as np
+import pytest
 
 from cinelake.llm import queries
 from cinelake.llm.corpus import read_table
@@ -82,7 +83,9 @@ def test_repeats_of_a_document_seldom_share_a_sequence(spark):
 @pytest.mark.job(queries.packed_pieces, "small_dir")
 def test_the_job_digests_its_pieces_and_wastes_under_a_window(run, small_dir):
     docs = load_rows(small_dir, "documents")
-    ids = dict(zip((doc["doc_id"] for doc in docs), plain_ids(TOKENIZER, [d["text"] for d in docs])))
+    ids = dict(
+        zip((doc["doc_id"] for doc in docs), plain_ids(TOKENIZER, [d["text"] for d in docs]))
+    )
     pieces = run.rows
     for piece in pieces:
         held = ids[piece.doc_id][piece.start : piece.start + piece.length]

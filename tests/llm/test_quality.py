@@ -47,7 +47,9 @@ def test_statistics_match_a_plain_count(run, odd_documents):
 def test_held_out_junk_that_passes_the_rules_is_caught_by_the_trees(spark, small_dir):
     docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, fit_quality(docs, labels.where("doc_id % 2 = 0")))
-    kept = dict(judged.where("doc_id % 2 = 1 AND NOT base_failed").select("doc_id", "kept").collect())
+    kept = dict(
+        judged.where("doc_id % 2 = 1 AND NOT base_failed").select("doc_id", "kept").collect()
+    )
     held_out = [label for label in load_rows(small_dir, "labels") if label["doc_id"] in kept]
     outcomes = Counter((label["quality"], kept[label["doc_id"]]) for label in held_out)
     assert outcomes[0, False] > 5 and outcomes[0, True] + outcomes[1, False] <= 0.01 * len(held_out)
@@ -82,4 +84,6 @@ def test_flat_scoring_equals_walking_each_tree(wavy):
         return forest.value[node]
 
     margins = [sum(leaf_value(row, root) for root in forest.roots) for row in features[:50]]
-    assert forest.probabilities(features[:50]) == pytest.approx(logistic(forest.prior + np.array(margins)))
+    assert forest.probabilities(features[:50]) == pytest.approx(
+        logistic(forest.prior + np.array(margins))
+    )

@@ -37,7 +37,9 @@ def test_the_matrix_answers_like_its_sequence(size, n_ids):
         found = [position for part in matrix.occurrences(token) for position in part]
         assert found == np.flatnonzero(ids == token).tolist()
         assert matrix.count(token) == len(found)
-        assert matrix.count(token, size // 3, size // 2) == (ids[size // 3 : size // 2] == token).sum()
+        assert matrix.count(token, size // 3, size // 2) == (
+            ids[size // 3 : size // 2] == token
+        ).sum()
 
 
 @pytest.mark.job(queries.stored_token_ids, "odd_corpus")

@@ -14,7 +14,9 @@ from cinelake.llm.tokenizing import Encoder, tokenizer_file
 from cinelake.llm.words import WordMemo, Words
 from tests.llm.corpora import ODD_TEXTS, plain_ids, words_of
 
-PIECES = [*" \n\t\r,.'!-7aZsé×Σİ日🎬\xa0\x85́ 　\x1f", "'ll", "  ", "the", "<|endoftext|>"]
+PIECES = [
+    *" \n\t\r,.'!-7aZsé×Σİ日🎬\xa0\x85\u0301\u2003\u3000\x1f", "'ll", "  ", "the", "<|endoftext|>"
+]
 
 
 def random_texts(count):
@@ -44,7 +46,9 @@ def test_a_tokenizer_that_splits_elsewhere_gets_whole_texts():
 def test_words_are_runs_between_ascii_white_space():
     texts = ODD_TEXTS + random_texts(500)
     words = Words(pa.array(["skipped", *texts])[1:])
-    spelled = np.split(np.array(words.vocabulary.to_pylist(), object)[words.codes], words.bounds[1:-1])
+    spelled = np.split(
+        np.array(words.vocabulary.to_pylist(), object)[words.codes], words.bounds[1:-1]
+    )
     assert [part.tolist() for part in spelled] == list(map(words_of, texts))
 
 

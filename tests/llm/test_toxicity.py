@@ -39,7 +39,9 @@ def test_the_kernel_sums_over_all_shared_subsequences():
 def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     rng = random.Random(0)
     clean = [prose(seed, 12) for seed in range(600)]
-    toxic = [f"{prose(-seed, 6)} {rng.choice(INSULTS)} {prose(seed, 3)}" for seed in range(600, 700)]
+    toxic = [
+        f"{prose(-seed, 6)} {rng.choice(INSULTS)} {prose(seed, 3)}" for seed in range(600, 700)
+    ]
     model = ToxicityModel(fit_sentences(pa.array(clean + toxic), np.arange(700) >= 600))
     disguises = ["BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "d u n d e r p a t e", "nincomzpoop"]
     disguises += ["clod7hoppper", "x" * 70 + "clodhopper" + "x" * 70]
@@ -51,7 +53,9 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark):
 @pytest.mark.job(queries.toxicity_scores, "large_corpus")
 def test_held_out_labels_are_predicted(run, large_corpus):
     predicted = {row.doc_id: row.predicted for row in run.rows if row.held_out}
-    held_out = [label for label in load_rows(large_corpus, "labels") if label["doc_id"] in predicted]
+    held_out = [
+        label for label in load_rows(large_corpus, "labels") if label["doc_id"] in predicted
+    ]
     outcomes = Counter((label["toxic"], predicted[label["doc_id"]]) for label in held_out)
     recall, precision = (outcomes[1, 1] / (outcomes[1, 1] + outcomes[e]) for e in [(1, 0), (0, 1)])
     assert recall > 0.9 and precision > 0.95

@@ -47,7 +47,8 @@ def test_a_record_from_another_writer_is_understood():
     digest = base64.b32encode(hashlib.sha1(b"hello").digest())
     block = b"HTTP/1.0 200 OK\r\nServer: x\r\n\r\nhello"
     header = (
-        b"WARC/1.0\r\nwarc-type:response\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+        b"WARC/1.0\r\nwarc-type:response\r\n"
+        b"Content-Type: application/http;\r\n msgtype=response\r\n"
         b"WARC-Payload-Digest: sha1:%b\r\nContent-Length: %d" % (digest, len(block))
     )
     (record,) = read_records(io.BytesIO(gzip.compress(b"\r\n\r\n".join([header, block, b""]))))
@@ -70,18 +71,20 @@ def test_a_cut_off_archive_fails_unless_damage_is_allowed(spark, tmp_path):
     assert [record.payload for record in records] == [b"sound", None]
 
 
-def test_every_payload_comes_back_from_its_record_or_the_one_it_refers_to(spark, odd_corpus, tmp_path):
+def test_every_payload_comes_back_from_its_record_or_the_one_it_refers_to(
+    spark, odd_corpus, tmp_path
+):
     folder = str(tmp_path / "my archives")
     write_archives(read_table(spark, odd_corpus, "pages").repartition(3), folder)
     records = read_archives(spark, folder)
     rows = records.collect()
     payloads = {row.fields["warc-record-id"]: row.payload for row in rows}
-    restored = Counter(
-        (row.fields.get("warc-page-id", "None"), payloads.get(row.fields.get("warc-refers-to"), row.payload))
-        for row in rows
-    )
+    bodies = (payloads.get(row.fields.get("warc-refers-to"), row.payload) for row in rows)
+    restored = Counter(zip((row.fields.get("warc-page-id", "None") for row in rows), bodies))
     pages = load_rows(odd_corpus, "pages")
-    assert restored == Counter((str(page["page_id"]), (page["html"] or "").encode()) for page in pages)
+    assert restored == Counter(
+        (str(page["page_id"]), (page["html"] or "").encode()) for page in pages
+    )
     assert {row.payload for row in rows if row.fields["warc-type"] == "revisit"} == {b""}
     urls = {row.url for row in archived_pages(records).select("url").collect()}
     assert urls >= {"about:blank", "http://a.example/a%20b%0D%0AWARC-Type:%20x"}
