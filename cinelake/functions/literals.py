@@ -1,8 +1,8 @@
 """Decoders for cells that hold Python literals, such as ``[{'id': 5, 'name': "Ka's Saga"}]``.
 
-``from_json`` rejects ``None`` and ``\\xa0`` and reads the number 5 as the text ``'5'``, so it
-gets only the plainest cells. Other *flat* cells, whose records hold scalars as ``repr`` writes them,
-are taken apart with regular expressions. Only the rest leave the JVM, for ``ast.literal_eval``.
+``from_json`` rejects ``None`` and ``\\xa0`` and reads the number 5 as the text ``'5'``, so it gets
+only the plainest cells. Other *flat* cells, whose records hold scalars as ``repr`` writes them, are
+taken apart with regular expressions. Only the rest leave the JVM, for ``ast.literal_eval``.
 """
 
 import ast
@@ -33,7 +33,8 @@ _SHORT_ESCAPES = {
 }
 
 _HEX = "[0-9a-fA-F]"
-_ESCAPE = rf"\\(?:x{_HEX}{{2}}|u{_HEX}{{4}}|U00(?:0{_HEX}|10){_HEX}{{4}}|[0-7]{{1,3}}|[^xuUN\r\x00])"
+_CODE_POINT = f"x{_HEX}{{2}}|u{_HEX}{{4}}|U00(?:0{_HEX}|10){_HEX}{{4}}"
+_ESCAPE = rf"\\(?:{_CODE_POINT}|[0-7]{{1,3}}|[^xuUN\r\x00])"
 _STRING = "|".join(rf"{mark}(?:[^{mark}\\\r\n\x00]++|{_ESCAPE})*+{mark}" for mark in "'\"")
 _NUMBER = r"[+-]?(?:(?:\d++\.\d*+|\.\d++|\d++(?=[eE]))(?:[eE][+-]?\d++)?|[1-9]\d*+|0++)"
 _SCALAR = f"{_STRING}|{_NUMBER}|None|True|False"
@@ -129,7 +130,8 @@ def to_json(cell: str) -> Column:
     is_simple = F.expr(f"{cell} RLIKE {_whole_cell(_JSON_CELL)}")
     tokens = quote(rf"""{_JSON_STRING}|[^'"]++""")
     respelled = rf"""array_join(transform(regexp_extract_all(trim({cell}), {tokens}, 0), token ->
-        if(left(token, 1) IN ('\'', '"'), '"' || {_BODY} || '"', lower(replace(token, 'None', 'null')))
+        if(left(token, 1) IN ('\'', '"'), '"' || {_BODY} || '"',
+            lower(replace(token, 'None', 'null')))
     ), '')"""
     others = _in_python(F.when(~is_simple, F.expr(cell)), lambda value: value)
     return F.when(is_simple, F.expr(respelled)).otherwise(others)
@@ -172,7 +174,7 @@ def _json_text(literal: str, shape: Callable) -> str | None:
 
 
 def _in_python(cells: Column, shape: Callable) -> Column:
-    """JSON text of ``shape`` of each literal. Spark calls this for all rows, so pass few non-null."""
+    """JSON text of ``shape`` of each literal. Spark passes every row, so null most of them."""
 
     @F.arrow_udf("string")
     def evaluate_literals(literals: pa.Array) -> pa.Array:

@@ -88,7 +88,9 @@ class _MovieSystem:
                 F.expr("count(*) AS n"), F.expr(f"avg(rating) - {double(self._mean)} AS value")
             )
         )
-        self._users, self._movies = HotKeys(self._pairs, "user_id"), HotKeys(self._pairs, "movie_id")
+        self._users, self._movies = HotKeys(self._pairs, "user_id"), HotKeys(
+            self._pairs, "movie_id"
+        )
         user, movie = double(damping.user), double(damping.movie)
         users = self._user_means(self._pairs, "value")
         self.state = self._stored = materialize(

@@ -3,7 +3,8 @@
 Movies are hashed into as few blocks as the work allows, and each user's history is cut along them.
 A tile receives the pieces for two blocks, counts common users and returns only each movie's best
 partners. Heavy users, who rated a good part of all movies, would fill the tiles with pairs. However
-many there are, each is instead one bit on the movies they rated, and bits are compared 64 at a time.
+many there are, each is instead one bit on the movies they rated, and bits are compared 64 at a
+time.
 """
 
 import math
@@ -119,7 +120,9 @@ def _heavy_user_partners(movies: DataFrame, k: int) -> DataFrame:
     n_heavy = "aggregate(heavy_users, 0, (total, bits) -> total + bit_count(bits))"
     shared = movies.where(f"{n_heavy} >= {_MIN_COMMON}")
     smallest = top_per_group(shared, ["heavy_users"], ["audience", "movie_id"], k + 1)
-    members = materialize(smallest.withColumnRenamed("movie_id", "key").selectExpr("*", "0L AS cell"))
+    members = materialize(
+        smallest.withColumnRenamed("movie_id", "key").selectExpr("*", "0L AS cell")
+    )
     searchers = members.where("place = 1")
     schema = "key bigint, other_movie_id bigint, other_audience bigint, n_common bigint"
     offers = tiles.match_in_tiles(
@@ -146,7 +149,9 @@ def _bit_words(heavy_users: pa.ListArray) -> np.ndarray:
 
 def _best_offers(searchers: pa.RecordBatch, members: pa.RecordBatch, k: int):
     n_common = np.zeros((len(searchers), len(members)), np.int64)
-    for ours, theirs in zip(_bit_words(searchers["heavy_users"]), _bit_words(members["heavy_users"])):
+    for ours, theirs in zip(
+        _bit_words(searchers["heavy_users"]), _bit_words(members["heavy_users"])
+    ):
         n_common += np.bitwise_count(ours[:, None] & theirs)
     audience = members["audience"].to_numpy()
     rows, columns = best_cells(n_common**2 / audience, n_common >= _MIN_COMMON, k)

@@ -9,8 +9,9 @@ If the rarest term that two vectors share is ``t``, their cosine is the product
   also disposes of floods of copies and near copies.
 
 A first, cheap pass finds the floors. A second pass visits everything that could still reach them.
-The approximate search is a wider first pass alone, so its work per query does not grow with the corpus.
-Vectors are those of :func:`cinelake.operators.tfidf.vectorize`, and should be stored tables.
+The approximate search is a wider first pass alone, so its work per query does not grow with the
+corpus. Vectors are those of :func:`cinelake.operators.tfidf.vectorize`, and should be stored
+tables.
 """
 
 from dataclasses import dataclass
@@ -80,11 +81,11 @@ def top_matches(
 def likely_matches(vectors: DataFrame, k: int, n_terms: int = 12, n_holders: int = 32) -> DataFrame:
     """Nearly the :func:`top_matches` among ``vectors``, from a bounded number of comparisons each.
 
-    A *cell* stands for one term, or for a combination of a vector's four heaviest or four commonest.
-    A query visits those combinations and its ``n_terms`` heaviest terms. It meets the vectors that
-    have most of their weight there: ``n_holders`` for a term, and a quarter of that for a combination.
-    Rare terms find unusual matches, and combinations those made of common terms only. Cosines are
-    those of the whole vectors.
+    A *cell* stands for one term, or for a combination of a vector's four heaviest or four
+    commonest. A query visits those combinations and its ``n_terms`` heaviest terms. It meets the
+    vectors that have most of their weight there: ``n_holders`` for a term, and a quarter of that
+    for a combination. Rare terms find unusual matches, and combinations those made of common terms
+    only. Cosines are those of the whole vectors.
     """
     terms = "transform(entries, e -> struct(e.weight, e.term_id))"
     ordered = vectors.selectExpr(
@@ -99,7 +100,9 @@ def likely_matches(vectors: DataFrame, k: int, n_terms: int = 12, n_holders: int
         f"filter(slice({pool}, 1, {_COMBINED_TERMS}), (term, n) -> getbit(mask, n) = 1)))"
         for pool in ("heaviest", "commonest")
     )
-    combined = ordered.selectExpr("key", "owner", "true", f"explode(array_union({', '.join(subsets)}))")
+    combined = ordered.selectExpr(
+        "key", "owner", "true", f"explode(array_union({', '.join(subsets)}))"
+    )
     cells = materialize(
         singles.union(combined).selectExpr(
             "key",
@@ -112,7 +115,9 @@ def likely_matches(vectors: DataFrame, k: int, n_terms: int = 12, n_holders: int
     )
     order = [best_first("share"), "key"]
     per_owner = top_per_group(cells, ["cell", "owner"], order, k)
-    members = materialize(top_per_group(per_owner, ["cell"], order, n_holders).where("place <= room"))
+    members = materialize(
+        top_per_group(per_owner, ["cell"], order, n_holders).where("place <= room")
+    )
     search = _Search(vectors, vectors, k, tiles.TILE_SIZE)
     return _keep_best(search.whole_cosines(cells.where("visited"), members), k)
 

@@ -63,7 +63,9 @@ class SlottedPairs:
             for side, other in (_SIDES, _SIDES[::-1])
         }
         rows = materialize(pairs.join(movies, "movie_id").join(users, "user_id").withColumns(slots))
-        return SlottedPairs(rows, not rows.where("user_n_shards > 1 OR movie_n_shards > 1").isEmpty())
+        return SlottedPairs(
+            rows, not rows.where("user_n_shards > 1 OR movie_n_shards > 1").isEmpty()
+        )
 
 
 class TrainingSet:
@@ -121,7 +123,9 @@ class TrainingSet:
         return RatingModel(mean, _damped(users), _damped(movies), asdict(settings))
 
     def _solve(self, side: str, fixed: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
-        own = (f"{side}_{name} AS {name}" for name in ("id", "slot", "n_shards", "n_ratings", "bias"))
+        own = (
+            f"{side}_{name} AS {name}" for name in ("id", "slot", "n_shards", "n_ratings", "bias")
+        )
         rows = self._residuals.join(fixed.selectExpr(f"id AS {key}", "features"), key)
         rows = rows.selectExpr(*own, "rating", "features")
         return materialize(

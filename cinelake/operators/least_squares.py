@@ -15,7 +15,7 @@ _SUMS_AT_ONCE = 1 << 20
 
 
 def solve_factors(rows: DataFrame, n_factors: int, penalty: float, sharded: bool) -> DataFrame:
-    """``(id, n_ratings, bias, features)``: each id's ridge regression of ``rating`` on ``features``.
+    """``(id, n_ratings, bias, features)``: each id's ridge regression of its ratings.
 
     As in MLlib, the penalty grows with the number of rows. A task sums the normal equations of one
     ``slot``. If an id is ``sharded`` over several, their sums are added up before they are solved.

@@ -111,6 +111,8 @@ class RatingModel:
         """Add the users that a saved model lacks, all in one rename, and rewrite no other rows."""
         spark = users.sparkSession
         staged = OwnFolder(spark, f"{path}/_staged", prefix="added-")
-        users.join(RatingModel.load(spark, path).users, "id", "left_anti").write.parquet(staged.path)
+        users.join(RatingModel.load(spark, path).users, "id", "left_anti").write.parquet(
+            staged.path
+        )
         rename(spark, staged.path, f"{current_path(spark, path, 'users')}/{staged.name}")
         return RatingModel.load(spark, path)

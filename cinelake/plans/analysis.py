@@ -1,4 +1,4 @@
-"""From delivered CSV files, by way of the clean tables, to the catalog report and a rating model."""
+"""From delivered CSV files, by way of the clean tables, to a report and a rating model."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from cinelake.sources.storage import fresh_folder, output_path, scratch, store
 def analyze_clean_tables(
     spark: SparkSession, clean_dir: str, report_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Save a rating model, and store the catalog report with the model's errors as one more section.
+    """Save a rating model, and store the catalog report with the model's errors as a section.
 
     ``clean_dir`` is where a daily run or :func:`delivery_to_analysis` left the clean tables.
     """
@@ -22,7 +22,9 @@ def analyze_clean_tables(
         lambda: models.rating_model_run(spark, clean_dir, model_dir),
         lambda: models.rating_errors(spark, clean_dir),
     )
-    compared = errors.join(baseline.selectExpr("fold AS label", "rmse AS baseline_rmse"), "label", "left")
+    compared = errors.join(
+        baseline.selectExpr("fold AS label", "rmse AS baseline_rmse"), "label", "left"
+    )
     section = compared.selectExpr(
         "'model' AS section", "label", "n_ratings AS n", "rmse", "mae", "baseline_rmse", "estimate"
     )

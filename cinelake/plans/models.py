@@ -42,7 +42,11 @@ def cross_validate(ratings: DataFrame, settings: FactorSettings | None = None) -
 
 
 def validate_and_save(
-    ratings: DataFrame, output_dir: str | None, user_id: int, movie_id: int, settings: FactorSettings
+    ratings: DataFrame,
+    output_dir: str | None,
+    user_id: int,
+    movie_id: int,
+    settings: FactorSettings,
 ) -> DataFrame:
     """The errors per fold, and a ``final`` row with one estimate of the model that was saved."""
     errors, model = in_parallel(

@@ -54,7 +54,7 @@ def refresh_from_updates(
     updates_path: str | None = None,
     publish_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the results of the updated catalog, and list how each movie's neighbor has changed."""
+    """Publish the results of the updated catalog, and list whose neighbor has changed."""
     publish_dir = publish_dir or fresh_folder(spark)
     updates_path = updates_path or table_path(data_dir, "movie_updates")
     published = PublishedCatalog(spark, catalog_dir or fresh_folder(spark), publish_dir)

@@ -1,8 +1,8 @@
 """Publishing a set of tables under fixed names, without exposing half-written ones.
 
-A *release* is first written in full under ``base/_incoming``. A ``ready`` note then commits it, and its
-tables are renamed into place. If the process is killed between renames, :func:`current_path` already
-leads to the whole release, and the next publish finishes the renames.
+A *release* is first written in full under ``base/_incoming``. A ``ready`` note then commits it, and
+its tables are renamed into place. If the process is killed between renames, :func:`current_path`
+already leads to the whole release, and the next publish finishes the renames.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping

@@ -25,12 +25,12 @@ class VersionedTable:
     """Each version is a folder of changes, and counts once its commit note exists.
 
     A stopped write is therefore never read, and committing a version again does nothing. Readers
-    see one row per value of ``keys``: the newest, or whatever ``combine`` reduces the key's rows to,
-    which must not depend on their order or grouping. Without keys the table is append-only.
+    see one row per value of ``keys``: the newest, or whatever ``combine`` reduces the key's rows
+    to, which must not depend on their order or grouping. Without keys the table is append-only.
 
-    Rows are clustered into buckets by the integer expression ``bucket_by``, by default a hash of the
-    keys. A batch reads only the buckets that it touches, and compacts only those that have come to
-    lie in more than ``snapshot_every`` folders. There is one writer at a time.
+    Rows are clustered into buckets by the integer expression ``bucket_by``, by default a hash of
+    the keys. A batch reads only the buckets that it touches, and compacts only those that have come
+    to lie in more than ``snapshot_every`` folders. There is one writer at a time.
     """
 
     spark: SparkSession

@@ -21,7 +21,9 @@ class DistinctRatings:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
-        self.table = VersionedTable(spark, path, schema, bucket_by=f"rated_at DIV {SECONDS_PER_DAY}")
+        self.table = VersionedTable(
+            spark, path, schema, bucket_by=f"rated_at DIV {SECONDS_PER_DAY}"
+        )
 
     def add(self, ratings: DataFrame, version: int) -> DataFrame:
         """Commit the ratings that are not stored yet, and return them."""

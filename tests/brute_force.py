@@ -101,7 +101,9 @@ def cosine_rows(texts: Sequence[str | None], owners: Sequence[int], every: int)
 def bias_model(training: Sequence[dict]) -> Callable[[dict], float]:
     """The clipped estimate of mean and damped biases for a row with a user and a movie."""
     mean = sum(row["rating"] for row in training) / len(training)
-    n_by_movie, n_by_user = (Counter(row[key] for row in training) for key in ("movie_id", "user_id"))
+    n_by_movie, n_by_user = (
+        Counter(row[key] for row in training) for key in ("movie_id", "user_id")
+    )
     movies, users = Counter(), Counter()
     for row in training:
         movies[row["movie_id"]] += (row["rating"] - mean) / (25 + n_by_movie[row["movie_id"]])

@@ -1,7 +1,7 @@
 """Runs jobs in a Spark session of its own: ``python -m tests.other_cluster DATA OUT CORES JOB...``.
 
-Nothing is broadcast and adaptive execution is off. Each result is written to ``OUT/JOB`` and the event
-log to ``OUT/events``.
+Nothing is broadcast and adaptive execution is off. Each result is written to ``OUT/JOB`` and the
+event log to ``OUT/events``.
 """
 
 import sys

@@ -63,7 +63,9 @@ def test_splitting_busy_ids_over_slots_keeps_their_accuracy(planted, model):
 
 @pytest.mark.parametrize("shard_size", [20, 1000])
 def test_every_user_gets_their_least_squares_factors(planted, shard_size):
-    fitted = factors.fit_factors(planted[0], replace(SETTINGS, shard_size=shard_size, n_iterations=2))
+    fitted = factors.fit_factors(
+        planted[0], replace(SETTINGS, shard_size=shard_size, n_iterations=2)
+    )
     explained = fitted.explain(planted[0]).collect()
 
     def undamped(features, n_ratings):

@@ -55,7 +55,9 @@ def test_link_coverage(result):
     links = {2: "two", 3: "30", 4: "40", 5: "1.0", 6: "1", 7: "1"}
     assert result(
         audits.link_coverage,
-        movies_raw=[raw_movie(1), raw_movie(2, id="1", vote_count=""), raw_movie(40, vote_count="x")],
+        movies_raw=[
+            raw_movie(1), raw_movie(2, id="1", vote_count=""), raw_movie(40, vote_count="x")
+        ],
         movie_links=[{"movie_id": movie, "catalog_id": cell} for movie, cell in links.items()],
         ratings=[rating(1, movie, 99.0) for movie in (None, 1, 2, 3, 4, 5, 5, 6)],
     ) == [

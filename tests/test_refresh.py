@@ -84,7 +84,9 @@ def test_a_daily_run_feeds_the_report_and_the_model(spark, csv_dir, tmp_path):
     DailyRefresh(spark, csv_dir, work_dir=str(tmp_path)).run()
     report = analyze_clean_tables(spark, str(tmp_path), model_dir=str(tmp_path)).collect()
     rows = {(row.section, row.label): row for row in report}
-    assert (rows["size", "movies"].n, rows["size", "ratings"].n, rows["genre", "Farce"].n) == (2, 1, 2)
+    assert (rows["size", "movies"].n, rows["size", "ratings"].n, rows["genre", "Farce"].n) == (
+        2, 1, 2
+    )
     assert (rows["model", "final"].n, rows["model", "final"].estimate) == (1, 3.5)
     assert RatingModel.load(spark, f"{tmp_path}/rating_model").global_mean == 3.5
 
@@ -92,7 +94,9 @@ def test_a_daily_run_feeds_the_report_and_the_model(spark, csv_dir, tmp_path):
 @pytest.mark.job(delivery_to_analysis, "small_dir")
 def test_a_delivery_yields_a_model_that_beats_the_baseline(run, small_dir):
     rows = {(row.section, row.label): row for row in run.rows}
-    sizes = {row["stage"]: row for row in run_sql(small_dir, statement("refresh_report")).to_pylist()}
+    sizes = {
+        row["stage"]: row for row in run_sql(small_dir, statement("refresh_report")).to_pylist()
+    }
     for table in ("movies", "ratings"):
         assert rows["size", table].n == sizes[f"clean_{table}"]["n_rows"]
     assert rows["model", "mean"].rmse < rows["model", "mean"].baseline_rmse

@@ -81,7 +81,7 @@ def test_only_buckets_that_keep_changing_are_compacted(spark, tmp_path):
 
 def test_a_small_batch_with_a_very_late_row_reads_little_of_the_state(spark, tmp_path):
     history = spark.range(300_000).selectExpr(
-        "id AS user_id", "id AS movie_id", "3D AS rating", "pmod(xxhash64(id), 60000000) AS rated_at"
+        "id AS user_id", "id AS movie_id", "3D AS rating", "pmod(hash(id), 60000000) AS rated_at"
     )
     seen = DistinctRatings(spark, str(tmp_path))
     seen.add(history, version=0)
@@ -147,7 +147,9 @@ def test_replaced_versions_go_unless_another_run_wrote_them(spark, base, monkeyp
 
 
 @pytest.mark.parametrize("n_renames", range(5))
-def test_a_kill_between_renames_is_read_whole_and_finished_later(spark, base, monkeypatch, n_renames):
+def test_a_kill_between_renames_is_read_whole_and_finished_later(
+    spark, base, monkeypatch, n_renames
+):
     rename, allowed = storage.rename, iter(range(n_renames))
 
     def die(*arguments):
