@@ -131,6 +131,6 @@ def sample_labels(labels: DataFrame, column: str, max_rows_per_label: int) -> Da
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
     merged = usable.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
-    draw = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = merged.withColumn("draw", F.row_number().over(draw))
-    return drawn.where(F.col("draw") <= max_rows_per_label).drop("draw")
+    shuffled = merged.orderBy(F.xxhash64("doc_id"), "doc_id")
+    zeros, ones = (shuffled.where(f"label = {value}").limit(max_rows_per_label) for value in (0, 1))
+    return zeros.union(ones)
