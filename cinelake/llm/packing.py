@@ -153,13 +153,15 @@ def fill_windows(
 ) -> Iterator[list[Piece]]:
     """The pieces of one window after the other, for documents that come in ``turns``.
 
-    Less than a window's worth of one turn is left to be packed with the next.
+    What is left of one turn, less than a window's worth, opens the first window of the next.
     """
-    waiting = _Waiting()
+    waiting, begun = _Waiting(), []
 
-    def next_window() -> list[Piece]:
-        room = capacity - waiting.lengths[-1]
-        window = [waiting.take(waiting.lengths[-1])]
+    def room_in(window: list[Piece]) -> int:
+        return capacity - sum(length for _, length in window)
+
+    def completed(window: list[Piece]) -> list[Piece]:
+        room = room_in(window)
         for length, count in fullest_multiset(waiting.fitting(room), room).items():
             window += [waiting.take(length) for _ in range(count)]
             room -= length * count
@@ -173,10 +175,13 @@ def fill_windows(
         for start, length in documents:
             for done in range(0, length, capacity):
                 waiting.add(start + done, min(capacity, length - done))
-        while waiting.total >= capacity:
-            yield next_window()
-    if waiting.total:
-        yield next_window()
+        while waiting.total >= room_in(begun):
+            yield completed(begun or [waiting.take(waiting.lengths[-1])])
+            begun = []
+        while waiting.lengths:
+            begun.append(waiting.take(waiting.lengths[-1]))
+    if begun:
+        yield begun
 
 
 def _turns(texts: pa.ChunkedArray, bounds: np.ndarray) -> Iterable[list[Piece]]:
