@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.scores import TIE_DECIMALS, best_first
 from cinelake.operators import tiles
+from cinelake.operators.hot_keys import HotKeys
 from cinelake.operators.ordering import number_rows, top_per_group
 from cinelake.operators.tiles import best_cells, expand_ranges
+from cinelake.session import in_parallel
 from cinelake.sources.storage import materialize
 
 _MIN_COMMON = 2
@@ -41,16 +43,22 @@ def co_rated_movies(
     per tile, affect only speed.
     """
     pairs = materialize(ratings.select("user_id", "movie_id").distinct())
-    histories = materialize(pairs.groupBy("user_id").count())
-    n_movies = pairs.select("movie_id").distinct().count()
+    histories, n_movies, hot_users, hot_movies = in_parallel(
+        ratings.sparkSession,
+        lambda: materialize(pairs.groupBy("user_id").count()),
+        pairs.select("movie_id").distinct().count,
+        partial(HotKeys, pairs, "user_id"),
+        partial(HotKeys, pairs, "movie_id"),
+    )
     is_heavy = F.col("count") > max(heavy_history, _HEAVY_SHARE * n_movies)
     n_heavy, products = histories.agg(
         F.count_if(is_heavy), F.zeroifnull(F.sum(F.when(~is_heavy, F.pow("count", 2))))
     ).first()
     n_blocks = 1 + int(max(math.sqrt(products / tile_products), n_movies / _MAX_BLOCK_MOVIES))
 
-    movies = _movies(pairs, histories.where(is_heavy), n_heavy)
-    offers = _tile_partners(pairs.join(movies, "movie_id"), histories.where(~is_heavy), n_blocks, k)
+    movies = _movies(pairs, histories.where(is_heavy), n_heavy, hot_users)
+    ordinary = hot_users.join(pairs, histories.where(~is_heavy).where("count > 1"))
+    offers = _tile_partners(hot_movies.join(ordinary, movies), n_blocks, k)
     if n_heavy >= _MIN_COMMON:
         offers = offers.unionByName(_heavy_user_partners(movies, k))
     candidates = (
@@ -62,13 +70,13 @@ def co_rated_movies(
     return best.select("movie_id", "place", "other_movie_id", "n_common", "cosine")
 
 
-def _movies(pairs: DataFrame, heavy: DataFrame, n_heavy: int) -> DataFrame:
+def _movies(pairs: DataFrame, heavy: DataFrame, n_heavy: int, hot_users: HotKeys) -> DataFrame:
     """``(movie_id, audience, heavy_users)``, the last as a list of 64-bit words."""
     movies = pairs.groupBy("movie_id").agg(F.count("*").alias("audience"))
     if not n_heavy:
         return materialize(movies.selectExpr("*", "array(0L) AS heavy_users"))
     words = (
-        pairs.join(number_rows(heavy, ["user_id"]), "user_id")
+        hot_users.join(pairs, number_rows(heavy, ["user_id"]))
         .groupBy("movie_id", F.expr("int(place DIV 64) AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(place % 64))) AS bits"))
         .groupBy("movie_id")
@@ -79,11 +87,11 @@ def _movies(pairs: DataFrame, heavy: DataFrame, n_heavy: int) -> DataFrame:
     return materialize(marked.drop("words"))
 
 
-def _tile_partners(pairs: DataFrame, histories: DataFrame, n_blocks: int, k: int) -> DataFrame:
+def _tile_partners(pairs: DataFrame, n_blocks: int, k: int) -> DataFrame:
     """The best partners per tile, among movies that share at least one ordinary user."""
     n_stripes = f"ceil(least(count, {n_blocks}) / {_STRIPE_BLOCKS}) AS n_stripes"
     segments = materialize(
-        pairs.join(histories.where("count > 1").selectExpr("user_id", n_stripes), "user_id")
+        pairs.selectExpr("*", n_stripes)
         .groupBy("user_id", "n_stripes", F.expr(f"pmod(xxhash64(movie_id), {n_blocks}) AS block"))
         .agg(F.expr("sort_array(collect_list(struct(movie_id, audience, heavy_users))) AS movies"))
     )
