@@ -15,6 +15,7 @@ columns.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import bounds_of, dense_codes
-from cinelake.llm.corpus import corpus_bytes, deal_out, into_blocks
+from cinelake.llm.blocks import deal_out, into_blocks
 from cinelake.llm.words import Words
 
 _CELL_SCHEMA = "part int, block int, n bigint, keys binary, counts binary"
@@ -57,30 +58,28 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be positive and backoff must lie in (0, 1]")
-    own_bytes, other_bytes = corpus_bytes(docs), 0 if corpus is None else corpus_bytes(corpus)
+    scored = into_blocks(docs, block_bytes)
+    counted = scored if corpus is None else into_blocks(corpus, block_bytes)
+    sides = [scored] if corpus is None else [scored, counted]
+    size_bits = sum(side.n_bytes for side in sides).bit_length()
     model = _Model(
         order,
         backoff,
-        key_bits=min(64, max(48, (own_bytes + other_bytes).bit_length() + _SPARE_KEY_BITS)),
-        n_parts=math.ceil((own_bytes + other_bytes) / block_bytes),
+        key_bits=min(64, max(48, size_bits + _SPARE_KEY_BITS)),
+        n_parts=sum(side.n_blocks for side in sides),
         leave_own_out=corpus is None,
     )
-
-    def cells_of(blocks: DataFrame, counted: bool, asking: bool) -> DataFrame:
-        cells = blocks.groupBy("block").applyInArrow(lambda rows: model.explode(rows), _CELL_SCHEMA)
-        return cells.withColumns({"counted": F.lit(counted), "asking": F.lit(asking)})
-
-    n_blocks = math.ceil(own_bytes / block_bytes)
-    blocks = into_blocks(docs, n_blocks)
-    cells = cells_of(blocks, counted=corpus is None, asking=True)
-    if corpus is not None:
-        others = into_blocks(corpus, math.ceil(other_bytes / block_bytes))
-        cells = cells.unionByName(cells_of(others, counted=True, asking=False))
-    parts = deal_out(cells, "part", model.n_parts).groupBy("part")
-    answers = deal_out(parts.applyInArrow(_count_and_join, _ANSWER_SCHEMA), "block", n_blocks)
+    cells = (
+        side.rows.groupBy("block")
+        .applyInArrow(lambda rows: model.explode(rows), _CELL_SCHEMA)
+        .withColumns({"counted": F.lit(side is counted), "asking": F.lit(side is scored)})
+        for side in sides
+    )
+    parts = deal_out(reduce(DataFrame.union, cells), "part", model.n_parts).groupBy("part")
+    answers = parts.applyInArrow(_count_and_join, _ANSWER_SCHEMA)
     scores = (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        scored.rows.groupBy("block")
+        .cogroup(deal_out(answers, "block", scored.n_blocks).groupBy("block"))
         .applyInArrow(lambda rows, counts: model.score(rows, counts), _SCORE_SCHEMA)
     )
     return scores.withColumn("perplexity", F.expr("exp(-try_divide(log_score, n_words))"))

@@ -11,8 +11,6 @@ from pyspark.sql.types import StructType
 from cinelake.llm.arrays import text_slices
 from cinelake.sources.tables import table_path
 
-# What a row weighs beside its text, so that a block of empty texts is bounded too.
-_ROW_BYTES = 64
 _MAX_FILTER_WORDS = 1 << 21
 
 
@@ -104,26 +102,6 @@ def join_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return likely.select(rows.columns).join(wanted.hint("merge"), key)
 
 
-def corpus_bytes(docs: DataFrame) -> int:
-    """The size of all rows, from which operators derive how many blocks they need."""
-    return docs.agg(F.sum(F.octet_length(whole_text()).cast("bigint") + _ROW_BYTES)).first()[0] or 1
-
-
-def into_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
-    """``(doc_id, text, block)``, dealt evenly and alike on every cluster.
-
-    Id and text are hashed together, so neither a common text nor a common id crowds a block.
-    """
-    block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks).cast("int")
-    return deal_out(ids_and_texts(docs).withColumn("block", block), "block", n_blocks)
-
-
-def deal_out(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
-    """Give each task equally many of the numbered groups; hashing would give a few far more."""
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(min(width, n_groups), group)
-
-
 def sample_labels(labels: DataFrame, column: str, max_rows_per_label: int) -> DataFrame:
     """``(doc_id, label)`` of a repeatable sample of each of the labels 0 and 1 in ``column``.
 

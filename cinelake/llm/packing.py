@@ -6,7 +6,6 @@ search over the waiting lengths adds the pieces that leave the least room. Texts
 ids never are.
 """
 
-import math
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import binary_column
-from cinelake.llm.corpus import corpus_bytes, into_blocks
+from cinelake.llm.blocks import into_blocks
 from cinelake.llm.tokenizing import TOKEN, shared_encoder
 
 PIECE_SCHEMA = (
@@ -74,8 +73,7 @@ def pack_documents(
             }
         )
 
-    pools = into_blocks(docs, math.ceil(corpus_bytes(docs) / pool_bytes))
-    return pools.groupBy("block").applyInArrow(pack, PIECE_SCHEMA)
+    return into_blocks(docs, pool_bytes).rows.groupBy("block").applyInArrow(pack, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
