@@ -29,11 +29,11 @@ def split_crowds(
     ``members`` has ``(band, key, node, weight, load)`` and ``texts`` has ``(node, text)``. A clique
     is named after its central text, which all its members are linked to.
     """
-    centrality = materialize(members.groupBy("node").agg(F.sum("load").alias("centrality")))
+    centrality = members.groupBy("node").agg(F.sum("load").alias("centrality"))
     sets = materialize(_shingle_sets(texts.join(centrality, "node"), settings))
     members = materialize(members.join(_sociable(sets, settings), "node"))
     cliques = materialize(_cliques(members, sets, settings))
-    return _seats(materialize(members.join(cliques, "node", "left")), settings), cliques
+    return _seats(members.join(cliques, "node", "left"), settings), cliques
 
 
 def _shingle_sets(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -69,7 +69,7 @@ def _cliques(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> Dat
     """Each text joins the most central text of its buckets if within half the allowed distance."""
     centres = members.groupBy(*BUCKET).agg(F.expr("max(struct(centrality, node)) AS centre"))
     choices = members.join(materialize(centres), BUCKET).groupBy("node")
-    applicants = materialize(choices.agg(F.expr("max(centre).node AS clique")).join(sets, "node"))
+    applicants = choices.agg(F.expr("max(centre).node AS clique")).join(sets, "node")
     compared = applicants.join(sets.selectExpr("node AS clique", "shingles AS central"), "clique")
     shared = F.size(F.array_intersect("shingles", "central"))
     halfway = replace(settings, threshold=(1 + settings.threshold) / 2)

@@ -38,15 +38,19 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     null, empty and blank texts are linked to each other. Repeated rows are copies. A class that has
     only null ids has a null ``class_id``. Other columns are ignored, and no rows give no rows.
     """
-    classes = lookup_side(_classify_texts(docs, settings))
-    rows = docs.select("doc_id", _digest()).join(classes, "digest")
+    texts = materialize(_rooted_texts(docs, settings))
+    classes = texts.groupBy("root").agg(
+        F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size")
+    )
+    rows = docs.select("doc_id", _digest()).join(texts.join(materialize(classes), "root"), "digest")
     return rows.select("doc_id", "class_id", "class_size", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Of each of the ``jaccard_classes``, exactly one row with the smallest id, unchanged."""
-    leaders = _classify_texts(docs, settings).where("leads")
-    wanted = lookup_side(leaders.selectExpr("struct(digest, class_id AS doc_id) AS row"))
+    first = F.expr("min(struct(isnull(first_id), first_id, digest)) AS first")
+    leaders = _rooted_texts(docs, settings).groupBy("root").agg(first)
+    wanted = leaders.selectExpr("struct(first.digest, first.first_id AS doc_id) AS row")
     row = row_key("digest: binary, doc_id: bigint", _digest(), "doc_id")
     found = docs.select(row, F.struct("*").alias("doc")).join(wanted, "row")
     return found.withColumn("repeat", repeat_number("row")).where("repeat = 0").select("doc.*")
@@ -56,13 +60,13 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 
 
-def _classify_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``(digest, class_id, class_size, n_links, leads)`` for each distinct text."""
+def _rooted_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each distinct text with its ``n_links`` and a ``root`` that only its class shares."""
     texts = ids_and_texts(docs).select("*", _digest())
     nodes = _nodes(texts, settings)
     links = _links(nodes, texts, settings)
     gained = links.groupBy("node").agg(F.sum("n_links").alias("gained"))
-    rooted = materialize(
+    return (
         nodes.join(gained, "node", "left")
         .join(lowest_connected(links), "node", "left")
         .selectExpr(
@@ -73,18 +77,6 @@ def _classify_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             "coalesce(root, node) AS root",
         )
     )
-    classes = rooted.groupBy("root").agg(
-        F.expr("min(struct(isnull(first_id), first_id, digest)) AS leader"),
-        F.sum("copies").alias("class_size"),
-    )
-    classes = classes.selectExpr(
-        "root", "leader.first_id AS class_id", "leader.digest AS leader", "class_size"
-    )
-    return materialize(
-        rooted.join(materialize(classes), "root").selectExpr(
-            "digest", "class_id", "class_size", "n_links", "digest = leader AS leads"
-        )
-    )
 
 
 def _nodes(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -131,9 +123,9 @@ def _links(nodes: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFr
     described = involved.join(cliques, "node", "left").selectExpr(
         "node", "copies", "signature", "coalesce(clique, -1 - node) AS clique"
     )
-    tiles = _by_tile(seats.join(described, "node"))
+    tiles = _by_tile(seats.join(described.hint("merge"), "node"))
     promising = tiles.mapInArrow(partial(keep_promising, settings=settings), tiles.schema)
-    with_texts = _by_tile(materialize(promising).join(bodies, "node"))
+    with_texts = _by_tile(promising.join(lookup_side(bodies), "node"))
     verified = with_texts.mapInArrow(partial(verify, settings=settings), LINK_SCHEMA)
     return materialize(verified.unionByName(_clique_links(cliques.join(involved, "node"))))
 
