@@ -54,7 +54,7 @@ def plan_mix(
         f"cast({rate} * {_PARTS} AS decimal(38)) AS expected",
         f"pmod(xxhash64(origin, {seed}), {_PARTS}) AS shift",
     )
-    expecting = sized.join(materialize(sources), "origin")
+    expecting = sized.join(sources, "origin")
     lined_up = running_totals(expecting, ["origin"], ["size", "row"], "expected * repeats")
 
     stowed, restored = carried(docs, RESULT_COLUMNS)
@@ -77,9 +77,8 @@ def mix(docs: DataFrame, weights: DataFrame, **settings) -> DataFrame:
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """``(origin, source_size, target)``, for any number of sources.
 
-    Sources fill up in the order of their size per weight. Supposing that all before a source are
-    full gives a number of words per weight for the rest, and the highest such level is the true
-    one.
+    The level, in words per weight, rises until it fills no further source. Each pass takes three
+    sums over the sources.
     """
     positive = weights.where("weight > 0").groupBy(F.struct("source").alias("origin"))
     sources = materialize(
@@ -87,22 +86,13 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int
         .agg(F.expr("sum(size * repeats) AS source_size"))
         .join(positive.agg(F.expr("double(sum(weight)) AS pull")), "origin", "left")
     )
-    # Both running sums in one pass: a source has one row for its size and one for its weight.
-    amounts = sources.where("pull IS NOT NULL").selectExpr(
-        "origin",
-        "source_size / pull AS depth",
-        "stack(2, true, double(source_size), false, pull) AS (is_size, amount)",
-    )
-    steps = (
-        running_totals(amounts, ["is_size"], ["depth", "origin"], "amount")
-        .groupBy("origin")
-        .agg(
-            F.expr("max(if(is_size, running_total - amount, NULL)) AS size_before"),
-            F.expr("max(if(is_size, NULL, group_total - running_total + amount)) AS pull_left"),
-        )
-    )
-    budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-    levels = f"({double(budget)} - {max_copies} * size_before) / pull_left"
-    level = steps.agg(F.max(F.expr(levels))).first()[0]
-    target = f"least(coalesce({double(level)} * pull, 0), {max_copies} * source_size)"
+    room, level, higher = f"{max_copies} * source_size", -1.0, 0.0
+    while higher > level:
+        level = higher
+        is_full = f"{double(level)} * pull >= {room}"
+        total, taken, pull = sources.selectExpr(
+            "sum(source_size)", f"sum(if({is_full}, {room}, 0))", f"sum(if({is_full}, 0, pull))"
+        ).first()
+        higher = (share * total - taken) / pull if pull else level
+    target = f"least(coalesce({double(level)} * pull, 0), {room})"
     return sources.selectExpr("origin", "source_size", f"{target} AS target")
