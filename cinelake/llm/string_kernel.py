@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from itertools import combinations, product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -82,14 +83,15 @@ class KernelMachine:
         self.coefficients, self.bias = coefficients, bias
         rows, keys, weights = kernel.features(landmarks)
         self._keys, slots = np.unique(keys, return_inverse=True)
+        # The last weight serves slot -1, that of any subsequence which no landmark has.
         self._weights = np.append(np.bincount(slots, weights * coefficients[rows]), 0.0)
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The margin of each string."""
-        margins, known = np.full(len(texts), self.bias), pa.array(self._keys)
+        margins, known = np.full(len(texts), self.bias), pd.Index(self._keys)
         for part in portions(pc.utf8_length(texts).to_numpy(), _CHARACTERS_AT_ONCE):
             for rows, keys, weight in self.kernel.occurrences(texts[part]):
-                slots = pc.index_in(keys, value_set=known).fill_null(len(known)).to_numpy()
+                slots = known.get_indexer(keys)
                 sums = np.bincount(rows, self._weights[slots], part.stop - part.start)
                 margins[part] += weight * sums
         return margins
