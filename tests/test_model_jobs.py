@@ -1,6 +1,7 @@
 """The learned models, measured on ratings that they were not trained on."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from statistics import correlation, fmean, pstdev
 
 import numpy as np
@@ -192,8 +193,8 @@ def test_lists_hit_far_more_favorites_than_chance(run, folds):
     assert sum(row.n_hits for row in found) > 4 * by_chance
 
 
-@pytest.mark.job(recommendations.mf_similar_movies, "small_dir")
-def test_taste_neighbors_agree_with_the_returned_features(run):
+@pytest.mark.job(partial(recommendations.mf_similar_movies, n_probes=300), "small_dir")
+def test_probing_every_cell_finds_every_taste_neighbor(run):
     movies = sorted(run.rows)
     ids, _, features, neighbors, found = map(np.array, zip(*movies))
     units = features / np.linalg.norm(features, axis=1, keepdims=True)
