@@ -4,11 +4,13 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinelake.llm.arrays import text_slices
+from cinelake.operators.ordering import number_rows_by
+from cinelake.sources.storage import materialize, release
 from cinelake.sources.tables import table_path
 
 _MAX_FILTER_WORDS = 1 << 21
@@ -73,15 +75,27 @@ def with_text_results(
 def row_key(fields: str, *parts: Column | str) -> Column:
     """A struct named ``row`` that finds a row again in a later scan.
 
-    It has the very type that it has once stored; otherwise a join on it would cast one side, and a
-    window on it could not reuse the join's shuffle.
+    It has the very type that it has once stored; otherwise a join on it would cast one side.
     """
     return F.struct(*parts).cast(f"struct<{fields}>").alias("row")
 
 
-def repeat_number(key: str) -> Column:
-    """Numbers repeated rows from 0, given a ``key`` that only the repeats of one row share."""
-    return F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
+def number_repeats(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add a ``place`` that numbers the rows with the same :func:`row_key` from 1.
+
+    ``rows`` got its ``repeats`` from the stored table ``counted``, and only those with more than
+    one are moved. They are numbered in slabs, so that a row which fills a third of a corpus still
+    meets in no single task.
+    """
+    may_repeat = F.expr("repeats IS NOT NULL AND repeats > 1")
+    firsts = rows.withColumn("place", F.expr("1L"))
+    if counted.where(may_repeat).count() == 0:
+        return firsts
+    serial = F.monotonically_increasing_id()
+    told_apart = materialize(rows.where(may_repeat).withColumn("_serial", serial))
+    numbered = number_rows_by(told_apart, ["row"], ["_serial"]).drop("_serial")
+    release(told_apart)
+    return firsts.where(~may_repeat).unionByName(numbered)
 
 
 def join_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

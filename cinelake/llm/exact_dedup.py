@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.corpus import carried, join_few, repeat_number, row_key, whole_text
+from cinelake.llm.corpus import carried, join_few, number_repeats, row_key, whole_text
 from cinelake.sources.storage import lookup_side, materialize
 
 BASE = 1_000_003
@@ -43,12 +43,12 @@ def mark_duplicates(
     stowed, restored = carried(docs, RESULT_COLUMNS)
     rows = docs.select(_row_key(), *stowed)
     keep_id = F.coalesce("keep_id", "row.doc_id")
-    verdicts = lookup_side(copies.select("row", "keep_id", "group_size"))
-    return rows.join(verdicts, "row", "left").select(
+    verdicts = lookup_side(copies.select("row", "repeats", "keep_id", "group_size"))
+    return number_repeats(rows.join(verdicts, "row", "left"), copies).select(
         *restored,
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (keep_id.eqNullSafe(F.col("row.doc_id")) & (repeat_number("row") == 0)).alias("kept"),
+        (keep_id.eqNullSafe(F.col("row.doc_id")) & (F.col("place") == 1)).alias("kept"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.arrays import text_slices
 from cinelake.llm.connected import lowest_connected
-from cinelake.llm.corpus import ids_and_texts, join_few, repeat_number, row_key, whole_text
+from cinelake.llm.corpus import ids_and_texts, join_few, number_repeats, row_key, whole_text
 from cinelake.llm.crowded_buckets import BUCKET, split_crowds
 from cinelake.llm.jaccard_tiles import LINK_SCHEMA, TILE, keep_promising, verify
 from cinelake.llm.minhash import JoinSettings, signatures
@@ -48,12 +48,14 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Of each of the ``jaccard_classes``, exactly one row with the smallest id, unchanged."""
-    first = F.expr("min(struct(isnull(first_id), first_id, digest)) AS first")
-    leaders = _rooted_texts(docs, settings).groupBy("root").agg(first)
-    wanted = leaders.selectExpr("struct(first.digest, first.first_id AS doc_id) AS row")
+    first = F.expr("min(struct(isnull(first_id), first_id, digest, copies)) AS first")
+    leaders = _rooted_texts(docs, settings).groupBy("root").agg(first).select("first.*")
+    wanted = materialize(
+        leaders.selectExpr("struct(digest, first_id AS doc_id) AS row", "copies AS repeats")
+    )
     row = row_key("digest: binary, doc_id: bigint", _digest(), "doc_id")
-    found = docs.select(row, F.struct("*").alias("doc")).join(wanted, "row")
-    return found.withColumn("repeat", repeat_number("row")).where("repeat = 0").select("doc.*")
+    found = docs.select(row, F.struct("*").alias("doc")).join(lookup_side(wanted), "row")
+    return number_repeats(found, wanted).where("place = 1").select("doc.*")
 
 
 def _digest() -> Column:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.sql import double
-from cinelake.llm.corpus import carried, repeat_number, row_key, whole_text, wrapped
+from cinelake.llm.corpus import carried, number_repeats, row_key, whole_text, wrapped
 from cinelake.operators.ordering import number_rows, running_totals
 from cinelake.sources.storage import materialize
 
-RESULT_COLUMNS = ("size", "source_size", "target", "copies")
+_SIZES = ("size", "source_size", "target")
+RESULT_COLUMNS = (*_SIZES, "copies")
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # Copies are counted in these whole parts, so that sums are exact in whatever order they are taken.
@@ -56,15 +57,16 @@ def plan_mix(
     )
     expecting = sized.join(sources, "origin")
     lined_up = running_totals(expecting, ["origin"], ["size", "row"], "expected * repeats")
+    stretches = lined_up.selectExpr(
+        "row", "repeats", "expected", "shift + running_total AS last", *_SIZES
+    )
 
     stowed, restored = carried(docs, RESULT_COLUMNS)
-    end = F.col("shift") + F.col("running_total") - repeat_number("row") * F.col("expected")
     crossings = f"reached div {_PARTS} - (reached - expected) div {_PARTS}"
     return (
-        docs.select(row, *stowed)
-        .join(lined_up, "row")
-        .withColumn("reached", end)
-        .select(*restored, "size", "source_size", "target", F.expr(f"int({crossings}) AS copies"))
+        number_repeats(docs.select(row, *stowed).join(stretches, "row"), sized)
+        .withColumn("reached", F.expr("last - (place - 1) * expected"))
+        .select(*restored, *_SIZES, F.expr(f"int({crossings}) AS copies"))
     )
 
 
