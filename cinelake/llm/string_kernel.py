@@ -5,8 +5,10 @@ to the number of characters that it skips, so inserted characters weaken a match
 The kernel is approximated through Nyström landmarks (Williams and Seeger, 2001).
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import combinations, product
 
 import numpy as np
@@ -14,10 +16,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cinelake.llm.arrays import code_points, portions, ranges, scramble
+from cinelake.llm.arrays import bounds_of, code_points, portions, ranges, scramble
 
 _CHARACTERS_AT_ONCE = 1 << 17
 _PRODUCTS_AT_ONCE = 1 << 20
+_MAX_DENSE_SLOTS = 1 << 21
+# Running sums count whole multiples of this, so no margin depends on what precedes its span.
+_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -96,6 +101,97 @@ class KernelMachine:
                 margins[part] += weight * sums
         return margins
 
+    def span_margins(
+        self, characters: np.ndarray, starts: np.ndarray, stops: np.ndarray, marks: str
+    ) -> np.ndarray:
+        """The :meth:`margins` of the strings ``characters[start:stop]``, each between two marks.
+
+        Overlapping spans share running sums, so their subsequences are looked up only once.
+        """
+        (forward, backward), size = self._tries, len(characters)
+        reach = max(self.kernel.lengths) + self.kernel.max_skipped - 1
+        letters = np.append(forward.letters(characters), np.zeros(reach, np.int64))
+        opening, closing = forward.letters(np.array([*map(ord, marks)]))[:, None]
+        heads, tails = (np.flatnonzero(np.bincount(ends) > 0) for ends in (starts, stops))
+        places = np.arange(reach)[:, None]
+
+        begun, ended = np.zeros(size, np.int64), np.zeros(size + reach, np.int64)
+        for last, units in forward.walk([letters[n : n + size] for n in range(reach + 1)]).items():
+            begun += units
+            ended[last : last + size] += units
+        begun, ended = bounds_of(begun), bounds_of(ended)
+        begun[heads] -= sum(forward.walk([opening, *letters[heads + places]]).values())
+        ended[tails] += sum(backward.walk([closing, *letters[tails - 1 - places]]).values())
+        sums = ended[stops] - begun[starts]
+
+        # One subsequence can reach across both ends of a short span, so these are summed apart.
+        short = np.flatnonzero(stops - starts < reach)
+        for length in range(reach):
+            spans = short[stops[short] - starts[short] == length]
+            columns = [opening, *letters[starts[spans] + places[:length]], closing]
+            sums[spans] = sum(sum(forward.walk(columns[n:]).values()) for n in range(length + 1))
+        return self.bias + _UNIT * sums
+
+    @cached_property
+    def _tries(self) -> tuple["_Trie", "_Trie"]:
+        sides = self.landmarks, pc.utf8_reverse(self.landmarks)
+        return tuple(_Trie(self.kernel, side, self.coefficients) for side in sides)
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_tries"}
+
+
+class _Trie:
+    """The landmarks' weighted subsequences as a tree, so that a shared beginning is read once.
+
+    Letter 0 stands for any character, and node 0 for any beginning, that no landmark has.
+    """
+
+    def __init__(self, kernel: SubsequenceKernel, landmarks: pa.Array, coefficients: np.ndarray):
+        characters, rows = code_points(landmarks)
+        alphabet, ends = np.unique(characters), np.cumsum(np.bincount(rows))[rows]
+        self.letters = _table(alphabet, np.arange(len(alphabet)) + 1, sys.maxunicode + 1)
+        self._kernel, self._children, self._weights = kernel, [], []
+        letters, n_letters = self.letters(characters), len(alphabet) + 1
+        places, n_slots = np.arange(len(rows)), n_letters
+        nodes = skipped = np.zeros(len(rows), np.int64)
+        for _ in range(max(kernel.lengths)):
+            edges, numbers = np.unique(nodes + letters[places], return_inverse=True)
+            children = (np.arange(len(edges)) + 1) * n_letters
+            weights = np.bincount(numbers, coefficients[rows[places]] * kernel.decay**skipped)
+            self._children.append(_table(edges, children, n_slots))
+            self._weights.append(_table(edges, weights / _UNIT, n_slots))
+            n_next = np.minimum(kernel.max_skipped - skipped + 1, ends[places] - places - 1)
+            places, skipped = ranges(places + 1, n_next), ranges(skipped, n_next)
+            nodes, n_slots = np.repeat(children[numbers], n_next), (len(edges) + 1) * n_letters
+
+    def walk(self, columns: list[np.ndarray]) -> dict[int, np.ndarray]:
+        """What the subsequences that begin in the first column add to a margin, by last column."""
+        kernel, sums, pending = self._kernel, {}, [(0, 0, 0)]
+        while pending:
+            nodes, depth, place = pending.pop()
+            edges = nodes + columns[place]
+            if depth + 1 in kernel.lengths:
+                weights = self._weights[depth](edges)
+                weights *= kernel.decay ** (place - depth)
+                weights += sums.get(place, 0)
+                sums[place] = weights
+            if depth + 1 < max(kernel.lengths):
+                nodes = self._children[depth](edges)
+                stop = min(depth + kernel.max_skipped + 2, len(columns))
+                pending += [(nodes, depth + 1, later) for later in range(place + 1, stop)]
+        return {place: weights.astype(np.int64) for place, weights in sums.items()}
+
+
+def _table(keys: np.ndarray, values: np.ndarray, size: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Looks up keys below ``size``, giving 0 for unknown ones. A large table is hashed."""
+    if size > _MAX_DENSE_SLOTS:
+        known, values = pd.Index(keys), np.append(values, 0)
+        return lambda asked: values[known.get_indexer(asked)]
+    dense = np.zeros(size, values.dtype)
+    dense[keys] = values
+    return partial(dense.take, mode="clip")
+
 
 def fit_machine(
     kernel: SubsequenceKernel,

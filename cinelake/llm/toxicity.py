@@ -1,19 +1,22 @@
 """Toxicity scores from a string-kernel support vector machine, trained on labelled sentences.
 
-A sentence or text is as toxic as its three worst words, so no amount of harmless text hides an
-insult. Words are compared in lower case and without punctuation, letters spelled out one by one are
-joined, and the kernel bridges any other characters that were slipped in.
+A sentence or text is as toxic as its three worst passages, so no amount of harmless text hides an
+insult. A passage is a word or a run of neighboring words, in lower case and without white space and
+punctuation. So an insult is read whole wherever it was split, and the kernel bridges any other
+characters that were slipped in.
 
-Training is multiple-instance learning (Andrews et al., 2002): every word of a clean sentence must
-fall below the margin, and at least one *witness* of a toxic sentence above it.
+Training is multiple-instance learning (Andrews et al., 2002): every passage of a clean sentence
+must fall below the margin, and at least one *witness* of a toxic sentence above it.
 """
 
 import string
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -24,11 +27,14 @@ from cinelake.llm.boosted_trees import logistic
 from cinelake.llm.corpus import ids_and_texts, sample_labels, with_text_results
 from cinelake.llm.minhash import shingles
 from cinelake.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
+from cinelake.llm.word_runs import bare, word_runs
 from cinelake.llm.words import WordMemo, Words, once_per_worker
 
 _SENTENCE_END = r"[.!?]+\s+|\n"
 _WINDOW = 24
-_WORST_WORDS = 3
+_MARKS = "^$"
+_RUN_WIDTH = _WINDOW - len(_MARKS)
+_WORST_PASSAGES = 3
 _MIN_SPELLED_LETTERS = 4
 # Evidence from which a word counts as toxic wherever it stands in a toxic text.
 _DECISIVE = 12
@@ -42,7 +48,7 @@ class ToxicitySettings:
     """Training takes at most ``max_rows_per_label`` rows and ``max_bytes_per_label`` of text.
 
     Each of ``n_passes`` fits on at most ``n_landmarks`` landmarks, then adds as many of the clean
-    words that it finds most toxic. ``cost`` weighs margin violations against a wide margin.
+    passages that it finds most toxic. ``cost`` weighs margin violations against a wide margin.
     """
 
     max_rows_per_label: int = 4_000
@@ -53,11 +59,19 @@ class ToxicitySettings:
     cost: float = 1.0
 
 
+@dataclass(frozen=True)
+class Machines:
+    """Runs have their own machine, since harmless neighbors often join into a near insult."""
+
+    words: KernelMachine
+    runs: KernelMachine
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text scores one half if its worst words' margins, each at most 1, sum to ``threshold``."""
+    """A text scores one half if its worst margins, each at most 1, sum to ``threshold``."""
 
-    machine: KernelMachine
+    machines: Machines
     threshold: float = 0.0
 
 
@@ -84,30 +98,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without words, null included, scores 0. Rows are scored alone, so null ids and repeats
     change nothing. Other columns are passed on, except an earlier ``score``. No rows give no rows.
     """
-    word_margins = partial(_word_margins, model.machine)
+    word_margins = partial(_word_margins, model.machines.words)
     memo = once_per_worker(docs.sparkSession, partial(WordMemo, word_margins))
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        excess = _text_margins(texts, memo()) - model.threshold
+        excess = _text_margins(texts, memo(), model.machines.runs) - model.threshold
         return {"score": logistic(_LOG_ODDS_PER_MARGIN * excess)}
 
     return with_text_results(docs, score, "score double", slice_bytes=4 << 20)
 
 
 def fit_texts(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
-    """Fit the machine to the texts' sentences, and then the threshold to the texts.
+    """Fit the machines to the texts' sentences, and then the threshold to the texts.
 
-    A third of the clean texts is kept from the machine, to show how toxic harmless words can look.
+    A third of the clean texts is kept from them, to show how toxic harmless words can look.
     The threshold is the lowest that comes within half a percent of the best accuracy.
     """
     aside = ~is_toxic & (np.cumsum(~is_toxic) % 3 == 0)
-    machine = fit_sentences(*label_sentences(texts.filter(~aside), is_toxic[~aside]), settings)
+    machines = fit_sentences(*label_sentences(texts.filter(~aside), is_toxic[~aside]), settings)
     judged = aside | is_toxic
-    margins = _text_margins(texts.filter(judged), partial(_word_margins, machine))
-    thresholds = np.arange(0, _WORST_WORDS - 1, 0.1)
+    word_margins = partial(_word_margins, machines.words)
+    margins = _text_margins(texts.filter(judged), word_margins, machines.runs)
+    thresholds = np.arange(0, _WORST_PASSAGES - 1, 0.1)
     errors = ((margins > thresholds[:, None]) != is_toxic[judged]).sum(axis=1)
     good_enough = errors <= errors.min() + 0.005 * len(margins)
-    return ToxicityModel(machine, float(thresholds[good_enough][0]))
+    return ToxicityModel(machines, float(thresholds[good_enough][0]))
 
 
 def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -125,6 +140,9 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np
     spellings, codes, rows = _spelled(sentences)
     evidence = _evidence(spellings, codes, parents[rows], is_toxic)[codes]
     evidence = _highest(evidence, rows, len(sentences))
+    explained = _highest(evidence, parents, len(texts)) >= _DECISIVE
+    _, holders = _phrases(sentences, parents, is_toxic & ~explained, ~is_toxic)
+    evidence[holders] = _DECISIVE
     stands_out = _is_highest(evidence, parents, len(texts)) | (evidence >= _DECISIVE)
     is_positive = is_toxic[parents] & stands_out
     labelled = is_positive | ~is_toxic[parents]
@@ -133,15 +151,17 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np
 
 def fit_sentences(
     sentences: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings = ToxicitySettings()
-) -> KernelMachine:
-    """Fit the machine to labelled sentences. Without both labels, it finds nothing toxic."""
-    spellings, codes, rows = _spelled(strings(sentences))
+) -> Machines:
+    """Fit the machines to labelled sentences. Without both labels, they find nothing toxic."""
+    sentences = strings(sentences)
+    spellings, codes, rows = _spelled(sentences)
     evidence = _evidence(spellings, codes, rows, is_toxic)
     is_decisive = evidence[codes] >= _DECISIVE
     n_clean = np.bincount(codes[~is_toxic[rows]], minlength=len(spellings))
     quota = settings.n_landmarks
     machine = KernelMachine(settings.kernel, spellings[:0], np.zeros(0), bias=-1.0)
     negatives = _top(n_clean, np.flatnonzero(n_clean), quota)
+    insults, trust = spellings[:0], np.zeros(0)
     for number in range(settings.n_passes):
         suspicion = machine.margins(spellings) if number else evidence
         stands_out = _is_highest(suspicion[codes], rows, len(is_toxic)) | is_decisive
@@ -152,21 +172,97 @@ def fit_sentences(
             break
         hardest = _top(suspicion, innocent, quota)
         negatives = np.union1d(np.intersect1d(negatives, innocent), hardest)
-        positives, origins, shares = _with_disguises(spellings.take(witnesses))
+        insults = spellings.take(witnesses)
         trust = np.minimum(evidence[witnesses] / _DECISIVE, 1) ** 4
-        machine = fit_machine(
-            settings.kernel,
-            pa.concat_arrays([positives, spellings.take(negatives)]),
-            signs=np.repeat([1, -1], [len(positives), len(negatives)]),
-            costs=settings.cost * np.append(trust[origins] * shares, np.ones(len(negatives))),
-            landmarks=spellings.take(np.concatenate([witnesses[: quota // 2], hardest])[:quota]),
-        )
-    return machine
-
-
-def _words_and_spelled_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Vocabulary, codes and rows of the words, plus one word for each run of single letters."""
-    words = Words(texts)
+        harmless = dict.fromkeys(spellings.take(negatives).to_pylist(), 1)
+        machine = _fit(insults, trust, harmless, spellings.take(hardest), settings)
+
+    explained = _highest(evidence[codes], rows, len(is_toxic)) >= _DECISIVE
+    phrases, _ = _phrases(sentences, np.arange(len(is_toxic)), is_toxic & ~explained, ~is_toxic)
+    insults, trust = pa.concat_arrays([phrases, insults]), np.append(np.ones(len(phrases)), trust)
+    harmless = dict.fromkeys(spellings.take(negatives).to_pylist(), 1)
+    run_machine, clean = machine, Words(sentences.filter(~is_toxic))
+    for _ in range(settings.n_passes if len(insults) and harmless else 0):
+        worst_runs = _worst_runs(run_machine, clean, quota)
+        harmless |= worst_runs
+        run_machine = _fit(insults, trust, harmless, _texts(worst_runs), settings)
+    return Machines(machine, run_machine)
+
+
+def _fit(
+    insults: pa.Array,
+    trust: np.ndarray,
+    harmless: dict[str, int],
+    hardest: pa.Array,
+    settings: ToxicitySettings,
+) -> KernelMachine:
+    """Separate the insults, weighted by ``trust``, from harmless spellings with their weights."""
+    positives, origins, shares = _with_disguises(insults)
+    quota = settings.n_landmarks
+    return fit_machine(
+        settings.kernel,
+        pa.concat_arrays([positives, _texts(harmless)]),
+        signs=np.repeat([1, -1], [len(positives), len(harmless)]),
+        costs=settings.cost * np.append(trust[origins] * shares, list(harmless.values())),
+        landmarks=pa.concat_arrays([insults[: quota // 2], hardest])[:quota],
+    )
+
+
+def _worst_runs(machine: KernelMachine, words: Words, count: int) -> dict[str, int]:
+    """The runs with the highest margins, worst first, and how often each spelling occurs."""
+    worst, floor = Counter(), -np.inf
+    for runs in word_runs(words, _RUN_WIDTH):
+        margins = machine.span_margins(runs.characters, runs.starts, runs.stops, _MARKS)
+        high = np.flatnonzero(margins >= floor)
+        worst.update(zip(margins[high].tolist(), runs.spell(high)))
+        worst = Counter(dict(sorted(worst.items(), reverse=True)[:count]))
+        if len(worst) == count:
+            floor, _ = min(worst)
+    return {spelling.join(_MARKS): n for (_, spelling), n in worst.items()}
+
+
+def _phrases(
+    sentences: pa.Array, groups: np.ndarray, is_suspect: np.ndarray, is_clean: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """Insults made of harmless words, commonest first, and the suspect sentences that hold them.
+
+    They are the runs that are far likelier in suspect groups of sentences than in clean ones.
+    """
+
+    def count(words: Words, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        held = [np.zeros((2, 0), np.uint64)]
+        for runs in word_runs(words, _RUN_WIDTH):
+            held.append([runs.hashes(), owners[words.rows[runs.firsts]].astype(np.uint64)])
+        hashes, holders = np.concatenate(held, axis=1)
+        return np.unique(hashes[~pd.Index(hashes + holders).duplicated()], return_counts=True)
+
+    suspects, cleared = np.flatnonzero(is_suspect[groups]), np.flatnonzero(is_clean[groups])
+    words = Words(sentences.take(suspects))
+    keys, observed = count(words, groups[suspects])
+    if observed.max(initial=0) < _DECISIVE / 2:
+        return _texts([]), suspects[:0]
+    clean_keys, n_clean = count(Words(sentences.take(cleared)), groups[cleared])
+    odds = (observed.sum() + 1) / (n_clean.sum() + 1)
+    begin, end = (np.searchsorted(clean_keys, keys, side) for side in ("left", "right"))
+    expected = odds * np.append(n_clean, 0)[begin] * (end > begin)
+    decisive = keys[observed >= _DECISIVE * (expected + odds + 0.5)]
+    phrases, holders = Counter(), []
+    for runs in word_runs(words, _RUN_WIDTH):
+        found = np.flatnonzero(np.isin(runs.hashes(), decisive))
+        # A phrase does not make insults of the longer runs around it.
+        spans = set(zip(runs.firsts[found], runs.lasts[found]))
+        least = [
+            run
+            for run, first, last in zip(found, runs.firsts[found], runs.lasts[found])
+            if spans.isdisjoint([(first + 1, last), (first, last - 1)])
+        ]
+        phrases.update(spelling.join(_MARKS) for spelling in runs.spell(least))
+        holders.extend(suspects[words.rows[runs.firsts[found]]])
+    return _texts(dict(phrases.most_common())), np.array(holders, np.int64)
+
+
+def _words_and_spelled_words(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Vocabulary, codes, first and last word of the words and of each run of single letters."""
     is_letter = pc.utf8_length(pc.ascii_trim(words.vocabulary, string.punctuation)).to_numpy() == 1
     letters = np.flatnonzero(is_letter[words.codes])
     starts = np.flatnonzero(np.diff(letters + words.rows[letters], prepend=-2) > 1)
@@ -178,7 +274,8 @@ def _words_and_spelled_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.
     return (
         pa.concat_arrays([words.vocabulary, spelled.dictionary]),
         np.concatenate([words.codes, len(words.vocabulary) + spelled.indices.to_numpy()]),
-        np.concatenate([words.rows, words.rows[starts]]),
+        np.concatenate([np.arange(len(words.codes)), starts]),
+        np.concatenate([np.arange(len(words.codes)), starts + lengths - 1]),
     )
 
 
@@ -186,10 +283,14 @@ def _text(value: str) -> pa.Scalar:
     return pa.scalar(value, pa.large_string())
 
 
+def _texts(values: Iterable[str]) -> pa.Array:
+    return pa.array(list(values), pa.large_string())
+
+
 def _spellings(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The strings that the kernel sees, and the word of each. A long word overlaps in several."""
-    bare = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{N}]+", "")
-    marked = pc.binary_join_element_wise(_text("^"), bare, _text("$"), _text(""))
+    opening, closing = map(_text, _MARKS)
+    marked = pc.binary_join_element_wise(opening, bare(words), closing, _text(""))
     long_words = np.flatnonzero(pc.utf8_length(marked).to_numpy() > _WINDOW)
     later = [
         (owner, word[start : start + _WINDOW])
@@ -209,21 +310,43 @@ def _word_margins(machine: KernelMachine, words: pa.Array) -> pa.Array:
     return pa.array(_highest(margins, owners, len(words)))
 
 
-def _text_margins(texts: pa.Array, word_margins: Callable[[pa.Array], pa.Array]) -> np.ndarray:
-    """The sum of each text's highest positive word margins; without any, its highest margin."""
-    vocabulary, codes, rows = _words_and_spelled_words(texts)
-    margins = np.minimum(word_margins(vocabulary).to_numpy(), 1)[codes]
-    positive = np.flatnonzero(margins > 0)
-    ranked = positive[np.lexsort((-margins[positive], rows[positive]))]
-    n_worse = np.arange(len(ranked)) - np.searchsorted(rows[ranked], rows[ranked])
-    worst = ranked[n_worse < _WORST_WORDS]
-    sums = np.bincount(rows[worst], margins[worst], len(texts))
-    return np.minimum(_highest(margins, rows, len(texts)), 0) + sums
+def _text_margins(
+    texts: pa.Array, word_margins: Callable[[pa.Array], pa.Array], run_machine: KernelMachine
+) -> np.ndarray:
+    """The sum of each text's highest positive passage margins; without any, its highest margin."""
+    words = Words(texts)
+    highest, positive = np.full(len(texts), -np.inf), []
+
+    def note(margins: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> None:
+        np.maximum.at(highest, words.rows[firsts], margins)
+        above = np.flatnonzero(margins > 0)
+        positive.append((np.minimum(margins[above], 1), firsts[above], lasts[above]))
+
+    vocabulary, codes, firsts, lasts = _words_and_spelled_words(words)
+    note(word_margins(vocabulary).to_numpy()[codes], firsts, lasts)
+    for characters, starts, stops, firsts, lasts in word_runs(words, _RUN_WIDTH):
+        note(run_machine.span_margins(characters, starts, stops, _MARKS), firsts, lasts)
+    return np.minimum(highest, 0) + _best_sums(words, *map(np.concatenate, zip(*positive)))
+
+
+def _best_sums(
+    words: Words, margins: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
+) -> np.ndarray:
+    """Each text's highest sum over passages that share no word, so that an insult counts once."""
+    order = np.argsort(lasts)
+    margins, firsts, lasts = margins[order], firsts[order], lasts[order]
+    rows, before = words.rows[firsts], np.searchsorted(lasts, firsts) - 1
+    follows, sums = (before >= 0) & (rows[before] == rows), margins
+    for _ in range(_WORST_PASSAGES - 1):
+        sums = margins + follows * pd.Series(sums).groupby(rows).cummax().to_numpy()[before]
+    return np.maximum(_highest(sums, rows, len(words.counts)), 0)
 
 
 def _spelled(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct spellings in some texts, and the code and row of each occurrence."""
-    vocabulary, codes, rows = _words_and_spelled_words(texts)
+    words = Words(texts)
+    vocabulary, codes, firsts, _ = _words_and_spelled_words(words)
+    rows = words.rows[firsts]
     spellings, owners = _spellings(vocabulary)
     distinct = spellings.take(np.argsort(owners, kind="stable")).dictionary_encode()
     counts = np.bincount(owners)

@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cinelake.llm import queries
+from cinelake.llm import queries, string_kernel
 from cinelake.llm.string_kernel import KernelMachine, SubsequenceKernel
 from cinelake.llm.toxicity import ToxicityModel, fit_sentences, fit_toxicity, score_toxicity
+from cinelake.llm.word_runs import word_runs
+from cinelake.llm.words import Words
 from tests.llm.corpora import frame, prose, words_of, write_corpus
 from tests.support import assert_same_rows, load_rows, rows_of
 
@@ -36,6 +38,67 @@ def test_the_kernel_sums_over_all_shared_subsequences():
     assert machine.margins(pa.array(STRINGS)) == pytest.approx(expected @ coefficients + 0.5)
 
 
+@pytest.mark.parametrize("dense_slots", [0, 1 << 21])
+def test_overlapping_spans_get_the_margins_of_their_strings(monkeypatch, dense_slots):
+    monkeypatch.setattr(string_kernel, "_MAX_DENSE_SLOTS", dense_slots)
+    text, landmarks = "".join(STRINGS), pa.array([f"^{string}$" for string in STRINGS])
+    machine = KernelMachine(SubsequenceKernel(), landmarks, np.linspace(-1, 2, len(STRINGS)), 0.5)
+    spans = list(combinations(range(len(text) + 1), 2))
+    expected = machine.margins(pa.array([f"^{text[start:stop]}$" for start, stop in spans]))
+    found = machine.span_margins(np.array([*map(ord, text)]), *np.array(spans).T, "^$")
+    assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_runs_bridge_every_gap_within_a_text_and_none_between_texts():
+    many = prose(3, 15_000).split()
+    texts = ["A, b -- c", None, "alone", "x" * 99_000 + "st upid" + "y" * 9, " ".join(many)]
+    portions = word_runs(Words(pa.array(texts)), width=16)
+    joined = ("".join(many[n:m]) for n in range(15_000) for m in range(n + 2, min(n + 9, 15_001)))
+    expected = ["ab", "abc", "bc", "xxxxxxstupidyyyy", *(run for run in joined if len(run) <= 16)]
+    assert [run for runs in portions for run in runs.spell(slice(None))] == expected
+
+
+@pytest.fixture(scope="module")
+def short_insult_model():
+    # Insulting sentences made up for this test.
+    insults = ["stupid", "moron", "idiot", *INSULTS] * 25
+    toxic = [f"{prose(-n, 6)} {insult} {prose(n, 3)}" for n, insult in enumerate(insults, 600)]
+    sentences = [prose(seed, 12) for seed in range(600)] + toxic
+    return ToxicityModel(fit_sentences(pa.array(sentences), np.arange(len(sentences)) >= 600))
+
+
+def scores_of(spark, texts, model):
+    scored = score_toxicity(frame(spark, enumerate(texts)), model).orderBy("doc_id")
+    return [row.score for row in scored.collect()]
+
+
+def test_insults_split_by_white_space_are_found(spark, short_insult_model):
+    # Disguises made up for this test.
+    split = ["st up id", "mo ron", "id iot", "block head", "Nin com\npo op!", "s tu - p. id"]
+    split += ["x" * 70 + "clodh opper" + "x" * 70]
+    harmless = ["", "st up", "block", f"id {prose(5, 9)} iot"]
+    texts = [f"{prose(1, 500)} {passage} {prose(2, 500)}" for passage in split + harmless]
+    flagged = [score >= 0.7 for score in scores_of(spark, texts, short_insult_model)]
+    assert flagged == [True] * len(split) + [False] * len(harmless)
+
+
+def test_an_insult_counts_once_however_many_runs_hold_it(spark, short_insult_model):
+    # Insulting texts made up for this test.
+    texts = ["blockhead", "ba de blockhead fi go", "ba blockhead de blockhead fi"]
+    alone, surrounded, twice = scores_of(spark, texts, short_insult_model)
+    assert alone == surrounded < twice
+
+
+def test_an_insult_made_of_harmless_words_is_learned(spark):
+    # An insult made up for this test. Each of its words is as common in clean texts.
+    passages = ["soggy", "turnip", "soggy turnip"]
+    docs = [(n, f"{prose(n, 9)}. {passages[n % 3]} {prose(n + 900, 5)}") for n in range(600)]
+    labels = frame(spark, [(n, int(n % 3 == 2)) for n in range(600)], "doc_id bigint, toxic int")
+    model = fit_toxicity(frame(spark, docs), labels)
+    texts = [f"{prose(2_000, 50)} {passage} {prose(2_001, 50)}" for passage in passages]
+    assert [score >= 0.7 for score in scores_of(spark, texts, model)] == [False, False, True]
+
+
 def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     rng = random.Random(0)
     clean = [prose(seed, 12) for seed in range(600)]
