@@ -9,9 +9,9 @@ If the rarest term that two vectors share is ``t``, their cosine is the product
   also disposes of floods of copies and near copies.
 
 A first, cheap pass finds the floors. A second pass visits everything that could still reach them.
-The approximate search is a wider first pass alone, so its work per query does not grow with the
-corpus. Vectors are those of :func:`cinelake.operators.tfidf.vectorize`, and should be stored
-tables.
+The approximate search follows a wider first pass with one over neighbors' neighbors, so its mean
+work per query does not grow with the corpus. Vectors are those of
+:func:`cinelake.operators.tfidf.vectorize`, and should be stored tables.
 """
 
 from dataclasses import dataclass
@@ -35,6 +35,8 @@ _IS_SEED_TERM = "(position < 4 OR position < 16 AND reach > 0.6)"
 _SEED_HOLDERS = 48
 
 _COMBINED_TERMS = 4
+# The approximate search follows at least this many of a vector's matches to their neighbors.
+_MIN_LINKS = 8
 
 # The second pass splits a term's holders into bands of reach: more bands for commoner terms.
 _MAX_BANDS = 64
@@ -85,8 +87,15 @@ def likely_matches(vectors: DataFrame, k: int, n_terms: int = 12, n_holders: int
     commonest. A query visits those combinations and its ``n_terms`` heaviest terms. It meets the
     vectors that have most of their weight there: ``n_holders`` for a term, and a quarter of that
     for a combination. Rare terms find unusual matches, and combinations those made of common terms
-    only. Cosines are those of the whole vectors.
+    only. Equal vectors share one seat, and also meet in a cell of their own.
+
+    Holders without a seat are reached through their own matches: every vector then meets the
+    closest neighbors of those that it found or was found by. Cosines are those of whole vectors.
     """
+    contents = vectors.where("size(entries) > 0").selectExpr(
+        "key", "owner", "xxhash64(entries.term_id, entries.weight) AS content"
+    )
+    copies = materialize(_enough_copies(contents, k))
     terms = "transform(entries, e -> struct(e.weight, e.term_id))"
     ordered = vectors.selectExpr(
         "key", "owner", f"sort_array({terms}, false) AS heaviest", f"reverse({terms}) AS commonest"
@@ -114,12 +123,19 @@ def likely_matches(vectors: DataFrame, k: int, n_terms: int = 12, n_holders: int
         )
     )
     order = [best_first("share"), "key"]
-    per_owner = top_per_group(cells, ["cell", "owner"], order, k)
-    members = materialize(
-        top_per_group(per_owner, ["cell"], order, n_holders).where("place <= room")
-    )
-    search = _Search(vectors, vectors, k, tiles.TILE_SIZE)
-    return _keep_best(search.whole_cosines(cells.where("visited"), members), k)
+    distinct = cells.join(copies.where("place = 1").select("key", "content"), "key")
+    per_owner = top_per_group(distinct, ["cell", "owner"], order, k)
+    seats = top_per_group(per_owner, ["cell"], order, n_holders).where("place <= room")
+    seated = seats.select("cell", "content").join(copies, "content").select("cell", "key")
+    members = materialize(seated.union(copies.where("repeated").select("content", "key")))
+    probes = cells.where("visited").select("cell", "key").union(contents.select("content", "key"))
+
+    n_links = max(k, _MIN_LINKS)
+    search = partial(_Search, vectors, vectors, tile_size=tiles.TILE_SIZE)
+    links = materialize(_keep_best(search(n_links).whole_cosines(probes, members), n_links))
+    linked, closest = _neighborhoods(links, 2 * n_links)
+    further = search(k).whole_cosines(linked, closest)
+    return _keep_best(further.union(closest.select("cell", "key", "cosine")), k)
 
 
 def pairs_above(
@@ -150,6 +166,21 @@ def _undominated(postings: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _enough_copies(contents: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors, just enough to supply the best ``k`` without any one owner."""
+    per_owner = top_per_group(contents, ["content", "owner"], ["key"], k)
+    kept = top_per_group(per_owner, ["content"], ["key"], 2 * k)
+    return kept.withColumn("repeated", F.expr("count(*) OVER (PARTITION BY content) > 1"))
+
+
+def _neighborhoods(links: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """A cell per vector: all that are linked to it either way, and the ``size`` closest of them."""
+    found = links.selectExpr("key AS cell", "other_key AS key", "cosine")
+    pairs = found.union(found.select("key", "cell", "cosine")).groupBy("cell", "key")
+    linked = materialize(pairs.agg(F.max("cosine").alias("cosine")))
+    return linked, materialize(top_per_group(linked, ["cell"], [best_first("cosine"), "key"], size))
+
+
 def _keep_best(matches: DataFrame, k: int) -> DataFrame:
     # A query has at most k rows per tile it visited, and one shuffle serves both steps.
     pairs = matches.repartition("key").groupBy("key", "other_key")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cinelake.operators import tfidf, tiles
-from cinelake.operators.cosine_search import pairs_above, top_matches
+from cinelake.operators.cosine_search import likely_matches, pairs_above, top_matches
 from tests.brute_force import cosines_between_owners
 from tests.support import assert_same_rows, rows_of
 
@@ -54,6 +54,29 @@ def test_every_list_reaches_the_asked_quality(vectors, cosines, k, quality):
     assert (totals >= quality * np.sort(cosines)[:, -k:].sum(axis=1) - 1e-9).all()
 
 
+def likely_lists(spark, texts, k, **sizes):
+    rows = [(key, key, text) for key, text in enumerate(texts)]
+    vectors = tfidf.corpus_vectors(spark.createDataFrame(rows, "key long, owner long, text string"))
+    lists = [[] for _ in texts]
+    for match in likely_matches(vectors, k, **sizes).orderBy("place").collect():
+        lists[match.key].append(match.other_key)
+    return lists
+
+
+def test_copies_share_one_seat_and_still_fill_lists(spark):
+    texts = ["red"] * 40 + ["fox"] * 40 + ["red fox"] * 40
+    texts += ["red " * 30 + "fox " * 10 + own for own in ("den", "cub")]
+    exact = cosines_between_owners(texts, list(range(len(texts)))).round(9)
+    assert likely_lists(spark, texts, k=3) == np.argsort(-exact, kind="stable")[:, :3].tolist()
+
+
+def test_holders_without_a_seat_meet_through_a_common_neighbor(spark):
+    texts = ["red " * 90 + f"left{n} " * (n + 1) for n in range(4)]
+    texts += ["fox " * 90 + f"right{n} " * (n + 1) for n in range(4)]
+    texts += ["red fox", *("red " * 30 + "fox " * 10 + own for own in ("den", "cub"))]
+    assert likely_lists(spark, texts, k=1, n_holders=4)[9:] == [[10], [9]]
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.8])
 def test_pairs_above_equal_brute_force(vectors, cosines, threshold):
     keys, others = np.nonzero(np.triu(cosines.round(9) >= threshold))
