@@ -32,9 +32,6 @@ _ANSWER_SCHEMA = "part int, block int, n bigint, counts binary"
 _SCORE_SCHEMA = (
     "doc_id bigint, n_words bigint, log_score double, n_backoffs bigint, n_unseen bigint"
 )
-# Keys have this many bits more than the corpus has bytes, so that at any size at most about one
-# n-gram in a million shares its key with another.
-_SPARE_KEY_BITS = 20
 
 
 def score_documents(
@@ -61,11 +58,9 @@ def score_documents(
     scored = into_blocks(docs, block_bytes)
     counted = scored if corpus is None else into_blocks(corpus, block_bytes)
     sides = [scored] if corpus is None else [scored, counted]
-    size_bits = sum(side.n_bytes for side in sides).bit_length()
     model = _Model(
         order,
         backoff,
-        key_bits=min(64, max(48, size_bits + _SPARE_KEY_BITS)),
         n_parts=sum(side.n_blocks for side in sides),
         leave_own_out=corpus is None,
     )
@@ -91,7 +86,6 @@ class _Model:
 
     order: int
     backoff: float
-    key_bits: int
     n_parts: int
     leave_own_out: bool
 
@@ -99,7 +93,7 @@ class _Model:
         """For n from 1 to ``order``, the keys of all n-grams. Key 0 is left to count the words."""
         places = words.places()
         return [
-            np.maximum(hashes[places >= n_before] >> (64 - self.key_bits), 1)
+            np.maximum(hashes[places >= n_before], 1)
             for n_before, hashes in enumerate(words.ngram_hashes(self.order))
         ]
 
@@ -108,7 +102,7 @@ class _Model:
         words = Words(block["text"])
         keys, counts = np.unique(np.concatenate(self.keys(words)), return_counts=True)
         keys, counts = np.insert(keys, 0, 0), np.insert(counts, 0, len(words.codes))
-        parts = ((keys >> (self.key_bits - 32)) * self.n_parts >> 32).astype(np.int32)
+        parts = ((keys >> 32) * self.n_parts >> 32).astype(np.int32)
         bounds = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(keys))
         cells = [slice(*ends) for ends in pairwise(bounds)]
         return pa.table(

@@ -1,11 +1,13 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from cinelake.llm import queries
 from cinelake.llm.backoff import score_documents
 from cinelake.llm.corpus import read_table
+from cinelake.llm.words import Words
 from tests.llm.corpora import frame, prose, run_sql, words_of
 from tests.support import assert_same_table
 
@@ -27,6 +29,15 @@ def test_a_hand_worked_score(spark):
     assert row[:-1] == (9, 6, pytest.approx(math.log(math.prod(scores))), 6, 1)
 
 
+def test_ngrams_whose_hashes_begin_alike_are_counted_apart(spark):
+    seen, unseen = "w1093 w1701", "w4962 w6519"
+    *_, hashes = Words(pa.array([seen, unseen])).ngram_hashes(2)
+    assert hashes[1] >> 16 == hashes[3] >> 16
+    corpus = frame(spark, enumerate([seen, *unseen.split()]))
+    (row,) = score_documents(frame(spark, [(9, unseen)]), corpus).collect()
+    assert (row.n_backoffs, row.log_score) == (1, pytest.approx(math.log(1 / 4 * 0.4 / 4)))
+
+
 @pytest.mark.parametrize(("order", "n_texts"), [(1, 200), (4, 200), (2, 0)])
 def test_scores_against_another_corpus_match_the_recursion(spark, order, n_texts):
     corpus = [prose(seed, seed % 90) for seed in range(n_texts)]
