@@ -1,18 +1,20 @@
 """Movies rated by the same people: a blocked product of the user-movie matrix with itself.
 
 Movies are hashed into as few blocks as the work allows, and each user's history is cut along them.
-A tile receives the pieces for two blocks, counts common users and returns only each movie's best
-partners. Heavy users, who rated a good part of all movies, would fill the tiles with pairs. However
-many there are, each is instead one bit on the movies they rated, and bits are compared 64 at a
-time.
+A tile receives the pieces for two blocks, packed for many users at a time, and the audiences of its
+movies once. It counts common users and returns only each movie's best partners. Heavy users, who
+rated a good part of all movies, would fill the tiles with pairs. However many there are, each is
+instead one bit on the movies they rated, and bits are compared 64 at a time.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from cinelake.functions.scores import TIE_DECIMALS, best_first
 from cinelake.operators import tiles
 from cinelake.operators.hot_keys import HotKeys
 from cinelake.operators.ordering import number_rows, top_per_group
-from cinelake.operators.tiles import best_cells, expand_ranges
+from cinelake.operators.packed import pack, unpack
+from cinelake.operators.tiles import best_cells, expand_ranges, run_bounds
 from cinelake.session import in_parallel
 from cinelake.sources.storage import materialize
 
@@ -28,14 +31,15 @@ _MIN_COMMON = 2
 # A heavy user has rated at least this share of the movies, so a movie's bits number at most 32
 # times the mean audience.
 _HEAVY_SHARE = 1 / 32
-# A long history is paired with itself in stripes of about this many blocks.
-_STRIPE_BLOCKS = 64
 _MAX_BLOCK_MOVIES = 50_000
+_MAX_BLOCK_PAIRS = 3_000_000
+# Histories are cut up in groups of users with about this many pairs.
+_GROUP_PAIRS = 500_000
 _PRODUCTS_PER_STEP = 2_000_000
 
 
 def co_rated_movies(
-    ratings: DataFrame, k: int, heavy_history: int = 2_000, tile_products: int = 2_000_000
+    ratings: DataFrame, k: int, heavy_history: int = 2_000, tile_products: int = 16_000_000
 ) -> DataFrame:
     """Each movie's ``k`` best partners by the cosine of their audiences, exactly.
 
@@ -43,22 +47,24 @@ def co_rated_movies(
     per tile, affect only speed.
     """
     pairs = materialize(ratings.select("user_id", "movie_id").distinct())
-    histories, n_movies, hot_users, hot_movies = in_parallel(
+    histories, n_movies, hot_users = in_parallel(
         ratings.sparkSession,
         lambda: materialize(pairs.groupBy("user_id").count()),
         pairs.select("movie_id").distinct().count,
         partial(HotKeys, pairs, "user_id"),
-        partial(HotKeys, pairs, "movie_id"),
     )
     is_heavy = F.col("count") > max(heavy_history, _HEAVY_SHARE * n_movies)
-    n_heavy, products = histories.agg(
-        F.count_if(is_heavy), F.zeroifnull(F.sum(F.when(~is_heavy, F.pow("count", 2))))
+    length = F.when(~is_heavy, F.col("count"))
+    n_heavy, n_pairs, products = histories.agg(
+        F.count_if(is_heavy), F.zeroifnull(F.sum(length)), F.zeroifnull(F.sum(F.pow(length, 2)))
     ).first()
-    n_blocks = 1 + int(max(math.sqrt(products / tile_products), n_movies / _MAX_BLOCK_MOVIES))
+    for_memory = max(n_movies / _MAX_BLOCK_MOVIES, n_pairs / _MAX_BLOCK_PAIRS)
+    n_blocks = 1 + int(max(math.sqrt(products / tile_products), for_memory))
 
-    movies = _movies(pairs, histories.where(is_heavy), n_heavy, hot_users)
-    ordinary = hot_users.join(pairs, histories.where(~is_heavy).where("count > 1"))
-    offers = _tile_partners(hot_movies.join(ordinary, movies), n_blocks, k)
+    heavy = histories.where(is_heavy)
+    movies = _movies(pairs, heavy, n_heavy, hot_users)
+    ordinary = hot_users.join(pairs, heavy, "left").where("count IS NULL") if n_heavy else pairs
+    offers = _tile_partners(ordinary, movies, n_blocks, 1 + n_pairs // _GROUP_PAIRS, k)
     if n_heavy >= _MIN_COMMON:
         offers = offers.unionByName(_heavy_user_partners(movies, k))
     candidates = (
@@ -87,36 +93,70 @@ def _movies(pairs: DataFrame, heavy: DataFrame, n_heavy: int, hot_users: HotKeys
     return materialize(marked.drop("words"))
 
 
-def _tile_partners(pairs: DataFrame, n_blocks: int, k: int) -> DataFrame:
+def _tile_partners(
+    pairs: DataFrame, movies: DataFrame, n_blocks: int, n_groups: int, k: int
+) -> DataFrame:
     """The best partners per tile, among movies that share at least one ordinary user."""
-    n_stripes = f"ceil(least(count, {n_blocks}) / {_STRIPE_BLOCKS}) AS n_stripes"
-    segments = materialize(
-        pairs.selectExpr("*", n_stripes)
-        .groupBy("user_id", "n_stripes", F.expr(f"pmod(xxhash64(movie_id), {n_blocks}) AS block"))
-        .agg(F.expr("sort_array(collect_list(struct(movie_id, audience, heavy_users))) AS movies"))
-    )
     # A stated width, because adaptive execution would merge this small input into a few tasks.
-    width = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    meeting = ["user_id", "left_stripe", "right_stripe"]
-    left, right = (
-        segments.selectExpr(
-            "user_id",
-            f"block AS {axis}",
-            f"movies AS {side}",
-            f"block % n_stripes AS {side}_stripe",
-            f"explode(sequence(0, n_stripes - 1)) AS {other}_stripe",
-        ).repartition(width, *meeting)
-        for side, other, axis in (("left", "right", "cell"), ("right", "left", "piece"))
+    width = max(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_groups)
+    block = F.expr(f"int(pmod(xxhash64(movie_id), {n_blocks})) AS block")
+    histories = (
+        pairs.selectExpr("user_id", "movie_id", f"int(pmod(xxhash64(user_id), {width})) AS lot")
+        .dropna()
+        .repartitionById(width, "lot")
+        .select("*", block)
+        .groupBy("lot")
+        .applyInArrow(lambda rows: _cut_histories(rows), "low int, high int, data binary")
+    )
+    audiences = (
+        movies.dropna()
+        .select("*", block)
+        .sortWithinPartitions("block", "movie_id")
+        .mapInArrow(_pack_movies, "block int, data binary")
+        .selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS other")
+        .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "data")
+    )
+    histories, audiences = (
+        side.withColumn("tile", F.expr("int(bigint(high) * (high + 1) DIV 2 + low)"))
+        .repartitionById(min(width, math.comb(n_blocks + 1, 2)), "tile")
+        .groupBy("tile")
+        for side in (histories, audiences)
     )
-    # Counting equal rows once keeps the audience of a blockbuster from flooding its tiles.
-    rows = (
-        left.join(right.hint("merge"), meeting)
-        .where("cell < piece OR (cell = piece AND size(left) > 1)")
-        .groupBy("cell", "piece", "left", "right")
-        .count()
+    return histories.cogroup(audiences).applyInArrow(
+        lambda pieces, described: _best_partners(pieces, described, k),
+        "movie_id bigint, other_movie_id bigint, n_common bigint, cosine double",
     )
-    schema = "movie_id bigint, other_movie_id bigint, n_common bigint, cosine double"
-    return tiles.map_tiles(rows, partial(_best_partners, k=k), schema)
+
+
+def _cut_histories(pairs: pa.Table) -> pa.Table:
+    """For every two blocks, the pieces of the users who rated a movie in each."""
+    users = np.unique(pairs["user_id"].to_numpy(), return_inverse=True)[1]
+    blocks, movies = pairs["block"].to_numpy(), pairs["movie_id"].to_numpy()
+    order, pieces = np.lexsort((movies, users, blocks)), {}
+    for rows in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
+        pieces[int(blocks[rows[0]])] = (*np.unique(users[rows], return_counts=True), movies[rows])
+
+    def side(block: int, other: int) -> tuple[np.ndarray, np.ndarray]:
+        owners, lengths, rated = pieces[block]
+        paired = lengths > 1 if block == other else np.isin(owners, pieces[other][0], kind="table")
+        return lengths[paired].astype(np.int32), rated[np.repeat(paired, lengths)]
+
+    rows = [
+        {"low": low, "high": high, "data": pack(*left, *side(high, low))}
+        for low, high in combinations_with_replacement(pieces, 2)
+        if len((left := side(low, high))[0])
+    ]
+    schema = pa.schema({"low": pa.int32(), "high": pa.int32(), "data": pa.binary()})
+    return pa.Table.from_pylist(rows, schema)
+
+
+def _pack_movies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        for start, stop in pairwise(run_bounds(batch, ["block"])):
+            rows = batch[start:stop]
+            ids, audience = rows["movie_id"].to_numpy(), rows["audience"].to_numpy()
+            data = pack(ids.astype(np.int64), audience, _bit_words(rows["heavy_users"]).T)
+            yield pa.record_batch({"block": rows["block"][:1], "data": [data]})
 
 
 def _heavy_user_partners(movies: DataFrame, k: int) -> DataFrame:
@@ -167,50 +207,48 @@ def _best_offers(searchers: pa.RecordBatch, members: pa.RecordBatch, k: int):
     return keys[rows], others[columns], audience[columns], n_common[rows, columns]
 
 
-def _best_partners(tile: pa.RecordBatch, k: int):
-    left, right = _Side(tile["left"]), _Side(tile["right"])
-    a, b, n_common = _count_common(left, right, tile["count"].to_numpy())
-    for ours, theirs in zip(left.heavy_users, right.heavy_users):
-        n_common += np.bitwise_count(ours[a] & theirs[b])
-
-    wanted = (n_common >= _MIN_COMMON) & (left.movie_id[a] != right.movie_id[b])
-    a, b, n_common = a[wanted], b[wanted], n_common[wanted]
-    cosine = n_common / np.sqrt(left.audience[a].astype(float) * right.audience[b])
-    movie, other = left.movie_id[a], right.movie_id[b]
-    if tile["cell"][0] != tile["piece"][0]:
-        movie, other = np.concatenate([movie, other]), np.concatenate([other, movie])
-        n_common, cosine = np.tile(n_common, 2), np.tile(cosine, 2)
-
+def _best_partners(pieces: pa.Table, described: pa.Table, k: int) -> pa.Table:
+    ids, audience, heavy_users = _unpacked(described)
+    found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
+    if len(pieces):
+        left_lengths, left, right_lengths, right = _unpacked(pieces)
+        left, right = (pc.index_in(side, pa.array(ids)).to_numpy() for side in (left, right))
+        for a, b, n_common in _count_common(left, left_lengths, right, right_lengths):
+            for word in heavy_users.T[heavy_users.any(axis=0)]:
+                n_common += np.bitwise_count(word[a] & word[b])
+            wanted = (n_common >= _MIN_COMMON) & (a != b)
+            a, b, n_common = a[wanted], b[wanted], n_common[wanted]
+            cosine = n_common / np.sqrt(audience[a].astype(float) * audience[b])
+            found.append((ids[a], ids[b], n_common, cosine))
+            if pieces["low"][0] != pieces["high"][0]:
+                found.append((ids[b], ids[a], n_common, cosine))
+            found = [_first_partners(*map(np.concatenate, zip(*found)), k)]
+    return pa.table(list(found[0]), ["movie_id", "other_movie_id", "n_common", "cosine"])
+
+
+def _unpacked(rows: pa.Table) -> Iterator[np.ndarray]:
+    return map(np.concatenate, zip(*(unpack(data.as_py()) for data in rows["data"])))
+
+
+def _first_partners(
+    movie: np.ndarray, other: np.ndarray, n_common: np.ndarray, cosine: np.ndarray, k: int
+):
     order = np.lexsort((other, -cosine.round(TIE_DECIMALS), movie))
     best = order[np.arange(len(order)) - np.searchsorted(movie[order], movie[order]) < k]
     return movie[best], other[best], n_common[best], cosine[best]
 
 
-class _Side:
-    """The history pieces on one side of a tile, with their movies numbered from 0."""
-
-    def __init__(self, segments: pa.ListArray):
-        entries = segments.flatten()
-        self.lengths = np.diff(segments.offsets.to_numpy()).astype(np.int64)
-        self.movie_id, first, self.numbers = np.unique(
-            entries.field("movie_id").to_numpy(), return_index=True, return_inverse=True
-        )
-        self.audience = entries.field("audience").to_numpy()[first]
-        self.heavy_users = _bit_words(entries.field("heavy_users"))[:, first]
-
-
-def _count_common(left: _Side, right: _Side, n_users: np.ndarray):
-    """The sparse product of both sides as (left number, right number, users), a step at a time."""
-    row = np.repeat(np.arange(len(n_users)), left.lengths)
-    fan_out, right_start = right.lengths[row], (right.lengths.cumsum() - right.lengths)[row]
-    steps = np.flatnonzero(np.diff(fan_out.cumsum() // _PRODUCTS_PER_STEP)) + 1
-    width = len(right.movie_id)
-
-    codes, counts = np.empty(0, np.int64), np.empty(0)
-    for start, stop in pairwise([0, *steps, len(row)]):
-        mine, theirs = expand_ranges(right_start[start:stop], fan_out[start:stop])
-        entry = start + mine
-        fresh = left.numbers[entry] * width + right.numbers[theirs]
-        codes, slots = np.unique(np.concatenate([codes, fresh]), return_inverse=True)
-        counts = np.bincount(slots, np.concatenate([counts, n_users[row[entry]]]))
-    return codes // width, codes % width, counts.astype(np.int64)
+def _count_common(
+    left: np.ndarray, left_lengths: np.ndarray, right: np.ndarray, right_lengths: np.ndarray
+):
+    """The sparse product of both sides as (left, right, users), a few left movies at a time."""
+    order = np.argsort(left)
+    users = np.repeat(np.arange(len(left_lengths), dtype=np.int32), left_lengths)[order]
+    left, right_starts = left[order], right_lengths.cumsum() - right_lengths
+    steps = np.bincount(left, right_lengths[users]).cumsum() // _PRODUCTS_PER_STEP
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(steps[left])) + 1), len(left)]):
+        raters = users[start:stop]
+        mine, theirs = expand_ranges(right_starts[raters], right_lengths[raters])
+        codes = (left[start:stop].astype(np.int64) << 32)[mine] | right[theirs]
+        codes, counts = np.unique(codes, return_counts=True)
+        yield codes >> 32, codes & 0xFFFFFFFF, counts

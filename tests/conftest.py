@@ -73,6 +73,23 @@ def scalable_plans(new_plans):
     assert not {match for plan in new_plans() for match in UNSCALABLE.findall(plan)}
 
 
+@pytest.fixture
+def shuffles(spark, new_plans):
+    """Turns broadcasts off. A function that returns the column names of each shuffle so far."""
+    new_plans()
+
+    def read() -> list[set[str]]:
+        plans = "".join(new_plans())
+        assert not UNSCALABLE.findall(plans)
+        inputs = set(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans))
+        assert inputs
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield read
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """Enough data to measure a model on."""
