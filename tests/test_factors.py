@@ -79,6 +79,11 @@ def test_every_user_gets_their_least_squares_factors(planted, shard_size):
         np.testing.assert_allclose(undamped(user.features, user.n_ratings), best, atol=1e-5)
 
 
+def test_training_shuffles_the_ratings_once(planted, shuffles):
+    factors.fit_factors(planted[0], replace(SETTINGS, n_iterations=2))
+    assert sum({"user_id", "movie_id"} <= columns for columns in shuffles()) == 1
+
+
 def test_unknown_ids_fall_back_on_what_is_known(spark):
     users = side(spark, [0.5], np.array([[2.0, 1]]))
     movies = side(spark, [-3], np.array([[3.0, 1]]))
