@@ -146,6 +146,18 @@ def test_top_unrated_equals_brute_force(spark, shelf_size):
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_finished_lists_are_not_shuffled_again(spark, shuffles):
+    rng = np.random.default_rng(12)
+    tastes, traits = rng.integers(-8, 9, (1100, 3)) / 8, rng.integers(-6, 7, (1500, 3)) / 8
+    biases, rated = rng.integers(-8, 9, 1500) / 8, rng.random((1100, 1500)) < 0.01
+    model = RatingModel(3.0, side(spark, np.zeros(1100), tastes), side(spark, biases, traits))
+    ratings = spark.createDataFrame(np.argwhere(rated).tolist(), "user_id long, movie_id long")
+    found = top_unrated(model, ratings, 5).select("user_id", "place", "movie_id").collect()
+    expected = np.argsort(np.where(rated, np.inf, -biases - tastes @ traits.T), kind="stable")
+    assert [row.movie_id for row in sorted(found)] == expected[:, :5].ravel().tolist()
+    assert not any("score" in columns for columns in shuffles())
+
+
 @pytest.mark.parametrize(("n_probes", "tolerance"), [(900, 0), (24, 0.02)])
 def test_nearest_directions_are_within_the_tolerance(spark, n_probes, tolerance):
     features = np.random.default_rng(11).normal(size=(900, 6)).astype(np.float32)
