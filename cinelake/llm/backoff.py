@@ -10,23 +10,27 @@ The plan is a partitioned hash join:
 
 A corpus has several n-grams per word, and a shuffled row for each would be many times its size. So
 the n-grams that go from one block to one partition travel together as a *cell* of compressed
-columns.
+columns. The texts travel compressed too, and a task splits only a slice of them into words at once.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.arrays import bounds_of, dense_codes
-from cinelake.llm.blocks import deal_out, into_blocks
+from cinelake.llm.arrays import bounds_of, dense_codes, portions, text_slices
+from cinelake.llm.blocks import Blocks, deal_out, number_blocks
 from cinelake.llm.words import Words
 
+_SLICE_BYTES = 1 << 20
+_DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+_BUNDLE_SCHEMA = "block int, n_bytes bigint, documents binary"
 _CELL_SCHEMA = "part int, block int, n bigint, keys binary, counts binary"
 _ANSWER_SCHEMA = "part int, block int, n bigint, counts binary"
 _SCORE_SCHEMA = (
@@ -55,8 +59,8 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be positive and backoff must lie in (0, 1]")
-    scored = into_blocks(docs, block_bytes)
-    counted = scored if corpus is None else into_blocks(corpus, block_bytes)
+    scored = _bundled(docs, block_bytes)
+    counted = scored if corpus is None else _bundled(corpus, block_bytes)
     sides = [scored] if corpus is None else [scored, counted]
     model = _Model(
         order,
@@ -99,9 +103,13 @@ class _Model:
 
     def explode(self, block: pa.Table) -> pa.Table:
         """A block's distinct n-grams with their counts, as one cell per partition."""
-        words = Words(block["text"])
-        keys, counts = np.unique(np.concatenate(self.keys(words)), return_counts=True)
-        keys, counts = np.insert(keys, 0, 0), np.insert(counts, 0, len(words.codes))
+        slices = [self.keys(Words(docs["text"])) for docs in _documents(block)]
+        n_words = sum(len(keys[0]) for keys in slices)
+        keys = np.concatenate([np.zeros(1, np.uint64), *chain(*slices)])
+        slices.clear()
+        firsts = np.flatnonzero(_sort_and_mark(keys))
+        keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
+        counts[0] = n_words
         parts = ((keys >> 32) * self.n_parts >> 32).astype(np.int32)
         bounds = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(keys))
         cells = [slice(*ends) for ends in pairwise(bounds)]
@@ -117,15 +125,31 @@ class _Model:
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The scores of a block's documents, given the counts of its n-grams in key order."""
-        words = Words(block["text"])
-        places, keys = words.places(), self.keys(words)
-        totals = np.concatenate(_unpack(answers.sort_by("part"), "counts")).astype(np.int64)
-        slots = _ranks(np.concatenate(keys))
+        slices = [self._ngrams(docs) for docs in _documents(block)]
+        known = np.concatenate([np.zeros(1, np.uint64), *(keys for *_, keys in slices)])
+        known = known[_sort_and_mark(known)]
+        totals = np.concatenate(_unpack(answers.sort_by("part"), "counts")).view(np.int64)
+        return pa.concat_tables(
+            self._score(ids, words, slots, totals[np.append(0, np.searchsorted(known, keys))])
+            for ids, words, slots, keys in slices
+        )
 
+    def _ngrams(self, docs: pa.RecordBatch) -> tuple[pa.Array, Words, list[np.ndarray], np.ndarray]:
+        """Ids, words, each order's ranks among the distinct keys, and those keys."""
+        words = Words(docs["text"])
+        by_order = self.keys(words)
+        keys = np.concatenate(by_order)
+        slots = np.split(_ranks(keys), bounds_of(list(map(len, by_order)))[1:-1])
+        return docs["doc_id"], words, slots, keys[_sort_and_mark(keys)]
+
+    def _score(
+        self, ids: pa.Array, words: Words, slots: list[np.ndarray], totals: np.ndarray
+    ) -> pa.Table:
+        places = words.places()
         n_known = np.maximum(totals[0] - self.leave_own_out * words.counts, 1)
         contexts = n_known[words.rows]
         ratios, matched = 1 / contexts, np.zeros(len(places), np.int8)
-        for n, slot in enumerate(np.split(slots, bounds_of(list(map(len, keys)))[1:-1]), 1):
+        for n, slot in enumerate(slots, 1):
             complete, counts = places >= n - 1, np.zeros(len(places), np.int64)
             counts[complete] = totals[slot]
             if self.leave_own_out:
@@ -137,7 +161,7 @@ class _Model:
         backoffs = np.minimum(places + 1, self.order) - matched
         return pa.table(
             {
-                "doc_id": block["doc_id"],
+                "doc_id": ids,
                 "n_words": words.counts,
                 "log_score": words.sum_per_text(np.log(ratios) + backoffs * math.log(self.backoff)),
                 "n_backoffs": words.sum_per_text(backoffs).astype(np.int64),
@@ -146,6 +170,42 @@ class _Model:
         )
 
 
+def _bundled(docs: DataFrame, block_bytes: int) -> Blocks:
+    """The blocks of a corpus, whose rows are compressed bundles of documents."""
+    blocks = number_blocks(docs, block_bytes)
+    bundles = blocks.rows.mapInArrow(_bundle, _BUNDLE_SCHEMA)
+    return blocks._replace(rows=deal_out(bundles, "block", blocks.n_blocks))
+
+
+def _bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, 8 * _SLICE_BYTES):
+        batch, bundles = batch.sort_by("block"), []
+        docs = batch.select(_DOCUMENTS.names).cast(_DOCUMENTS)
+        blocks, starts = np.unique(batch["block"].to_numpy(), return_index=True)
+        for rows in np.split(np.arange(len(docs)), starts[1:]):
+            plain = docs.take(rows).serialize()
+            bundles.append((len(plain), pa.Codec("zstd", 3).compress(plain, asbytes=True)))
+        sizes, packed = map(list, zip(*bundles))
+        yield pa.record_batch({"block": blocks, "n_bytes": sizes, "documents": packed})
+
+
+def _documents(block: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The documents of a block's bundles, a slice at a time."""
+    for some in portions(block["n_bytes"].to_numpy(), _SLICE_BYTES):
+        bundles = block[some].to_pylist()
+        plain = (pa.decompress(row["documents"], row["n_bytes"], "zstd") for row in bundles)
+        docs = pa.concat_batches([pa.ipc.read_record_batch(data, _DOCUMENTS) for data in plain])
+        yield from text_slices([docs], _SLICE_BYTES)
+
+
+def _sort_and_mark(keys: np.ndarray) -> np.ndarray:
+    """Sort the keys in place, and mark the first of each value."""
+    keys.sort()
+    firsts = np.ones(len(keys), bool)
+    firsts[1:] = keys[1:] != keys[:-1]
+    return firsts
+
+
 def _count_and_join(cells: pa.Table) -> pa.Table:
     """Sum one partition of the count table, and look up the n-grams of the cells that ask."""
     sizes = cells["n"].to_numpy()

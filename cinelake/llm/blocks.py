@@ -22,6 +22,12 @@ class Blocks(NamedTuple):
 
 
 def into_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
+    """The rows of :func:`number_blocks`, each block of them in one task."""
+    blocks = number_blocks(docs, block_bytes)
+    return blocks._replace(rows=deal_out(blocks.rows, "block", blocks.n_blocks))
+
+
+def number_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
     """Deal all rows evenly, and alike on every cluster.
 
     Id and text are hashed together, so neither a common text nor a common id crowds a block. A row
@@ -39,7 +45,7 @@ def into_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
         rows = rows.join(floods, "lot", "anti").unionByName(portions)
     n_blocks = math.ceil(n_bytes / block_bytes)
     numbered = rows.selectExpr("doc_id", "text", f"int(pmod(lot, {n_blocks})) AS block")
-    return Blocks(deal_out(numbered, "block", n_blocks), n_blocks, n_bytes)
+    return Blocks(numbered, n_blocks, n_bytes)
 
 
 def deal_out(rows: DataFrame, group: str, n_groups: int) -> DataFrame:

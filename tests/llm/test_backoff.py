@@ -1,11 +1,12 @@
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
 from cinelake.llm import queries
-from cinelake.llm.backoff import score_documents
+from cinelake.llm.backoff import _bundle, _count_and_join, _Model, score_documents
 from cinelake.llm.corpus import read_table
 from cinelake.llm.words import Words
 from tests.llm.corpora import frame, prose, run_sql, words_of
@@ -57,3 +58,16 @@ def test_scores_against_another_corpus_match_the_recursion(spark, order, n_texts
 def test_many_blocks_and_partitions_give_the_same_scores(spark, odd_corpus):
     scores = score_documents(read_table(spark, odd_corpus, "documents"), block_bytes=15_000)
     assert_same_table(scores.toArrow(), run_sql(odd_corpus, queries.statement("backoff_scores")))
+
+
+def test_a_large_block_is_split_into_words_a_slice_at_a_time():
+    texts = [f"{'a' * 2000} {'b' * 2000}"] * 1000
+    docs = pa.record_batch({"doc_id": range(1000), "text": texts, "block": [0] * 1000})
+    block, model = pa.Table.from_batches(_bundle([docs])), _Model(3, 0.4, 1, leave_own_out=True)
+    with patch("cinelake.llm.backoff.Words", wraps=Words) as split:
+        cells = model.explode(block)
+        cells = cells.append_column("counted", [[True]]).append_column("asking", [[True]])
+        scores = model.score(block, _count_and_join(cells))
+    assert scores["log_score"].to_pylist() == pytest.approx([math.log(0.5)] * 1000)
+    assert max(call.args[0].nbytes for call in split.call_args_list) < 1.1 * 2**20
+    assert block.nbytes < docs.nbytes / 10
