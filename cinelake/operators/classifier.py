@@ -4,6 +4,9 @@ The model is a table of term-label counts, so neither the vocabulary nor the num
 fit in memory, and all folds are trained from one pass over the texts.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from cinelake.operators.ordering import top_per_group
 from cinelake.session import in_parallel, on_all_cores
 from cinelake.sources.storage import lookup_side, materialize
 
+# A task scores documents with about this many terms in all against about this many labels.
+_GROUP_TERMS, _GROUP_LABELS = 1_000_000, 64
+
 
 def predict_out_of_fold(documents: DataFrame, n_folds: int, label_share: float = 0.2) -> DataFrame:
     """``(key, predicted)`` from ``(key, fold, label, text)``; ``label`` may be null.
@@ -38,20 +44,60 @@ def predict_out_of_fold(documents: DataFrame, n_folds: int, label_share: float =
     commonest = F.broadcast(top_per_group(priors, ["fold"], [F.desc("n"), "label"], k=1))
 
     columns = ("key", "fold", "label", "evidence")
-    evidence = lookup_side(_evidence(counts, label_share))
-    by_terms = occurrences.drop("label").join(evidence, ["fold", "term"])
+    n_labels = priors.select("label").distinct().count()
+    by_terms = _summed_evidence(documents, _evidence(counts, label_share), n_folds, n_labels)
     by_default = documents.drop("label").join(commonest, "fold").withColumn("evidence", F.lit(0.0))
-    scores = (
-        by_terms.select(*columns)
-        .union(by_default.select(*columns))
-        .groupBy("key", "fold", "label")
-        .agg(F.sum("evidence").alias("evidence"))
-        .join(priors, ["fold", "label"])
-    )
+    # Evidence is never negative, so the default loses to the same label's own sum.
+    offers = by_terms.select(*columns).union(by_default.select(*columns))
+    scores = offers.join(lookup_side(priors), ["fold", "label"])
     best = top_per_group(scores, ["key"], [best_first("ln(n) + evidence"), "label"], 1)
     return best.selectExpr("key", "label AS predicted")
 
 
+def _summed_evidence(
+    documents: DataFrame, evidence: DataFrame, n_folds: int, n_labels: int
+) -> DataFrame:
+    """``(key, fold, label, evidence)`` for the labels that share a term with a document.
+
+    A group of documents fetches each of its terms' evidence once, however many of them hold it.
+    """
+    n_terms = documents.selectExpr("coalesce(sum(greatest(size(terms), 1)), 0)").first()[0]
+    n_lots, n_parts = 1 + n_terms // (n_folds * _GROUP_TERMS), 1 + n_labels // _GROUP_LABELS
+    texts = documents.selectExpr("key", "fold", "terms", f"pmod(xxhash64(key), {n_lots}) AS lot")
+    wanted = texts.selectExpr("fold", "lot", "explode(terms) AS term").distinct()
+    fetched = wanted.join(lookup_side(evidence), ["fold", "term"])
+    width = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = ("fold", "lot", "part")
+    texts, fetched = (
+        side.selectExpr("*", part)
+        .toDF(*side.columns, "part")
+        .repartition(max(width, n_folds * n_lots * n_parts), *group)
+        .groupBy(*group)
+        for side, part in (
+            (texts, f"explode(sequence(0L, {n_parts - 1}))"),
+            (fetched, f"pmod(xxhash64(label), {n_parts})"),
+        )
+    )
+    schema = documents.selectExpr("key", "fold", "label", "double(NULL) AS evidence").schema
+    return texts.cogroup(fetched).applyInArrow(lambda ours, found: _add_up(ours, found), schema)
+
+
+def _add_up(documents: pa.Table, evidence: pa.Table) -> pa.Table:
+    terms, labels = (evidence[by].combine_chunks().dictionary_encode() for by in ("term", "label"))
+    texts, unknown = documents["terms"].combine_chunks(), len(terms.dictionary)
+    held = pc.index_in(texts.flatten(), terms.dictionary).fill_null(unknown).to_numpy()
+    holders = np.repeat(np.arange(len(texts)), texts.value_lengths().fill_null(0).to_numpy())
+    values, sums = evidence["evidence"].to_numpy(), np.zeros((len(texts), len(labels.dictionary)))
+    for label in range(sums.shape[1]):
+        rows = labels.indices.to_numpy() == label
+        by_term = np.bincount(terms.indices.to_numpy()[rows], values[rows], unknown + 1)
+        sums[:, label] = np.bincount(holders, by_term[held], len(texts))
+    rows, columns = np.nonzero(sums)
+    scored = documents.select(["key", "fold"]).take(rows)
+    scored = scored.append_column("label", labels.dictionary.take(columns))
+    return scored.append_column("evidence", pa.array(sums[rows, columns]))
+
+
 def _training_counts(rows: DataFrame, by: list[str], n_folds: int) -> DataFrame:
     """For each fold, ``n`` counts the labelled rows of the other folds."""
     others = f"explode(array_remove(sequence(0, {n_folds - 1}), fold)) AS fold"
