@@ -29,6 +29,12 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def width_for(rows: DataFrame, rows_per_task: int) -> int:
+    """The number of tasks for a step that multiplies these rows, which their bytes do not show."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, 1 + rows.count() // rows_per_task)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

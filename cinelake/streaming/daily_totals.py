@@ -1,5 +1,7 @@
 """Rating volume per day: by genre, and as charts of the most-rated movies of each week."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,15 @@ from cinelake.functions.times import utc_day
 from cinelake.operators.ordering import top_per_group
 from cinelake.operators.ratings import dated, usable
 from cinelake.plans import inputs
+from cinelake.session import width_for
 from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.versioned import VersionedTable
 from cinelake.streaming.rating_files import DistinctRatings
 from cinelake.streaming.runner import StreamingJob
 
 _MEAN = "total / n_ratings AS mean_rating"
+# A task sums about this many pairs of a movie and a window at most.
+_TASK_ENTRIES = 1_000_000
 
 
 def _summed(totals: DataFrame, *keys: str) -> DataFrame:
@@ -84,7 +89,12 @@ class TrendingMovies(StreamingJob):
         windows = self._in_windows(added.select("rating_day")).select("window_start").distinct()
         windows = F.broadcast(materialize(windows))
         week = f"explode(sequence(window_start, window_start + {self.n_days - 1})) AS rating_day"
-        days = self.days.read(version + 1, added.select("movie_id"), near=windows.selectExpr(week))
+        # Read without keys, the parts of a day stay apart; the sums per window add them up anyway.
+        parts = replace(self.days, keys=())
+        days = materialize(
+            parts.read(version + 1, added.select("movie_id"), near=windows.selectExpr(week))
+        )
+        days = days.repartition(width_for(days, 1 + _TASK_ENTRIES // self.n_days), "movie_id")
         in_touched = self._in_windows(days).join(windows, "window_start", "left_semi")
         holders = self.charts.read(before=version, matching=windows).drop("place")
         contenders = (
