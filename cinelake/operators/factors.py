@@ -5,26 +5,21 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.sql import double
 from cinelake.operators.biases import Damping, fit_block_biases
-from cinelake.operators.least_squares import HalfStep, solve_side
+from cinelake.operators.least_squares import FoldIn, HalfStep, solve_side
 from cinelake.operators.ordering import number_rows
 from cinelake.operators.rating_blocks import OTHER, RatingBlocks, Shards
 from cinelake.operators.rating_model import RatingModel
-from cinelake.operators.tiles import as_lists, as_matrix
 from cinelake.session import in_parallel
 from cinelake.sources.storage import materialize, release
 
 # Factors learned from n ratings keep n / (n + this) of their length. ALS scales its penalty by n,
 # which would otherwise let movies with one or two ratings top everyone's recommendations.
 _FACTOR_DAMPING = 2
-# The ridge penalty on factors that are fitted against a frozen other side.
-_FOLD_IN_PENALTY = 2.0
 # A task holds about this many ratings at most, and in proportion fewer with over ten factors.
 _BLOCK_RATINGS = 16_000_000
 # Long trainings store their factors now and then, which keeps the plans short.
@@ -160,64 +155,25 @@ def fold_in(model: RatingModel, ratings: DataFrame, side: str) -> DataFrame:
     """New model rows for the ``user`` or ``movie`` side of ratings that the model has not seen.
 
     The other side stays frozen. Each id's bias and factors move by a ridge regression on the
-    model's errors: freely for a newcomer, and the less the more ratings they already rest on. Spark
-    sums the normal equations, so an id's ratings never have to meet in one task.
+    model's errors: freely for a newcomer, and the less the more ratings they already rest on. The
+    ratings must be usable. Those of a busy id never have to meet in one task.
     """
-    other = "movie" if side == "user" else "user"
-    size, damping = 1 + model.settings["n_factors"], getattr(Damping(), side)
-    zeros = f"array_repeat(0F, {size - 1})"
-
-    @F.arrow_udf("array<double>")
-    def solve(equations: pa.Array, before: pa.Array, n_before: pa.Array) -> pa.Array:
-        systems = as_matrix(equations).reshape(-1, size, size + 1)
-        return as_lists(_ridge(systems, as_matrix(before), n_before.to_numpy(), damping))
-
-    sums = ", ".join(f"sum(input * inputs[{j}])" for j in range(size))
-    equations = (
-        ratings.join(model.side(other), f"{other}_id", "left")
-        .selectExpr(
-            f"{side}_id AS id",
-            f"rating - {double(model.global_mean or 0)} - coalesce({other}_bias, 0) AS target",
-            f"concat(array(1D), coalesce({other}_features, {zeros})) AS inputs",
-            f"hash({side}_id) AS route",
-        )
-        # Gathers an id's ratings before they fan out, but splits those of a hot id.
-        .hint("rebalance", "route")
-        .selectExpr("*", "posexplode(inputs) AS (position, input)")
-        .groupBy("id", "position")
-        .agg(F.expr("count(*) AS n_new"), F.expr(f"array({sums}, sum(input * target)) AS equation"))
-        .groupBy("id", "n_new")
-        .agg(F.expr("sort_array(collect_list(struct(position, equation))).equation AS equations"))
+    settings = FactorSettings(model.settings["n_factors"])
+    n_ratings, shards = in_parallel(
+        ratings.sparkSession, ratings.count, lambda: Shards.of(ratings, settings.shard_size)
     )
-    return (
-        equations.join(model.users if side == "user" else model.movies, "id", "left")
-        .selectExpr(
-            "*",
-            "coalesce(n_ratings, 0) AS n_before",
-            f"concat(array(coalesce(bias, 0)), coalesce(features, {zeros})) AS before",
-        )
-        .withColumn("after", solve(F.flatten("equations"), "before", "n_before"))
-        .selectExpr(
-            "id",
-            "n_before + n_new AS n_ratings",
-            "after[0] AS bias",
-            f"cast(slice(after, 2, {size}) AS array<float>) AS features",
-        )
+    # A profile has the factors in double precision, so a block takes fewer ratings.
+    blocks = RatingBlocks(ratings, shards, _n_blocks(3 * n_ratings, settings))
+    profile = "concat(array(n_ratings, bias), features) AS vector"
+    users, movies = (
+        blocks.deliver(name, table.selectExpr("id", profile), "profile", 2 + settings.n_factors)
+        for name, table in zip(OTHER, (model.users, model.movies))
     )
-
-
-def _ridge(
-    systems: np.ndarray, before: np.ndarray, n_before: np.ndarray, bias_penalty: float
-) -> np.ndarray:
-    """Solve normal equations for (bias, *factors), penalizing the distance from ``before``."""
-    gram, target = systems[:, :, :-1], systems[:, :, -1]
-    # Each earlier rating is taken to have been as informative as the average new one.
-    information = gram.diagonal(axis1=1, axis2=2)[:, 1:].mean(axis=1) / gram[:, 0, 0]
-    penalty = np.empty_like(before)
-    penalty[:, 0] = bias_penalty + n_before
-    penalty[:, 1:] = (_FOLD_IN_PENALTY + n_before * information)[:, None]
-    penalized = gram + penalty[:, :, None] * np.eye(before.shape[1])
-    return np.linalg.solve(penalized, (target + penalty * before)[:, :, None])[:, :, 0]
+    regression = FoldIn(model.global_mean or 0, settings.n_factors, getattr(Damping(), side))
+    moved = solve_side(blocks, side, users.union(movies), regression)
+    blocks.release()
+    shards.release()
+    return moved
 
 
 def _n_blocks(n_ratings: int, settings: FactorSettings) -> int:

@@ -13,6 +13,8 @@ from cinelake.sources.storage import materialize
 
 _MODEL = "id bigint, n_ratings bigint, bias double, features array<float>"
 _NUMBERS_AT_ONCE = 1 << 20
+# The ridge penalty on factors that are fitted against a frozen other side.
+_FOLD_IN_PENALTY = 2.0
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,32 @@ class HalfStep(Regression):
         return block.send("features", factors)
 
 
+@dataclass(frozen=True)
+class FoldIn(Regression):
+    """A move of bias and factors, with which the profiles end. ``penalty`` is that of the bias."""
+
+    def terms(self, block: Block, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """A 1 for the bias, the other side's factors and the target, weighted by the repeats."""
+        others = block.other("profile")[block.entries.columns[entries]]
+        terms = np.ones_like(others)
+        terms[..., 1:-1] = others[..., 2:]
+        terms[..., -1] = block.entries.means[entries] - self.global_mean - others[..., 1]
+        return terms * np.sqrt(block.entries.counts[entries], dtype=np.float64)[..., None]
+
+    def solve(self, profiles: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The new profiles, penalizing their distance from the old ones."""
+        gram, target, n_new = sums[:, :-1, :-1], sums[:, :-1, -1], sums[:, 0, 0].round()
+        n_before, before = profiles[:, 0], profiles[:, 1:]
+        # Each earlier rating is taken to have been as informative as the average new one.
+        information = gram.diagonal(axis1=1, axis2=2)[:, 1:].mean(axis=1) / n_new
+        penalty = np.empty_like(before)
+        penalty[:, 0] = self.penalty + n_before
+        penalty[:, 1:] = (_FOLD_IN_PENALTY + n_before * information)[:, None]
+        penalized = gram + penalty[:, :, None] * np.eye(before.shape[1])
+        after = np.linalg.solve(penalized, (target + penalty * before)[:, :, None])[:, :, 0]
+        return np.column_stack([n_before + n_new, after])
+
+
 def solve_side(
     blocks: RatingBlocks, side: str, parcels: DataFrame, regression: Regression
 ) -> DataFrame:

@@ -117,6 +117,16 @@ def test_a_newcomer_gets_the_ridge_solution(spark, model, tmp_path):
     np.testing.assert_allclose([newcomer.bias, *newcomer.features], expected, atol=1e-6)
 
 
+def test_folding_in_counts_repeats_and_shuffles_no_equations(spark, shuffles):
+    users, movies = side(spark, [0], np.zeros((1, 1))), side(spark, [0.5], np.array([[2.0]]))
+    ratings = spark.createDataFrame([(7, 0, 5.0), (7, 0, 4.0)], TRIPLES)
+    model = RatingModel(3.0, users, movies, {"n_factors": 1})
+    (row,) = factors.fold_in(model, ratings, "user").collect()
+    assert row[:2] == (7, 2)
+    assert [row.bias, *row.features] == pytest.approx(np.linalg.solve([[12, 4], [4, 10]], [2, 4]))
+    assert not any("position" in columns for columns in shuffles())
+
+
 def test_error_measures(spark):
     pairs = [(4.0, 3.0), (3.0, 3.0), (5.0, 3.0)]
     rows = spark.createDataFrame(pairs, "rating double, estimate double")
