@@ -15,6 +15,9 @@ from cinelake.sources.storage import materialize, release
 
 log = logging.getLogger(__name__)
 
+# One number per movie is cheap to send, so the joint fit takes many small blocks.
+_MIN_BLOCKS, _BLOCK_RATINGS = 12, 8_000_000
+
 
 @dataclass(frozen=True)
 class Damping:
@@ -103,29 +106,24 @@ class _MovieSystem:
     """``state`` has one row per movie, with its ``bias`` so far and its equation's ``residual``.
 
     The system is diagonally dominant by ``margin``, so no bias is off by more than the greatest
-    ``abs(residual) / margin``. A pair's ``n`` ratings are one row, and hot ids are salted.
+    ``abs(residual) / margin``. The ratings stay in their blocks from step to step.
     """
 
     def __init__(self, ratings: DataFrame, damping: Damping):
         self._damping, self._mean = damping, ratings.agg(F.avg("rating")).first()[0]
-        self._pairs = materialize(
-            ratings.groupBy("user_id", "movie_id").agg(
-                F.expr("count(*) AS n"), F.expr(f"avg(rating) - {double(self._mean)} AS value")
-            )
-        )
-        self._users, self._movies = HotKeys(self._pairs, "user_id"), HotKeys(
-            self._pairs, "movie_id"
-        )
+        self._blocks = RatingBlocks.even(ratings, _MIN_BLOCKS, _BLOCK_RATINGS)
+        self._blocks.pin("user")
         user, movie = double(damping.user), double(damping.movie)
-        users = self._user_means(self._pairs, "value")
+        users = _block_means(self._blocks, "user", self._mean, damping.user)
+        parts = users.selectExpr("id", f"array(bias, {user} / ({user} + n_ratings)) AS vector")
         self.state = self._stored = materialize(
-            self._with_users(self._pairs, users)
-            .groupBy("movie_id")
+            self._blocks.sums("movie", self._blocks.deliver("user", parts, "parts", 2), "parts")
+            .groupBy(F.expr("id AS movie_id"))
             .agg(
                 F.expr("sum(n) AS n_ratings"),
-                F.expr("sum(n * (value - user_part)) AS residual"),
+                F.expr(f"sum(total - n * {double(self._mean)} - vector[0]) AS residual"),
                 F.expr(f"{movie} + sum(n) AS diagonal"),
-                F.expr(f"{movie} + sum(n * {user} / ({user} + user_ratings)) AS margin"),
+                F.expr(f"{movie} + sum(vector[1]) AS margin"),
             )
             .selectExpr("*", "0D AS bias", "0D AS step")
         )
@@ -135,13 +133,17 @@ class _MovieSystem:
         """Move the biases along the next conjugate direction, as far as lowers the error most."""
         step = F.expr(f"residual / diagonal + {double(momentum)} * step")
         state = self.state.withColumn("step", step)
-        stepped = self._movies.join(self._pairs, state.select("movie_id", "step"))
-        users = self._user_means(stepped, "step")
-        rest = F.expr("sum(n * (step - user_part)) AS rest")
-        rests = self._with_users(stepped, users).groupBy("movie_id").agg(rest)
-        effect = F.expr(f"rest + {double(self._damping.movie)} * step")
-        state = materialize(state.join(rests, "movie_id").withColumn("effect", effect).drop("rest"))
-        release(users, self._stored)
+        damping = self._damping
+        absorbed = self._blocks.gram_product(
+            state.selectExpr("movie_id AS id", "array(step) AS vector"),
+            width=1,
+            cells=lambda entries: entries.counts,
+            scale=lambda n_ratings: 1 / (damping.user + n_ratings),
+        ).toDF("movie_id", "absorbed")
+        effect = F.expr("diagonal * step - absorbed[0]")
+        state = state.join(absorbed, "movie_id").withColumn("effect", effect)
+        state = materialize(state.drop("absorbed"))
+        release(self._stored)
         stride = double(energy / state.selectExpr("sum(step * effect)").first()[0])
         self._stored = state
         self.state = state.withColumns(
@@ -153,14 +155,8 @@ class _MovieSystem:
 
     def finish(self) -> RatingModel:
         """The model of the movie biases so far."""
-        rated = self._movies.join(self._pairs, self.state.select("movie_id", "bias"))
-        users = self._user_means(rated, "value - bias")
-        release(self._pairs)
         movies = self.state.selectExpr("movie_id AS id", "n_ratings", "bias")
+        users = _block_means(self._blocks, "user", self._mean, self._damping.user, movies)
+        self._blocks.release()
+        self._blocks.shards.release()
         return RatingModel(self._mean, users, movies)
-
-    def _user_means(self, pairs: DataFrame, value: str) -> DataFrame:
-        return _damped_means(pairs, "user_id", value, self._damping.user, weight="n")
-
-    def _with_users(self, pairs: DataFrame, users: DataFrame) -> DataFrame:
-        return self._users.join(pairs, users.toDF("user_id", "user_ratings", "user_part"))
