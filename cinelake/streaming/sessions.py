@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.times import SECONDS_PER_DAY
+from cinelake.operators.hot_keys import HotKeys
 from cinelake.operators.ratings import dated, usable
 from cinelake.sources.storage import materialize, output_path
 from cinelake.sources.versioned import VersionedTable
@@ -40,8 +41,8 @@ class RatingSessions(StreamingJob):
         """Rebuild the sessions that the batch touches, from their activity and the new one."""
         arrived = self.activity.commit(self._per_slot(dated(usable(batch))), version)
         reopened = materialize(self._touched_sessions(arrived, version))
-        activity = self._activity_in(reopened, version).unionByName(arrived)
-        rebuilt, keys = self._sessions(materialize(activity)), list(self.sessions.keys)
+        activity = materialize(self._activity_in(reopened, version)).unionByName(arrived)
+        rebuilt, keys = self._sessions(activity), list(self.sessions.keys)
         # A reopened session that no longer starts where it did is overwritten with an empty row.
         self.sessions.commit(rebuilt.join(reopened.select(keys), keys, "full"), version)
 
@@ -84,25 +85,30 @@ class RatingSessions(StreamingJob):
         )
 
     def _sessions(self, activity: DataFrame) -> DataFrame:
-        so_far = "OVER (PARTITION BY user_id ORDER BY slot)"
-        slots = (
-            activity.groupBy("user_id", "slot")
-            .agg(F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at"))
-            .selectExpr("*", f"first_at - lag(last_at) {so_far} <= {self.gap} AS continues")
-            .withColumn("started_at", F.expr(f"max(if(continues, NULL, first_at)) {so_far}"))
-            .select("user_id", "slot", "started_at")
-        )
-        return (
-            activity.join(slots, ["user_id", "slot"])
-            .groupBy("user_id", "started_at")
-            .agg(
-                F.expr("max(last_at) AS ended_at"),
-                F.expr("sum(n_ratings) AS n_ratings"),
-                F.expr("count(DISTINCT movie_id) AS n_movies"),
-                F.expr("sum(total) / sum(n_ratings) AS mean_rating"),
+        """One shuffle by user does it all, unless a user is hot: then only slots are ordered."""
+        if HotKeys(activity, "user_id").n_salts:
+            slots = activity.groupBy("user_id", "slot").agg(
+                F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at")
             )
+            starts = self._with_starts(slots).select("user_id", "slot", "started_at")
+            started = activity.join(starts, ["user_id", "slot"])
+        else:
+            started = self._with_starts(activity)
+        return started.groupBy("user_id", "started_at").agg(
+            F.expr("max(last_at) AS ended_at"),
+            F.expr("sum(n_ratings) AS n_ratings"),
+            F.expr("count(DISTINCT movie_id) AS n_movies"),
+            F.expr("sum(total) / sum(n_ratings) AS mean_rating"),
         )
 
+    def _with_starts(self, spans: DataFrame) -> DataFrame:
+        """Add when the session of each span from ``first_at`` to ``last_at`` has ``started_at``."""
+        in_order = "PARTITION BY user_id ORDER BY first_at"
+        before = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        continues = F.expr(f"first_at - max(last_at) {before} <= {self.gap}")
+        started_at = F.expr(f"max(if(continues, NULL, first_at)) OVER ({in_order})")
+        return spans.withColumn("continues", continues).withColumn("started_at", started_at)
+
 
 def _per_day(sessions: DataFrame, margin: int) -> DataFrame:
     """Each session once for every ``day`` that comes within ``margin`` seconds of it."""
