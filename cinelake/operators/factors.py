@@ -88,7 +88,7 @@ class TrainingSet:
 
         def own_slots() -> DataFrame:
             if slots:
-                return slots.users.join(users, "id", "left_semi")
+                return materialize(slots.users.join(users, "id", "left_semi"))
             return Slots.number(users, shards).users
 
         def profiles(side: str, table: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ Paths may be on any Hadoop file system. Only folders that this process named its
 
 import json
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class OwnFolder:
@@ -34,6 +36,8 @@ class OwnFolder:
 _materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _pinned: WeakSet[DataFrame] = WeakSet()
 _scratch: ContextVar[list[DataFrame] | None] = ContextVar("scratch", default=None)
+_writes: dict[SparkSession, tuple[int, str]] = {}
+_writes_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,9 +65,31 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or fresh_folder(spark)}/{name}"
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, and not at some garbage collection.
+
+    The session gets its own setting back when the last of its overlapping writes has ended.
+    """
+    with _writes_lock:
+        n_writes, before = _writes.get(spark) or (0, spark.conf.get(CLEANUP_SETTING))
+        spark.conf.set(CLEANUP_SETTING, True)
+        _writes[spark] = n_writes + 1, before
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            n_writes, before = _writes.pop(spark)
+            if n_writes > 1:
+                _writes[spark] = n_writes - 1, before
+            else:
+                spark.conf.set(CLEANUP_SETTING, before)
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as read back."""
-    frame.write.parquet(path, mode="overwrite")
+    with _freeing_shuffles(frame.sparkSession):
+        frame.write.parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -76,7 +102,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = OwnFolder(spark, shared_folder(spark))
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(folder.path)
+    with _freeing_shuffles(spark):
+        writer.parquet(folder.path)
     table = spark.read.schema(frame.schema).parquet(folder.path)
     _materialized[table] = folder
     if (tables := _scratch.get()) is not None:
