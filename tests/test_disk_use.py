@@ -1,11 +1,50 @@
 """Long jobs keep on disk only what their later steps still need."""
 
 import time
+from datetime import date
 from pathlib import Path
 
 import pytest
 
+from cinelake.plans import recommendations
 from cinelake.sources import storage
+from tests.support import write_tables
+
+
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    """Movies and ratings made up for these tests. Every third user is a late arrival."""
+    movies = [
+        {
+            "record_no": movie,
+            "id": str(movie),
+            "title": f"Movie {movie}",
+            "genres": "[]",
+            "tagline": f"word{movie % 3} term{movie % 4}",
+            "release_date": "2000-01-01",
+            "vote_average": "6",
+            "vote_count": str(movie),
+        }
+        for movie in range(1, 21)
+    ]
+    ratings = [
+        {
+            "user_id": user,
+            "movie_id": movie,
+            "rating": 1.0 + user * movie % 5,
+            "rated_at": movie,
+            "export_date": date(2022, 9 if user % 3 else 10, 1),
+        }
+        for user in range(12)
+        for movie in range(1 + user % 2, 21, 2)
+    ]
+    links = [{"movie_id": movie, "catalog_id": str(movie)} for movie in range(1, 21)]
+    tables = {"movies_raw": movies, "ratings": ratings, "movie_links": links}
+    return write_tables(tmp_path_factory.mktemp("disk_use"), tables)
+
+
+def stored_tables(spark):
+    return set(storage.list_names(spark, storage.shared_folder(spark)))
 
 
 def shuffle_files(spark):
@@ -28,3 +67,12 @@ def test_a_failed_write_restores_the_cleanup_setting(spark):
     with pytest.raises(Exception, match="broken"):
         storage.materialize(spark.range(1).selectExpr("string(raise_error('broken')) AS text"))
     assert spark.conf.get(storage.CLEANUP_SETTING) == setting
+
+
+def test_a_blend_keeps_only_its_three_lists_and_the_catalog(spark, data_dir):
+    before = stored_tables(spark)
+    with storage.scratch():
+        blended = recommendations.hybrid_recommendations(spark, data_dir)
+        assert len(stored_tables(spark) - before) == 7
+        signals = {signal for row in blended.collect() for signal in row.signals}
+    assert signals == {"taste", "text", "chart"} and stored_tables(spark) == before
