@@ -6,10 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from cinelake.plans import recommendations
+from cinelake.operators import evaluation, factors
+from cinelake.plans import inputs, recommendations
 from cinelake.sources import storage
 from tests.support import write_tables
 
+ONE_ROUND = factors.FactorSettings(n_factors=2, n_iterations=1)
+
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
@@ -43,6 +46,27 @@ def data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("disk_use"), tables)
 
 
+@pytest.fixture
+def overlaps(monkeypatch):
+    """Leaves room for one training. Lists how many training sets were open as each was opened."""
+    training_set, in_use, counts = factors.TrainingSet, set(), []
+    prepare, free = training_set.__init__, training_set.__exit__
+
+    def opened(self, *arguments):
+        in_use.add(self)
+        counts.append(len(in_use))
+        prepare(self, *arguments)
+
+    def closed(self, *error):
+        free(self, *error)
+        in_use.remove(self)
+
+    monkeypatch.setattr(factors, "_CORE_RATINGS", 1)
+    monkeypatch.setattr(training_set, "__init__", opened)
+    monkeypatch.setattr(training_set, "__exit__", closed)
+    return counts
+
+
 def stored_tables(spark):
     return set(storage.list_names(spark, storage.shared_folder(spark)))
 
@@ -76,3 +100,10 @@ def test_a_blend_keeps_only_its_three_lists_and_the_catalog(spark, data_dir):
         assert len(stored_tables(spark) - before) == 7
         signals = {signal for row in blended.collect() for signal in row.signals}
     assert signals == {"taste", "text", "chart"} and stored_tables(spark) == before
+
+
+def test_large_folds_take_turns_and_leave_no_models(spark, data_dir, overlaps):
+    before, ratings = stored_tables(spark), inputs.usable_ratings(spark, data_dir)
+    estimates = evaluation.out_of_fold_estimates(ratings, ONE_ROUND, n_folds=2)
+    assert overlaps == [1, 1] and len(stored_tables(spark) - before) <= 4
+    assert estimates.where("estimate BETWEEN 1 AND 5").count() == 120
