@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from cinelake.operators import evaluation, factors
-from cinelake.plans import inputs, recommendations
+from cinelake.plans import inputs, models, recommendations
 from cinelake.sources import storage
 from tests.support import write_tables
 
@@ -107,3 +107,10 @@ def test_large_folds_take_turns_and_leave_no_models(spark, data_dir, overlaps):
     estimates = evaluation.out_of_fold_estimates(ratings, ONE_ROUND, n_folds=2)
     assert overlaps == [1, 1] and len(stored_tables(spark) - before) <= 4
     assert estimates.where("estimate BETWEEN 1 AND 5").count() == 120
+
+
+def test_a_large_final_fit_waits_for_the_validation(spark, data_dir, overlaps, tmp_path):
+    before = stored_tables(spark)
+    report = models.rating_model_run(spark, data_dir, str(tmp_path), settings=ONE_ROUND)
+    assert overlaps == [1] * 5 and len(stored_tables(spark) - before) == 2
+    assert {row.label for row in report.collect()} == {*"0123", "mean", "std", "final"}
