@@ -3,6 +3,7 @@
 import time
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -114,3 +115,19 @@ def test_a_large_final_fit_waits_for_the_validation(spark, data_dir, overlaps, t
     report = models.rating_model_run(spark, data_dir, str(tmp_path), settings=ONE_ROUND)
     assert overlaps == [1] * 5 and len(stored_tables(spark) - before) == 2
     assert {row.label for row in report.collect()} == {*"0123", "mean", "std", "final"}
+
+
+def test_a_large_training_stores_its_rounds_and_learns_the_same(spark, data_dir, monkeypatch):
+    settings = factors.FactorSettings(n_factors=2, n_iterations=3)
+    with factors.TrainingSet(inputs.usable_ratings(spark, data_dir), settings) as training:
+        expected = sorted(training.fit(settings).users.collect())
+        monkeypatch.setattr(factors, "_PLAN_RATINGS", 1)
+        before = stored_tables(spark)
+        with patch.object(factors, "materialize", wraps=storage.materialize) as stored:
+            assert sorted(training.fit(settings).users.collect()) == expected
+        assert stored.call_count == 2 and len(stored_tables(spark) - before) == 2
+
+
+def test_large_trainings_of_few_blocks_still_fill_the_cores(spark):
+    at_once = factors.trainings_at_once(spark, 15_000_000, factors.FactorSettings(n_blocks=1))
+    assert at_once == spark.sparkContext.defaultParallelism

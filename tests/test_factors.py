@@ -181,3 +181,13 @@ def test_nearest_directions_are_within_the_tolerance(spark, n_probes, tolerance)
     for key, other, cosine in found:
         assert cosine == pytest.approx(cosines[key, other])
         assert cosine >= cosines[key].max() - tolerance - 1e-9
+
+
+def test_a_wide_model_scores_the_same_without_a_lambda_per_factor(spark):
+    rng = np.random.default_rng(14)
+    users, movies = (side(spark, np.zeros(3), rng.normal(0, 0.2, (3, 100))) for _ in range(2))
+    pairs = spark.range(16).selectExpr("id DIV 4 AS user_id", "id % 4 AS movie_id")
+    estimates = RatingModel(3.0, users, movies, {"n_factors": 100}).estimate(pairs)
+    assert "lambda" not in estimates._jdf.queryExecution().optimizedPlan().toString()
+    expected = RatingModel(3.0, users, movies).estimate(pairs)
+    assert sorted(estimates.collect()) == sorted(expected.collect())
