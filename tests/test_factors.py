@@ -1,9 +1,10 @@
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from cinelake.operators import evaluation, factors
+from cinelake.operators import evaluation, factors, tiles
 from cinelake.operators.biases import fit_biases
 from cinelake.operators.factor_search import nearest_directions, top_unrated
 from cinelake.operators.factors import FactorSettings
@@ -191,3 +192,14 @@ def test_a_wide_model_scores_the_same_without_a_lambda_per_factor(spark):
     assert "lambda" not in estimates._jdf.queryExecution().optimizedPlan().toString()
     expected = RatingModel(3.0, users, movies).estimate(pairs)
     assert sorted(estimates.collect()) == sorted(expected.collect())
+
+
+def test_small_levels_are_descended_without_shuffling_matches(spark, shuffles):
+    features = np.random.default_rng(13).normal(size=(700, 8)).astype(np.float32)
+    points = side(spark, np.zeros(700), features)
+    with patch.object(tiles, "match_in_tiles", wraps=tiles.match_in_tiles) as trips:
+        found = rows_of(nearest_directions(points, 3, n_roots=20))
+    assert trips.call_count == 1 and len(found) == 700
+    assert not any("vector" in columns for columns in shuffles())
+    for index_numbers in (0, 400):
+        assert_same_rows(rows_of(nearest_directions(points, 3, 20, index_numbers)), found)
