@@ -131,3 +131,9 @@ def test_a_large_training_stores_its_rounds_and_learns_the_same(spark, data_dir,
 def test_large_trainings_of_few_blocks_still_fill_the_cores(spark):
     at_once = factors.trainings_at_once(spark, 15_000_000, factors.FactorSettings(n_blocks=1))
     assert at_once == spark.sparkContext.defaultParallelism
+
+
+def test_newcomers_are_told_apart_without_shuffling_times(spark, data_dir, shuffles):
+    estimates = models.mf_fold_in_users(spark, data_dir).collect()
+    assert estimates and all(row.user_id % 3 == 0 for row in estimates)
+    assert not any("rated_at" in columns for columns in shuffles())
