@@ -44,6 +44,9 @@ _N_BANDS = f"least({_MAX_BANDS}, 1 + doc_freq DIV 1024)"
 
 # Floors are lowered by this much, so that no match that ties after rounding is pruned.
 _MARGIN = 2 * 10.0**-TIE_DECIMALS
+_NEEDED_REACH = f"(floor - {double(_MARGIN)}) / reach"
+# The fields of an entry that decide which cells it visits.
+_ROUTING = ("term_id", "doc_freq", "reach")
 
 # In a tile, a term is common if it occurs in this share of the pairs.
 _DENSE_SHARE = 0.004
@@ -67,7 +70,7 @@ def top_matches(
     query's cosines still sum to at least that fraction of what its exact list sums to.
     """
     search = _Search(queries, targets, k, tile_size)
-    holders = materialize(_undominated(_postings(targets, "owner"), k))
+    holders = materialize(_undominated(targets, k))
 
     # If all missed targets lie below this floor, they cannot add more than the allowed share.
     own = "OVER (PARTITION BY key)"
@@ -75,9 +78,13 @@ def top_matches(
     floor = F.expr(f"if(count(*) {own} = {k}, min(cosine) {own}, 0) + {allowance}")
     found = materialize(_keep_best(search.seed(holders), k).withColumn("floor", floor))
 
-    with_floors = queries.join(found.where("place = 1"), "key", "left")
-    unsettled = _postings(with_floors, "coalesce(floor, 0) AS floor").where(
-        f"NOT {_IS_SEED_TERM} OR doc_freq > {_SEED_HOLDERS}"
+    floors = found.where("place = 1").select("key", "floor")
+    terms = queries.selectExpr("key", *(f"entries.{name} AS {name}" for name in _ROUTING))
+    with_floors = terms.join(floors, "key", "left").withColumn("entries", F.arrays_zip(*_ROUTING))
+    unsettled = materialize(
+        _postings(with_floors, "coalesce(floor, 0) AS floor")
+        .where(f"NOT {_IS_SEED_TERM} OR doc_freq > {_SEED_HOLDERS}")
+        .where(f"{_NEEDED_REACH} <= 1")
     )
     return _keep_best(found.drop("place", "floor").union(search.sweep(unsettled, holders)), k)
 
@@ -162,11 +169,18 @@ def _postings(vectors: DataFrame, *keep: str) -> DataFrame:
     return entries.select("*", "entry.*").drop("entry")
 
 
-def _undominated(postings: DataFrame, k: int) -> DataFrame:
+def _has_large_owner(vectors: DataFrame, k: int) -> bool:
+    """Whether an owner has over ``k`` vectors. If not, a limit of ``k`` per owner drops nothing."""
+    return not vectors.groupBy("owner").count().where(f"count > {k}").isEmpty()
+
+
+def _undominated(vectors: DataFrame, k: int) -> DataFrame:
     """Of postings with like tails, just enough to supply the best ``k`` without any one owner."""
     like_tails, order = ["term_id", "tail_hash"], [best_first("reach"), "key"]
-    per_owner = top_per_group(postings, [*like_tails, "owner"], order, k)
-    return top_per_group(per_owner, like_tails, order, 2 * k).select(
+    postings = _postings(vectors, "owner")
+    if _has_large_owner(vectors, k):
+        postings = top_per_group(postings, [*like_tails, "owner"], order, k)
+    return top_per_group(postings, like_tails, order, 2 * k).select(
         "key", "position", "term_id", "doc_freq", "reach"
     )
 
@@ -206,6 +220,7 @@ class _Search:
         """Whole cosines with a bounded number of likely matches."""
         probes = _postings(self.queries).where(_IS_SEED_TERM)
         members = top_per_group(holders, ["term_id"], [F.desc("reach"), "key"], _SEED_HOLDERS)
+        members = materialize(members.select("term_id", "key"))
         sides = (side.withColumnRenamed("term_id", "cell") for side in (probes, members))
         return self.whole_cosines(*sides)
 
@@ -227,7 +242,7 @@ class _Search:
 
         bands = f"explode(sequence({cell('needed')}, {cell('1')})) AS cell"
         probes = (
-            postings.withColumn("needed", F.expr(f"(floor - {double(_MARGIN)}) / reach"))
+            postings.withColumn("needed", F.expr(_NEEDED_REACH))
             .where("needed <= 1")
             .selectExpr(bands, "key", "position", "floor")
         )

@@ -49,11 +49,12 @@ def nearest_neighbors(movies: DataFrame) -> DataFrame:
     successor_wins = (
         f"round(successor_cosine, {TIE_DECIMALS}) >= round(coalesce(cosine, 0), {TIE_DECIMALS})"
     )
+    weights = vectors.selectExpr(
+        "key", "named_struct('term_id', entries.term_id, 'weight', entries.weight) AS entries"
+    )
     return (
-        successors.join(
-            vectors.selectExpr("key AS successor", "entries AS next_entries"), "successor", "left"
-        )
-        .join(vectors, "key", "left")
+        successors.join(weights.toDF("successor", "next_entries"), "successor", "left")
+        .join(weights, "key", "left")
         .withColumn(
             "successor_cosine", F.coalesce(alone, sparse_dot("entries", "next_entries"), F.lit(0.0))
         )

@@ -8,10 +8,13 @@ from cinelake.operators.ordering import number_rows
 from cinelake.operators.upserts import StoredCatalog
 from cinelake.plans import inputs, refresh
 from cinelake.session import in_parallel
-from cinelake.sources.storage import fresh_folder, materialize, scratch
+from cinelake.sources.storage import fresh_folder, keep_only, materialize, scratch
 from cinelake.sources.tables import SCHEMAS, table_path
 from cinelake.sources.versioned import VersionedTable
 
+# What ranking and matching read of a movie.
+_COLUMNS = ("id", "title", "genres", "tagline_tokens", "vote_average", "vote_count")
+
 
 class PublishedCatalog:
     """A stored catalog whose ranking and similar movies are published after every merge."""
@@ -41,9 +44,12 @@ class PublishedCatalog:
     def _results(self, states: DataFrame) -> list[DataFrame]:
         """Exported ids keep their order, which settles ties, and newer ids follow ascending."""
         order = [F.asc_nulls_last("exported_as"), "id"]
-        movies = number_rows(states.join(self.order.read(), "id", "left"), order, "record_no")
+        described = states.select(*_COLUMNS).join(self.order.read(), "id", "left")
+        movies = number_rows(described, order, "record_no")
         return in_parallel(
-            self.spark, lambda: ranking.chart(movies), lambda: neighbors.similar_movies(movies)
+            self.spark,
+            lambda: ranking.chart(movies),
+            lambda: keep_only(lambda: neighbors.similar_movies(movies)),
         )
 
 

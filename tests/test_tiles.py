@@ -10,3 +10,11 @@ def test_a_vector_goes_to_a_tile_once_and_never_alone(spark):
         assert cosine_search.likely_matches(vectors, 2).count() == 6
     sent = scored.call_args_list[0].args[0].select("cell", "key").collect()
     assert len(sent) == len(set(sent)) == 6
+
+
+def test_the_exact_search_shuffles_tail_hashes_only_to_compare_them(spark, shuffles):
+    texts = [(key, key, f"aa b{key % 3} c{key % 5}") for key in range(60)]
+    vectors = tfidf.corpus_vectors(spark.createDataFrame(texts, ["key", "owner", "text"]))
+    found = cosine_search.top_matches(vectors, vectors, 1).select("key", "other_key").collect()
+    assert dict(found) == {key: key % 15 if key >= 15 else key + 15 for key in range(60)}
+    assert not any("entries" in names or {"tail_hash", "owner"} <= names for names in shuffles())
