@@ -16,6 +16,7 @@ work per query does not grow with the corpus. Vectors are those of
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from cinelake.functions.sql import double
 from cinelake.operators import tiles
 from cinelake.operators.ordering import top_per_group
 from cinelake.operators.tiles import best_cells, expand_ranges, flat_values, locate
+from cinelake.session import spread
 from cinelake.sources.storage import materialize
 
 # The first pass pairs a query's rarest terms with their farthest-reaching holders.
@@ -52,6 +54,8 @@ _ROUTING = ("term_id", "doc_freq", "reach")
 _DENSE_SHARE = 0.004
 # Tiles of long texts are scored a few queries at a time, to bound memory.
 _ENTRIES_PER_STEP = 50_000
+# A task sorts about this many vectors into tiles, or merges this many matches, at most.
+_TASK_VISITS, _TASK_MATCHES = 200_000, 800_000
 
 _MATCHES = "key bigint, other_key bigint, cosine double"
 
@@ -86,7 +90,7 @@ def top_matches(
         .where(f"NOT {_IS_SEED_TERM} OR doc_freq > {_SEED_HOLDERS}")
         .where(f"{_NEEDED_REACH} <= 1")
     )
-    return _keep_best(found.drop("place", "floor").union(search.sweep(unsettled, holders)), k)
+    return _keep_best(search.sweep(unsettled, holders).plus(found.drop("place", "floor")), k)
 
 
 def likely_matches(vectors: DataFrame, k: int, n_terms: int = 12, n_holders: int = 32) -> DataFrame:
@@ -147,7 +151,7 @@ def likely_matches(vectors: DataFrame, k: int, n_terms: int = 12, n_holders: int
     links = materialize(_keep_best(search(n_links).whole_cosines(probes, members), n_links))
     linked, closest = _neighborhoods(links, 2 * n_links)
     further = search(k).whole_cosines(linked, closest)
-    return _keep_best(further.union(closest.select("cell", "key", "cosine")), k)
+    return _keep_best(further.plus(closest.select("cell", "key", "cosine")), k)
 
 
 def pairs_above(
@@ -158,7 +162,7 @@ def pairs_above(
     return (
         _Search(vectors, vectors, None, tile_size)
         .sweep(postings, postings)
-        .where(f"key < other_key AND round(cosine, {TIE_DECIMALS}) >= {double(threshold)}")
+        .rows.where(f"key < other_key AND round(cosine, {TIE_DECIMALS}) >= {double(threshold)}")
         .groupBy("key", "other_key")
         .agg(F.max("cosine").alias("cosine"))
     )
@@ -200,9 +204,21 @@ def _neighborhoods(links: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     return linked, materialize(top_per_group(linked, ["cell"], [best_first("cosine"), "key"], size))
 
 
-def _keep_best(matches: DataFrame, k: int) -> DataFrame:
+class _Matches(NamedTuple):
+    """Scored pairs, some of them several times, and about how many rows they can fill."""
+
+    rows: DataFrame
+    n_rows: int
+
+    def plus(self, stored: DataFrame) -> "_Matches":
+        """These matches and those of a stored table."""
+        return _Matches(self.rows.union(stored), self.n_rows + stored.count())
+
+
+def _keep_best(matches: _Matches, k: int) -> DataFrame:
     # A query has at most k rows per tile it visited, and one shuffle serves both steps.
-    pairs = matches.repartition("key").groupBy("key", "other_key")
+    by_query = spread(matches.rows, 1 + matches.n_rows // _TASK_MATCHES, "key")
+    pairs = by_query.groupBy("key", "other_key")
     whole = pairs.agg(F.max("cosine").alias("cosine"))
     return top_per_group(whole, ["key"], [best_first("cosine"), "other_key"], k)
 
@@ -216,7 +232,7 @@ class _Search:
     k: int | None
     tile_size: int
 
-    def seed(self, holders: DataFrame) -> DataFrame:
+    def seed(self, holders: DataFrame) -> _Matches:
         """Whole cosines with a bounded number of likely matches."""
         probes = _postings(self.queries).where(_IS_SEED_TERM)
         members = top_per_group(holders, ["term_id"], [F.desc("reach"), "key"], _SEED_HOLDERS)
@@ -224,7 +240,7 @@ class _Search:
         sides = (side.withColumnRenamed("term_id", "cell") for side in (probes, members))
         return self.whole_cosines(*sides)
 
-    def whole_cosines(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+    def whole_cosines(self, probes: DataFrame, members: DataFrame) -> _Matches:
         """The best cosines between the queries and targets that share a ``cell``."""
         if self.queries is self.targets:
             return self._score_each_other(probes, members)
@@ -233,7 +249,7 @@ class _Search:
             members.selectExpr("cell", "key", "0 AS position"),
         )
 
-    def sweep(self, postings: DataFrame, holders: DataFrame) -> DataFrame:
+    def sweep(self, postings: DataFrame, holders: DataFrame) -> _Matches:
         """Tail products that reach the floor. A pair's greatest one is its whole cosine."""
 
         def cell(reach: str) -> str:
@@ -249,29 +265,39 @@ class _Search:
         members = holders.selectExpr(f"{cell('reach')} AS cell", "key", "position")
         return self._score(probes, members)
 
-    def _score_each_other(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+    def _score_each_other(self, probes: DataFrame, members: DataFrame) -> _Matches:
         """A vector goes to a tile once for both of its roles."""
+        n_visits = probes.count()
+        n_tasks = 1 + n_visits // _TASK_VISITS
         sides = (side.select("cell", "key") for side in (probes, members))
         probes, members = tiles.assign_tiles(*sides, self.tile_size)
         roles = (
             probes.selectExpr("*", "true AS probing")
             .union(members.selectExpr("*", "false"))
-            .repartition("key")
+            .transform(spread, n_tasks, "key")
             .groupBy("key", "cell", "piece")
             .agg(F.expr("bool_or(probing) AS probing"), F.expr("bool_or(NOT probing) AS holding"))
             .selectExpr("*", "0 AS position", "0D AS floor")
         )
         kernel = partial(_best_among, k=self.k)
-        return tiles.map_tiles(_with_tails(roles, self.queries), kernel, _MATCHES, order=["key"])
+        visitors = _with_tails(roles, self.queries)
+        matches = tiles.map_tiles(visitors, kernel, _MATCHES, order=["key"], min_tasks=n_tasks)
+        return _Matches(matches, n_visits * (self.k or self.tile_size))
 
-    def _score(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+    def _score(self, probes: DataFrame, members: DataFrame) -> _Matches:
         probes, members = tiles.assign_tiles(probes, members, self.tile_size)
-        return tiles.match_in_tiles(
-            _with_tails(probes, self.queries),
-            _with_tails(members, self.targets),
+        # Crowded cells multiply both sides, so the visits are counted once they have their tiles.
+        visits = probes.selectExpr("true AS probing").union(members.selectExpr("false"))
+        n_probes, n_visits = visits.selectExpr("count_if(probing)", "count(*)").first()
+        n_tasks = 1 + n_visits // _TASK_VISITS
+        matches = tiles.match_in_tiles(
+            _with_tails(spread(probes, n_tasks, "key"), self.queries),
+            _with_tails(spread(members, n_tasks, "key"), self.targets),
             partial(_best_cosines, k=self.k),
             _MATCHES,
+            n_tasks,
         )
+        return _Matches(matches, n_probes * (self.k or self.tile_size))
 
 
 def _with_tails(postings: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.session import spread
 from cinelake.sources.storage import lookup_side, materialize
 
 # A tile holds about this many probes and this many members at most.
@@ -56,7 +57,9 @@ def assign_tiles(
     return place(probes, "row", "column"), place(members, "column", "row")
 
 
-def map_tiles(rows: DataFrame, kernel: Kernel, schema: str, order: Sequence[str] = ()) -> DataFrame:
+def map_tiles(
+    rows: DataFrame, kernel: Kernel, schema: str, order: Sequence[str] = (), min_tasks: int = 1
+) -> DataFrame:
     """Run ``kernel`` on the rows of each ``(cell, piece)``; it returns one array per column.
 
     This is ``applyInArrow`` without its cost per group, which would dominate with small tiles.
@@ -78,14 +81,14 @@ def map_tiles(rows: DataFrame, kernel: Kernel, schema: str, order: Sequence[str]
             yield as_batch(several)
 
     return (
-        rows.repartition("cell", "piece")
+        spread(rows, min_tasks, "cell", "piece")
         .sortWithinPartitions("cell", "piece", *order)
         .mapInArrow(score_tiles, schema)
     )
 
 
 def match_in_tiles(
-    probes: DataFrame, members: DataFrame, kernel: PairKernel, schema: str
+    probes: DataFrame, members: DataFrame, kernel: PairKernel, schema: str, min_tasks: int = 1
 ) -> DataFrame:
     """Run ``kernel(probes, members)`` on each tile of :func:`assign_tiles`, in ``key`` order."""
 
@@ -96,7 +99,7 @@ def match_in_tiles(
     rows = probes.selectExpr("*", "true AS probing").unionByName(
         members.selectExpr("*", "false AS probing"), allowMissingColumns=True
     )
-    return map_tiles(rows, split, schema, order=["probing", "key"])
+    return map_tiles(rows, split, schema, order=["probing", "key"], min_tasks=min_tasks)
 
 
 def best_cells(

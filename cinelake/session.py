@@ -35,6 +35,12 @@ def width_for(rows: DataFrame, rows_per_task: int) -> int:
     return max(cores, 1 + rows.count() // rows_per_task)
 
 
+def spread(rows: DataFrame, min_tasks: int, *keys: str) -> DataFrame:
+    """Shuffle by some keys, into more tasks than the session's width if that is too few."""
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min_tasks, *keys) if min_tasks > width else rows.repartition(*keys)
+
+
 def in_parallel(
     spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
 ) -> list[Any]:

@@ -1,6 +1,7 @@
 from unittest.mock import patch
 
 from cinelake.operators import cosine_search, tfidf, tiles
+from tests.support import assert_same_rows, rows_of
 
 
 def test_a_vector_goes_to_a_tile_once_and_never_alone(spark):
@@ -18,3 +19,17 @@ def test_the_exact_search_shuffles_tail_hashes_only_to_compare_them(spark, shuff
     found = cosine_search.top_matches(vectors, vectors, 1).select("key", "other_key").collect()
     assert dict(found) == {key: key % 15 if key >= 15 else key + 15 for key in range(60)}
     assert not any("entries" in names or {"tail_hash", "owner"} <= names for names in shuffles())
+
+
+def test_a_larger_search_takes_more_tasks(spark, monkeypatch):
+    texts = [(key, key, f"a{key % 2} b{key % 3} c{key % 49}") for key in range(200)]
+    vectors = tfidf.corpus_vectors(spark.createDataFrame(texts, ["key", "owner", "text"]))
+    expected = rows_of(cosine_search.top_matches(vectors, vectors, 10))
+    monkeypatch.setattr(cosine_search, "_TASK_VISITS", 20)
+    monkeypatch.setattr(cosine_search, "_TASK_MATCHES", 200)
+    with patch.object(tiles, "map_tiles", wraps=tiles.map_tiles) as scored:
+        found = cosine_search.top_matches(vectors, vectors, 10)
+    assert_same_rows(rows_of(found), expected)
+    widths = [call.kwargs["min_tasks"] for call in scored.call_args_list]
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(widths) == 2 and min(*widths, found.rdd.getNumPartitions()) > usual
