@@ -136,15 +136,21 @@ def likely_matches(vectors: DataFrame, k: int, n_terms: int = 12, n_holders: int
         )
     )
     order = [best_first("share"), "key"]
-    distinct = cells.join(copies.where("place = 1").select("key", "content"), "key")
-    per_owner = top_per_group(distinct, ["cell", "owner"], order, k)
-    seats = top_per_group(per_owner, ["cell"], order, n_holders).where("place <= room")
-    seated = seats.select("cell", "content").join(copies, "content").select("cell", "key")
-    members = materialize(seated.union(copies.where("repeated").select("content", "key")))
+    repeats = contents.select("key").join(copies.where("place = 1"), "key", "left_anti")
+    distinct = cells.join(materialize(repeats), "key", "left_anti")
+    if _has_large_owner(vectors, k):
+        distinct = top_per_group(distinct, ["cell", "owner"], order, k)
+    seats = top_per_group(distinct, ["cell"], order, n_holders).where("place <= room")
+    sharers = F.expr("min(key) AS key"), F.expr("collect_list(key) AS sharers")
+    shared_seats = materialize(copies.where("repeated").groupBy("content").agg(*sharers))
+    seated = seats.join(shared_seats, "key", "left").selectExpr(
+        "cell", "explode(coalesce(sharers, array(key))) AS key"
+    )
+    seated = materialize(seated.union(copies.where("repeated").select("content", "key")))
     probes = cells.where("visited").select("cell", "key").union(contents.select("content", "key"))
     # A cell in which a vector would meet only itself is not worth a trip.
-    company = probes.union(members).groupBy("cell").agg(F.expr("min(key) != max(key) AS shared"))
-    members = materialize(members.join(company.where("shared"), "cell", "left_semi"))
+    company = probes.union(seated).groupBy("cell").agg(F.expr("min(key) != max(key) AS shared"))
+    members = materialize(seated.join(company.where("shared"), "cell", "left_semi"))
 
     n_links = max(k, _MIN_LINKS)
     search = partial(_Search, vectors, vectors, tile_size=tiles.TILE_SIZE)

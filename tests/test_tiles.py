@@ -33,3 +33,11 @@ def test_a_larger_search_takes_more_tasks(spark, monkeypatch):
     widths = [call.kwargs["min_tasks"] for call in scored.call_args_list]
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(widths) == 2 and min(*widths, found.rdd.getNumPartitions()) > usual
+
+
+def test_seats_are_given_out_without_owners_and_contents(spark, shuffles):
+    texts = [(key, key, f"aa b{key % 3} c{key % 5}") for key in range(30)]
+    vectors = tfidf.corpus_vectors(spark.createDataFrame(texts, ["key", "owner", "text"]))
+    found = cosine_search.likely_matches(vectors, 1).select("key", "other_key").collect()
+    assert dict(found) == {key: (key + 15) % 30 for key in range(30)}
+    assert not any("room" in names and names & {"owner", "content"} for names in shuffles())
