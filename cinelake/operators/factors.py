@@ -22,6 +22,12 @@ from cinelake.sources.storage import materialize, release
 _FACTOR_DAMPING = 2
 # A task holds about this many ratings at most, and in proportion fewer with over ten factors.
 _BLOCK_RATINGS = 16_000_000
+# Every further block takes more copies of the vectors. With up to ten factors, these leave room for
+# larger blocks, as long as a user block and a movie block have no more than a cell in common.
+_NARROW_BLOCK_RATINGS, _CELL_RATINGS = 48_000_000, 6_000_000
+# From this many pairs per factor in a user block, a movie's summed equations take less room than
+# the vectors of those users that no other movie of its block needs.
+_GUEST_PAIRS_PER_FACTOR = 8
 # Once trainings fill the cores, more join them only up to this many ratings per core in all.
 _CORE_RATINGS = 8_000_000
 # Trainings store their factors after this many rounds, or once these have covered this many ratings
@@ -85,7 +91,9 @@ class TrainingSet:
             ratings.selectExpr("count(*)", "avg(rating)").first,
             lambda: slots.shards if slots else Shards.of(ratings, settings.shard_size),
         )
-        self._blocks = RatingBlocks(ratings, shards, _n_blocks(self.n_ratings, settings))
+        n_blocks = _n_training_blocks(self.n_ratings, settings)
+        guest_pairs = _GUEST_PAIRS_PER_FACTOR * settings.n_factors
+        self._blocks = RatingBlocks(ratings, shards, n_blocks, guest_pairs)
         self.baseline = fit_block_biases(self._blocks, mean)
         users = self.baseline.users
 
@@ -96,7 +104,7 @@ class TrainingSet:
 
         def profiles(side: str, table: DataFrame) -> DataFrame:
             vectors = table.selectExpr("id", "array(n_ratings, bias) AS vector")
-            return materialize(self._blocks.deliver(side, vectors, "profile", 2))
+            return materialize(self._blocks.deliver(side, vectors, "profile", 2, n_private=1))
 
         self._slots, *self._profiles = in_parallel(
             self.spark,
@@ -123,17 +131,24 @@ class TrainingSet:
         if settings.n_iterations < 1 or settings.regularization < 0:
             raise ValueError("n_iterations must be positive and regularization not negative")
         step = partial(HalfStep, mean, settings.n_factors, settings.regularization)
-        sent = blocks.deliver("user", self._random_start(settings), "features", settings.n_factors)
+
+        def rounded(number: int) -> HalfStep:
+            next_is_last = number == settings.n_iterations - 1
+            return step(np.float32, np.float64 if next_is_last else np.float32)
+
+        start = self._random_start(settings)
+        sent = blocks.start("user", start, "features", settings.n_factors, rounded(0).send)
         room = self.spark.sparkContext.defaultParallelism * _PLAN_RATINGS
         n_rounds = min(_PLAN_ROUNDS, max(1, int(room / _load(self.n_ratings, settings))))
-        pass_on, stored = step(precision=np.float32).pass_on, sent
+        stored = sent
         for number in range(1, settings.n_iterations):
-            sent = blocks.relay("movie", sent, pass_on)
-            if number % n_rounds == 0:
-                sent = materialize(sent)
+            if number % n_rounds:
+                sent = blocks.relay("movie", sent, rounded(number).pass_on)
+            else:
+                kept = materialize(blocks.relay("movie", sent, rounded(number).keep))
                 release(stored)
-                stored = sent
-            sent = blocks.relay("user", sent, pass_on)
+                sent, stored = blocks.relay("movie", kept, rounded(number).send), kept
+            sent = blocks.relay("user", sent, rounded(number).pass_on)
         movies = solve_side(blocks, "movie", sent, step())
         release(stored)
         vectors = movies.selectExpr("id", "features AS vector")
@@ -190,7 +205,7 @@ def trainings_at_once(spark: SparkSession, n_ratings: int, settings: FactorSetti
     """How many such trainings to run together. More would add to the disk, but little to speed."""
     cores = spark.sparkContext.defaultParallelism
     with_room = int(cores * _CORE_RATINGS / max(1, _load(n_ratings, settings)))
-    return max(with_room, math.ceil(cores / _n_blocks(n_ratings, settings)))
+    return max(with_room, math.ceil(cores / _n_training_blocks(n_ratings, settings)))
 
 
 def _load(n_ratings: int, settings: FactorSettings) -> float:
@@ -201,6 +216,13 @@ def _n_blocks(n_ratings: int, settings: FactorSettings) -> int:
     return max(settings.n_blocks, math.ceil(_load(n_ratings, settings) / _BLOCK_RATINGS))
 
 
+def _n_training_blocks(n_ratings: int, settings: FactorSettings) -> int:
+    if settings.n_factors > 10:
+        return _n_blocks(n_ratings, settings)
+    needed = max(n_ratings / _NARROW_BLOCK_RATINGS, math.sqrt(n_ratings / _CELL_RATINGS))
+    return min(max(settings.n_blocks, math.ceil(needed)), _n_blocks(n_ratings, settings))
+
+
 def _damped(table: DataFrame) -> DataFrame:
     trust = f"n_ratings / (n_ratings + {_FACTOR_DAMPING})"
     return table.withColumn("features", F.expr(f"transform(features, x -> float(x * {trust}))"))

@@ -1,13 +1,13 @@
 """Exact ridge regressions of one side's ratings on the other side's factors, block by block."""
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cinelake.operators.rating_blocks import Block, Parcel, RatingBlocks
+from cinelake.operators.rating_blocks import Block, Parcel, RatingBlocks, Slice
 from cinelake.operators.tiles import as_lists, as_matrix, run_bounds, whole_runs
 from cinelake.sources.storage import materialize
 
@@ -19,13 +19,13 @@ _FOLD_IN_PENALTY = 2.0
 
 @dataclass(frozen=True)
 class Regression:
-    """A regression per id. Both sides deliver a ``profile`` that starts ``(n_ratings, bias)``."""
+    """A regression per id. An id's own ``profile`` starts with ``(n_ratings, bias)``."""
 
     global_mean: float
     n_factors: int
     penalty: float
 
-    def terms(self, block: Block, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    def terms(self, block: Slice, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """For each member and entry, the numbers whose products make the normal equations."""
         raise NotImplementedError
 
@@ -33,18 +33,18 @@ class Regression:
         """``(n_ratings, bias, *factors)`` from the summed products."""
         raise NotImplementedError
 
-    def sums(self, block: Block, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    def sums(self, block: Slice, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """The summed products of each member's terms, taken a bounded number at a time."""
         step = max(1, _NUMBERS_AT_ONCE // self.n_factors)
         stretches = np.split(entries, range(step, entries.shape[1], step), axis=1)
         parts = (self.terms(block, members, stretch) for stretch in stretches)
         return sum(terms.mT @ terms for terms in parts)
 
-    def fit(self, block: Block, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    def fit(self, block: Slice, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """The solution for members that have equally many entries."""
         return self.solve(block.own("profile")[members], self.sums(block, members, entries))
 
-    def batches(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def batches(self, block: Slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Members of equal degree, and a matrix of the positions of their entries."""
         degrees = block.entries.degrees
         order = np.argsort(degrees, kind="stable")
@@ -54,17 +54,56 @@ class Regression:
             for members in np.split(alike, range(step, len(alike), step)):
                 yield members, block.starts[members, None] + np.arange(degree)
 
+    def fit_block(
+        self, block: Block, unsolved: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each member's ``(n_ratings, bias)`` and factors, and the sums of the ``unsolved``.
+
+        The members that this mask marks get zeros in place of a solution.
+        """
+        summed, guest_sums = unsolved.copy(), list(block.guest_sums())
+        for members, _ in guest_sums:
+            summed[members] = True
+        places, width = summed.cumsum(dtype=np.int32) - 1, self.n_factors + 2
+        sums, (rows, columns) = np.zeros((summed.sum(), width, width)), np.triu_indices(width)
+        for members, triangles in guest_sums:
+            sums[places[members, None], rows, columns] += triangles
+        sums[:, columns, rows] = sums[:, rows, columns]
+
+        profiles = np.zeros((len(block.ids), 2))
+        factors = np.zeros((len(block.ids), self.n_factors), np.float32)
+
+        def record(members: np.ndarray, solutions: np.ndarray) -> None:
+            profiles[members], factors[members] = solutions[:, :2], solutions[:, 2:]
+
+        for part in block.slices():
+            for batch, entries in self.batches(part):
+                members = part.members[batch]
+                later = summed[members]
+                if not later.all():
+                    record(members[~later], self.fit(part, batch[~later], entries[~later]))
+                if later.any():
+                    sums[places[members[later]]] += self.sums(part, batch[later], entries[later])
+        if len(guests := np.flatnonzero(summed & ~unsolved)):
+            record(guests, self.solve(block.own("profile")[guests], sums[places[guests]]))
+        return profiles, factors, sums[places[unsolved]]
+
 
 @dataclass(frozen=True)
 class HalfStep(Regression):
-    """Factors for what the biases leave over. As in MLlib, the penalty grows with the pairs."""
+    """Factors for what the biases leave over. As in MLlib, the penalty grows with the pairs.
+
+    The profiles of both sides end with the bias. Residuals are rounded to ``precision``, or to
+    ``next_precision`` in the sums that are made for the following half step.
+    """
 
     precision: type = np.float64
+    next_precision: type = np.float64
 
-    def terms(self, block: Block, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    def terms(self, block: Slice, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """The other side's ``features``, the residual and a 1 that counts the pairs."""
         columns = block.entries.columns[entries]
-        biases = block.own("profile")[members, 1:2] + block.other("profile")[columns, 1]
+        biases = block.own("profile")[members, -1:] + block.other("profile")[columns, -1]
         residuals = block.entries.means[entries] - self.global_mean - biases
         terms = np.ones((*entries.shape, self.n_factors + 2))
         terms[..., :-2] = block.other("features").take(columns, axis=0)
@@ -77,7 +116,7 @@ class HalfStep(Regression):
         factors = np.linalg.solve(sums[:, :-2, :-2] + ridge, sums[:, :-2, -2:-1])
         return np.hstack([profiles, factors[..., 0]])
 
-    def fit(self, block: Block, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    def fit(self, block: Slice, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """With fewer pairs than factors, one equation per pair gives the same solution."""
         degree = entries.shape[1]
         if degree >= self.n_factors:
@@ -87,19 +126,38 @@ class HalfStep(Regression):
         factors = inputs.mT @ np.linalg.solve(inputs @ inputs.mT + ridge, terms[..., -2:-1])
         return np.hstack([block.own("profile")[members], factors[..., 0]])
 
+    def factors(self, block: Block) -> np.ndarray:
+        """Fit every member, each shard on its own."""
+        return self.fit_block(block, unsolved=np.zeros(len(block.ids), bool))[1]
+
+    def keep(self, block: Block) -> list[Parcel]:
+        """Fit the members and leave one copy of their factors, for :meth:`send` to go on from."""
+        return [block.keep("features", self.factors(block))]
+
     def pass_on(self, block: Block) -> Iterator[Parcel]:
-        """Fit every member, each shard on its own, and send the factors to the other side."""
-        factors = np.empty((len(block.ids), self.n_factors), np.float32)
-        for members, entries in self.batches(block):
-            factors[members] = self.fit(block, members, entries)[:, 2:]
-        return block.send("features", factors)
+        """Fit the members and send the factors to the other side."""
+        block.hold("features", self.factors(block))
+        return self.send(block)
+
+    def send(self, block: Block) -> Iterator[Parcel]:
+        """What the next half step needs: the members' factors, and the sums of any guests."""
+        yield from block.send("features", block.own("features"))
+        yield from block.send_guest_sums(replace(self, precision=self.next_precision).triangles)
+
+    def triangles(self, guests: Slice) -> np.ndarray:
+        """The upper half of each member's summed products, which are symmetric."""
+        rows, columns = np.triu_indices(self.n_factors + 2)
+        triangles = np.empty((len(guests.members), len(rows)))
+        for members, entries in self.batches(guests):
+            triangles[members] = self.sums(guests, members, entries)[:, rows, columns]
+        return triangles
 
 
 @dataclass(frozen=True)
 class FoldIn(Regression):
     """A move of bias and factors, with which the profiles end. ``penalty`` is that of the bias."""
 
-    def terms(self, block: Block, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    def terms(self, block: Slice, members: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """A 1 for the bias, the other side's factors and the target, weighted by the repeats."""
         others = block.other("profile")[block.entries.columns[entries]]
         terms = np.ones_like(others)
@@ -129,25 +187,20 @@ def solve_side(
     If an id is split into shards, their normal equations are added up before they are solved.
     """
 
-    def model_rows(ids: np.ndarray, values: np.ndarray) -> pa.Table:
-        features = as_lists(values[:, 2:].astype(np.float32))
-        columns = [ids, values[:, 0].astype(np.int64), values[:, 1].copy(), features]
+    def model_rows(ids: np.ndarray, profiles: np.ndarray, factors: np.ndarray) -> pa.Table:
+        features = as_lists(factors.astype(np.float32, copy=False))
+        columns = [ids, profiles[:, 0].astype(np.int64), profiles[:, 1].copy(), features]
         return pa.table(columns, ["id", "n_ratings", "bias", "features"])
 
     def solve_block(block: Block) -> pa.Table:
-        def shard_rows(members: np.ndarray, sums: np.ndarray) -> pa.Table:
-            profiles = as_lists(block.own("profile")[members])
-            return pa.table({"id": block.ids[members], "profile": profiles, "sums": as_lists(sums)})
-
-        parts = [model_rows(block.ids[:0], np.empty((0, 2))), shard_rows([], np.empty((0, 0)))]
-        for members, entries in regression.batches(block):
-            split = block.shards[members] > 0
-            if not split.all():
-                values = regression.fit(block, members[~split], entries[~split])
-                parts.append(model_rows(block.ids[members[~split]], values))
-            if split.any():
-                sums = regression.sums(block, members[split], entries[split])
-                parts.append(shard_rows(members[split], sums.reshape(len(sums), -1)))
+        split = block.shards > 0
+        profiles, factors, sums = regression.fit_block(block, unsolved=split)
+        shard_rows = {
+            "id": block.ids[split],
+            "profile": as_lists(block.own("profile")[split]),
+            "sums": as_lists(sums.reshape(len(sums), sums.shape[1] ** 2)),
+        }
+        parts = [model_rows(block.ids, profiles, factors).filter(~split), pa.table(shard_rows)]
         return pa.concat_tables(parts, promote_options="default").combine_chunks()
 
     def sum_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +209,8 @@ def solve_side(
             sums = np.add.reduceat(as_matrix(batch["sums"]), starts)
             sums = sums.reshape(len(sums), round(sums.shape[1] ** 0.5), -1)
             values = regression.solve(as_matrix(batch["profile"])[starts], sums)
-            yield from model_rows(batch["id"].to_numpy()[starts], values).to_batches()
+            ids = batch["id"].to_numpy()[starts]
+            yield from model_rows(ids, values[:, :2], values[:, 2:]).to_batches()
 
     schema = f"{_MODEL}, profile array<double>, sums array<double>"
     solved = materialize(blocks.rows(side, parcels, solve_block, schema))

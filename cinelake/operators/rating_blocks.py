@@ -4,11 +4,14 @@ Users and movies are hashed into blocks, and the ratings are packed once by user
 movie block. In a pass the ratings stay where they are. Only the other side's vectors are shuffled,
 each once per block that needs it and not once per rating. Everything travels as *parcels*: packed
 arrays under a name, addressed to a block.
+
+A movie with many pairs in one user block can be a *guest* there. Those pairs then stay out of the
+movie's own block, which gets one sum over them from the host instead of a vector per user.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cache, cached_property, partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,6 +32,8 @@ _PARCELS = "side string, block bigint, name string, source bigint, offset bigint
 _PARCEL_TYPES = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
 _ROW_BYTES = 1 << 18
 _N_LOTS = 4096
+# A block's entries are packed in slices of about this many, so that a task need not unpack all.
+_SLICE_ENTRIES = 1 << 22
 # Ratings go to their cells in packed bundles, made from about this many at a time.
 _BUNDLED_RATINGS = 1 << 20
 _RATING_COLUMNS = ("user_id", "movie_id", "user_shard", "movie_shard", "rating")
@@ -106,24 +111,45 @@ class Entries(NamedTuple):
     counts: np.ndarray
 
 
+@dataclass(frozen=True)
+class Slice:
+    """The entries of some ``members`` of a block, with the vectors of both sides by name."""
+
+    members: np.ndarray
+    entries: Entries
+    own: Callable[[str], np.ndarray]
+    other: Callable[[str], np.ndarray]
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """Where each member's entries begin."""
+        return self.entries.degrees.cumsum() - self.entries.degrees
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """Add up a value of each entry by member."""
+        return np.add.reduceat(values, self.starts, dtype=np.float64)
+
+
 class Block:
     """What a task sees of a block. Its *members* are the ``shards`` of some ``ids``."""
 
     def __init__(self, *parcels: pa.Table):
         self._parcels, self._opened = parcels, {}
         self.side, self.number = (parcels[0][name][0].as_py() for name in ("side", "block"))
-        self.ids, self.shards, routes, self._partners, heights, widths = next(self.open("index"))
-        self._routes, self._cuts = np.split(routes, heights.cumsum()[:-1]), widths.cumsum()[:-1]
+        self.ids, self.shards, routes, partners, heights, widths = next(self.open("index"))
+        self._routes = dict(zip(partners.tolist(), np.split(routes, heights.cumsum()[:-1])))
+        self._cuts, self._width = widths.cumsum()[:-1], widths.sum()
 
-    @cached_property
-    def entries(self) -> Entries:
-        """The mean rating and the number of ratings of every pair."""
-        return Entries(*next(self.open("entries")))
+    def slices(self) -> Iterator[Slice]:
+        """The members and their entries, a bounded number at a time."""
+        for first, *entries in self.open("entries"):
+            members = first + np.arange(len(entries[0]))
+            yield Slice(members, Entries(*entries), _picked(self.own, members), self.other)
 
-    @cached_property
-    def starts(self) -> np.ndarray:
-        """Where each member's entries begin."""
-        return self.entries.degrees.cumsum() - self.entries.degrees
+    def whole(self) -> Slice:
+        """All members and their entries at once."""
+        _, *entries = map(np.concatenate, zip(*self.open("entries")))
+        return Slice(np.arange(len(self.ids)), Entries(*entries), self.own, self.other)
 
     def open(self, name: str) -> Iterator[list[np.ndarray]]:
         """The contents of the parcels of this name, in the order of their sources."""
@@ -131,19 +157,36 @@ class Block:
 
     def own(self, name: str) -> np.ndarray:
         """The delivered vectors of the members."""
-        return self._stacked(f"{self.side} {name}")
+        return self._stacked(f"{self.side} {name}", len(self.ids))
 
     def other(self, name: str) -> np.ndarray:
         """The vectors that the other side has sent."""
-        return self._stacked(f"{OTHER[self.side]} {name}")
+        return self._stacked(f"{OTHER[self.side]} {name}", self._width)
 
-    def total(self, values: np.ndarray) -> np.ndarray:
-        """Add up a value of each entry by member."""
-        return np.add.reduceat(values, self.starts, dtype=np.float64)
+    def hold(self, name: str, vectors: np.ndarray) -> None:
+        """Make these the members' own vectors for the rest of the task."""
+        self._opened[f"{self.side} {name}"] = vectors
+
+    def keep(self, name: str, vectors: np.ndarray) -> Parcel:
+        """Pass the members' vectors to this same block, for a later task."""
+        return Parcel(self.side, self.number, f"{self.side} {name}", self.number, pack(vectors))
 
     def send(self, name: str, vectors: np.ndarray) -> Iterator[Parcel]:
         """Pass each member's vector to the blocks that hold one of its pairs."""
-        return self._addressed(f"{self.side} {name}", (vectors[route] for route in self._routes))
+        parts = (vectors[route] for route in self._routes.values())
+        return self._addressed(f"{self.side} {name}", parts)
+
+    def send_guest_sums(self, add_up: Callable[[Slice], np.ndarray]) -> Iterator[Parcel]:
+        """Pass a vector of sums for each guest to the block that it is a member of."""
+        for home, members, columns, *entries in self.open("guests"):
+            guests = Slice(members, Entries(*entries), _picked(self.other, columns), self.own)
+            data = pack(np.array([self.number]), members, add_up(guests))
+            yield Parcel(OTHER[self.side], home.item(), "guest sums", self.number, data)
+
+    def guest_sums(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From each host, the members that are its guests and their sums."""
+        for host, members, sums in self.open("guest sums"):
+            yield self._routes[host.item()][members], sums
 
     def reply(self, vectors: np.ndarray) -> Iterator[Parcel]:
         """Return a vector for each one that the other side has sent."""
@@ -152,24 +195,38 @@ class Block:
     def replies(self, width: int) -> np.ndarray:
         """The sum of the replies to each member."""
         sums = np.zeros((len(self.ids), width))
-        for route, (vectors,) in zip(self._routes, self.open("reply"), strict=True):
+        for route, (vectors,) in zip(self._routes.values(), self.open("reply"), strict=True):
             sums[route] += vectors
         return sums
 
     def _addressed(self, name: str, parts: Iterable[np.ndarray]) -> Iterator[Parcel]:
-        for partner, part in zip(self._partners.tolist(), parts):
+        for partner, part in zip(self._routes, parts):
             yield Parcel(OTHER[self.side], partner, name, self.number, pack(part))
 
-    def _stacked(self, name: str) -> np.ndarray:
+    def _stacked(self, name: str, height: int) -> np.ndarray:
         if name not in self._opened:
-            self._opened[name] = np.concatenate([vectors for (vectors,) in self.open(name)])
+            filled = 0
+            for (part,) in self.open(name):
+                if name not in self._opened:
+                    self._opened[name] = np.empty((height, part.shape[1]), part.dtype)
+                self._opened[name][filled : filled + len(part)] = part
+                filled += len(part)
         return self._opened[name]
 
 
 class RatingBlocks:
-    """Usable ratings in ``n_blocks`` blocks per side."""
+    """Usable ratings in ``n_blocks`` blocks per side.
+
+    A movie is a guest of each user block in which it has at least ``guest_pairs`` pairs. Only
+    passes that exchange guest sums can bring the users' vectors to bear on such movies.
+    """
+
+    def __init__(
+        self, ratings: DataFrame, shards: Shards, n_blocks: int, guest_pairs: float = np.inf
+    ):
+        def pack_cell(bundles: pa.Table) -> pa.Table:
+            return _as_rows(_pack_cell(_unbundled(bundles), n_blocks, guest_pairs))
 
-    def __init__(self, ratings: DataFrame, shards: Shards, n_blocks: int):
         self.shards, self.n_blocks, self._pinned = shards, n_blocks, {}
         row, column = (self._block_of(f"{side}_id", f"{side}_shard") for side in OTHER)
         rows = reduce(shards.assign, OTHER, ratings).selectExpr(
@@ -183,7 +240,7 @@ class RatingBlocks:
             rows.mapInArrow(_bundles, _BUNDLES)
             .repartitionById(min(width, n_blocks**2), "cell")
             .groupBy("cell")
-            .applyInArrow(lambda cell: _as_rows(_pack_cell(_unbundled(cell), n_blocks)), _PARCELS)
+            .applyInArrow(pack_cell, _PARCELS)
             .withColumn("task", F.expr("int(2 * block + int(side = 'user'))"))
             .repartitionById(2 * n_blocks, "task")
             .groupBy("task")
@@ -206,26 +263,47 @@ class RatingBlocks:
         """Free the blocks."""
         release(self._stored, *self._pinned.values())
 
-    def deliver(self, side: str, table: DataFrame, name: str, width: int) -> DataFrame:
+    def deliver(
+        self, side: str, table: DataFrame, name: str, width: int, n_private: int = 0
+    ) -> DataFrame:
         """Parcels that bring a side's ``(id, vector)`` to its own blocks and to the other side's.
 
+        The other side does not get the first ``n_private`` numbers of a vector.
+        """
+
+        def hand_out(block: Block) -> Iterator[Parcel]:
+            yield block.keep(name, block.own(name))
+            yield from block.send(name, block.own(name)[:, n_private:])
+
+        return self.start(side, table, name, width, hand_out, with_entries=False)
+
+    def start(
+        self,
+        side: str,
+        table: DataFrame,
+        name: str,
+        width: int,
+        kernel: Callable[[Block], Iterable[Parcel]],
+        with_entries: bool = True,
+    ) -> DataFrame:
+        """The parcels that a side's blocks send once they hold their ``(id, vector)`` as ``name``.
+
         An id without a row gets zeros. With a ``shard`` column, each shard has its own vector.
         """
 
-        def arrange(index: pa.Table, rows: pa.Table) -> Iterator[Parcel]:
-            if len(index):
-                block = Block(index)
-                vectors = _in_member_order(block, rows, width)
-                yield Parcel(side, block.number, f"{side} {name}", block.number, pack(vectors))
-                yield from block.send(name, vectors)
+        def arrange(held: pa.Table, rows: pa.Table) -> Iterator[Parcel]:
+            if len(held):
+                block = Block(held)
+                block.hold(name, _in_member_order(block, rows, width))
+                yield from kernel(block)
 
         rows = table if "shard" in table.columns else self.shards.copies(table, side)
         rows = rows.selectExpr("id", "shard", "vector", f"{self._block_of('id', 'shard')} AS block")
         return (
-            self._blocks(side, with_entries=False)
+            self._blocks(side, with_entries)
             .groupBy("block")
             .cogroup(rows.repartitionById(self.n_blocks, "block").groupBy("block"))
-            .applyInArrow(lambda index, rows: _as_rows(arrange(index, rows)), _PARCELS)
+            .applyInArrow(lambda held, rows: _as_rows(arrange(held, rows)), _PARCELS)
         )
 
     def relay(
@@ -260,16 +338,18 @@ class RatingBlocks:
         The vectors are those that the other side has sent as ``name``, one for each rating.
         """
 
+        def vector_sums(part: Slice) -> np.ndarray:
+            _, columns, _, counts = part.entries
+            return np.column_stack([part.total(counts * x[columns]) for x in part.other(name).T])
+
         def add_up(block: Block) -> pa.Table:
-            _, columns, means, counts = block.entries
-            sums = {"n": block.total(counts).astype(np.int64), "total": block.total(counts * means)}
+            sums = dict(zip(("n", "total"), next(block.open("totals"))))
             if name:
-                parts = [block.total(counts * part[columns]) for part in block.other(name).T]
-                sums["vector"] = as_lists(np.column_stack(parts))
+                sums["vector"] = as_lists(np.vstack([vector_sums(part) for part in block.slices()]))
             return pa.table({"id": block.ids, **sums})
 
         schema = "id bigint, n bigint, total double" + (", vector array<double>" if name else "")
-        return self.rows(side, parcels, add_up, schema)
+        return self.rows(side, parcels, add_up, schema, with_entries=bool(name))
 
     def gram_product(
         self,
@@ -285,20 +365,21 @@ class RatingBlocks:
         """
         n_blocks = self.n_blocks
 
-        def user_sums(block: Block) -> Iterator[np.ndarray]:
-            yield block.total(block.entries.counts)
-            values = cells(block.entries)
-            for part in block.other("vector").T:
-                yield block.total(values * part.copy()[block.entries.columns])
+        def user_sums(users: Slice) -> Iterator[np.ndarray]:
+            yield users.total(users.entries.counts)
+            values = cells(users.entries)
+            for part in users.other("vector").T:
+                yield users.total(values * part.copy()[users.entries.columns])
 
         def share(block: Block) -> list[Parcel]:
-            split = block.shards > 0
-            data = pack(block.ids[split], np.column_stack([s[split] for s in user_sums(block)]))
+            split, sums = block.shards > 0, user_sums(block.whole())
+            data = pack(block.ids[split], np.column_stack([s[split] for s in sums]))
             return [Parcel("user", to, "shared", block.number, data) for to in range(n_blocks)]
 
         def multiply(block: Block) -> Iterator[Parcel]:
-            sums, (degrees, columns, *_) = _completed(block, user_sums(block)), block.entries
-            values = cells(block.entries) * np.repeat(scale(next(sums)), degrees)
+            users = block.whole()
+            sums, (degrees, columns, *_) = _completed(block, user_sums(users)), users.entries
+            values = cells(users.entries) * np.repeat(scale(next(sums)), degrees)
             parts = [np.bincount(columns, values * np.repeat(part, degrees)) for part in sums]
             return block.reply(np.column_stack(parts))
 
@@ -318,7 +399,7 @@ class RatingBlocks:
 
     def _blocks(self, side: str, with_entries: bool) -> DataFrame:
         if not with_entries:
-            return self._dealt(self._stored.where("name = 'index'"), side)
+            return self._dealt(self._stored.where("name IN ('index', 'totals')"), side)
         return self._pinned[side] if side in self._pinned else self._dealt(self._stored, side)
 
     def _dealt(self, parcels: DataFrame, side: str) -> DataFrame:
@@ -326,6 +407,11 @@ class RatingBlocks:
         return addressed.repartitionById(self.n_blocks, "block")
 
 
+def _picked(vectors: Callable[[str], np.ndarray], rows: np.ndarray) -> Callable[[str], np.ndarray]:
+    """Some rows of the vectors of each name."""
+    return cache(lambda name: vectors(name)[rows])
+
+
 def _as_rows(parcels: Iterable[Parcel]) -> pa.Table:
     """The parcels cut into rows of bounded size."""
     fields = map(str.split, _PARCELS.split(","))
@@ -392,7 +478,7 @@ def _unbundled(bundles: pa.Table) -> pa.Table:
     return pa.Table.from_batches(map(ratings, bundles.to_pylist()))
 
 
-def _pack_cell(ratings: pa.Table, n_blocks: int) -> Iterator[Parcel]:
+def _pack_cell(ratings: pa.Table, n_blocks: int, guest_pairs: float) -> Iterator[Parcel]:
     """The pairs that a user block and a movie block have in common, for each of the two."""
     users, movies = (
         _members(ratings[f"{side}_id"].to_numpy(), ratings[f"{side}_shard"].to_numpy())
@@ -404,33 +490,84 @@ def _pack_cell(ratings: pa.Table, n_blocks: int) -> Iterator[Parcel]:
     counts = counts.astype(np.min_scalar_type(counts.max()))
     numbers = {"user": (pairs >> 32).astype(np.int32), "movie": pairs.astype(np.int32)}
     blocks = dict(zip(OTHER, divmod(ratings["cell"][0].as_py(), n_blocks)))
+    is_guest = np.bincount(numbers["movie"]) >= guest_pairs
+    hosted = is_guest[numbers["movie"]]
+    held = {"user": np.ones_like(hosted), "movie": ~hosted}
+    needed = {side: np.bincount(numbers[side], held[other]) > 0 for side, other in OTHER.items()}
+
+    def entries(side: str, chosen: np.ndarray) -> Entries:
+        members = numbers[side][chosen]
+        order = np.flatnonzero(chosen)[np.argsort(members, kind="stable")]
+        degrees = np.bincount(members, minlength=len(needed[side]))
+        return Entries(degrees, numbers[OTHER[side]][order], means[order], counts[order])
+
     for (side, other), (ids, shards, _) in zip(OTHER.items(), (users, movies)):
-        order, degrees = np.argsort(numbers[side], kind="stable"), np.bincount(numbers[side])
+        degrees, columns, *values = entries(side, held[side])
+        places = needed[other].cumsum(dtype=np.int32)
         address = partial(Parcel, side, blocks[side], source=blocks[other])
-        yield address("index", data=pack(ids, shards, degrees))
-        yield address("entries", data=pack(numbers[other][order], means[order], counts[order]))
+        yield address("index", data=pack(ids, shards, needed[side], places[-1:]))
+        yield address("entries", data=pack(degrees, places[columns] - 1, *values))
+    if is_guest.any():
+        guests, (host, home) = np.flatnonzero(is_guest), blocks.values()
+        degrees, *rest = entries("movie", hosted)
+        totals = (np.bincount(numbers["movie"], x)[guests] for x in (counts, counts * means))
+        yield Parcel("user", host, "guests", home, pack(guests, degrees[guests], *rest))
+        yield Parcel("movie", home, "totals", host, pack(guests, *totals))
 
 
 def _pack_block(cells: pa.Table) -> Iterator[Parcel]:
     """Merge the cells of a block, so that each member's entries lie together."""
-    partners, indexes = zip(*_contents(cells, "index"))
-    heights = np.array([len(ids) for ids, *_ in indexes])
-    ids, shards, lengths = map(np.concatenate, zip(*indexes))
-    ids, shards, routes = _members(ids, shards)
-    degrees = np.bincount(routes, lengths).astype(np.int64)
-    order = np.argsort(np.repeat(routes.astype(np.int32), lengths), kind="stable")
-
-    columns, means, counts = zip(*(arrays for _, arrays in _contents(cells, "entries")))
-    widths = np.array([part.max() + 1 for part in columns])
-    for part, shift in zip(columns, (widths.cumsum() - widths).tolist()):
-        part += shift
-    columns, means, counts = map(np.concatenate, (columns, means, counts))
-    columns, means, counts = columns[order], means[order], counts[order]
-
     side, block = cells["side"][0].as_py(), cells["block"][0].as_py()
-    index = pack(ids, shards, routes.astype(np.int32), np.array(partners), heights, widths)
+    partners, indexes = zip(*_contents(cells, "index"))
+    cuts = np.cumsum([len(ids) for ids, *_ in indexes])[:-1]
+    heights = np.array([needed.sum() for _, _, needed, _ in indexes])
+    ids, shards, needed, widths = map(np.concatenate, zip(*indexes))
+    del indexes
+    ids, shards, numbers = _members(ids, shards)
+    numbers = numbers.astype(np.int32)
+    index = pack(ids, shards, numbers[needed], np.array(partners), heights, widths)
     yield Parcel(side, block, "index", block, index)
-    yield Parcel(side, block, "entries", block, pack(degrees, columns, means, counts))
+
+    routes = dict(zip(partners, np.split(numbers, cuts)))
+    shifts = dict(zip(partners, (widths.cumsum() - widths).tolist()))
+    degrees, n_ratings, totals = _totals(cells, routes, len(ids))
+    yield Parcel(side, block, "totals", block, pack(n_ratings, totals))
+    for number, data in enumerate(_pack_slices(cells, routes, shifts, degrees)):
+        yield Parcel(side, block, "entries", number, data)
+    for home, (guests, lengths, users, *values) in _contents(cells, "guests"):
+        entries = lengths, routes[home][users], *values
+        data = pack(np.array([home]), guests, guests + shifts[home], *entries)
+        yield Parcel(side, block, "guests", home, data)
+
+
+def _totals(
+    cells: pa.Table, routes: dict[int, np.ndarray], n_members: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each member's number of entries, and the number and sum of its ratings, hosted or not."""
+    degrees, sums = np.zeros(n_members, np.int64), np.zeros((2, n_members))
+    for partner, (lengths, _, means, counts) in _contents(cells, "entries"):
+        members = np.repeat(routes[partner], lengths)
+        degrees[routes[partner]] += lengths
+        sums += [np.bincount(members, values, n_members) for values in (counts, counts * means)]
+    for partner, (guests, *hosted) in _contents(cells, "totals"):
+        sums[:, routes[partner][guests]] += hosted
+    return degrees, sums[0].astype(np.int64), sums[1]
+
+
+def _pack_slices(
+    cells: pa.Table, routes: dict[int, np.ndarray], shifts: dict[int, int], degrees: np.ndarray
+) -> Iterator[bytes]:
+    """Recut the entries from cells into slices, with only one of either unpacked at a time."""
+    _, firsts = np.unique((degrees.cumsum() - degrees) // _SLICE_ENTRIES, return_index=True)
+    bounds, pieces = [*firsts, len(degrees)], [[] for _ in firsts]
+    for partner, (lengths, columns, *values) in _contents(cells, "entries"):
+        arrays = np.repeat(routes[partner], lengths), columns + shifts[partner], *values
+        for packed, (start, stop) in zip(pieces, pairwise(np.searchsorted(arrays[0], bounds))):
+            packed.append(pack(*(array[start:stop] for array in arrays)))
+    for first, stop in pairwise(bounds):
+        members, *entries = map(np.concatenate, zip(*map(unpack, pieces.pop(0))))
+        order = np.argsort(members, kind="stable")
+        yield pack(np.array([first]), degrees[first:stop], *(array[order] for array in entries))
 
 
 def _in_member_order(block: Block, rows: pa.Table, width: int) -> np.ndarray:
