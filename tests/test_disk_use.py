@@ -7,10 +7,10 @@ from unittest.mock import patch
 
 import pytest
 
-from cinelake.operators import evaluation, factors
+from cinelake.operators import biases, evaluation, factors
 from cinelake.plans import inputs, models, recommendations
 from cinelake.sources import storage
-from tests.support import write_tables
+from tests.support import assert_same_rows, rows_of, write_tables
 
 ONE_ROUND = factors.FactorSettings(n_factors=2, n_iterations=1)
 
@@ -137,3 +137,13 @@ def test_newcomers_are_told_apart_without_shuffling_times(spark, data_dir, shuff
     estimates = models.mf_fold_in_users(spark, data_dir).collect()
     assert estimates and all(row.user_id % 3 == 0 for row in estimates)
     assert not any("rated_at" in columns for columns in shuffles())
+
+
+def test_a_back_test_looks_up_both_models_in_one_pair_of_joins(spark, data_dir, shuffles):
+    found = rows_of(models.mf_time_holdout(spark, data_dir, settings=ONE_ROUND))
+    assert not any("baseline" in columns for columns in shuffles())
+    past, latest = evaluation.split_by_time(inputs.usable_ratings(spark, data_dir), 0.9)
+    expected = biases.fit_biases(past).estimate(latest.select("user_id", "movie_id"), "baseline")
+    baselines = [{name: row[name] for name in expected.columns} for row in found]
+    assert len(baselines) == 12
+    assert_same_rows(baselines, rows_of(expected))
