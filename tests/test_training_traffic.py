@@ -8,13 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from cinelake.operators import factors, rating_blocks
+from cinelake.operators import evaluation, factors, rating_blocks
 from cinelake.operators.least_squares import HalfStep
 from cinelake.operators.packed import pack
 from cinelake.operators.rating_blocks import Block, Parcel, RatingBlocks
 
 SETTINGS = factors.FactorSettings(n_factors=2, n_iterations=2, n_blocks=2)
 N_USERS = 4000
+USER_VECTOR_BYTES = N_USERS * SETTINGS.n_factors * 4
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,9 @@ def numbers(model):
     return [[row.id, row.n_ratings, row.bias, *row.features] for row in rows]
 
 
-def test_hits_get_sums_instead_of_a_vector_per_user(ratings, monkeypatch):
+@pytest.fixture
+def bytes_to_movies(monkeypatch):
+    """Lists how many bytes the movie blocks receive in each round but the last."""
     relay, sizes = RatingBlocks.relay, []
 
     def weighed(self, side, parcels, kernel):
@@ -42,9 +45,18 @@ def test_hits_get_sums_instead_of_a_vector_per_user(ratings, monkeypatch):
         return relay(self, side, parcels, kernel)
 
     monkeypatch.setattr(RatingBlocks, "relay", weighed)
+    return sizes
+
+
+def test_hits_get_sums_instead_of_a_vector_per_user(ratings, bytes_to_movies):
     factors.fit_factors(ratings, SETTINGS)
-    one_vector_each = N_USERS * SETTINGS.n_factors * 4
-    assert 0 < max(sizes) < one_vector_each / 4
+    assert 0 < max(bytes_to_movies) < USER_VECTOR_BYTES / 4
+
+
+def test_every_fold_of_a_validation_sums_its_hits(ratings, bytes_to_movies):
+    estimates = evaluation.out_of_fold_estimates(ratings, SETTINGS, n_folds=2)
+    assert estimates.where("estimate BETWEEN 1 AND 5").count() == ratings.count()
+    assert len(bytes_to_movies) == 2 and max(bytes_to_movies) < USER_VECTOR_BYTES / 4
 
 
 @pytest.mark.parametrize("shard_size", [1500, 100_000])
